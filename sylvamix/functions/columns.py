@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
@@ -13,11 +13,21 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bigint(value: int) -> Column:
+    """A constant that is a `bigint` however small it is."""
+    return F.lit(value).cast("bigint")
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part / whole`, or 0 when there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def coarsely(value: ColumnOrName, decimals: int) -> Column:
+    """A sort key under which values that agree to `decimals` places tie, whatever their noise."""
+    return F.rint(column(value) * 10.0**decimals)
+
+
 def unpack(record: Column) -> Column:
     """Select the fields of a costly struct as columns that are computed once per row.
 

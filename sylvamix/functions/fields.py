@@ -14,10 +14,17 @@ DECIMAL_CHARACTERS = r"\A[0123456789+\-.eE ]*\z"
 
 def split_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a line, without empty ones at its end. A null line has none."""
-    body = F.rtrim(line, F.lit(","))
+    body = _without_trailing_commas(column(line))
     return F.when(body != "", F.split(body, ",")).otherwise(F.array().cast("array<string>"))
 
 
+def count_fields(line: ColumnOrName) -> Column:
+    """The number of fields that `split_fields` gives, without cutting the line up."""
+    body = _without_trailing_commas(column(line))
+    commas = F.octet_length(body) - F.octet_length(F.replace(body, F.lit(",")))
+    return F.when(body != "", commas + 1).otherwise(0)
+
+
 def to_numbers(fields: ColumnOrName) -> Column:
     """`fields` as doubles, or null unless each is a finite decimal, possibly padded by spaces."""
     numbers = column(fields).try_cast("array<double>")
@@ -29,3 +36,7 @@ def to_numbers(fields: ColumnOrName) -> Column:
 def is_code(value: Column, first: int, last: int) -> Column:
     """Whether `value` is a whole number from `first` to `last`."""
     return value.between(first, last) & (value == F.rint(value))
+
+
+def _without_trailing_commas(line: Column) -> Column:
+    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)

@@ -1,34 +1,75 @@
 """Running NumPy over the Arrow batches of a DataFrame, for work that is matrix arithmetic."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sylvamix.runtime import materialize
+from sylvamix.functions.columns import ColumnOrName
+from sylvamix.runtime import cached, materialize_counted, partition_count
 
+CELLS_PER_CHUNK = 2**14
+MAX_COLLECTED_CELLS = 2**20
+MAX_HISTOGRAM_ROWS = 4096
+
+Shapes = Sequence[tuple[int, ...]]
 # Given a batch, yields the number of a total and the array to add to it.
-type Contributions = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+Contributions = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+# `sum_batches` over a frame that has been chosen already.
+Summation = Callable[[Contributions, Shapes], list[np.ndarray]]
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """View a column of vectors as a matrix. All must be `width` wide, or as wide as the first."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    widths = np.diff(vectors.offsets.to_numpy())
-    if width is None:
-        width = int(widths[0]) if len(widths) else 0
-    if vectors.null_count or (widths != width).any():
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """View a column of vectors, which must all be `width` wide, as a matrix."""
+    values, bounds = to_ragged(vectors)
+    if vectors.null_count or (np.diff(bounds) != width).any():
         raise ValueError(f"every vector must hold {width} values")
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+    return values.reshape(len(vectors), width)
+
+
+def to_ragged(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a column of lists, end to end, and the bounds between its rows."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    bounds = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(zero_copy_only=False), bounds - bounds[0]
+
 
+def to_column(values: np.ndarray) -> pa.Array:
+    """A vector as a column of numbers, or a matrix as a column of vectors."""
+    if values.ndim == 1:
+        return pa.array(values)
+    bounds = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(bounds, values.ravel())
 
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of vectors."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+def map_vectors(
+    vectors: ColumnOrName,
+    width: int,
+    compute: Callable[[np.ndarray], Sequence[np.ndarray]],
+    schema: str,
+) -> Column:
+    """A struct with the fields of `schema`, for which `compute` turns a matrix into one array each.
+
+    Only the vectors leave the JVM. A null vector gives a null struct.
+    """
+    struct = StructType.fromDDL(schema)
+
+    def apply(batch: pa.Array) -> pa.Array:
+        results = compute(to_matrix(batch.drop_null(), width))
+        computed = pa.StructArray.from_arrays([to_column(part) for part in results], struct.names)
+        if not batch.null_count:
+            return computed
+        present = batch.is_valid().to_numpy(zero_copy_only=False)
+        return computed.take(pa.array(present.cumsum() - 1, mask=~present))
+
+    return F.arrow_udf(apply, struct)(vectors)
 
 
 def sum_rows_by(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -39,39 +80,82 @@ def sum_rows_by(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 
 
 def distinct_points(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each distinct vector of `features`, per `by`, with its number of rows `n`, materialized.
+    """Each distinct vector of `features`, per `by`, with its number of rows `n`.
 
-    Iterative fits weigh a point by `n`, so a flood of copies costs them one row. Points are
-    sorted, which keeps seeded fits independent of the order in which a shuffle delivers them.
+    Iterative fits weigh a point by `n`, so a flood of copies costs them one row.
     """
-    counted = frame.groupBy(*by, "features").agg(F.count("*").alias("n"))
-    return materialize(counted.sortWithinPartitions(*by, F.xxhash64("features")))
+    return frame.groupBy(*by, "features").agg(F.count("*").alias("n"))
 
 
-def sum_batches(
-    frame: DataFrame, contributions: Contributions, shapes: Sequence[tuple[int, ...]]
-) -> list[np.ndarray]:
+def sum_batches(frame: DataFrame, contributions: Contributions, shapes: Shapes) -> list[np.ndarray]:
     """Add up the `contributions` of all batches in one pass, giving one total per shape.
 
-    Each task sends on a single set of partial sums and Spark adds them by cell, so the result's
-    size depends on `shapes` alone and not on the number of rows or partitions.
+    Each task sends on a single set of partial sums. Unless these are small altogether, Spark adds
+    them chunk by chunk first, so what is collected does not grow with the number of tasks.
     """
-    bounds = np.cumsum([0, *(np.prod(shape) for shape in shapes)])
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(bounds[-1])
-        for batch in batches:
-            for number, amount in contributions(batch):
-                sums[bounds[number] : bounds[number + 1]] += amount.ravel()
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "amount": sums[cells]})
-
-    summed = (
-        frame.mapInArrow(partial_sums, "cell bigint, amount double")
-        .groupBy("cell")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    totals = np.zeros(bounds[-1])
-    totals[summed["cell"].to_numpy()] = summed["amount"].to_numpy()
-    return [part.reshape(shape) for part, shape in zip(np.split(totals, bounds[1:-1]), shapes)]
+    size = _cell_bounds(shapes)[-1]
+    schema = "start bigint, amounts array<double>"
+
+    def chunk(start: int, amounts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "amounts": to_column(amounts[None])})
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _accumulate(batches, contributions, shapes)
+        for start in range(0, size, CELLS_PER_CHUNK):
+            yield chunk(start, sums[start : start + CELLS_PER_CHUNK])
+
+    def sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, amounts in _added_chunks(batches).items():
+            yield chunk(start, amounts)
+
+    chunks = frame.mapInArrow(sum_partition, schema)
+    if partition_count(frame) * size > MAX_COLLECTED_CELLS:
+        chunks = chunks.repartition("start").mapInArrow(sum_chunks, schema)
+    totals = np.zeros(size)
+    for start, amounts in _added_chunks(chunks.toArrow().to_batches()).items():
+        totals[start : start + len(amounts)] = amounts
+    return _shaped(totals, shapes)
+
+
+@contextmanager
+def repeated_sums(points: DataFrame) -> Iterator[Summation]:
+    """Prepare weighted points for a fit that sums over them once per iteration.
+
+    Measurements on a coarse scale shrink to a short histogram however many there are. One within
+    `MAX_HISTOGRAM_ROWS` is fetched once; anything longer stays cached on the executors.
+    """
+    stored, n_points = materialize_counted(points)
+    if n_points > MAX_HISTOGRAM_ROWS:
+        with cached(stored):
+            yield partial(sum_batches, stored)
+        return
+    histogram = stored.toArrow().combine_chunks().to_batches()
+    yield lambda parts, shapes: _shaped(_accumulate(histogram, parts, shapes), shapes)
+
+
+def _accumulate(
+    batches: Iterable[pa.RecordBatch], contributions: Contributions, shapes: Shapes
+) -> np.ndarray:
+    sums = np.zeros(_cell_bounds(shapes)[-1])
+    totals = _shaped(sums, shapes)
+    for batch in batches:
+        for number, amount in contributions(batch):
+            totals[number] += amount
+    return sums
+
+
+def _added_chunks(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    added = defaultdict(float)
+    for batch in batches:
+        for start, amounts in zip(batch["start"].to_pylist(), batch["amounts"]):
+            added[start] += amounts.values.to_numpy()
+    return added
+
+
+def _cell_bounds(shapes: Shapes) -> list[int]:
+    return np.cumsum([0, *(np.prod(shape, dtype=int) for shape in shapes)]).tolist()
+
+
+def _shaped(cells: np.ndarray, shapes: Shapes) -> list[np.ndarray]:
+    parts = np.split(cells, _cell_bounds(shapes)[1:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]

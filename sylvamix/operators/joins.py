@@ -1,74 +1,134 @@
 """Equi-joins that stay balanced when a single key holds a large share of the rows."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sylvamix.runtime import materialize, shuffle_width
+from sylvamix.runtime import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    shuffle_partitions,
+)
 
 BROADCAST_BYTES = 48 * 2**20
-ROWS_PER_SALT = 500_000
-MAX_SALTED_KEYS = 1_000_000
-
+MAX_HOT_KEYS = 200_000
+MAX_HOT_ROW_BYTES = BROADCAST_BYTES // MAX_HOT_KEYS
+ROWS_PER_TILE = 500_000
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure `frame` and tell whether it is small enough to copy to every executor."""
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    return (frame.agg(F.sum(row_bytes + 8)).first()[0] or 0) <= BROADCAST_BYTES
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table of measured size, for joining to rows in which some keys are very common."""
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """`frame`, marked for broadcasting if it has been measured to fit."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    table: DataFrame
+    key: str
+    n_rows: int
+    n_bytes: int
+    frequency: str | None = None
 
+    @classmethod
+    def of(cls, table: DataFrame, key: str, frequency: str | None = None) -> "Lookup":
+        """Materialize and measure `table`.
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to `table`: by broadcast if the table is measured to fit, else with salting."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how)
+        A table with one row per key may name a `frequency` column that says how common each is.
+        """
+        stored, size = materialize_measured(
+            table, rows=F.count("*"), bytes=F.zeroifnull(F.sum(_row_bytes(table)))
+        )
+        return cls(stored, key, size["rows"], size["bytes"], frequency)
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of `rows` to the table, which is broadcast only if it fits."""
+        if self.n_bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        if self.frequency:
+            return self._attach_by_frequency(rows, how)
+        return tiled_join(rows, self.table, self.key, how)
+
+    def _attach_by_frequency(self, rows: DataFrame, how: str) -> DataFrame:
+        """Broadcast the commonest keys, and shuffle only the rows of the rare ones."""
+        common = materialize(
+            self.table.where(_row_bytes(self.table) <= MAX_HOT_ROW_BYTES)
+            .orderBy(F.desc(self.frequency))
+            .limit(MAX_HOT_KEYS)
+        )
+        rare_rows = rows.join(F.broadcast(common), self.key, "left_anti")
+        return rows.join(F.broadcast(common), self.key).unionByName(
+            rare_rows.join(self.table.hint("merge"), self.key, how)
+        )
 
 
-def salted_join(
+def tiled_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     how: str = "inner",
-    rows_per_salt: int | None = None,
+    rows_per_tile: int | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals the `left` rows of each hot key over several tasks.
+    """An inner or left join in which each hot key is dealt over several tasks."""
+    left, right = tile(left, right, key, rows_per_tile or ROWS_PER_TILE)
+    return left.join(right.hint("merge"), [key, "tile"], how).drop("tile")
+
+
+def tile(
+    left: DataFrame, right: DataFrame, key: str, rows_per_tile: int
+) -> tuple[DataFrame, DataFrame]:
+    """Partition both sides by `key` and a new column `tile`, in which matching rows meet once.
 
-    The `right` rows of such a key are repeated for each task, and other keys are joined as usual.
-    Only the hashes of the hottest keys are broadcast, which bounds that side at 12 MB.
+    The rows of a hot key are cut into strips of about `rows_per_tile` on each side, and a tile is
+    one left strip with one right strip. Other keys have a single tile. Only the hashes of the
+    hottest keys are broadcast. Both sides are read twice.
     """
-    rows_per_salt = rows_per_salt or ROWS_PER_SALT
-    hot = materialize(
-        left.groupBy(F.xxhash64(key).alias("_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
+
+    def strips(on_side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(on_side) / rows_per_tile), F.lit(1))
+
+    def keys_of(side: DataFrame, is_left: bool) -> DataFrame:
+        return side.select(F.xxhash64(key).alias("_hash"), F.lit(is_left).alias("is_left"))
+
+    hot, n_hot = materialize_counted(
+        keys_of(left, True)
+        .union(keys_of(right, False))
+        .groupBy("_hash")
+        .agg(strips(F.col("is_left")).alias("_left"), strips(~F.col("is_left")).alias("_right"))
+        .where(F.col("_left") * F.col("_right") > 1)
+        .orderBy(F.desc(F.col("_left") * F.col("_right")))
+        .limit(MAX_HOT_KEYS)
     )
-    if hot.isEmpty():
-        return left.join(right, key, how)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hot), "_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt")).repartition(
-            shuffle_width(side), key, "_salt"
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        if n_hot == 0:
+            return side.withColumn("tile", F.lit(0))
+        hashable = [f.name for f in side.schema if not isinstance(f.dataType, T.MapType)]
+        return (
+            side.withColumn("_hash", F.xxhash64(key))
+            .join(F.broadcast(hot), "_hash", "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*hashable), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(*side.columns, (F.shiftleft("_left", 32) + F.col("_right")).alias("tile"))
         )
 
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [field.name for field in left.schema if not isinstance(field.dataType, T.MapType)]
-    dealt = salted(left, F.pmod(F.xxhash64(*hashable), salts).cast("int"))
-    repeated = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+    width = shuffle_partitions(left)
+    return (
+        tiled(left, "_left", "_right").repartition(width, key, "tile"),
+        tiled(right, "_right", "_left").repartition(width, key, "tile"),
+    )
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    return sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema) + 8
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """About the room that `value` takes in a Spark row."""
     if isinstance(kind, T.StringType | T.BinaryType):
         content = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value) * 8
     elif isinstance(kind, T.ArrayType):
         content = F.aggregate(
             value, F.lit(0), lambda total, item: total + _bytes(item, kind.elementType)

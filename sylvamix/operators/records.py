@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from sylvamix.functions.columns import unpack
 from sylvamix.functions.fields import split_fields, to_numbers
 from sylvamix.functions.vectors import pick
-from sylvamix.runtime import materialize
 from sylvamix.sources.output import Output
 
 OK = "ok"
 
 
-class RejectedInput(ValueError):
-    """A strict job met input that it would otherwise have set aside."""
-
-
 def parse_records(
     lines: DataFrame, widths: Collection[int] | None = None, numeric: Sequence[int] | None = None
 ) -> DataFrame:
@@ -55,52 +50,39 @@ def require(records: DataFrame, condition: Column, reason: str) -> DataFrame:
     return records.withColumn("outcome", outcome)
 
 
-def quarantine(
-    records: DataFrame, source: Sequence[str], output: Output, strict: bool = False
+def load_records(
+    records: DataFrame,
+    source: Sequence[str],
+    parsed: Sequence[str],
+    output: Output,
+    strict: bool = False,
 ) -> DataFrame:
-    """Write the rejected lines to `rejected`, report how many there are, and return them.
+    """Write `records` in one pass, in a folder per outcome, and return them as read back.
 
-    Each keeps its `source` columns and its outcome. With `strict`, any of them fails the job.
+    `records/outcome=ok` is the typed table, with the `source` and `parsed` columns. The other
+    folders are the quarantine, with the `source` columns and the offending `line`. The two counts
+    are reported as `line_counts`. With `strict`, a bad line fails the job and nothing is written.
     """
+    if strict:
+        complaint = F.format_string("bad line (%s): %s", "outcome", "line")
+        records = records.where(F.assert_true(is_ok(), complaint).isNull())
+    typed = [F.when(is_ok(), F.col(name)).alias(name) for name in parsed]
+    evidence = [] if "line" in source else [F.when(~is_ok(), F.col("line")).alias("line")]
     tally = Observation()
-    counted = records.select(*source, "outcome", "line").observe(
+    counted = records.select(*source, "outcome", *typed, *evidence).observe(
         tally, F.count_if(is_ok()).alias("accepted"), F.count_if(~is_ok()).alias("rejected")
     )
-    rejected = output.table("rejected", counted.where(~is_ok()))
-    counts = tally.get
-    output.report("line_counts", counts)
-    if strict and counts["rejected"]:
-        raise RejectedInput(f"{counts['rejected']} bad lines; see {output.path('rejected')}")
-    return rejected
+    stored = output.table("records", counted, partition_by=["outcome"])
+    output.report("line_counts", tally.get)
+    return stored.select(*source, "outcome", *parsed)
 
 
 def screen(
-    records: DataFrame, key: str, columns: Sequence[str], output: Output, strict: bool = False
-) -> DataFrame:
-    """Quarantine the rejected records and return `key` and `columns` of the accepted ones.
-
-    Lines are parsed once, however often the result is read.
-    """
-    line = F.col("line") if "line" in columns else F.when(~is_ok(), F.col("line"))
-    kept = [name for name in columns if name != "line"]
-    parsed = materialize(records.select(key, *kept, "outcome", line.alias("line")))
-    quarantine(parsed, [key], output, strict)
-    return parsed.where(is_ok()).select(key, *columns)
-
-
-def load_records(
     records: DataFrame,
     source: Sequence[str],
     parsed: Sequence[str],
     output: Output,
     strict: bool = False,
 ) -> DataFrame:
-    """Write `accepted` and `rejected` tables, and return both as read back, in one frame.
-
-    The `source` columns go to both tables and the `parsed` ones only to the first.
-    """
-    rejected = quarantine(records, source, output, strict)
-    accepted = output.table("accepted", records.where(is_ok()).select(*source, *parsed))
-    return accepted.select(*source, F.lit(OK).alias("outcome"), *parsed).unionByName(
-        rejected.drop("line"), allowMissingColumns=True
-    )
+    """The accepted rows of `load_records`, which can be read often without parsing them again."""
+    return load_records(records, source, parsed, output, strict).where(is_ok()).drop("outcome")

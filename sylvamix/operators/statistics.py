@@ -2,31 +2,37 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions import aggregates
-from sylvamix.functions.columns import ColumnOrName, column
 from sylvamix.operators.ranking import with_place
-from sylvamix.runtime import collect_bounded, materialize
+from sylvamix.runtime import collect_bounded, materialize, materialize_measured, small_frame
 
 MAX_FEATURES = 10_000
 
 
 def value_counts(frame: DataFrame, value: str) -> DataFrame:
     """Each distinct `value` with its count `n`, its `share` and its `place` by falling count."""
-    ranked = with_place(frame.groupBy(value).agg(F.count("*").alias("n")), [F.desc("n"), value])
-    total = ranked.agg(F.sum("n")).scalar()
-    return ranked.select(value, "n", (F.col("n") / total).alias("share"), F.col("place").cast("int"))
+    counts = frame.groupBy(value).agg(F.count("*").alias("n"))
+    counts, overall = materialize_measured(counts, n=F.sum("n"))
+    share = (F.col("n") / F.lit(overall["n"])).alias("share")
+    ranked = with_place(counts, [F.desc("n"), value])
+    return ranked.select(value, "n", share, F.col("place").cast("int"))
 
 
-def feature_moments(frame: DataFrame, features: str = "features") -> DataFrame:
-    """Per vector position `pos`: `n`, `total`, `total_squares`, `mean` and population `stddev`."""
+def feature_moments(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per `by` and `pos` in `features`: `n`, `total`, `total_squares`, `mean` and `stddev`.
+
+    The deviation is the population's. It is updated value by value rather than derived from the
+    two sums, whose difference cancels when values are large.
+    """
     value = F.col("value")
     return (
-        frame.select(F.posexplode(features).alias("pos", "value"))
-        .groupBy("pos")
+        frame.select(*by, F.posexplode("features").alias("pos", "value"))
+        .groupBy(*by, "pos")
         .agg(
             F.count("*").alias("n"),
             F.sum(value).alias("total"),
@@ -37,13 +43,13 @@ def feature_moments(frame: DataFrame, features: str = "features") -> DataFrame:
     )
 
 
-def feature_profile(frame: DataFrame, group: str, features: str = "features") -> DataFrame:
+def feature_profile(frame: DataFrame, group: str) -> DataFrame:
     """Per `group` and `pos`: `n`, `mean`, `stddev`, and `mean_z`, the mean as a standard score.
 
     The moments of the groups and of all rows come from the same scan.
     """
     moments = materialize(
-        frame.select(group, F.posexplode(features).alias("pos", "value"))
+        frame.select(group, F.posexplode("features").alias("pos", "value"))
         .groupingSets([[group, "pos"], ["pos"]], group, "pos")
         .agg(
             (F.grouping(group) == 1).alias("is_overall"),
@@ -67,9 +73,9 @@ class Scaler:
     deviations: list[float]
 
     @classmethod
-    def fit(cls, frame: DataFrame, features: str = "features") -> "Scaler":
-        """Measure the vectors of `frame` in one pass."""
-        return cls.from_moments(feature_moments(frame, features))
+    def fit(cls, frame: DataFrame) -> "Scaler":
+        """Measure the `features` of `frame` in one pass."""
+        return cls.from_moments(feature_moments(frame))
 
     @classmethod
     def from_moments(cls, moments: DataFrame) -> "Scaler":
@@ -78,14 +84,36 @@ class Scaler:
         rows = sorted(collect_bounded(wanted, MAX_FEATURES, "features"))
         return cls([row["mean"] for row in rows], [row["stddev"] for row in rows])
 
-    def standardize(self, features: ColumnOrName = "features") -> Column:
-        """The vector of standard scores. A feature without any spread is only centered."""
-        vector = column(features)
-        scores = [
-            (vector[pos] - mean) / (deviation or 1.0)
+    def standardize(self, frame: DataFrame) -> DataFrame:
+        """Replace `features` by standard scores. A feature without any spread is only centered."""
+        # One parsed expression instead of several calls into the JVM per feature.
+        scores = ", ".join(
+            f"(features[{pos}] - double('{mean}')) / double('{deviation or 1.0}')"
             for pos, (mean, deviation) in enumerate(zip(self.means, self.deviations))
-        ]
-        return F.array(*scores).cast("array<double>")
+        )
+        return frame.withColumn("features", F.expr(f"array({scores})").cast("array<double>"))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that `from_moments` reads."""
+        rows = zip(range(len(self.means)), self.means, self.deviations)
+        return small_frame(spark, rows, "pos int, mean double, stddev double")
+
+
+def standardized(frame: DataFrame) -> DataFrame:
+    """`frame`, which is read twice, with `features` as standard scores among its own rows."""
+    return Scaler.fit(frame).standardize(frame)
+
+
+def append_one_hot(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Extend `features` by a 0/1 feature for each distinct value of each of the string `columns`."""
+    seen = frame.select(F.posexplode(F.array(*columns))).dropna().distinct()
+    values = sorted(collect_bounded(seen, MAX_FEATURES, "distinct values to encode"))
+
+    def block(pos: int, name: str) -> Column:
+        known = F.lit([value for column_no, value in values if column_no == pos])
+        return F.transform(known, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
+
+    return frame.withColumn("features", F.concat("features", *starmap(block, enumerate(columns))))
 
 
 def group_moments(frame: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:

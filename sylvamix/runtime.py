@@ -1,18 +1,25 @@
 """Checkpoints, caching, parallelism and the bounded exchange of model-sized data with Spark."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DEFAULT_SEED = 42
 MAX_CONCURRENT_JOBS = 8
+TASKS_PER_SLOT = 3
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +44,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some aggregates taken in the same pass."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    stored, measured = materialize_measured(frame, n_rows=F.count("*"))
+    return stored, measured["n_rows"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a loop that reads it repeatedly."""
@@ -50,30 +70,59 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def partition_count(frame: DataFrame) -> int:
+    """How many tasks read a scan or a materialized frame."""
+    return frame.rdd.getNumPartitions()
+
+
 def task_slots(frame: DataFrame) -> int:
     """How many tasks the cluster behind `frame` runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def shuffle_width(frame: DataFrame) -> int:
-    """Partitions for a shuffle whose cost lies in computation, which Spark cannot see in bytes."""
-    configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, task_slots(frame))
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's configured width of a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with too few splits over all cores; a large scan is returned unshuffled."""
     slots = task_slots(scan)
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > slots:
-        return scan
-    return scan.repartition(slots)
+    return scan if 2 * partition_count(scan) > slots else scan.repartition(slots)
+
+
+def spread_by(scan: DataFrame, *keys: str) -> DataFrame:
+    """Partition a scan by unique `keys`, so that no later step within a key needs a shuffle."""
+    return scan.repartition(max(task_slots(scan), partition_count(scan)), *keys)
 
 
-def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run `work`, which launches Spark jobs, for several items side by side, keeping order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def arrange(frame: DataFrame, key: Column, n_rows: int, rows_per_task: range) -> DataFrame:
+    """Lay rows out by their `key` alone, so that a seeded fit ignores how they were stored.
+
+    An iterative fit pays for every partition in every iteration. Partitions therefore multiply
+    only once they hold the lower end of `rows_per_task`, and never grow beyond its upper end.
+    """
+    worthwhile = min(shuffle_partitions(frame), math.ceil(n_rows / rows_per_task.start))
+    needed = math.ceil(n_rows / rows_per_task.stop)
+    return frame.repartition(max(worthwhile, needed, 1), key).sortWithinPartitions(key)
+
+
+def concurrently(
+    shared: DataFrame, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `work` for all items, keeping their order. Each run launches jobs that read `shared`.
+
+    Enough run side by side to keep the cores busy. When one alone does, as on large data, they
+    take turns, so that only one working copy of the data is cached at a time.
+    """
+    wanted = math.ceil(TASKS_PER_SLOT * task_slots(shared) / max(partition_count(shared), 1))
+    in_session = inheritable_thread_target(shared.sparkSession)
+    pool = ThreadPoolExecutor(min(wanted, MAX_CONCURRENT_JOBS))
+    try:
+        futures = [pool.submit(in_session(work), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

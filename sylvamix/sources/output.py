@@ -29,14 +29,19 @@ class Output:
         """Where the result called `name` lies."""
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Output":
+        """A subfolder, for a job that leaves the same kind of result more than once."""
+        return Output(self.spark, self.path(name), self.job)
+
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `frame` as a Parquet table and return the rows read back from it."""
         frame.write.parquet(self.path(name), partitionBy=list(partition_by) or None)
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(frame.columns)
 
-    def text(self, name: str, frame: DataFrame, line: str) -> None:
-        """Write the column `line` of `frame` as a folder of text files."""
+    def text(self, name: str, frame: DataFrame, line: str) -> DataFrame:
+        """Write the column `line` of `frame` as a folder of text files, and return `frame`."""
         frame.select(line).write.text(self.path(name))
+        return frame
 
     def report(self, name: str, figures: object) -> None:
         """Log a handful of figures and keep them as `<name>.json`."""

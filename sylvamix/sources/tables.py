@@ -12,7 +12,7 @@ from sylvamix.sources.files import Files
 from sylvamix.sources.text import read_lines, read_words
 
 # Either a folder that holds `<table>.parquet` for every input, or a path for each table name.
-type Inputs = str | Mapping[str, str]
+Inputs = str | Mapping[str, str]
 
 SCHEMAS = {
     "cover_lines": "plot_id bigint, line string",
