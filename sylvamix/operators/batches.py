@@ -133,6 +133,11 @@ def repeated_sums(points: DataFrame) -> Iterator[Summation]:
     yield lambda parts, shapes: _shaped(_accumulate(histogram, parts, shapes), shapes)
 
 
+def total_weight(points: Summation) -> int:
+    """The number of rows behind some weighted points."""
+    return int(points(lambda batch: [(0, batch["n"].to_numpy().sum())], [(1,)])[0].item())
+
+
 def _accumulate(
     batches: Iterable[pa.RecordBatch], contributions: Contributions, shapes: Shapes
 ) -> np.ndarray:

@@ -25,6 +25,11 @@ class Output:
         self.folder = str(folder or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}").rstrip("/")
         log.info("%s writes to %s", job, self.folder)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Output":
+        """A new folder under the shared one, for an intermediate table."""
+        return cls(spark, None, "scratch")
+
     def path(self, name: str) -> str:
         """Where the result called `name` lies."""
         return f"{self.folder}/{name}"
