@@ -31,7 +31,7 @@ SCHEMAS = {
     "wiki_dumps": "dump_id bigint, published_at timestamp_ntz, xml string",
     "wiki_searches": "search_id bigint, phrase string",
     "stop_words": "word string",
-    "lemma_forms": "form string, lemma string",
+    "lemma_forms": "form string, lemma string, tag string",
     "documents": "doc_id bigint, text string",
 }
 
@@ -82,3 +82,10 @@ def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
         if field.name not in raw.columns
     }
     return raw.withColumns(absent).select(*schema.names)
+
+
+def read_optional(spark: SparkSession, data: Inputs, table: str) -> DataFrame | None:
+    """`read_table`, or None if `data` is a mapping that leaves the table out."""
+    if isinstance(data, Mapping) and table not in data:
+        return None
+    return read_table(spark, data, table)
