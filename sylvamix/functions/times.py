@@ -29,6 +29,11 @@ def week_start(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "week")
 
 
+def period_start(time: ColumnOrName, days: int) -> Column:
+    """The first day of the period that holds `time`, when periods of `days` start in 1970."""
+    return F.date_sub(day_of(time), F.pmod(F.unix_date(day_of(time)), days))
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """`time` cut down to the hour."""
     return F.timestamp_add("HOUR", F.hour(time), day_of(time).cast("timestamp_ntz"))

@@ -6,7 +6,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import ColumnOrName, column
+from sylvamix.functions.columns import ColumnOrName, bind, column
 
 
 def pick(array: ColumnOrName, positions: Iterable[int]) -> Column:
@@ -23,13 +23,21 @@ def decode_one_hot(vector: ColumnOrName, block: range) -> Column:
     return (F.array_position(pick(vector, block), 1.0) - 1).cast("int")
 
 
+def length(vector: ColumnOrName) -> Column:
+    """The Euclidean length of a vector."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))
+
+
+def scaled_to_unit_length(vector: ColumnOrName) -> Column:
+    """The vector of length 1 with the direction of `vector`, which must not be zero."""
+    return bind(length(vector), lambda whole: F.transform(vector, lambda value: value / whole))
+
+
 def euclidean_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The distance between two vectors. Vectors of unequal width fail the job."""
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
+    difference = F.zip_with(left, right, lambda a, b: a - b)
     mismatch = F.raise_error(F.lit("cannot measure a distance between vectors of unequal width"))
-    return F.when(F.size(left) != F.size(right), mismatch).otherwise(
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    )
+    return F.when(F.size(left) != F.size(right), mismatch).otherwise(length(difference))
 
 
 def comma_separated(vector: ColumnOrName) -> Column:

@@ -18,7 +18,7 @@ from sylvamix.operators import em
 from sylvamix.operators.batches import repeated_sums, to_ragged
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.mixture import Mixture
-from sylvamix.runtime import materialize, small_frame
+from sylvamix.runtime import collect_bounded, materialize, small_frame
 
 MAX_POINTS_IN_TASK = 100_000
 POINTS_PER_STACK = 2**16

@@ -6,10 +6,10 @@ They need no shuffle, and a rerun or a retried task puts every row where it was
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import ColumnOrName, column, uniform
+from sylvamix.functions.columns import ColumnOrName, uniform
 
 
 def random_subset(key: ColumnOrName, weights: Mapping[str, float], seed: int) -> Column:
@@ -32,14 +32,3 @@ def in_sample(key: ColumnOrName, fraction: float, seed: int) -> Column:
     if not 0 <= fraction <= 1:
         raise ValueError(f"a sampling fraction must lie between 0 and 1, not {fraction}")
     return uniform(seed, key) < fraction
-
-
-def weighted_draw(
-    frame: DataFrame, key: ColumnOrName, weight: ColumnOrName, size: int, seed: int
-) -> DataFrame:
-    """Draw up to `size` rows without replacement, in proportion to `weight`, in drawing order.
-
-    Each row waits an exponential time at the rate of its weight, and the first to finish win.
-    """
-    wait = -F.log1p(-uniform(seed, key)) / column(weight)
-    return frame.where(column(weight) > 0).orderBy(wait).limit(size)

@@ -1,0 +1,52 @@
+"""Choosing the terms that tell labelled documents apart, as features for a classifier."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sylvamix.functions.columns import ratio
+from sylvamix.operators.joins import Lookup
+from sylvamix.operators.ranking import top_per_group
+from sylvamix.operators.terms import term_totals
+
+
+def telling_terms(bags: DataFrame, label: str, n_terms: int) -> DataFrame:
+    """About `n_terms` rows of `term`: for each label, those most overrepresented by chi-square."""
+    sizes = Lookup.of(bags.groupBy(label).agg(F.count("*").alias("size")), label)
+    n_all = F.lit(sizes.table.agg(F.sum("size")).first()[0]).cast("double")
+    inside, size = F.col("df"), F.col("size")
+    anywhere = F.sum("df").over(Window.partitionBy("term"))
+    spread = F.sqrt((n_all - size) * size * (n_all - anywhere) * anywhere)
+    scored = sizes.attach(term_totals(bags, label)).withColumn(
+        "association", ratio(n_all * inside - size.cast("double") * anywhere, spread)
+    )
+    per_label = math.ceil(n_terms / max(sizes.n_rows, 1))
+    best = top_per_group(scored, [label], [F.desc("association"), "term"], per_label)
+    return best.select("term").distinct()
+
+
+def dense_weights(
+    bags: DataFrame, keys: Sequence[str], terms: DataFrame
+) -> tuple[DataFrame, int]:
+    """Each document's `keys` and `features`, its weights of a few `terms` with their `idf`.
+
+    Also gives the width of the vectors, which is at least 1.
+    """
+    column = (F.row_number().over(Window.orderBy("term")) - 1).alias("column")
+    columns = Lookup.of(terms.select("term", "idf", column), "term")
+    width = max(columns.n_rows, 1)
+    entry = F.struct("column", F.col("n") / F.col("length") * F.col("idf"))
+    entries = F.map_from_entries(F.collect_list(F.when(F.col("column").isNotNull(), entry)))
+    features = F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda pos: F.coalesce(F.try_element_at("entries", pos), F.lit(0.0)),
+    )
+    vectors = (
+        columns.attach(bags.select(*keys, "length", F.inline_outer("terms")), "left")
+        .groupBy(*keys)
+        .agg(entries.alias("entries"))
+        .select(*keys, features.alias("features"))
+    )
+    return vectors, width

@@ -4,12 +4,14 @@ The formula is unsmoothed and divides by the document's length, which `pyspark.m
 does not, and it needs no vocabulary that fits one machine.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sylvamix.functions.vectors import scaled_to_unit_length
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.ranking import with_place
 from sylvamix.operators.terms import term_counts, term_totals
@@ -54,19 +56,14 @@ def weigh(bags: DataFrame, terms: Lookup, how: str = "inner") -> DataFrame:
     return terms.attach(term_counts(bags), how).withColumns({"tf": tf, "weight": tf * F.col("idf")})
 
 
-def unit_vectors(weights: DataFrame, keys: list[str], *about_term: str) -> DataFrame:
+def unit_vectors(weights: DataFrame, keys: Sequence[str], *about_term: str) -> DataFrame:
     """One row per document with a positive weight: its `weight`s, scaled to Euclidean length 1.
 
     The columns `about_term` become parallel arrays, and the first of them orders all. So equal
     documents get vectors that are equal to the last bit.
     """
     entries = F.sort_array(F.collect_list(F.struct(*about_term, "weight")))
-    scaled = F.aggregate(
-        "entries.weight",
-        F.lit(0.0),
-        lambda squares, weight: squares + weight * weight,
-        lambda squares: F.transform("entries.weight", lambda weight: weight / F.sqrt(squares)),
-    )
+    scaled = scaled_to_unit_length("entries.weight")
     return (
         weights.where(F.col("weight") > 0)
         .groupBy(*keys)

@@ -17,13 +17,12 @@ from sylvamix.operators import em
 from sylvamix.operators.batches import Summation, distinct_points, repeated_sums
 from sylvamix.operators.grouped_em import fit_per_key
 from sylvamix.operators.mixture import MIXTURE_SCHEMA, Mixture, with_component
+from sylvamix.operators.periods import by_period
 from sylvamix.operators.records import is_ok, screen
-from sylvamix.runtime import collect_bounded
 from sylvamix.sources.journal import Journal
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
 
-MAX_WEEKS = 100_000
 SAVED_COMPONENTS = f"components array<struct<{MIXTURE_SCHEMA}>>"
 
 
@@ -110,14 +109,13 @@ def reading_weekly_mixtures(
     if before:
         rows = rows.where(F.col("received_at") < week_start(F.lit(date.fromisoformat(before))))
 
-    dated = rows.withColumn("week_start", week_start("received_at")).dropna(subset="week_start")
-    histograms = Output.scratch(spark).table("weeks", _histogram(dated, "week_start"), ["week_start"])
-    sizes = histograms.groupBy("week_start").agg(F.sum("n"))
-    for week, n_rows in sorted(collect_bounded(sizes, MAX_WEEKS, "weeks")):
-        with repeated_sums(histograms.where(F.col("week_start") == week)) as points:
+    histograms = _histogram(rows.withColumn("week", week_start("received_at")), "week")
+    for week, histogram in by_period(histograms, F.col("week"), F.sum("n").alias("n_rows")):
+        with repeated_sums(histogram) as points:
             if start := mixture or _start(points):
                 fit = em.fit_from(points, start, em.EmSettings(max_iterations, tolerance))
-                journal.append({"week_start": week.isoformat(), "n_rows": n_rows, **fit.to_json()})
+                about = {"week_start": week["start"].isoformat(), "n_rows": week["n_rows"]}
+                journal.append(about | fit.to_json())
                 mixture = fit.mixture
     weeks = journal.read(f"week_start date, n_rows bigint, {SAVED_COMPONENTS}")
     return weeks.select("*", F.inline("components")).select(

@@ -17,9 +17,6 @@ from sylvamix.sources.journal import Journal
 
 PARTS_PER_COMPACTION = 8
 
-# Stages rows for a table under its name, and returns them as read back from their files.
-type Stage = Callable[[str, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Table:
@@ -41,45 +38,37 @@ class Store:
         self._spark = spark
         self._tables = tables
         self._journal = Journal(spark, f"{folder}/commits")
-        self._state = self._journal.last() or {"applied": {}, "parts": {name: [] for name in tables}}
-
-    def read(self, name: str) -> DataFrame:
-        """The table as the last finished batch left it."""
-        return self._merged(name, self._state["parts"][name])
-
-    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of the table that agree with a row of `keys`. Only those are merged."""
-        rows = self._scan(name, self._state["parts"][name]).join(keys, keys.columns, "left_semi")
-        merge = self._tables[name].merge
-        return merge(rows) if merge else rows
+        self._state = self._journal.last() or {"applied": {}, "parts": dict.fromkeys(tables, [])}
+        self._added: list[tuple[str, dict]] = []
 
-    def is_empty(self) -> bool:
-        """Whether no batch has been applied yet."""
-        return not self._state["applied"]
+    def read(self, name: str, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as the last finished batch left it. `keep` picks keys before they are merged."""
+        return self._merged(name, self._state["parts"][name], keep)
 
-    def apply(self, source: str, batch_no: int, change: Callable[[Stage], object]) -> None:
-        """Run `change` and commit what it stages, unless this batch has been applied before.
+    def is_empty(self, name: str) -> bool:
+        """Whether no finished batch has written to the table."""
+        return not self._state["parts"][name]
 
-        Batches of one `source` must arrive by rising `batch_no`, and rows staged for a table
-        with a `merge` must already be one per key.
-        """
-        if batch_no <= self._state["applied"].get(source, -1):
+    def apply(self, source: str, version: int | str, change: Callable[[], object]) -> None:
+        """Run `change` and commit what it adds, unless this is the last `version` of `source` again."""
+        if self._state["applied"].get(source) == version:
             return
-        parts = dict(self._state["parts"])
-
-        def stage(name: str, rows: DataFrame) -> DataFrame:
-            part = self._write(name, rows, level=0)
-            parts[name] = [*parts[name], part]
-            return self._scan(name, [part])
-
-        change(stage)
-        state = {
-            "applied": {**self._state["applied"], source: batch_no},
-            "parts": {name: self._compact(name, listed) for name, listed in parts.items()},
+        self._added = []
+        change()
+        parts = {
+            name: self._compact(name, listed + [part for to, part in self._added if to == name])
+            for name, listed in self._state["parts"].items()
         }
+        state = {"applied": {**self._state["applied"], source: version}, "parts": parts}
         self._journal.append(state)
         self._state = state
 
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Within `apply`, write `rows` for a table, and return them as read back."""
+        part = self._write(name, rows, level=0)
+        self._added.append((name, part))
+        return self._merged(name, [part])
+
     def _compact(self, name: str, parts: list[dict]) -> list[dict]:
         """Merge runs of equally old parts, so a row is rewritten only log(batches) times."""
         while len(parts) >= PARTS_PER_COMPACTION:
@@ -87,14 +76,14 @@ class Store:
             level = newest[0]["level"]
             if level != newest[-1]["level"]:
                 break
-            parts = [*older, self._write(name, self._merged(name, newest), level + 1)]
+            parts = [*older, self._write(name, self._scan(name, newest), level + 1)]
         return parts
 
     def _write(self, name: str, rows: DataFrame, level: int) -> dict:
-        path = f"{name}/{uuid.uuid4().hex}"
-        schema = StructType.fromDDL(self._tables[name].schema)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-        typed.write.parquet(f"{self.folder}/{path}")
+        table, path = self._tables[name], f"{name}/{uuid.uuid4().hex}"
+        fields = StructType.fromDDL(table.schema)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        (table.merge(typed) if table.merge else typed).write.parquet(f"{self.folder}/{path}")
         return {"path": path, "level": level}
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
@@ -104,6 +93,7 @@ class Store:
         paths = [f"{self.folder}/{part['path']}" for part in parts]
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _merged(self, name: str, parts: list[dict]) -> DataFrame:
+    def _merged(self, name: str, parts: list[dict], keep: Callable | None = None) -> DataFrame:
         rows, merge = self._scan(name, parts), self._tables[name].merge
+        rows = keep(rows) if keep else rows
         return merge(rows) if merge and len(parts) > 1 else rows

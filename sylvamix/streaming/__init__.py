@@ -1 +1,9 @@
-"""Streaming jobs."""
+"""Jobs that keep stored tables current as data arrives, from a stream or in deliveries.
+
+Each job works through whatever is new, stores the result under `out` and returns it. Run it again
+with the same `out`, on a schedule or after a stop, and it carries on without losing or repeating
+anything.
+
+Rows count however late they are, so no watermark could ever free streaming state. History lives in
+Parquet tables instead, and a batch writes only what it changes.
+"""
