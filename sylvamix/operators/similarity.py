@@ -46,15 +46,15 @@ def similar_pairs(
     """Documents `a` < `b` whose `cosine` is at least `min_cosine`, from rows of `term` and `weight`."""
     if not 0 < min_cosine < 1:
         raise ValueError(f"min_cosine must lie strictly between 0 and 1, not {min_cosine}")
-    hashed = weights.select(key, F.xxhash64("term").alias("term"), "weight")
+    hashed = weights.select(key, F.xxhash64("term"), "weight").toDF("member", "term", "weight")
     digest = F.struct(*(F.xxhash64(F.lit(half), "term", "weight") for half in (0, 1)))
-    documents = materialize(unit_vectors(hashed, [key], "term").withColumn("id", digest))
+    documents = materialize(unit_vectors(hashed, ["member"], "term").withColumn("id", digest))
     vectors = Lookup.of(documents.groupBy("id", "term", "weight").count(), "id")
 
     candidates = materialize(_candidates(vectors, min_cosine, seed))
     similar = _with_cosine(candidates, vectors).where(F.col("cosine") >= min_cosine)
     identical = vectors.table.where(F.col("count") > 1).select("id", "id", F.lit(1.0))
-    members = Lookup.of(documents.select("id", F.col(key).alias("member")), "id")
+    members = Lookup.of(documents.select("id", "member"), "id")
     return _with_copies(materialize(similar.union(identical)), members)
 
 
