@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import unpack
+from sylvamix.functions.columns import ColumnOrName, unpack
 from sylvamix.functions.times import parse_utc_time
 from sylvamix.functions.wikitext import strip_markup
 from sylvamix.functions.xml import element_text
@@ -25,7 +25,7 @@ OUTCOMES = (OK, "empty", "broken")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace `xml` by `title`, `revised_at`, the markup as `text`, and an `outcome`.
+    """Add to each page's `xml` its markup as `text`, and an `outcome`.
 
     A page is 'broken' without a complete text element, 'empty' if that holds only white space, and
     otherwise 'ok'. Elements are found one by one, so a page that is cut off keeps those it has.
@@ -34,16 +34,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     outcome = (
         F.when(text.isNull(), "broken").when(text.rlike(VISIBLE_CHARACTER), OK).otherwise("empty")
     )
-    return pages.select("*", unpack(F.struct(element_text("xml", "text").alias("text")))).select(
-        *(name for name in pages.columns if name != "xml"),
-        element_text("xml", "title").alias("title"),
-        parse_utc_time(element_text("xml", "timestamp")).alias("revised_at"),
-        "text",
-        outcome.alias("outcome"),
-    )
+    markup = unpack(F.struct(element_text("xml", "text").alias("text")))
+    return pages.select("*", markup).withColumn("outcome", outcome)
+
+
+def title() -> Column:
+    """The `title` in a page's `xml`, or null."""
+    return element_text("xml", "title").alias("title")
+
+
+def revised_at() -> Column:
+    """The time `revised_at` in a page's `xml`, or null if it is missing or invalid."""
+    return parse_utc_time(element_text("xml", "timestamp")).alias("revised_at")
 
 
-def page_bags(pages: DataFrame, keys: Sequence[str], lexicon: Lexicon) -> DataFrame:
+def page_bags(pages: DataFrame, keys: Sequence[ColumnOrName], lexicon: Lexicon) -> DataFrame:
     """The `bags_of_words` of parsed pages, with their `keys`, after the markup is stripped."""
     return bags_of_words(pages.select(*keys, strip_markup("text").alias("text")), lexicon)
 
@@ -68,7 +73,7 @@ def read_lexicon(spark: SparkSession, data: Inputs, ignore_stop_case: bool = Fal
 def read_corpus(
     spark: SparkSession,
     data: Inputs,
-    *columns: str,
+    *columns: ColumnOrName,
     lexicon: Lexicon | None = None,
     output: Output | None = None,
 ) -> Corpus:

@@ -104,21 +104,22 @@ def rendered_text(markup: ColumnOrName) -> Column:
 
 def _rewrite(text: Column, rules: tuple[Rule, ...]) -> Column:
     for rule in rules:
-        if rule.bracket is None:
-            text = F.regexp_replace(text, rule.pattern, rule.replacement)
-        else:
+        text = F.regexp_replace(text, rule.pattern, rule.replacement)
+        if rule.bracket:
             text = _rewrite_until_stable(text, rule)
     return text
 
 
 def _rewrite_until_stable(text: Column, rule: Rule) -> Column:
-    def state(current: Column, changed: Column) -> Column:
-        return F.struct(current.alias("text"), changed.alias("changed"))
+    def state(current: Column, unsettled: Column) -> Column:
+        return F.struct(current.alias("text"), unsettled.alias("unsettled"))
 
     def step(before: Column, _: Column) -> Column:
-        rewritten = F.regexp_replace(before["text"], rule.pattern, rule.replacement)
-        after = bind(rewritten, lambda new: state(new, new != before["text"]))
-        return F.when(before["changed"], after).otherwise(before)
+        after = bind(
+            F.regexp_replace(before["text"], rule.pattern, rule.replacement),
+            lambda new: state(new, (new != before["text"]) & new.contains(rule.bracket * 2)),
+        )
+        return F.when(before["unsettled"], after).otherwise(before)
 
     def repeat(start: Column) -> Column:
         # Each rewrite removes two opening brackets, so their number bounds the nesting depth.

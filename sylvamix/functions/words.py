@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import ColumnOrName, column
 
-TOKEN = r"[\p{L}\p{N}]+"
-WORD = r"\A\p{L}{3,}\z"
+# Naming a-z first changes no match, but spares most characters the lookup of their category.
+TOKEN = r"[a-z\p{L}\p{N}]++"
+WORD = r"\A[a-z\p{L}]{3,}+\z"
 
 # A stop, unless it follows a lone initial, then closing quotes, white space and anything but a
 # lower-case letter. The full-width stops of East Asian scripts need no space after them.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sylvamix.functions.columns import unpack
 from sylvamix.functions.fields import split_fields, to_numbers
 from sylvamix.functions.vectors import pick
+from sylvamix.runtime import materialize_measured
 from sylvamix.sources.output import Output
 
 OK = "ok"
@@ -66,23 +67,41 @@ def load_records(
     if strict:
         complaint = F.format_string("bad line (%s): %s", "outcome", "line")
         records = records.where(F.assert_true(is_ok(), complaint).isNull())
-    typed = [F.when(is_ok(), F.col(name)).alias(name) for name in parsed]
-    evidence = [] if "line" in source else [F.when(~is_ok(), F.col("line")).alias("line")]
     tally = Observation()
-    counted = records.select(*source, "outcome", *typed, *evidence).observe(
-        tally, F.count_if(is_ok()).alias("accepted"), F.count_if(~is_ok()).alias("rejected")
-    )
+    counts = [count.alias(name) for name, count in _line_counts().items()]
+    counted = _slimmed(records, source, parsed).observe(tally, *counts)
     stored = output.table("records", counted, partition_by=["outcome"])
     output.report("line_counts", tally.get)
     return stored.select(*source, "outcome", *parsed)
 
 
+def quarantine(
+    records: DataFrame, source: Sequence[str], parsed: Sequence[str], output: Output
+) -> DataFrame:
+    """Write the bad lines to `rejected`, report `line_counts`, and return all records materialized.
+
+    The result has the `source` columns, the `outcome` and, for good lines, the `parsed` columns. It
+    can be read often without parsing any line again.
+    """
+    stored, counts = materialize_measured(_slimmed(records, source, parsed), **_line_counts())
+    output.table("rejected", stored.where(~is_ok()).drop(*parsed).hint("rebalance"))
+    output.report("line_counts", counts)
+    return stored.select(*source, "outcome", *parsed)
+
+
 def screen(
-    records: DataFrame,
-    source: Sequence[str],
-    parsed: Sequence[str],
-    output: Output,
-    strict: bool = False,
+    records: DataFrame, source: Sequence[str], parsed: Sequence[str], output: Output
 ) -> DataFrame:
-    """The accepted rows of `load_records`, which can be read often without parsing them again."""
-    return load_records(records, source, parsed, output, strict).where(is_ok()).drop("outcome")
+    """Only the good records of `quarantine`."""
+    return quarantine(records, source, parsed, output).where(is_ok()).drop("outcome")
+
+
+def _slimmed(records: DataFrame, source: Sequence[str], parsed: Sequence[str]) -> DataFrame:
+    """Keep parsed values for good records only, and the line, unless it is wanted, for bad ones."""
+    typed = [F.when(is_ok(), F.col(name)).alias(name) for name in parsed]
+    evidence = [] if "line" in source else [F.when(~is_ok(), F.col("line")).alias("line")]
+    return records.select(*source, "outcome", *typed, *evidence)
+
+
+def _line_counts() -> dict[str, Column]:
+    return {"accepted": F.count_if(is_ok()), "rejected": F.count_if(~is_ok())}

@@ -31,20 +31,20 @@ def wiki_dump_pages(spark: SparkSession, data: Inputs, out: str | None = None) -
         pages = exports.read_export_records(spark, path)
     output.report("file_counts", {"broken": output.table("broken_files", broken).count()})
     text_chars = F.zeroifnull(F.length("text")).alias("text_chars")
-    described = wiki.parse_pages(pages)
-    return described.select("dump_id", "page_no", "title", "revised_at", text_chars).distinct()
+    described = ["dump_id", "page_no", wiki.title(), wiki.revised_at(), text_chars]
+    return wiki.parse_pages(pages).select(described).distinct()
 
 
 def wiki_plain_text(spark: SparkSession, data: Inputs) -> DataFrame:
     """Give each page that has any text its title and that text on one line, without markup."""
     pages = wiki.readable_pages(spark, data)
-    return pages.select("page_id", "title", plain_text("text").alias("plain_text"))
+    return pages.select("page_id", wiki.title(), plain_text("text").alias("plain_text"))
 
 
 def wiki_rendered_text(spark: SparkSession, data: Inputs) -> DataFrame:
     """Render each page as a reader sees it, with its paragraphs, lists, tables and captions."""
     pages = wiki.readable_pages(spark, data)
-    return pages.select("page_id", "title", rendered_text("text").alias("rendered_text"))
+    return pages.select("page_id", wiki.title(), rendered_text("text").alias("rendered_text"))
 
 
 def wiki_token_lemmas(

@@ -24,7 +24,7 @@ def wiki_term_counts(
     """Count each term in each page. Empty and broken pages are skipped and reported."""
     output = Output(spark, out, "wiki_term_counts")
     lexicon = wiki.read_lexicon(spark, data, ignore_stop_case)
-    corpus = wiki.read_corpus(spark, data, "title", lexicon=lexicon, output=output)
+    corpus = wiki.read_corpus(spark, data, wiki.title(), lexicon=lexicon, output=output)
     return term_counts(corpus.bags).select("page_id", "term", "title", "n")
 
 

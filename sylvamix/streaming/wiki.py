@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.datasets import wiki
+from sylvamix.functions.columns import unpack
 from sylvamix.functions.times import day_of
 from sylvamix.operators.terms import term_counts, term_totals
 from sylvamix.runtime import materialize, shuffle_partitions, spread
@@ -117,8 +118,8 @@ def _apply_versions(
 
     def update_from(files: DataFrame) -> None:
         pages = wiki.parse_pages(cut_into_pages(spread(files.select("xml"))))
-        versions = pages.select("title", "revised_at", F.coalesce("text", F.lit("")).alias("text"))
-        update(versions.where(F.col("title").isNotNull()))
+        versions = pages.select(unpack(F.struct(wiki.title(), wiki.revised_at(), "text")))
+        update(versions.dropna(subset="title").fillna("", "text"))
 
     store.apply("wiki_pages", "loaded", lambda: update_from(read_table(spark, data, "wiki_pages")))
     exports = read_parquet(spark, data, "wiki_dumps")
