@@ -56,8 +56,8 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         )
         for parameter in _options(job):
             flag = "--" + parameter.name.replace("_", "-")
-            parsing = _parsing(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+            parsing = {"default": parameter.default, **_parsing(parameter.annotation)}
+            command.add_argument(flag, help="default: %(default)s", **parsing)
     return parser
 
 

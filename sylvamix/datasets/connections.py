@@ -3,6 +3,8 @@
 A connection is 42 fields: a duration, three text fields, 37 more numbers and a label.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,10 @@ def standardize(rows: DataFrame, output: Output) -> DataFrame:
     scaler = Scaler.fit(rows)
     output.table("scaling", scaler.to_table(output.spark))
     return scaler.standardize(rows)
+
+
+def read_scaling(spark: SparkSession, path: str | None) -> Callable[[DataFrame], DataFrame]:
+    """The standardization that was saved at `path`, or without a path no change at all."""
+    if path is None:
+        return lambda rows: rows
+    return Scaler.from_moments(spark.read.parquet(path)).standardize

@@ -32,8 +32,8 @@ SPLIT = (0.8, 0.1, 0.1)
 def parse_plots(lines: DataFrame) -> DataFrame:
     """Add `outcome`, the 54 `features` and the `label`, which is the class minus 1."""
     cover_class = F.col("values")[CLASS]
-    records = require(parse_records(lines, [CLASS + 1]), is_code(cover_class, 1, N_CLASSES), "class")
-    return records.select(
+    records = parse_records(lines, [CLASS + 1])
+    return require(records, is_code(cover_class, 1, N_CLASSES), "class").select(
         *lines.columns,
         "outcome",
         (cover_class - 1).try_cast("int").alias("label"),

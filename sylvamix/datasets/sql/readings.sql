@@ -20,7 +20,8 @@ component_logs AS (
          numbers[1] - mean[1] AS dx, numbers[2] - mean[2] AS dy,
          cov[1][1] * cov[2][2] - cov[1][2] * cov[2][1] AS det,
          ln(weight / (2 * pi() * sqrt(det)))
-           - (cov[2][2] * dx * dx - 2 * cov[1][2] * dx * dy + cov[1][1] * dy * dy) / (2 * det) AS score
+           - (cov[2][2] * dx * dx - 2 * cov[1][2] * dx * dy + cov[1][1] * dy * dy) / (2 * det)
+           AS score
   FROM reading_fields, nominal_mixture
   WHERE len(fields) IN (5, 6) AND list_count(numbers[1:5]) = 5
 ),

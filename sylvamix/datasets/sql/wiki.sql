@@ -42,8 +42,8 @@ without_links AS (
 ),
 plain_texts AS (
   SELECT origin, id, page_no,
-         trim(regexp_replace(regexp_replace(text, '''{2,}|={2,}', '', 'g'), '[ \t\r\n]+', ' ', 'g'), ' ')
-           AS plain_text
+         regexp_replace(text, '''{2,}|={2,}', '', 'g') AS unmarked,
+         trim(regexp_replace(unmarked, '[ \t\r\n]+', ' ', 'g'), ' ') AS plain_text
   FROM without_links WHERE NOT regexp_matches(text, '\[\[[^\[\]]*\]\]')
 ),
 tokens AS (

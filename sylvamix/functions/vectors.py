@@ -23,6 +23,11 @@ def decode_one_hot(vector: ColumnOrName, block: range) -> Column:
     return (F.array_position(pick(vector, block), 1.0) - 1).cast("int")
 
 
+def array_sum(numbers: ColumnOrName) -> Column:
+    """The sum of an array, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def length(vector: ColumnOrName) -> Column:
     """The Euclidean length of a vector."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))

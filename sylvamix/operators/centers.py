@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import unpack
@@ -173,7 +173,7 @@ def drift(assigned: DataFrame, period: str) -> DataFrame:
         F.count("*").alias("n"), F.sum("distance").alias("distance")
     )
 
-    def rows_of(*keys: str):
+    def rows_of(*keys: str) -> Column:
         return F.sum("n").over(Window.partitionBy(*keys))
 
     excess = F.col("n") / rows_of(period) - rows_of("center_id") / rows_of()

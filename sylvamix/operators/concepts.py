@@ -64,7 +64,7 @@ class Concepts:
         return self.term_vectors.attach(weights).groupBy(*keys).agg(total.alias("coordinates"))
 
     def term_positions(self) -> DataFrame:
-        """Each `term` with its place among the concepts, weighted by their strength, as `features`."""
+        """Each `term` with `features`: its entries, weighted by the strength of the concepts."""
         strengths = F.lit(self.singular_values).cast("array<double>")
         position = F.zip_with("vector", strengths, lambda entry, strength: entry * strength)
         return self.term_vectors.table.select("term", position.alias("features"))
@@ -112,9 +112,12 @@ def _term_loadings(space: TermSpace, directions: np.ndarray) -> DataFrame:
         for batch in batches:
             rows, terms = SparseRows(batch), batch["term"].flatten().dictionary_encode()
             slots = terms.indices.to_numpy().astype(np.intp)
-            amounts = (along.repeat(rows.lengths) * rows.weights for along in rows.project(directions))
-            sums = to_column(np.column_stack([np.bincount(slots, amount) for amount in amounts]))
-            yield pa.record_batch({"term": terms.dictionary, "df": np.bincount(slots), "vector": sums})
+            sums = [
+                np.bincount(slots, along.repeat(rows.lengths) * rows.weights)
+                for along in rows.project(directions)
+            ]
+            columns = [terms.dictionary, np.bincount(slots), to_column(np.column_stack(sums))]
+            yield pa.record_batch(columns, ["term", "df", "vector"])
 
     return (
         space.documents.select("term", *space.matrix().columns)

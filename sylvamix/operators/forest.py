@@ -5,7 +5,7 @@ and applied later. A forest predicts by majority vote, the lowest label winning
 would add up class probabilities instead, which can pick a label that few trees chose.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from sylvamix.functions.columns import ColumnOrName, unpack
 from sylvamix.operators.batches import map_vectors
 from sylvamix.runtime import collect_bounded, small_frame
 
-MAX_STORED_RULES = 5_000_000
+MAX_NODES = 20_000_000
 RULE_SCHEMA = (
     "tree_id bigint, node_no bigint, feature int, threshold double, "
     "left_codes array<int>, leaf_label int"
@@ -80,7 +80,7 @@ class Forest:
     @classmethod
     def from_table(cls, table: DataFrame, n_features: int) -> "Forest":
         """Load a table of rules."""
-        rows = collect_bounded(table.select(*Rule._fields), MAX_STORED_RULES, "tree nodes")
+        rows = collect_bounded(table.select(*Rule._fields), MAX_NODES, "tree nodes")
         return cls((Rule(*row) for row in rows), n_features)
 
     def vote(self, frame: DataFrame, features: ColumnOrName = "features") -> DataFrame:
@@ -100,7 +100,7 @@ class Forest:
         """The array of the `node_no` at which a row ends in every tree."""
         return self._per_tree(features, lambda rows: self._node_no[self._descend(rows)], "bigint")
 
-    def _per_tree(self, features: ColumnOrName, compute, kind: str) -> Column:
+    def _per_tree(self, features: ColumnOrName, compute: Callable, kind: str) -> Column:
         schema = f"per_tree array<{kind}>"
         return map_vectors(features, self.n_features, lambda rows: [compute(rows)], schema).per_tree
 
@@ -158,6 +158,6 @@ def count_visits(frame: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _code_key(slot, code):
+def _code_key(slot: int | np.ndarray, code: int | np.ndarray) -> int | np.ndarray:
     """One sortable number for a node and a 32-bit category code."""
     return slot * 2**32 + code

@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 200_000
 MAX_HOT_ROW_BYTES = BROADCAST_BYTES // MAX_HOT_KEYS
 ROWS_PER_TILE = 500_000
 
+# Sums and collections can come out differently when a task is retried, so they never route a row.
+UNSTABLE = (T.FloatType, T.DoubleType, T.ArrayType, T.MapType)
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -76,7 +79,7 @@ def tiled_join(
 def tile(
     left: DataFrame, right: DataFrame, key: str, rows_per_tile: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Partition both sides by `key` and a new column `tile`, in which matching rows meet once.
+    """Add a column `tile` to both sides, such that two rows with the same `key` share just one.
 
     The rows of a hot key are cut into strips of about `rows_per_tile` on each side, and a tile is
     one left strip with one right strip. Other keys have a single tile. Only the hashes of the
@@ -98,25 +101,22 @@ def tile(
         .orderBy(F.desc(F.col("_left") * F.col("_right")))
         .limit(MAX_HOT_KEYS)
     )
+    if n_hot == 0:
+        return left.withColumn("tile", F.lit(0)), right.withColumn("tile", F.lit(0))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        if n_hot == 0:
-            return side.withColumn("tile", F.lit(0))
-        hashable = [f.name for f in side.schema if not isinstance(f.dataType, T.MapType)]
+        stable = [field.name for field in side.schema if not isinstance(field.dataType, UNSTABLE)]
         return (
             side.withColumn("_hash", F.xxhash64(key))
             .join(F.broadcast(hot), "_hash", "left")
             .fillna(1, [own, other])
-            .withColumn(own, F.pmod(F.xxhash64(*hashable), own))
+            .withColumn(own, F.pmod(F.xxhash64(*stable), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .select(*side.columns, (F.shiftleft("_left", 32) + F.col("_right")).alias("tile"))
+            .repartition(shuffle_partitions(side), key, "tile")
         )
 
-    width = shuffle_partitions(left)
-    return (
-        tiled(left, "_left", "_right").repartition(width, key, "tile"),
-        tiled(right, "_right", "_left").repartition(width, key, "tile"),
-    )
+    return tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
 
 
 def _row_bytes(frame: DataFrame) -> Column:

@@ -1,181 +1,90 @@
 """Word classes and lemmas in context, learnt from a dictionary and the corpus itself.
 
-No tagged text is needed:
-
-1. The dictionary shows which endings turn a lemma into its forms.
-2. Every distinct token gets its possible readings, each a lemma with a tag: those listed for it,
-   else those its ending suggests, the token as it stands, and a name if it is capitalized. A reading
-   is the more plausible the more often the corpus bears it out.
-3. Tokens with one reading show which tags follow which.
-4. Every other occurrence takes the reading that goes best with its neighbours in the sentence.
-
-Tags are the dictionary's parts of speech if it has a `tag` column, in which case it may list a form
-several times. Otherwise they are inflection classes: 'BASE', or an ending such as '-ing'.
+No tagged text is needed. Tokens with only one possible reading show which tags follow which, and
+every other occurrence takes the reading that goes best with its neighbours in the sentence.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.words import sentences, tokens
+from sylvamix.operators.inflection import NAME, possible_readings
 from sylvamix.operators.joins import Lookup
 from sylvamix.runtime import materialize, spread_by
 
-BASE, NAME, NUMBER, IRREGULAR, EDGE = "BASE", "NAME", "NUMBER", "IRREGULAR", "EDGE"
-
-MIN_STEM = 2
-MAX_ENDING = 6
-MIN_RULE_SUPPORT = 3
-
-# The evidence, in occurrences, with which a reading starts before the corpus is consulted.
-LISTED_EVIDENCE = 5.0
-UNCHANGED_EVIDENCE = 0.5
+# The tag beyond either end of a sentence.
+EDGE = "EDGE"
+# The affinity of two tags that were never seen side by side.
+UNSEEN_AFFINITY = 0.5
 
 
 def tag_and_lemmatize(documents: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
-    """One row per token of each `text`: `sentence_no`, `pos`, `token`, `tag`, `lemma` and `basis`."""
-    words = materialize(_split(documents, key))
-    readings = Lookup.of(_readings(words, _entries(dictionary)), "token", frequency="n")
-
-    in_sentence = Window.partitionBy(key, "sentence_no").orderBy("pos")
-    likeliest = F.col("readings")[0]["tag"]
-    words = materialize(
-        readings.attach(spread_by(words, key)).withColumns(
-            {
-                "before": F.lag(likeliest, default=EDGE).over(in_sentence),
-                "after": F.lead(likeliest, default=EDGE).over(in_sentence),
-                "readings": _fitting_position(F.col("readings"), F.col("is_first")),
-            }
-        )
+    """One row per token of each document's `text`.
+
+    It holds the `key`, `sentence_no`, `pos` and `token`, the chosen `tag` and `lemma`, and their
+    `basis`: 'dictionary', 'ending' or 'token'.
+    """
+    tokens_by_sentence = F.transform(sentences("text"), tokens).alias("split")
+    split = materialize(documents.select(key, tokens_by_sentence))
+    spellings = (
+        _words(split, key)
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("word_no") > 0).alias("n_inside"))
     )
-    place = [key, "sentence_no", "pos", "token"]
+    known = Lookup.of(possible_readings(materialize(spellings), dictionary), "token", frequency="n")
+    words = materialize(_in_context(known.attach(_words(spread_by(split, key), key)), key))
+
     certain = words.where(F.size("readings") == 1).select("*", F.inline("readings"))
     options = words.where(F.size("readings") > 1).select("*", F.inline("readings"))
     score = F.col("evidence")
     for side in ("before", "after"):
-        paired = options.withColumn("pair", F.concat_ws(" ", side, "tag"))
-        options = _affinities(certain, side).attach(paired, "left")
-        score *= F.coalesce(f"{side}_affinity", F.lit(UNCHANGED_EVIDENCE))
-    best = F.max(F.struct(score, "tag", "lemma", "basis"))
-    decided = options.groupBy(*place).agg(best.alias("best"))
-    return certain.select(*place, "tag", "lemma", "basis").union(
-        decided.select(*place, "best.tag", "best.lemma", "best.basis")
-    )
+        options = _affinities(certain, side).attach(options.withColumn("pair", _pair(side)), "left")
+        score *= F.coalesce(f"{side}_affinity", F.lit(UNSEEN_AFFINITY))
 
-
-def _split(documents: DataFrame, key: str) -> DataFrame:
-    def words_of(sentence: Column, sentence_no: Column) -> Column:
-        return F.transform(
-            tokens(sentence),
-            lambda token, index: F.struct(
-                sentence_no.alias("sentence_no"), token.alias("token"), (index == 0).alias("is_first")
-            ),
-        )
-
-    words = F.posexplode(F.flatten(F.transform(sentences("text"), words_of))).alias("pos", "word")
-    return documents.select(key, words).select(key, "pos", "word.*")
-
-
-def _entries(dictionary: DataFrame) -> DataFrame:
-    """The dictionary with a `tag`, and the `ending` and `replacement` that lead to each lemma."""
-    form, lemma = F.lower("form"), F.lower("lemma")
-    lengths = F.sequence(F.lit(0), F.least(F.length(form), F.length(lemma)))
-    stem = F.array_max(F.filter(lengths, lambda n: F.left(form, n) == F.left(lemma, n)))
-    ending = F.when(F.col("stem") >= MIN_STEM, F.substr(form, F.col("stem") + 1))
-    inflection = F.when(form == lemma, BASE).otherwise(F.concat(F.lit("-"), ending))
-    given = F.col("tag") if "tag" in dictionary.columns else F.lit(None)
-    return materialize(
-        dictionary.withColumn("stem", stem).select(
-            "form",
-            "lemma",
-            F.coalesce(given, inflection, F.lit(IRREGULAR)).alias("tag"),
-            ending.alias("ending"),
-            F.substr(lemma, F.col("stem") + 1).alias("replacement"),
-        )
-    )
+    place, choice = [key, "sentence_no", "pos", "token"], ["tag", "lemma", "basis"]
+    best = F.max(F.struct(score, *choice)).alias("best")
+    decided = options.groupBy(place).agg(best).select(*place, "best.*")
+    return certain.select(place + choice).union(decided.select(place + choice))
 
 
-def _readings(words: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per distinct `token`: its occurrences `n` and its `readings`, the most plausible first."""
-    spellings = materialize(
-        words.groupBy("token").agg(F.count("*").alias("n"), F.count_if(~F.col("is_first")).alias("n_inside"))
+def _words(split: DataFrame, key: str) -> DataFrame:
+    return split.select(key, F.posexplode("split").alias("sentence_no", "words")).select(
+        key, "sentence_no", F.posexplode("words").alias("word_no", "token")
     )
-    token, word = F.col("token"), F.lower("token")
 
-    def reading(lemma: Column, tag: Column | str, basis: str, evidence: Column) -> list[Column]:
-        parts = {"evidence": evidence.cast("double"), "lemma": lemma, "tag": F.lit(tag), "basis": F.lit(basis)}
-        return [token, *(part.alias(name) for name, part in parts.items())]
 
-    listed = (
-        spellings.withColumn("form", F.explode(F.array(token, word)))
-        .join(entries, "form")
-        .select(reading(F.col("lemma"), F.col("tag"), "dictionary", F.lit(LISTED_EVIDENCE)))
-        .distinct()
-    )
-    unlisted = spellings.join(listed, "token", "left_anti")
-    is_number = token.rlike(r"\p{N}")
-    unchanged = unlisted.select(
-        reading(word, F.when(is_number, NUMBER).otherwise(BASE), "token", F.lit(UNCHANGED_EVIDENCE))
-    )
-    guessed = _guesses(unlisted.where(~is_number), spellings, entries).select(
-        reading(F.col("lemma"), F.col("tag"), "ending", F.col("evidence"))
-    )
-    # A capital says nothing at the start of a sentence, and little if lower case is the norm.
-    in_lower_case = spellings.select(token.alias("word"), F.col("n").alias("n_lower"))
-    names = (
-        spellings.where(token.rlike(r"\A\p{Lu}\p{L}*\z"))
-        .join(in_lower_case, word == F.col("word"), "left")
-        .where(F.col("n_inside") > F.zeroifnull("n_lower"))
-        .select(reading(token, NAME, "token", F.col("n_inside")))
+def _in_context(words: DataFrame, key: str) -> DataFrame:
+    """Add each token's `pos` and the likeliest tags `before` and `after` it in its sentence.
+
+    Inside a sentence, a token that can be a name keeps only that reading.
+    """
+    in_order = Window.partitionBy(key).orderBy("sentence_no", "word_no")
+    is_inside, likeliest = F.col("word_no") > 0, F.col("readings")[0]["tag"]
+    before = F.when(is_inside, F.lag(likeliest).over(in_order))
+    after = F.lead(F.when(is_inside, likeliest)).over(in_order)
+    names = F.filter("readings", lambda reading: reading["tag"] == NAME)
+    readings = F.when(is_inside & (F.size(names) > 0), names).otherwise(F.col("readings"))
+    return words.select(
+        key,
+        "sentence_no",
+        (F.row_number().over(in_order) - 1).alias("pos"),
+        "token",
+        readings.alias("readings"),
+        F.coalesce(before, F.lit(EDGE)).alias("before"),
+        F.coalesce(after, F.lit(EDGE)).alias("after"),
     )
-    options = F.sort_array(F.collect_list(F.struct("evidence", "lemma", "tag", "basis")), asc=False)
-    gathered = listed.union(unchanged).union(guessed).union(names).groupBy("token")
-    return gathered.agg(options.alias("readings")).join(spellings.select("token", "n"), "token")
-
-
-def _guesses(unlisted: DataFrame, spellings: DataFrame, entries: DataFrame) -> DataFrame:
-    """The `lemma`s and `tag`s that the endings of tokens suggest, with the `evidence` for each."""
-    rules = (
-        entries.where(F.length("ending").between(1, MAX_ENDING))
-        .groupBy("ending", "replacement", "tag")
-        .agg(F.count_distinct("lemma").alias("support"))
-        .where(F.col("support") >= MIN_RULE_SUPPORT)
-        .withColumn("share", F.col("support") / F.sum("support").over(Window.partitionBy("ending")))
-    )
-    word = F.lower("token")
-    stem = F.left(word, F.length(word) - F.col("cut"))
-    cuts = (
-        unlisted.select("token", F.explode(F.sequence(F.lit(1), F.lit(MAX_ENDING))).alias("cut"))
-        .where(F.length(stem) >= MIN_STEM)
-        .withColumn("ending", F.right(word, F.col("cut")))
-    )
-    attested = (
-        spellings.select(word.alias("lemma"), "n")
-        .union(entries.select("lemma", F.lit(LISTED_EVIDENCE)).distinct())
-        .groupBy("lemma")
-        .agg(F.sum("n").alias("n"))
-    )
-    return (
-        Lookup.of(rules, "ending")
-        .attach(cuts)
-        .withColumn("lemma", F.concat(stem, "replacement"))
-        .join(attested, "lemma", "left")
-        .withColumn("evidence", F.col("share") * (1 + F.zeroifnull("n")))
-    )
-
-
-def _fitting_position(readings: Column, is_first: Column) -> Column:
-    """Inside a sentence, a token that can be a name is one."""
-    names = F.filter(readings, lambda reading: reading["tag"] == NAME)
-    return F.when(~is_first & (F.size(names) > 0), names).otherwise(readings)
 
 
 def _affinities(certain: DataFrame, side: str) -> Lookup:
     """How many times more often than by chance each tag has each other tag on one `side`."""
-    pairs = certain.groupBy(side, "tag").count()
 
     def total(*keys: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*keys))
 
     affinity = (F.col("count") + 1) / (total(side) / total() * total("tag") + 1)
-    pair = F.concat_ws(" ", side, "tag").alias("pair")
-    return Lookup.of(pairs.select(pair, affinity.alias(f"{side}_affinity")), "pair")
+    pairs = certain.groupBy(side, "tag").count()
+    return Lookup.of(pairs.select(_pair(side), affinity).toDF("pair", f"{side}_affinity"), "pair")
+
+
+def _pair(side: str) -> Column:
+    return F.concat_ws(" ", side, "tag")

@@ -1,4 +1,4 @@
-"""Judging predictions and clusters against known labels.
+"""Measuring predictions and clusters against known labels.
 
 Rows are reduced once to counts per label and prediction; every measure is derived from those.
 """
@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import ColumnOrName, column, ratio
+from sylvamix.functions.columns import ColumnOrName, bind, column, ratio
+from sylvamix.functions.vectors import array_sum
 
 
 def accuracy(among: Column | None = None, prediction: ColumnOrName = "prediction") -> Column:
@@ -72,15 +73,13 @@ def with_accuracy(per_class: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return per_class.withColumn("accuracy", overall)
 
 
-def impurity(kind: str, counts: Sequence[Column]) -> Column:
-    """The 'gini' impurity, or the 'entropy' in bits, of a group with these counts per label."""
-    size = sum(counts)
-    shares = [F.try_divide(count, size) for count in counts]
-    if kind == "gini":
-        return 1 - sum(share * share for share in shares)
-    if kind == "entropy":
-        return sum(F.when(share > 0, -share * F.log2(share)).otherwise(0.0) for share in shares)
-    raise ValueError(f"unknown impurity {kind!r}")
+def impurity(kind: str, counts: ColumnOrName) -> Column:
+    """The 'gini' impurity, or the 'entropy' in bits, of a group with an array of label `counts`."""
+    part_of = {"gini": lambda p: p * (1 - p), "entropy": lambda p: -p * F.log2(p)}[kind]
+    present = F.filter(counts, lambda n: n > 0)
+    return bind(
+        array_sum(counts), lambda size: array_sum(F.transform(present, lambda n: part_of(n / size)))
+    )
 
 
 def cluster_label_counts(assigned: DataFrame, cluster: str) -> DataFrame:
@@ -89,7 +88,7 @@ def cluster_label_counts(assigned: DataFrame, cluster: str) -> DataFrame:
 
 
 def cluster_purity(assigned: DataFrame, cluster: str) -> DataFrame:
-    """Per `cluster`: its size `n`, `top_label`, that label's share `purity`, and label `entropy`."""
+    """Per `cluster`: its size `n`, its `top_label` with its share `purity`, and `entropy`."""
     n, size = F.col("n"), F.sum("n")
     entropy = F.log2(size) - F.sum(n * F.log2(n)) / size
     return (

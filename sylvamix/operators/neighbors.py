@@ -61,19 +61,22 @@ def _best(found: DataFrame, top: int) -> DataFrame:
 def _visits(homes: DataFrame, pivots: Centers) -> DataFrame:
     """Each row once for every other cell that could hold a cosine above its `floor`."""
 
+    def plan_block(rows: pa.RecordBatch) -> pa.RecordBatch:
+        home, numbers = rows["center_id"].to_numpy(), np.arange(len(rows))
+        reach = np.sqrt(2 - 2 * (rows["floor"].to_numpy() - 10.0**-DECIMALS))
+        cosines = to_matrix(rows["features"], pivots.width) @ pivots.matrix.T
+        gaps = np.sqrt((2 - 2 * pivots.matrix[home] @ pivots.matrix.T).clip(MIN_LENGTH))
+        # The border between two cells is the plane halfway between their pivots.
+        borders = (cosines[numbers, home, None] - cosines) / gaps
+        borders[numbers, home] = np.inf
+        visitor, cell = np.nonzero(borders <= reach[:, None])
+        slot = rows.schema.get_field_index("center_id")
+        return rows.take(visitor).set_column(slot, "center_id", pa.array(cell))
+
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = SCORES_PER_BLOCK // max(len(pivots), 1)
-        for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
-            home, numbers = rows["center_id"].to_numpy(), np.arange(len(rows))
-            reach = np.sqrt(2 - 2 * (rows["floor"].to_numpy() - 10.0**-DECIMALS))
-            cosines = to_matrix(rows["features"], pivots.width) @ pivots.matrix.T
-            gaps = np.sqrt((2 - 2 * pivots.matrix[home] @ pivots.matrix.T).clip(MIN_LENGTH))
-            # The border between two cells is the plane halfway between their pivots.
-            borders = (cosines[numbers, home, None] - cosines) / gaps
-            borders[numbers, home] = np.inf
-            visitor, cell = np.nonzero(borders <= reach[:, None])
-            slot = rows.schema.get_field_index("center_id")
-            yield rows.take(visitor).set_column(slot, "center_id", pa.array(cell))
+        for batch in batches:
+            step = SCORES_PER_BLOCK // len(pivots)
+            yield from (plan_block(batch.slice(at, step)) for at in range(0, len(batch), step))
 
     return homes.mapInArrow(plan, homes.schema)
 
@@ -89,6 +92,7 @@ def _search(visitors: DataFrame, residents: DataFrame, top: int) -> DataFrame:
         keys = {"key": guests["key"].take(guest), "neighbor": hosts["key"].take(host)}
         return pa.table({**keys, "cosine": cosine})
 
+    # Both sides stem from one table, and need columns of their own to be grouped together.
     residents = residents.select(*(F.col(name).alias(name) for name in residents.columns))
     left, right = tile(visitors, residents, "center_id", ROWS_PER_TILE)
     key_type = visitors.schema["key"].dataType.simpleString()

@@ -12,7 +12,7 @@ MAX_PERIODS = 100_000
 
 
 def by_period(rows: DataFrame, start: Column, *summary: Column) -> Iterator[tuple[Row, DataFrame]]:
-    """The rows of each period, oldest first, and a row with its `start` day and `summary` aggregates.
+    """For each period, oldest first: its `start` day, `n_staged` and `summary`, and its rows.
 
     Rows without a period are left out. The others are written once into a folder per period, so
     that each period reads only its own.

@@ -30,19 +30,21 @@ def running_totals(
     Rows are cut into ranges of the order. Each range is summed on its own and shifted by the
     total of the ranges before it, which is one broadcast row per shuffle partition.
     """
-    ranged = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = frame.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_range").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     offset = F.struct(*(F.zeroifnull(F.sum(name).over(before)).alias(name) for name in amounts))
-    offsets = totals.select("_range", offset.alias("_offset"))
+    shifted = ranged.join(F.broadcast(totals.select("_range", offset.alias("_offset"))), "_range")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        name: F.col("_offset")[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()
+        name: F.col("_offset")[name] + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
     }
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(running).drop("_range", "_offset")
+    return shifted.withColumns(running).drop("_range", "_offset")
 
 
 def with_place(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

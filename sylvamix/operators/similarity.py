@@ -7,7 +7,7 @@
 3. Within a bucket, a 512-bit sketch of each direction (Charikar, 2002) dismisses chance meetings.
 4. The exact cosine of the remaining candidates decides, and copies are put back.
 
-No pair is wrong, and no bucket is cut short. A pair can be missed only by bad luck in steps 2 and 3.
+No pair is wrong, and no bucket is cut short. Only bad luck in steps 2 and 3 can miss a pair.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import unpack
+from sylvamix.functions.vectors import array_sum
 from sylvamix.operators.batches import to_column, to_ragged
 from sylvamix.operators.joins import Lookup, tiled_join
 from sylvamix.operators.weighting import unit_vectors
@@ -43,7 +44,7 @@ RANDOM_TABLE_SIZE = 2**18
 def similar_pairs(
     weights: DataFrame, key: str, min_cosine: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Documents `a` < `b` whose `cosine` is at least `min_cosine`, from rows of `term` and `weight`."""
+    """Keys `a` < `b` with a `cosine` of `min_cosine` or more, from rows of `term` and `weight`."""
     if not 0 < min_cosine < 1:
         raise ValueError(f"min_cosine must lie strictly between 0 and 1, not {min_cosine}")
     hashed = weights.select(key, F.xxhash64("term"), "weight").toDF("member", "term", "weight")
@@ -118,7 +119,7 @@ def _with_cosine(pairs: DataFrame, vectors: Lookup) -> DataFrame:
         entries = F.map_from_arrays("term", "weight").alias(f"{side}_entries")
         pairs = vectors.attach(pairs.withColumn("id", F.col(side))).select(*pairs.columns, entries)
     products = F.map_zip_with("a_entries", "b_entries", lambda _, x, y: F.zeroifnull(x * y))
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part)
+    cosine = array_sum(F.map_values(products))
     return pairs.select("a", "b", unpack(F.struct(F.least(cosine, F.lit(1.0)).alias("cosine"))))
 
 

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions import aggregates
@@ -105,15 +104,16 @@ def standardized(frame: DataFrame) -> DataFrame:
 
 
 def append_one_hot(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Extend `features` by a 0/1 feature for each distinct value of each of the string `columns`."""
-    seen = frame.select(F.posexplode(F.array(*columns))).dropna().distinct()
+    """Extend `features` by a 0/1 feature per distinct value of some non-null text `columns`."""
+    seen = frame.select(F.posexplode(F.array(*columns))).distinct()
     values = sorted(collect_bounded(seen, MAX_FEATURES, "distinct values to encode"))
-
-    def block(pos: int, name: str) -> Column:
-        known = F.lit([value for column_no, value in values if column_no == pos])
-        return F.transform(known, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
-
-    return frame.withColumn("features", F.concat("features", *starmap(block, enumerate(columns))))
+    pieces, zero = [], F.lit(0.0)
+    for number, name in enumerate(columns):
+        known = [value for column_no, value in values if column_no == number]
+        place = F.array_position(F.lit(known).cast("array<string>"), F.col(name)).cast("int")
+        before, after = F.array_repeat(zero, place - 1), F.array_repeat(zero, len(known) - place)
+        pieces += [before, F.lit([1.0]), after]
+    return frame.withColumn("features", F.concat("features", *pieces))
 
 
 def group_moments(frame: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:

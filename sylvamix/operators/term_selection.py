@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import ratio
+from sylvamix.functions.columns import bind, ratio
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.ranking import top_per_group
 from sylvamix.operators.terms import term_totals
@@ -27,10 +27,8 @@ def telling_terms(bags: DataFrame, label: str, n_terms: int) -> DataFrame:
     return best.select("term").distinct()
 
 
-def dense_weights(
-    bags: DataFrame, keys: Sequence[str], terms: DataFrame
-) -> tuple[DataFrame, int]:
-    """Each document's `keys` and `features`, its weights of a few `terms` with their `idf`.
+def dense_weights(bags: DataFrame, keys: Sequence[str], terms: DataFrame) -> tuple[DataFrame, int]:
+    """Each document's `keys` and `features`: its weights of a few `terms`, given with their `idf`.
 
     Also gives the width of the vectors, which is at least 1.
     """
@@ -38,15 +36,11 @@ def dense_weights(
     columns = Lookup.of(terms.select("term", "idf", column), "term")
     width = max(columns.n_rows, 1)
     entry = F.struct("column", F.col("n") / F.col("length") * F.col("idf"))
-    entries = F.map_from_entries(F.collect_list(F.when(F.col("column").isNotNull(), entry)))
-    features = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda pos: F.coalesce(F.try_element_at("entries", pos), F.lit(0.0)),
-    )
-    vectors = (
-        columns.attach(bags.select(*keys, "length", F.inline_outer("terms")), "left")
-        .groupBy(*keys)
-        .agg(entries.alias("entries"))
-        .select(*keys, features.alias("features"))
-    )
-    return vectors, width
+    sparse = F.map_from_entries(F.collect_list(F.when(F.col("column").isNotNull(), entry)))
+
+    def dense(weights: Column) -> Column:
+        positions = F.sequence(F.lit(0), F.lit(width - 1))
+        return F.transform(positions, lambda pos: F.coalesce(weights[pos], F.lit(0.0)))
+
+    counts = columns.attach(bags.select(*keys, "length", F.inline_outer("terms")), "left")
+    return counts.groupBy(*keys).agg(bind(sparse, dense).alias("features")), width

@@ -1,9 +1,9 @@
 """Documents as the rows of a sparse matrix with a bounded number of columns.
 
 A topic or a concept is a dense vector over terms, and it must travel to every task, while a
-vocabulary keeps growing with its corpus. So the commonest `MAX_COLUMNS` terms get a column each, and
-any rarer ones share those columns with a random sign. This count sketch keeps lengths and angles
-nearly intact (Cohen et al., "Dimensionality Reduction for k-Means Clustering and Low Rank
+vocabulary keeps growing with its corpus. So the commonest `MAX_COLUMNS` terms get a column each,
+and any rarer ones share those columns with a random sign. This count sketch keeps lengths and
+angles nearly intact (Cohen et al., "Dimensionality Reduction for k-Means Clustering and Low Rank
 Approximation", 2015). No term is dropped, and a small vocabulary is represented exactly.
 """
 
@@ -48,7 +48,8 @@ class TermSpace:
             F.when(flipped, -1).otherwise(1).cast("tinyint").alias("sign"),
         )
         weights = weigh(corpus.bags, Lookup.of(placed, "term", frequency="df"))
-        return cls(*materialize_counted(unit_vectors(weights, keys, "column", "term", "sign")), width)
+        documents = unit_vectors(weights, keys, "column", "term", "sign")
+        return cls(*materialize_counted(documents), width)
 
     def matrix(self) -> DataFrame:
         """Just the columns from which `SparseRows` are made."""
@@ -67,11 +68,12 @@ class TermSpace:
             is_first[bounds[:-1]] = True
             firsts = np.flatnonzero(is_first)
             merged = np.searchsorted(firsts, bounds).astype(np.int32)
+            sums = np.add.reduceat(to_ragged(weights)[0], firsts)
             parts = {
                 "type": np.zeros(len(columns), np.int8),
                 "size": np.full(len(columns), width, np.int32),
                 "indices": pa.ListArray.from_arrays(merged, positions[firsts]),
-                "values": pa.ListArray.from_arrays(merged, np.add.reduceat(to_ragged(weights)[0], firsts)),
+                "values": pa.ListArray.from_arrays(merged, sums),
             }
             return pa.StructArray.from_arrays(parts.values(), list(parts))
 

@@ -52,7 +52,7 @@ class Lexicon:
 
 
 def bags_of_words(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace each document's `text` by `terms`, an array of `term` and `n`, and their sum `length`.
+    """Replace each document's `text` by `terms`, an array of `term` and `n`, and its `length`.
 
     The other columns must identify the document. One without terms keeps its row. If `documents`
     is partitioned by its key, as `spread_by` does, tokens are counted without any shuffle.

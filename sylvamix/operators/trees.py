@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.fields import is_code
-from sylvamix.operators.forest import Forest, Rule
+from sylvamix.operators.forest import MAX_NODES, Forest, Rule
 from sylvamix.runtime import (
     DEFAULT_SEED,
     MAX_CONCURRENT_JOBS,
@@ -27,11 +27,11 @@ from sylvamix.runtime import (
 IMPURITIES = ("gini", "entropy")
 MAX_CLASSES = 2_000
 MAX_DEPTH = 30
-ROWS_PER_TASK = range(250_000, 2_000_000)
+ROWS_PER_TASK = range(25_000, 2_000_000)
 
 # A fully grown tree has leaves in proportion to its rows. A leaf must hold enough of them for the
 # whole model to stay within this budget, which is one row up to 500,000 rows for 20 trees.
-MAX_LEAVES = 10_000_000
+MAX_LEAVES = MAX_NODES // 2
 
 # One line of a model's `toDebugString`, which lists nodes depth first and left before right.
 PRINTED_NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)|Predict: (\d+)")
@@ -45,6 +45,11 @@ class Layout:
     n_classes: int
     categories: Mapping[int, int] = field(default_factory=dict)
 
+    @property
+    def most_codes(self) -> int:
+        """The size of the largest category, for each code of which a fit needs a bin and a row."""
+        return max(self.categories.values(), default=1)
+
 
 @dataclass(frozen=True)
 class ClassNames:
@@ -98,15 +103,18 @@ class TrainingSet:
     layout: Layout
 
     @classmethod
-    def of(cls, examples: DataFrame, key: str, layout: Layout) -> "TrainingSet":
-        """Prepare rows of a unique `key`, `features` and `label`, which are read twice.
+    def of(cls, examples: DataFrame, key: str, layout: Layout, n_trees: int = 1) -> "TrainingSet":
+        """Prepare rows of a unique `key`, `features` and `label` for growing `n_trees` trees.
 
-        A row that does not fit `layout` fails the job.
+        Every task ships statistics for every open node, so deep trees are cheapest on few, large
+        partitions. The more trees can be grown side by side to fill the cores instead, the larger
+        the partitions are made. A row that does not fit `layout` fails the job.
         """
         n_rows = examples.count()
-        if n_rows == 0:
-            raise ValueError("there are no rows to train on")
-        arranged = arrange(examples, F.col(key), n_rows, ROWS_PER_TASK)
+        if n_rows < layout.most_codes:
+            raise ValueError(f"too few rows to train on: {n_rows}, not {layout.most_codes} or more")
+        fewest = ROWS_PER_TASK.start * min(n_trees, MAX_CONCURRENT_JOBS)
+        arranged = arrange(examples, F.col(key), n_rows, range(fewest, ROWS_PER_TASK.stop))
         prepared = arranged.select(key, _features(layout), _label(layout))
         return cls(materialize(prepared), n_rows, layout)
 
@@ -124,7 +132,7 @@ def settings_grid(
 
 def check_settings(settings: TreeSettings, layout: Layout) -> None:
     """Fail early on settings with which no tree can be grown."""
-    fewest_bins = max([2, *layout.categories.values()])
+    fewest_bins = max(layout.most_codes, 2)
     if settings.impurity not in IMPURITIES:
         raise ValueError(f"impurity must be one of {IMPURITIES}, not {settings.impurity!r}")
     if not 0 <= settings.max_depth <= MAX_DEPTH:
@@ -150,10 +158,9 @@ def fit_forest(
     features_per_split: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> FittedTrees:
-    """Grow trees on bootstrap samples, by default trying the square root of the features per split.
+    """Grow trees on bootstrap samples, in several parts that can run side by side.
 
-    Every task ships statistics for every open node, so deep trees are fastest on few, large
-    partitions. The cores are filled instead by growing the forest in several concurrent parts.
+    By default a split tries the square root of the number of features.
     """
     if n_trees < 1:
         raise ValueError("a forest needs at least one tree")

@@ -35,7 +35,8 @@ def connection_attack_forest(
     train, test = rows.where(~is_held_out), rows.where(is_held_out)
     classes = ClassNames.of(train, "label")
     layout = Layout(len(connections.NUMERIC_FIELDS), len(classes.names))
-    training = TrainingSet.of(train.withColumn("label", classes.encode("label")), "conn_id", layout)
+    examples = train.withColumn("label", classes.encode("label"))
+    training = TrainingSet.of(examples, "conn_id", layout, n_trees)
     settings = TreeSettings(impurity, max_depth, max_bins)
     forest = fit_forest(training, settings, n_trees, seed=seed).forest()
 

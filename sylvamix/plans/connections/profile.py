@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.datasets import connections
+from sylvamix.functions.vectors import euclidean_distance
+from sylvamix.operators.joins import Lookup
 from sylvamix.operators.records import load_records
 from sylvamix.operators.statistics import (
     feature_moments,
@@ -11,6 +13,7 @@ from sylvamix.operators.statistics import (
     standardized,
     value_counts,
 )
+from sylvamix.runtime import materialize
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
 
@@ -56,6 +59,23 @@ def connection_label_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     return feature_profile(connections.well_formed(spark, data), "label")
 
 
+def connection_label_spread(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Show which labels a single cluster could hold, and which are scattered.
+
+    Per label: the mean and the largest distance, in standard units, from its own mean vector.
+    """
+    parsed = connections.well_formed(spark, data).select("conn_id", "label", "features")
+    rows = standardized(materialize(parsed))
+    means = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("center")
+    centers = Lookup.of(feature_moments(rows, by=["label"]).groupBy("label").agg(means), "label")
+    measured = centers.attach(rows).withColumn("distance", euclidean_distance("features", "center"))
+    return measured.groupBy("label").agg(
+        F.count("*").alias("n"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+
+
 def connection_distinct_vectors(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate how many different vectors each label has. A flood has very few for its size."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("features"), SKETCH_BITS))

@@ -1,6 +1,6 @@
 """Measuring traffic against stored sets of centres.
 
-Every job gives a connection to the centre nearest to its raw features, the lowest id on ties.
+Every job gives a connection to the centre nearest to its features, the lowest id on ties.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,15 @@ from sylvamix.sources.tables import Inputs, read_table
 
 
 def connection_nearest_center(
-    spark: SparkSession, data: Inputs, *, center_set: str = "fine"
+    spark: SparkSession, data: Inputs, *, center_set: str = "fine", scaling: str | None = None
 ) -> DataFrame:
-    """Give every connection its nearest stored centre and the distance to it."""
+    """Give every connection its nearest stored centre and the distance to it.
+
+    For centres that were fitted to standardized features, give the path of their saved `scaling`.
+    """
     centers = connections.read_centers(spark, data, center_set)
-    assigned = centers.assign(connections.well_formed(spark, data))
-    return assigned.select("conn_id", "label", "center_id", "distance")
+    rows = connections.well_formed(spark, data).transform(connections.read_scaling(spark, scaling))
+    return centers.assign(rows).select("conn_id", "label", "center_id", "distance")
 
 
 def sensor_farthest_connections(
@@ -61,7 +64,7 @@ def center_set_scores(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def center_label_entropy(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Judge each stored centre by known labels: its size, leading label, purity and entropy."""
+    """Rate each stored centre by known labels: its size, leading label, purity and entropy."""
     table, assigned = _assigned_in_every_set(spark, data)
     return table.join(cluster_purity(assigned, "center_id"), "center_id", "left").fillna(0, ["n"])
 

@@ -1,4 +1,4 @@
-"""Judging readings by the stored two-variable mixture, and refitting it."""
+"""Scoring readings with the stored two-variable mixture, and refitting it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ from sylvamix.sources.tables import Inputs
 
 
 def reading_status_moments(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Give the share, mean and variance of passed and of failed runs, from which a mixture starts."""
+    """Give the share, mean and variance of passed and of failed runs: the start of a mixture."""
     rows = readings.read_values(spark, data).where(is_ok())
     return group_moments(rows, "value", "status_group").withColumn("stddev", F.sqrt("variance"))
 

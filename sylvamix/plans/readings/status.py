@@ -132,8 +132,8 @@ def machine_mixtures(
 ) -> DataFrame:
     """Fit a mixture of its own to every machine that has both passed and failed runs."""
     rows = readings.read_values(spark, data).where(is_ok())
-    settings = em.EmSettings(max_iterations, tolerance)
-    return fit_per_key(rows, "machine_id", "value", "status_group", readings.N_STATUS_GROUPS, settings)
+    n_groups, settings = readings.N_STATUS_GROUPS, em.EmSettings(max_iterations, tolerance)
+    return fit_per_key(rows, "machine_id", "value", "status_group", n_groups, settings)
 
 
 def machine_status_disagreement(
@@ -153,15 +153,16 @@ def machine_status_disagreement(
     with repeated_sums(_histogram(rows)) as points:
         if start := _start(points):
             fitted = em.fit_from(points, start, em.EmSettings(max_iterations, tolerance)).mixture
-    reported, judged = F.col("status_group"), F.col("component")
+    reported = F.col("status_group")
+    disputed = F.col("component") != reported
     return (
         with_component(rows, fitted)
         .groupBy("machine_id")
         .agg(
             F.count("*").alias("n"),
-            F.count_if((reported == readings.PASSED) & (judged != reported)).alias("n_false_pass"),
-            F.count_if((reported == readings.FAILED) & (judged != reported)).alias("n_false_fail"),
-            (F.count_if(judged != reported) / F.count("*")).alias("disagreement"),
+            F.count_if(disputed & (reported == readings.PASSED)).alias("n_false_pass"),
+            F.count_if(disputed & (reported == readings.FAILED)).alias("n_false_fail"),
+            (F.count_if(disputed) / F.count("*")).alias("disagreement"),
         )
     )
 

@@ -1,5 +1,5 @@
 SELECT source,
-       CAST(coalesce(len(string_split(nullif(rtrim(line, ','), ''), ',')), 0) AS INTEGER) AS n_fields,
+       CAST(coalesce(len(string_split(nullif(rtrim(line, ','), ''), ',')), 0) AS INT) AS n_fields,
        count(*) AS n_lines,
        count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
 FROM (SELECT 'cover_lines' AS source, line FROM cover_lines

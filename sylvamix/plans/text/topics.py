@@ -75,8 +75,8 @@ def wiki_related_terms(
 
     A term that has no part in any concept has no direction there, and gets no rows.
     """
-    concepts = Concepts.fit(TermSpace.of(wiki.read_corpus(spark, data), ["page_id"]), n_concepts, seed)
-    related = nearest_neighbors(concepts.term_positions(), "term", top)
+    space = TermSpace.of(wiki.read_corpus(spark, data), ["page_id"])
+    related = nearest_neighbors(Concepts.fit(space, n_concepts, seed).term_positions(), "term", top)
     return related.withColumnRenamed("neighbor", "related_term")
 
 
@@ -121,14 +121,14 @@ def wiki_category_forest(
         .otherwise("train")
     )
     keys, bags = ["page_id", "category", "subset"], corpus.bags.withColumn("subset", subset)
-    terms = telling_terms(bags.where("subset = 'train'"), "category", n_terms)
+    is_train = F.col("subset") == "train"
+    classes = ClassNames.of(bags.where(is_train), "category")
+    terms = telling_terms(bags.where(is_train), "category", n_terms)
     pages, width = dense_weights(bags, keys, corpus.vocabulary.attach(terms))
     pages = materialize(pages)
 
-    train = pages.where("subset = 'train'")
-    classes = ClassNames.of(train, "category")
-    examples = train.withColumn("label", classes.encode("category"))
-    training = TrainingSet.of(examples, "page_id", Layout(width, len(classes.names)))
+    examples = pages.where(is_train).withColumn("label", classes.encode("category"))
+    training = TrainingSet.of(examples, "page_id", Layout(width, len(classes.names)), n_trees)
     settings = TreeSettings("gini", max_depth, max_bins=16)
     scored = fit_forest(training, settings, n_trees, seed=seed).forest().vote(pages)
     return scored.select(*keys, classes.decode("prediction").alias("prediction"))

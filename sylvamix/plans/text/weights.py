@@ -28,6 +28,12 @@ def wiki_term_counts(
     return term_counts(corpus.bags).select("page_id", "term", "title", "n")
 
 
+def wiki_term_bags(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Give each readable page one row, with a possibly empty map from terms to their counts."""
+    counts = F.map_from_entries(F.sort_array("terms")).alias("counts")
+    return wiki.read_corpus(spark, data).bags.select("page_id", "length", counts)
+
+
 def wiki_tf_idf(
     spark: SparkSession, data: Inputs, out: str | None = None, *, ignore_stop_case: bool = False
 ) -> DataFrame:

@@ -136,5 +136,5 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized `rows`, handed over as Arrow so that no Python task is needed."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)

@@ -42,7 +42,7 @@ class Store:
         self._added: list[tuple[str, dict]] = []
 
     def read(self, name: str, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as the last finished batch left it. `keep` picks keys before they are merged."""
+        """The table as the last finished batch left it. `keep` may pick keys before merging."""
         return self._merged(name, self._state["parts"][name], keep)
 
     def is_empty(self, name: str) -> bool:
@@ -50,7 +50,7 @@ class Store:
         return not self._state["parts"][name]
 
     def apply(self, source: str, version: int | str, change: Callable[[], object]) -> None:
-        """Run `change` and commit what it adds, unless this is the last `version` of `source` again."""
+        """Run `change` and commit what it adds, unless `source` is at this `version` already."""
         if self._state["applied"].get(source) == version:
             return
         self._added = []

@@ -1,7 +1,7 @@
 """DuckDB statements of what the exact jobs return, by brute force, for checking results.
 
-A job's statement lies in the folder `sql` beside its module. Its first line names the datasets whose
-common table expressions, from `datasets/sql`, it builds on.
+A job's statement lies in the folder `sql` beside its module. Its first line names the datasets
+whose common table expressions, from `datasets/sql`, it builds on.
 """
 
 import inspect
@@ -13,7 +13,7 @@ HEADER = "-- datasets:"
 
 
 def equivalent_sql(job: Callable) -> str | None:
-    """A query over the input tables that gives the rows of `job` with its defaults, if one exists."""
+    """A query over the input tables that gives the rows of `job` with its defaults, or None."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not path.exists():
         return None

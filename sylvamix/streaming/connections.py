@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvamix.datasets.connections import parse_connections, read_centers
+from sylvamix.datasets.connections import parse_connections, read_centers, read_scaling
 from sylvamix.functions.times import day_of, hour_start
 from sylvamix.operators.batches import distinct_points, sum_batches
 from sylvamix.operators.kmeans import Progress, absorb
@@ -17,7 +17,7 @@ from sylvamix.sources.output import Output
 from sylvamix.sources.store import Store, Table
 from sylvamix.sources.tables import Inputs
 from sylvamix.streaming.merging import add_unseen, summed
-from sylvamix.streaming.runner import apply_stream, drain, read_stream
+from sylvamix.streaming.runner import FILES_PER_BATCH, apply_stream, drain, read_stream
 
 LABEL_HOUR_TABLES = {
     "counts": Table(
@@ -35,7 +35,11 @@ ALERT_TABLES = {
 
 
 def stream_connection_label_hours(
-    spark: SparkSession, data: Inputs, out: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep hourly counts of connections per sensor and label, each in the hour of its capture.
 
@@ -61,20 +65,22 @@ def stream_connection_alerts(
     out: str | None = None,
     *,
     center_set: str = "watch",
+    scaling: str | None = None,
     min_distance: float = 10_000.0,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise an alert for each connection that is over `min_distance` from every stored centre.
 
     A replay, equal in sensor, time and line, raises no second alert however much later it comes.
+    For centres that were fitted to standardized features, give the path of their saved `scaling`.
     """
     store = Store(spark, Output(spark, out, "stream_connection_alerts").folder, ALERT_TABLES)
-    centers = read_centers(spark, data, center_set)
+    centers, rescale = read_centers(spark, data, center_set), read_scaling(spark, scaling)
     time = F.col("captured_at").cast("string")
     alert_id = F.format_string("%s/%s/%s", time, "sensor_id", F.sha2("line", 256)).alias("alert_id")
 
     def update(lines: DataFrame) -> None:
-        assigned = centers.assign(parse_connections(lines).where(is_ok()))
+        assigned = centers.assign(rescale(parse_connections(lines).where(is_ok())))
         far = assigned.where(F.col("distance") > min_distance).select(
             alert_id, "sensor_id", "captured_at", "line", "center_id", "distance"
         )

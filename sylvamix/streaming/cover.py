@@ -9,7 +9,7 @@ from sylvamix.sources.output import Output
 from sylvamix.sources.store import Store, Table
 from sylvamix.sources.tables import Inputs
 from sylvamix.streaming.merging import greatest
-from sylvamix.streaming.runner import apply_stream, read_stream
+from sylvamix.streaming.runner import FILES_PER_BATCH, apply_stream, read_stream
 
 ANSWER_TABLES = {
     "answers": Table(
@@ -21,7 +21,11 @@ ANSWER_TABLES = {
 
 
 def stream_request_prediction_upsert(
-    spark: SparkSession, data: Inputs, out: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one current answer per request, through retries and corrections in any order.
 

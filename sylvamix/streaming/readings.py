@@ -14,7 +14,7 @@ from sylvamix.sources.output import Output
 from sylvamix.sources.store import Store, Table
 from sylvamix.sources.tables import Inputs, read_parquet
 from sylvamix.streaming.merging import add_unseen, summed
-from sylvamix.streaming.runner import apply_deliveries, apply_stream, read_stream
+from sylvamix.streaming.runner import FILES_PER_BATCH, apply_deliveries, apply_stream, read_stream
 
 MOMENT_KEYS = ("machine_id", "status_group")
 REJECTED = Table("reading_id bigint, outcome string, line string", lambda rows: rows.distinct())
@@ -67,7 +67,11 @@ def reading_load_merge(
 
 
 def stream_machine_moments(
-    spark: SparkSession, data: Inputs, out: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each machine's share, mean and variance per status group, ready to start a mixture."""
     store = Store(spark, Output(spark, out, "stream_machine_moments").folder, MOMENT_TABLES)
@@ -82,7 +86,11 @@ def stream_machine_moments(
 
 
 def stream_reading_component_hours(
-    spark: SparkSession, data: Inputs, out: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch, hour by hour, how many readings each stored component gets and how well they fit."""
     folder = Output(spark, out, "stream_reading_component_hours").folder

@@ -14,6 +14,8 @@ from sylvamix.sources.files import Files
 from sylvamix.sources.store import Store
 from sylvamix.sources.tables import SCHEMAS, Inputs, table_path
 
+FILES_PER_BATCH = 1_000
+
 # Adds the changes that one batch of rows causes to the store.
 Update = Callable[[DataFrame], object]
 

@@ -5,8 +5,6 @@ with the greatest text. So neither the order of exports nor a repeated one matte
 deletes its page but stays in the table, where it keeps older versions from bringing the page back.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,19 @@ from sylvamix.datasets import wiki
 from sylvamix.functions.columns import unpack
 from sylvamix.functions.times import day_of
 from sylvamix.operators.terms import term_counts, term_totals
-from sylvamix.runtime import materialize, shuffle_partitions, spread
+from sylvamix.runtime import materialize, spread, spread_by
 from sylvamix.sources.exports import cut_into_pages
 from sylvamix.sources.output import Output
 from sylvamix.sources.store import Store, Table
 from sylvamix.sources.tables import Inputs, read_parquet, read_table
 from sylvamix.streaming.merging import add_unseen, greatest, stored_matches, summed
-from sylvamix.streaming.runner import apply_deliveries, apply_stream, read_stream
+from sylvamix.streaming.runner import (
+    FILES_PER_BATCH,
+    Update,
+    apply_deliveries,
+    apply_stream,
+    read_stream,
+)
 
 
 def _net_totals(changes: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def wiki_vocabulary_refresh(
                 F.col("old_version").isNull() | (version > F.col("old_version"))
             )
         )
-        pages = changed.drop("old_version", "old_terms").repartition(shuffle_partitions(changed), "title")
+        pages = spread_by(changed.drop("old_version", "old_terms"), "title")
         gained = store.add("pages", pages.join(wiki.page_bags(pages, ["title"], lexicon), "title"))
         lost = changed.select(F.col("old_terms").alias("terms"), F.lit(-1).alias("df"))
         changes = term_counts(lost.union(gained.select("terms", F.lit(1))))
@@ -91,7 +95,11 @@ def wiki_vocabulary_refresh(
 
 
 def stream_wiki_daily_terms(
-    spark: SparkSession, data: Inputs, out: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count, per day of publication and term, the exported pages that hold it and its occurrences.
 
@@ -112,7 +120,7 @@ def stream_wiki_daily_terms(
 
 
 def _apply_versions(
-    spark: SparkSession, data: Inputs, days: int, store: Store, update: Callable[[DataFrame], object]
+    spark: SparkSession, data: Inputs, days: int, store: Store, update: Update
 ) -> None:
     """Hand `update` the page versions of `wiki_pages`, once, and then those of each delivery."""
 

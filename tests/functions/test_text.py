@@ -33,7 +33,7 @@ def test_plain_text_of_arbitrary_markup(spark, random):
 
 
 def test_nesting_has_no_depth_limit(spark):
-    cases = {"a" + "{{x" * 200 + "}}" * 200 + "b": "a b", "[[x|" * 200 + "core" + "]]" * 200: "core"}
+    cases = {"a" + "{{x" * 200 + "}}" * 200 + "b": "a b", "[[x|" * 200 + "c" + "]]" * 200: "c"}
 
     assert_maps(spark, wikitext.plain_text, cases)
 

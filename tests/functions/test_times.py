@@ -24,7 +24,8 @@ def test_revision_times_must_be_real_and_in_their_form(spark):
 
 def test_periods_ignore_the_session_time_zone(spark):
     def starts(time):
-        return F.struct(times.hour_start(time), times.week_start(time), times.period_start(time, 14))
+        fortnight = times.period_start(time, 14)
+        return F.struct(times.hour_start(time), times.week_start(time), fortnight)
 
     (row,) = evaluate(spark, starts, [SKIPPED_HOUR], "timestamp_ntz")
 

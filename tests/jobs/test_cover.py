@@ -105,7 +105,7 @@ def test_tree_evaluation_is_consistent_and_accurate(spark, training_data):
 
 
 def test_training_without_usable_lines_fails_clearly(spark, data, tmp_path):
-    with pytest.raises(ValueError, match="no rows to train on"):
+    with pytest.raises(ValueError, match="too few rows to train on"):
         trees.cover_tree_evaluation(spark, with_rows(data, "cover_lines", [(1, "x")], tmp_path))
 
 

@@ -63,7 +63,8 @@ def grouped(readings, key):
 
 
 def test_assignment_writes_every_usable_line_with_its_component(spark, data, readings, out):
-    lines = {row["reading_id"]: row["line"] for row in read_input(data, "reading_lines").to_pylist()}
+    given = read_input(data, "reading_lines").to_pylist()
+    lines = {row["reading_id"]: row["line"] for row in given}
     components = fitted(readings)
     expected = [
         (row["reading_id"], component, f"({lines[row['reading_id']]},{component})")
@@ -180,8 +181,9 @@ def test_components_add_up_to_the_moments_of_the_data(spark, training_data):
     given = Database(training_data).rows("readings", WELL_FORMED)
     points = np.array([row["features"] for row in given])
 
-    cells = np.array(sorted(unsupervised.reading_mixture_components(spark, training_data).collect()))
+    rows = unsupervised.reading_mixture_components(spark, training_data).collect()
 
+    cells = np.array(sorted(rows))
     weights, means = cells[::25, 3], cells[::5, 4].reshape(2, 5)
     covariances = cells[:, 5].reshape(2, 5, 5)
     assert means[0, 0] - means[1, 0] > 100
@@ -203,6 +205,7 @@ def test_size_choice_reports_true_likelihoods(spark, training_data):
         log_likelihood = np.log(weighted_densities(values, components).sum(axis=0)).sum()
         assert [part.mean for part in parts] == sorted(part.mean for part in parts)
         assert parts[0].log_likelihood == pytest.approx(log_likelihood)
-        assert parts[0].bic == pytest.approx((3 * k - 1) * math.log(len(values)) - 2 * log_likelihood)
+        penalty = (3 * k - 1) * math.log(len(values))
+        assert parts[0].bic == pytest.approx(penalty - 2 * log_likelihood)
         assert parts[0].chosen == (parts[0].bic == min(row.bic for row in rows))
         assert k == 1 or log_likelihood > single.log_likelihood + len(values) / 2

@@ -60,7 +60,7 @@ def test_export_files_that_break_off_keep_their_pages(spark, tmp_path, out):
 
 
 @pytest.mark.parametrize("job", [weights.wiki_tf_idf, weights.wiki_new_page_weights])
-def test_weights_are_the_same_when_nothing_fits_a_broadcast(spark, data, database, monkeypatch, job):
+def test_weights_are_the_same_without_broadcasts(spark, data, database, monkeypatch, job):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 50)
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 40)

@@ -10,7 +10,9 @@ def row_sums(vector):
 
 
 def test_null_vectors_give_null_results(spark):
-    assert evaluate(spark, row_sums, [None, [1, 2], None, [3, 4]], "array<double>") == [None, 3, None, 7]
+    vectors = [None, [1, 2], None, [3, 4]]
+
+    assert evaluate(spark, row_sums, vectors, "array<double>") == [None, 3, None, 7]
     assert evaluate(spark, row_sums, [None], "array<double>") == [None]
 
 

@@ -46,6 +46,5 @@ def test_tiles_bound_both_sides_of_a_hot_key(skewed):
 
     for side in joins.tile(skewed, other, "key", rows_per_tile=50):
         assert side.groupBy("key", "tile").count().agg(F.max("count")).first()[0] < 75
-    assert_same_rows(
-        joins.tiled_join(skewed, other, "key", rows_per_tile=50), skewed.join(other, "key").toArrow()
-    )
+    joined = joins.tiled_join(skewed, other, "key", rows_per_tile=50)
+    assert_same_rows(joined, skewed.join(other, "key").toArrow())

@@ -1,11 +1,12 @@
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from sylvamix.operators.centers import Centers, silhouettes
-from sylvamix.operators.kmeans import KMeansSettings, PointSet, elbow
+from sylvamix.operators.kmeans import KMeansSettings, PointSet, cluster_by_angle, elbow
 from sylvamix.runtime import small_frame
 from tests.support import brute_force
 
@@ -53,3 +54,11 @@ def test_silhouette_is_zero_for_a_lone_point_or_a_lone_cluster(spark, values, ex
 
 def test_elbow_is_where_the_curve_flattens():
     assert elbow([1, 2, 3, 4, 8], [9.0, 5.0, 1.0, 0.9, 0.7]) == 3
+
+
+def test_clustering_by_angle_copes_with_a_single_direction(spark):
+    rows = spark.range(3).withColumn("features", array_to_vector(F.lit([0.6, 0.8] + [0.0] * 40)))
+
+    clustered = cluster_by_angle(rows, "id", 3, KMeansSettings(k=12)).collect()
+
+    assert [row.cluster_no for row in clustered] == [0, 0, 0]

@@ -29,7 +29,10 @@ def readings_of(tagged, token):
 
 
 def test_neighbours_decide_between_listed_readings(tagged):
-    assert readings_of(tagged, "saw") == [("see", "VERB", "dictionary"), ("saw", "NOUN", "dictionary")]
+    assert readings_of(tagged, "saw") == [
+        ("see", "VERB", "dictionary"),
+        ("saw", "NOUN", "dictionary"),
+    ]
 
 
 def test_unlisted_forms_take_the_lemma_that_the_corpus_bears_out(tagged):

@@ -13,9 +13,8 @@ def test_classes_that_never_occur_get_zeros(spark):
     matrix = metrics.confusion_matrix(scored, n_classes=3)
 
     assert [cell.n for cell in sorted(matrix.collect())] == [2, 0, 0, 1, 0, 0, 0, 0, 0]
-    assert_same_rows(
-        metrics.class_metrics(matrix), [(0, 2, 3, 2, 2 / 3, 1), (1, 1, 0, 0, 0, 0), (2, 0, 0, 0, 0, 0)]
-    )
+    expected = [(0, 2, 3, 2, 2 / 3, 1), (1, 1, 0, 0, 0, 0), (2, 0, 0, 0, 0, 0)]
+    assert_same_rows(metrics.class_metrics(matrix), expected)
 
 
 def test_measures_agree_with_those_of_spark(spark):

@@ -26,18 +26,21 @@ def test_start_has_the_share_mean_and_population_variance_of_each_group(spark):
         start = em.start_from_groups(points, n_groups=2, width=1)
         assert em.start_from_groups(points, n_groups=3, width=1) is None
 
-    assert np.array(start.univariate()) == pytest.approx(np.array([[0.4, 121, 1], [0.6, 10, 8 / 3]]))
+    assert start.univariate() == [(0.4, 121, 1), (0.6, 10, 8 / 3)]
 
 
 def test_scores_agree_with_those_of_spark(spark):
     random = np.random.default_rng(0)
-    points = random.normal(size=(200, 2)) @ [[1, 0.5], [0, 1]] + 3 * random.integers(2, size=(200, 1))
+    points = random.normal(size=(200, 2)) @ [[1, 0.5], [0, 1]]
+    points += 3 * random.integers(2, size=(200, 1))
     frame = vectors(spark, points.tolist()).withColumn("vector", array_to_vector("features"))
-    model = GaussianMixture(featuresCol="vector", probabilityCol="shares", maxIter=5, seed=1).fit(frame)
+    estimator = GaussianMixture(featuresCol="vector", probabilityCol="shares", maxIter=5, seed=1)
+    model = estimator.fit(frame)
     means = np.array([part.mean.toArray() for part in model.gaussians])
     covariances = np.array([part.cov.toArray() for part in model.gaussians])
+    mixture = Mixture(np.array(model.weights), means, covariances)
 
-    rows = Mixture(np.array(model.weights), means, covariances).assign(model.transform(frame)).collect()
+    rows = mixture.assign(model.transform(frame)).collect()
 
     assert [row.component_id for row in rows] == [row.prediction for row in rows]
     assert [row.probability for row in rows] == pytest.approx([max(row.shares) for row in rows])

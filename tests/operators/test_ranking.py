@@ -13,7 +13,9 @@ def test_running_totals_carry_over_between_ranges(spark):
         assert_same_rows(totals, [(i, sum(range(i, 500))) for i in range(500)])
 
 
-@pytest.mark.parametrize(("n_rows", "expected"), [(0, []), (1, [0]), (200, [0, 2]), (201, [0, 2, 4])])
+@pytest.mark.parametrize(
+    ("n_rows", "expected"), [(0, []), (1, [0]), (200, [0, 2]), (201, [0, 2, 4])]
+)
 def test_lowest_percent_cuts_through_ties_by_key(spark, n_rows, expected):
     lowest = lowest_percent(spark.range(n_rows), F.col("id") % 2, "id", 1)
 

@@ -29,7 +29,8 @@ def stump(tree_id, left, right, **test):
 
 
 def test_votes_follow_thresholds_and_codes_and_the_lowest_label_wins_ties(spark):
-    rules = stump(9, 4, 1, feature=0, threshold=5.0) + stump(-2, 4, 6, feature=1, left_codes=[0, 39])
+    rules = stump(9, 4, 1, feature=0, threshold=5.0)
+    rules += stump(-2, 4, 6, feature=1, left_codes=[0, 39])
     records = [[5, 39], [5, 1], [5.01, 0], None]
 
     scored = Forest(rules, 2).vote(small_frame(spark, zip(records), "features array<double>"))
@@ -71,7 +72,7 @@ def test_a_model_stays_within_its_budget_of_leaves(training, monkeypatch):
 
 def test_an_unknown_code_fails_before_the_fit(spark):
     with pytest.raises(Exception, match="does not fit"):
-        TrainingSet.of(small_frame(spark, [(1, [0, -1], 0)], EXAMPLE_SCHEMA), "id", LAYOUT)
+        TrainingSet.of(small_frame(spark, [(1, [0, -1], 0)] * 5, EXAMPLE_SCHEMA), "id", LAYOUT)
 
 
 @pytest.mark.parametrize("settings", [("variance", 3, 32), ("gini", 31, 32), ("gini", 3, 4)])

@@ -89,12 +89,13 @@ def path_through(rules: dict[int, dict], features: list[float]) -> list[int]:
     """The nodes that a row passes in one tree, given as rules by node number."""
     path = [1]
     while (rule := rules[path[-1]])["leaf_label"] is None:
-        value = features[rule["feature"]]
-        left = value in rule["left_codes"] if rule["threshold"] is None else value <= rule["threshold"]
+        value, threshold = features[rule["feature"]], rule["threshold"]
+        left = value in rule["left_codes"] if threshold is None else value <= threshold
         path.append(2 * path[-1] + (0 if left else 1))
     return path
 
 
 def is_plausible_share(count: int, total: int, probability: float) -> bool:
     """Whether `count` is within five binomial standard deviations of its expectation."""
-    return abs(count - total * probability) <= 5 * math.sqrt(total * probability * (1 - probability))
+    expected = total * probability
+    return abs(count - expected) <= 5 * math.sqrt(expected * (1 - probability))

@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 
-import numpy as np
 import pyarrow as pa
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
 
@@ -21,7 +21,7 @@ def assert_same_rows(
     for name in got.column_names:
         if pa.types.is_floating(got[name].type):
             assert got[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(got[name], expected[name], tolerance, tolerance, err_msg=name)
+            assert_allclose(got[name], expected[name], tolerance, tolerance, err_msg=name)
         else:
             pairs = zip(got[name].to_pylist(), expected[name].to_pylist())
             assert [pair for pair in pairs if pair[0] != pair[1]][:5] == [], name

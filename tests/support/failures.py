@@ -1,4 +1,4 @@
-"""Stopping a job at its worst moment: after it has done some work and before it has recorded that."""
+"""Stopping a job at its worst moment: between doing some work and recording it."""
 
 from contextlib import contextmanager
 from itertools import count

@@ -1,4 +1,4 @@
-"""Rows that real inputs hold now and then. All are made up for the tests, the corrupted ones too."""
+"""Odd and corrupted rows such as real inputs hold. All are made up for the tests."""
 
 from datetime import datetime
 from pathlib import Path
@@ -55,7 +55,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         *[connection(sent=3_000_000_000)] * 3,
         connection(service=""),
     ]
-    clocks = ["2025/3/9 2:30", "2025/2/30 1:00", "2025/3/1 24:00", "2025-03-01 1:00", "1970/1/1 0:00"]
+    clocks = ["2025/3/9 2:30", "2025/2/30 1:00", "2025/3/1 24:00", "2025-3-1 1:00", "1970/1/1 0:00"]
     readings = [
         *EMPTY_LINES,
         *(f"{first},60,0,0,0" for first in first_fields),
@@ -101,7 +101,10 @@ def odd_rows() -> dict[str, list[tuple]]:
             *((FIRST_ID, datetime(2025, 3, 20), line) for line in EMPTY_LINES),
         ],
         "connection_lines": [
-            *((i, sometimes(i, 5), sometimes(i + 1, SKIPPED_HOUR), x) for i, x in numbered(connections)),
+            *(
+                (i, sometimes(i, 5), sometimes(i + 1, SKIPPED_HOUR), line)
+                for i, line in numbered(connections)
+            ),
             *((-i, None, None, connection(sent=5_000_000)) for i in (1, 2)),
         ],
         "reading_lines": [(i, sometimes(i, 5), SKIPPED_HOUR, x) for i, x in numbered(readings)] * 2,
