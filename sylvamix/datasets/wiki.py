@@ -55,8 +55,7 @@ def page_bags(pages: DataFrame, keys: Sequence[ColumnOrName], lexicon: Lexicon)
 
 def export_pages(exports: DataFrame) -> DataFrame:
     """The parsed pages of export files, numbered by `page_no`. A repeated file counts once."""
-    keys = ["dump_id", "page_no"]
-    return parse_pages(spread_by(cut_into_pages(exports), *keys).dropDuplicates(keys))
+    return parse_pages(cut_into_pages(exports).dropDuplicates(["dump_id", "page_no"]))
 
 
 def readable_pages(spark: SparkSession, data: Inputs) -> DataFrame:

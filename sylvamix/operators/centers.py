@@ -53,12 +53,17 @@ class Centers:
         return frame.where(F.lit(len(self) > 0)).select("*", unpack(found))
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each point, the row in `matrix` of its nearest centre and the Euclidean distance."""
+        """`nearest_slots`, and each point's Euclidean distance to that centre."""
+        slots = self.nearest_slots(points)
+        return slots, np.sqrt(squared_lengths(points - self.matrix[slots]))
+
+    def nearest_slots(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the row in `matrix` of its nearest centre."""
         slots = np.empty(len(points), np.int64)
         step = max(SCORES_PER_BLOCK // len(self), 1)
         for start in range(0, len(points), step):
             slots[start : start + step] = self._nearest_in_block(points[start : start + step])
-        return slots, np.sqrt(squared_lengths(points - self.matrix[slots]))
+        return slots
 
     def to_table(self, spark: SparkSession, set_name: str) -> DataFrame:
         """One row per centre, in the form that `load_center_sets` reads."""
@@ -95,7 +100,7 @@ class Centers:
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     """The sum of squares along the last axis."""
-    return np.square(vectors).sum(axis=-1)
+    return np.einsum("...i,...i->...", vectors, vectors)
 
 
 def load_center_sets(table: DataFrame) -> dict[str, Centers]:

@@ -17,7 +17,7 @@ def by_period(rows: DataFrame, start: Column, *summary: Column) -> Iterator[tupl
     Rows without a period are left out. The others are written once into a folder per period, so
     that each period reads only its own.
     """
-    dated = rows.withColumn("start", start).where(F.col("start").isNotNull())
+    dated = rows.withColumn("start", start).dropna(subset="start").hint("rebalance", "start")
     staged = Output.scratch(rows.sparkSession).table("periods", dated, partition_by=["start"])
     summaries = staged.groupBy("start").agg(F.count("*").alias("n_staged"), *summary)
     for period in sorted(collect_bounded(summaries, MAX_PERIODS, "periods")):

@@ -42,9 +42,17 @@ RANDOM_TABLE_SIZE = 2**18
 
 
 def similar_pairs(
-    weights: DataFrame, key: str, min_cosine: float, seed: int = DEFAULT_SEED
+    weights: DataFrame,
+    key: str,
+    min_cosine: float,
+    every_copy: bool = True,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Keys `a` < `b` with a `cosine` of `min_cosine` or more, from rows of `term` and `weight`."""
+    """Keys `a` < `b` with a `cosine` of `min_cosine` or more, from rows of `term` and `weight`.
+
+    The pairs among m equal documents number m² / 2. Without `every_copy`, the first of them stands
+    for all, and each of the others is paired with it alone.
+    """
     if not 0 < min_cosine < 1:
         raise ValueError(f"min_cosine must lie strictly between 0 and 1, not {min_cosine}")
     hashed = weights.select(key, F.xxhash64("term"), "weight").toDF("member", "term", "weight")
@@ -53,10 +61,14 @@ def similar_pairs(
     vectors = Lookup.of(documents.groupBy("id", "term", "weight").count(), "id")
 
     candidates = materialize(_candidates(vectors, min_cosine, seed))
-    similar = _with_cosine(candidates, vectors).where(F.col("cosine") >= min_cosine)
-    identical = vectors.table.where(F.col("count") > 1).select("id", "id", F.lit(1.0))
+    similar = materialize(_with_cosine(candidates, vectors).where(F.col("cosine") >= min_cosine))
+    repeated = vectors.table.where(F.col("count") > 1)
+    identical = repeated.select("id", "id", F.lit(1.0)).toDF(*similar.columns)
     members = Lookup.of(documents.select("id", "member"), "id")
-    return _with_copies(materialize(similar.union(identical)), members)
+    if every_copy:
+        return _as_documents(similar.union(identical), members, members)
+    firsts = Lookup.of(documents.groupBy("id").agg(F.min("member").alias("member")), "id")
+    return _as_documents(similar, firsts, firsts).union(_as_documents(identical, firsts, members))
 
 
 def bucket_plan(n_vectors: int, min_cosine: float) -> tuple[int, int]:
@@ -123,16 +135,16 @@ def _with_cosine(pairs: DataFrame, vectors: Lookup) -> DataFrame:
     return pairs.select("a", "b", unpack(F.struct(F.least(cosine, F.lit(1.0)).alias("cosine"))))
 
 
-def _with_copies(pairs: DataFrame, members: Lookup) -> DataFrame:
-    """Turn pairs of vectors into pairs of the documents that have them."""
-    one_side = members.attach(pairs.withColumn("id", F.col("a"))).select(
+def _as_documents(pairs: DataFrame, a_members: Lookup, b_members: Lookup) -> DataFrame:
+    """Turn pairs of vectors into pairs of the documents that have them, one side at a time."""
+    one_side = a_members.attach(pairs.withColumn("id", F.col("a"))).select(
         F.col("member").alias("first"),
         F.col("b").alias("id"),
         (F.col("a") == F.col("b")).alias("identical"),
         "cosine",
     )
     return (
-        members.attach(one_side.repartition(shuffle_partitions(pairs), "first", "id"))
+        b_members.attach(one_side.repartition(shuffle_partitions(pairs), "first", "id"))
         .where(~F.col("identical") | (F.col("first") < F.col("member")))
         .select(F.least("first", "member"), F.greatest("first", "member"), "cosine")
         .toDF("a", "b", "cosine")

@@ -11,14 +11,8 @@ from sylvamix.datasets import connections
 from sylvamix.functions.vectors import cluster_line
 from sylvamix.operators.batches import distinct_points, repeated_sums
 from sylvamix.operators.centers import Centers
-from sylvamix.operators.kmeans import (
-    MAX_ITERATIONS,
-    TOLERANCE,
-    KMeansSettings,
-    PointSet,
-    Progress,
-    refine,
-)
+from sylvamix.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansSettings, PointSet
+from sylvamix.operators.lloyd import Progress, refine
 from sylvamix.operators.metrics import cluster_label_counts
 from sylvamix.operators.sampling import in_sample
 from sylvamix.operators.statistics import append_one_hot
@@ -41,7 +35,7 @@ def connection_cluster_label_counts(
     """Cluster the raw features and count the known labels in each cluster, in order of both."""
     output = Output(spark, out, "connection_cluster_label_counts")
     rows = connections.screened(spark, data, output, "label")
-    centers = _fit(rows, KMeansSettings(k, max_iterations, tolerance, seed), output)
+    centers = _fit(rows, k, KMeansSettings(max_iterations, tolerance, seed), output)
     output.report("centers", centers.matrix.tolist())
     return (
         cluster_label_counts(_clustered(rows, centers), "cluster_no")
@@ -64,7 +58,7 @@ def connection_cluster_sample_export(
     """Cluster all connections and write a random `sample` as `cluster,features…` lines to plot."""
     output = Output(spark, out, "connection_cluster_sample_export")
     rows = connections.screened(spark, data, output)
-    centers = _fit(rows, KMeansSettings(k, max_iterations, tolerance, seed), output)
+    centers = _fit(rows, k, KMeansSettings(max_iterations, tolerance, seed), output)
     sample = _clustered(rows.where(in_sample("conn_id", fraction, seed)), centers)
     line = cluster_line("cluster_no", "features").alias("out_line")
     return output.text("sample", sample.select("conn_id", "cluster_no", line), "out_line")
@@ -84,7 +78,7 @@ def connection_anomalies(
     """List the connections farthest from every cluster of standardized traffic."""
     output = Output(spark, out, "connection_anomalies")
     rows = connections.standardize(connections.screened(spark, data, output, "label"), output)
-    centers = _fit(rows, KMeansSettings(k, max_iterations, tolerance, seed), output)
+    centers = _fit(rows, k, KMeansSettings(max_iterations, tolerance, seed), output)
     order = [F.desc("distance"), "conn_id"]
     return (
         centers.assign(rows)
@@ -111,7 +105,7 @@ def connection_mixed_clusters(
     texts = list(connections.TEXT_FIELDS)
     rows = connections.screened(spark, data, output, "label", *texts)
     rows = append_one_hot(connections.standardize(rows, output), texts)
-    centers = _fit(rows, KMeansSettings(k, max_iterations, tolerance, seed), output)
+    centers = _fit(rows, k, KMeansSettings(max_iterations, tolerance, seed), output)
     return _clustered(rows, centers).select("conn_id", "label", "cluster_no", "distance")
 
 
@@ -134,8 +128,8 @@ def connection_sampled_kmeans(
     rows = connections.standardize(connections.screened(spark, data, output), output)
     rows = rows.withColumn("in_sample", in_sample("conn_id", fraction, seed))
     sample = rows.where("in_sample")
-    settings = KMeansSettings(k, max_iterations, tolerance, seed)
-    centers = _fit(rows if sample.isEmpty() else sample, settings, output)
+    settings = KMeansSettings(max_iterations, tolerance, seed)
+    centers = _fit(rows if sample.isEmpty() else sample, k, settings, output)
     return _clustered(rows, centers).select("conn_id", "in_sample", "cluster_no", "distance")
 
 
@@ -159,14 +153,14 @@ def connection_kmeans_refinement(
     else:
         progress = Progress.start(connections.read_centers(spark, data, center_set))
     with repeated_sums(distinct_points(connections.well_formed(spark, data))) as points:
-        for step in refine(points, progress, max_iterations, tolerance):
+        for (step,) in refine(points, [progress], max_iterations, tolerance):
             journal.append(step.to_json())
             progress = step
     return progress.centers.coordinates(spark, progress.sizes)
 
 
-def _fit(rows: DataFrame, settings: KMeansSettings, output: Output) -> Centers:
-    centers = PointSet.of(rows).fit(settings)
+def _fit(rows: DataFrame, k: int, settings: KMeansSettings, output: Output) -> Centers:
+    centers = PointSet.of(rows).fit(k, settings)
     connections.save_centers(centers, output)
     return centers
 

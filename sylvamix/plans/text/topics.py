@@ -19,13 +19,20 @@ from sylvamix.sources.tables import Inputs
 
 
 def wiki_related_pages(
-    spark: SparkSession, data: Inputs, *, min_cosine: float = 0.4, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    min_cosine: float = 0.4,
+    every_copy: bool = True,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Find pairs of pages on related subjects, by the cosine of their term weights.
 
-    Every returned cosine is exact. About one qualifying pair in a hundred is missed.
+    Every returned cosine is exact. About one qualifying pair in a hundred is missed. Where pages
+    are copied in bulk, turn `every_copy` off to pair each copy with the first of its kind only.
     """
-    pairs = similar_pairs(wiki.read_corpus(spark, data).weights(), "page_id", min_cosine, seed)
+    weights = wiki.read_corpus(spark, data).weights()
+    pairs = similar_pairs(weights, "page_id", min_cosine, every_copy, seed)
     return pairs.toDF("page_a", "page_b", "cosine")
 
 
@@ -94,8 +101,8 @@ def wiki_page_clusters(
     """
     keys = ["page_id", "category"]
     space = TermSpace.of(wiki.read_corpus(spark, data, "category"), keys)
-    settings = KMeansSettings(k, max_iterations, seed=seed)
-    clustered = cluster_by_angle(space.sparse_vectors(keys), "page_id", space.n_documents, settings)
+    pages, settings = space.sparse_vectors(keys), KMeansSettings(max_iterations, seed=seed)
+    clustered = cluster_by_angle(pages, "page_id", space.n_documents, k, settings)
     return clustered.select(*keys, "cluster_no")
 
 

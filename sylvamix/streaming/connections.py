@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sylvamix.datasets.connections import parse_connections, read_centers, read_scaling
 from sylvamix.functions.times import day_of, hour_start
-from sylvamix.operators.batches import distinct_points, sum_batches
-from sylvamix.operators.kmeans import Progress, absorb
+from sylvamix.operators.batches import sum_batches
+from sylvamix.operators.lloyd import Progress, absorb
 from sylvamix.operators.periods import by_period
 from sylvamix.operators.records import is_ok, require
 from sylvamix.runtime import cached, spread
@@ -108,13 +108,13 @@ def stream_kmeans_centers(
 
     def on_batch(lines: DataFrame, batch_no: int) -> None:
         rows = parse_connections(spread(lines)).where(is_ok())
-        points = distinct_points(rows.withColumn("day", day_of("captured_at")), ["day"])
+        points = rows.select(day_of("captured_at").alias("day"), "features", F.lit(1).alias("n"))
         saved = journal.last()
         progress = Progress.from_json(saved)
         for day, daily in by_period(points, F.col("day")):
             position = [batch_no, day["start"].isoformat()]
-            if position > saved["position"]:
-                progress = absorb(partial(sum_batches, daily), progress)
+            if position > saved["position"] and len(progress.centers):
+                (progress,) = absorb(partial(sum_batches, daily), [progress])
                 journal.append({"position": position, **progress.to_json()})
 
     drain(read_stream(spark, data, "connection_lines"), output.folder, on_batch)

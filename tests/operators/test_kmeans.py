@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from sylvamix.operators.centers import Centers, silhouettes
-from sylvamix.operators.kmeans import KMeansSettings, PointSet, cluster_by_angle, elbow
+from sylvamix.operators.kmeans import KMeansSettings, PointSet, cheapest, cluster_by_angle, elbow
 from sylvamix.runtime import small_frame
 from tests.support import brute_force
 
@@ -32,15 +32,33 @@ def test_nearest_centre_is_exact_for_ties_far_from_the_origin(points, centers, o
 def test_score_is_the_mean_unsquared_distance_and_copies_count(spark):
     points = PointSet.of(line_of(spark, [0, 0, 0, 4, 100, 104]))
 
-    (fit,) = points.best_fits([KMeansSettings(k=2)], n_runs=2)
+    fit = cheapest(points.fit_many([2], KMeansSettings(), n_runs=2)[2])
 
     assert sorted(fit.centers.matrix.ravel()) == [1, 102]
     assert (fit.score, fit.cost) == pytest.approx((10 / 6, 20))
 
 
+def test_fits_that_share_their_passes_find_what_a_single_fit_finds(spark):
+    values = [1000 * blob + offset for blob in range(6) for offset in range(10)]
+    points = PointSet.of(line_of(spark, values))
+
+    fits = points.fit_many([1, 6], KMeansSettings(), n_runs=2)
+
+    single = sorted(points.fit(6, KMeansSettings()).matrix.ravel())
+    assert [sorted(run.centers.matrix.ravel()) for run in fits[6]] == [pytest.approx(single)] * 2
+    assert fits[1][0].score == pytest.approx(points.baseline())
+
+
 def test_there_are_no_more_centres_than_distinct_points(spark):
-    assert len(PointSet.of(line_of(spark, [7] * 5)).fit(KMeansSettings(k=3))) == 1
-    assert PointSet.of(line_of(spark, [])).fit_all([KMeansSettings(k=3)]) == []
+    assert len(PointSet.of(line_of(spark, [7] * 5)).fit(3, KMeansSettings())) == 1
+    assert PointSet.of(line_of(spark, [])).fit_many([3], KMeansSettings()) == {}
+
+
+def test_a_fit_survives_scales_so_uneven_that_seeding_finds_few_centres(spark):
+    rows = [([10.0**power] + [0.0] * 40,) for power in range(60)]
+    points = PointSet.of(small_frame(spark, rows, "features array<double>"))
+
+    assert 1 < len(points.fit(50, KMeansSettings())) <= 50
 
 
 @pytest.mark.parametrize(
@@ -59,6 +77,6 @@ def test_elbow_is_where_the_curve_flattens():
 def test_clustering_by_angle_copes_with_a_single_direction(spark):
     rows = spark.range(3).withColumn("features", array_to_vector(F.lit([0.6, 0.8] + [0.0] * 40)))
 
-    clustered = cluster_by_angle(rows, "id", 3, KMeansSettings(k=12)).collect()
+    clustered = cluster_by_angle(rows, "id", n_rows=3, k=12, settings=KMeansSettings()).collect()
 
     assert [row.cluster_no for row in clustered] == [0, 0, 0]

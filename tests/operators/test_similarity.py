@@ -25,6 +25,15 @@ def test_similar_pairs_with_many_copies_and_a_hot_term(spark, monkeypatch):
     assert sum(row.a >= 330 for row in found) > 0.9 * np.sum(cosines[330:] >= 0.4)
 
 
+def test_the_first_copy_can_stand_for_the_others(spark):
+    rows = [(doc, "shared", 0.6) for doc in (1, 2, 3, 4, 5)] + [(4, "own", 0.8), (5, "own", 0.8)]
+    weights = small_frame(spark, rows, "id bigint, term string, weight double")
+
+    pairs = similarity.similar_pairs(weights, "id", 0.4, every_copy=False)
+
+    assert_same_rows(pairs, [(1, 2, 1), (1, 3, 1), (1, 4, 0.6), (4, 5, 1)])
+
+
 def test_larger_corpora_get_more_selective_buckets():
     assert [similarity.bucket_plan(n, 0.4)[1] for n in (0, 300, 10**5, 10**7)] == [1, 1, 2, 3]
 
