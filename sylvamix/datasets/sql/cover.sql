@@ -50,11 +50,12 @@ descent AS (
 tree_answers AS (
   SELECT features, tree_id, leaf_label AS prediction
   FROM descent JOIN cover_trees USING (tree_id, node_no)
-  WHERE leaf_label IS NOT NULL
+  QUALIFY node_no = max(node_no) OVER (PARTITION BY features, tree_id)
 ),
 forest_answers AS (
   SELECT features, prediction, CAST(count(*) AS INTEGER) AS votes
   FROM tree_answers
+  WHERE prediction IS NOT NULL
   GROUP BY features, prediction
   QUALIFY row_number() OVER (PARTITION BY features ORDER BY count(*) DESC, prediction) = 1
 )

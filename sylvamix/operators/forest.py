@@ -5,7 +5,8 @@ and applied later. A forest predicts by majority vote, the lowest label winning
 would add up class probabilities instead, which can pick a label that few trees chose.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ from sylvamix.operators.batches import map_vectors
 from sylvamix.runtime import collect_bounded, small_frame
 
 MAX_NODES = 20_000_000
+ABSENT = -1
+NO_ANSWER = -1
 RULE_SCHEMA = (
     "tree_id bigint, node_no bigint, feature int, threshold double, "
     "left_codes array<int>, leaf_label int"
@@ -26,7 +29,9 @@ RULE_SCHEMA = (
 class Rule(NamedTuple):
     """One node. The root is node 1, and node n has the children 2n (left) and 2n + 1 (right).
 
-    A row goes left if its `feature` is at most `threshold` or among `left_codes`.
+    A row goes left if its `feature` is at most `threshold` or among `left_codes`, and otherwise
+    right, as it also does where a damaged table has lost the test. At a leaf that has lost its
+    label, the tree gives `NO_ANSWER` and does not vote.
     """
 
     tree_id: int
@@ -36,6 +41,11 @@ class Rule(NamedTuple):
     left_codes: Sequence[int] | None = None
     leaf_label: int | None = None
 
+    def is_complete(self) -> bool:
+        """Whether the node has a label, or else a feature and a test for it."""
+        has_test = self.threshold is not None or self.left_codes is not None
+        return self.leaf_label is not None or (self.feature is not None and has_test)
+
 
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     """The `rules` as a table, ready to be saved."""
@@ -47,41 +57,40 @@ class Forest:
 
     def __init__(self, rules: Iterable[Rule], n_features: int):
         nodes = {(rule.tree_id, rule.node_no): rule for rule in rules}
-        if not nodes:
-            raise ValueError("a forest needs at least one tree")
         slot_of = {node: slot for slot, node in enumerate(nodes)}
         self.n_features = n_features
         self.tree_ids = sorted({tree_id for tree_id, _ in nodes})
+        self._roots = np.array([slot_of.get((tree_id, 1), ABSENT) for tree_id in self.tree_ids])
         self._node_no = np.array([node_no for _, node_no in nodes])
-        self._label = np.full(len(nodes), -1, np.int32)
+        self._label = np.full(len(nodes), NO_ANSWER, np.int32)
         self._feature = np.zeros(len(nodes), np.int32)
         self._threshold = np.full(len(nodes), np.nan)
-        self._children = np.zeros((len(nodes), 2), np.int32)
+        self._children = np.full((len(nodes), 2), ABSENT, np.int32)
         left_codes = []
-        try:
-            self._roots = np.array([slot_of[tree_id, 1] for tree_id in self.tree_ids])
-            for slot, ((tree_id, node_no), rule) in enumerate(nodes.items()):
-                if rule.leaf_label is not None:
-                    self._label[slot] = rule.leaf_label
-                    continue
-                self._feature[slot] = rule.feature
-                self._children[slot] = [slot_of[tree_id, 2 * node_no + side] for side in (0, 1)]
-                if rule.threshold is not None:
-                    self._threshold[slot] = rule.threshold
-                else:
-                    left_codes += [_code_key(slot, c) for c in rule.left_codes if c is not None]
-        except KeyError as missing:
-            raise ValueError(f"the rules lack the (tree, node) {missing}") from None
-        if self._feature.max() >= n_features:
-            raise ValueError(f"the rules test features beyond the {n_features} of a vector")
+        for slot, ((tree, node), rule) in enumerate(nodes.items()):
+            if rule.leaf_label is not None:
+                self._label[slot] = rule.leaf_label
+                continue
+            self._children[slot] = [slot_of.get((tree, 2 * node + side), ABSENT) for side in (0, 1)]
+            if not rule.is_complete():
+                continue
+            self._feature[slot] = rule.feature
+            if rule.threshold is not None:
+                self._threshold[slot] = rule.threshold
+            else:
+                left_codes += [_code_key(slot, code) for code in set(rule.left_codes) - {None}]
         self._left_codes = np.sort([*left_codes, np.iinfo(np.int64).max])
-        self._n_labels = self._label.max() + 1
+        self._is_inner = (self._children != ABSENT).any(axis=1)
+        self._check()
 
     @classmethod
     def from_table(cls, table: DataFrame, n_features: int) -> "Forest":
         """Load a table of rules."""
         rows = collect_bounded(table.select(*Rule._fields), MAX_NODES, "tree nodes")
-        return cls((Rule(*row) for row in rows), n_features)
+        rules = [Rule(*row) for row in rows]
+        if n_incomplete := sum(not rule.is_complete() for rule in rules):
+            logging.getLogger(__name__).warning("%d tree nodes are incomplete", n_incomplete)
+        return cls(rules, n_features)
 
     def vote(self, frame: DataFrame, features: ColumnOrName = "features") -> DataFrame:
         """Add the majority's `prediction` and its `votes`. Both are null for a null vector."""
@@ -100,6 +109,14 @@ class Forest:
         """The array of the `node_no` at which a row ends in every tree."""
         return self._per_tree(features, lambda rows: self._node_no[self._descend(rows)], "bigint")
 
+    def _check(self) -> None:
+        if not self.tree_ids:
+            raise ValueError("a forest needs at least one tree")
+        if ABSENT in self._roots or ABSENT in self._children[self._is_inner]:
+            raise ValueError("the rules lack a tree's root or one of a node's two children")
+        if self._feature.max() >= self.n_features:
+            raise ValueError(f"the rules test features beyond the {self.n_features} of a vector")
+
     def _per_tree(self, features: ColumnOrName, compute: Callable, kind: str) -> Column:
         schema = f"per_tree array<{kind}>"
         return map_vectors(features, self.n_features, lambda rows: [compute(rows)], schema).per_tree
@@ -109,12 +126,12 @@ class Forest:
         leaves = np.empty((len(self._roots), len(rows)), np.int64)
         for reached, root in zip(leaves, self._roots):
             reached[:] = root
-            moving = np.flatnonzero(self._label[reached] < 0)
+            moving = np.flatnonzero(self._is_inner[reached])
             while len(moving):
                 nodes = reached[moving]
                 goes_right = ~self._goes_left(nodes, rows[moving, self._feature[nodes]])
                 reached[moving] = nodes = self._children.ravel()[2 * nodes + goes_right]
-                moving = moving[self._label[nodes] < 0]
+                moving = moving[self._is_inner[nodes]]
         return leaves.T
 
     def _goes_left(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -128,19 +145,19 @@ class Forest:
     def _predict(self, rows: np.ndarray) -> np.ndarray:
         return self._label[self._descend(rows)]
 
-    def _tally(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        votes = np.zeros((len(rows), self._n_labels), np.int32)
+    def _running_votes(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The votes per row and label after each tree. `NO_ANSWER` lands in a spare last column."""
+        votes = np.zeros((len(rows), self._label.max(initial=0) + 2), np.int32)
         for labels in self._predict(rows).T:
             votes[np.arange(len(rows)), labels] += 1
-        return votes.argmax(axis=1).astype(np.int32), votes.max(axis=1)
+            yield votes[:, :-1]
+
+    def _tally(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        *_, votes = self._running_votes(rows)
+        return np.ma.masked_equal(_leaders(votes), NO_ANSWER), votes.max(axis=1)
 
     def _predict_growing(self, rows: np.ndarray) -> np.ndarray:
-        votes = np.zeros((len(rows), self._n_labels), np.int32)
-        leaders = []
-        for labels in self._predict(rows).T:
-            votes[np.arange(len(rows)), labels] += 1
-            leaders.append(votes.argmax(axis=1))
-        return np.column_stack(leaders).astype(np.int32)
+        return np.column_stack([_leaders(votes) for votes in self._running_votes(rows)])
 
 
 def count_visits(frame: DataFrame, forest: Forest) -> DataFrame:
@@ -158,6 +175,10 @@ def count_visits(frame: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def _leaders(votes: np.ndarray) -> np.ndarray:
+    return np.where(votes.any(axis=1), votes.argmax(axis=1), NO_ANSWER).astype(np.int32)
+
+
 def _code_key(slot: int | np.ndarray, code: int | np.ndarray) -> int | np.ndarray:
     """One sortable number for a node and a 32-bit category code."""
     return slot * 2**32 + code

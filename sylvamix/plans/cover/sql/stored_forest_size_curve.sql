@@ -6,6 +6,7 @@ WITH sizes AS (
 answers AS (
   SELECT n_trees, features, prediction
   FROM tree_answers JOIN sizes ON tree_id <= last_tree
+  WHERE prediction IS NOT NULL
   GROUP BY n_trees, features, prediction
   QUALIFY row_number() OVER (PARTITION BY n_trees, features ORDER BY count(*) DESC, prediction) = 1
 )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.datasets import cover
+from sylvamix.operators.forest import NO_ANSWER
 from sylvamix.operators.metrics import accuracy, class_metrics, confusion_matrix, with_accuracy
 from sylvamix.operators.records import is_ok
 from sylvamix.runtime import small_frame
@@ -32,7 +33,8 @@ def stored_tree_class_metrics(spark: SparkSession, data: Inputs) -> DataFrame:
     predictions = F.posexplode(forest.tree_predictions()).alias("tree_no", "prediction")
     scored = cover.read_decoded_plots(spark, data).where(is_ok()).select("label", predictions)
     matrices = confusion_matrix(scored, cover.N_CLASSES, trees.select("tree_no"))
-    metrics = with_accuracy(class_metrics(matrices, ["tree_no"]), ["tree_no"])
+    per_class = class_metrics(matrices, ["tree_no"]).where(F.col("label") != NO_ANSWER)
+    metrics = with_accuracy(per_class, ["tree_no"])
     place = F.dense_rank().over(Window.orderBy(F.desc("accuracy"), F.desc("tree_id")))
     return F.broadcast(trees).join(metrics, "tree_no").drop("tree_no").withColumn("place", place)
 

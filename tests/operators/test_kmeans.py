@@ -54,11 +54,11 @@ def test_there_are_no_more_centres_than_distinct_points(spark):
     assert PointSet.of(line_of(spark, [])).fit_many([3], KMeansSettings()) == {}
 
 
-def test_a_fit_survives_scales_so_uneven_that_seeding_finds_few_centres(spark):
-    rows = [([10.0**power] + [0.0] * 40,) for power in range(60)]
+def test_very_uneven_scales_still_get_all_their_centres(spark):
+    rows = [([10.0**power] + [0.0] * 40,) for power in range(24)]
     points = PointSet.of(small_frame(spark, rows, "features array<double>"))
 
-    assert 1 < len(points.fit(50, KMeansSettings())) <= 50
+    assert len(points.fit(20, KMeansSettings())) == 20
 
 
 @pytest.mark.parametrize(

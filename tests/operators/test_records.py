@@ -1,4 +1,4 @@
-from sylvamix.operators.records import parse_records, screen
+from sylvamix.operators.records import load_records, parse_records
 from sylvamix.runtime import small_frame
 from sylvamix.sources.output import Output
 
@@ -32,6 +32,6 @@ def test_width_is_checked_before_numbers(spark):
 def test_strict_mode_accepts_clean_input(spark):
     records = parse_records(small_frame(spark, [(1, "4,5")], "id int, line string"))
 
-    accepted = screen(records, ["id"], ["values"], Output.scratch(spark), strict=True)
+    loaded = load_records(records, ["id"], ["values"], Output.scratch(spark), strict=True)
 
-    assert accepted.collect() == [(1, [4, 5])]
+    assert loaded.collect() == [(1, "ok", [4, 5])]

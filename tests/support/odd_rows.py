@@ -100,6 +100,13 @@ def odd_rows() -> dict[str, list[tuple]]:
             *((FIRST_ID, SKIPPED_HOUR, request + code) for code in ["0,1", "0,2", "0,2", "9,9"]),
             *((FIRST_ID, datetime(2025, 3, 20), line) for line in EMPTY_LINES),
         ],
+        "cover_trees": [
+            (0, 1, 0, None, None, None),
+            (0, 2, None, None, None, 5),
+            (0, 3, 10, None, [0, 2], None),
+            (0, 6, None, None, None, 1),
+            (0, 7, None, None, None, None),
+        ],
         "connection_lines": [
             *(
                 (i, sometimes(i, 5), sometimes(i + 1, SKIPPED_HOUR), line)
