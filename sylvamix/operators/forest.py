@@ -163,8 +163,7 @@ class Forest:
 def count_visits(frame: DataFrame, forest: Forest) -> DataFrame:
     """Per `tree_id` and `node_no` that is reached, the number of rows `n_rows` that pass it."""
     leaves = frame.select(F.posexplode(forest.leaf_numbers()).alias("tree_no", "leaf"))
-    steps = F.sequence(F.lit(0), F.length(F.bin("leaf")) - 1)
-    path = F.transform(steps, lambda up: F.call_function("shiftright", F.col("leaf"), up))
+    path = F.transform(F.sequence(F.lit(0), _depth("leaf")), lambda depth: ancestor("leaf", depth))
     tree_id = F.get(F.lit(forest.tree_ids), "tree_no").cast("bigint")
     return (
         leaves.groupBy("tree_no", "leaf")
@@ -175,6 +174,16 @@ def count_visits(frame: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def ancestor(node_no: str, depth: Column) -> Column:
+    """The node at `depth` on the way to `node_no`, or that node itself if it is no deeper."""
+    levels = F.greatest(_depth(node_no) - depth, F.lit(0))
+    return F.call_function("shiftright", F.col(node_no), levels)
+
+
+def _depth(node_no: str) -> Column:
+    return F.length(F.bin(node_no)) - 1
+
+
 def _leaders(votes: np.ndarray) -> np.ndarray:
     return np.where(votes.any(axis=1), votes.argmax(axis=1), NO_ANSWER).astype(np.int32)
 

@@ -27,7 +27,7 @@ from sylvamix.runtime import (
 IMPURITIES = ("gini", "entropy")
 MAX_CLASSES = 2_000
 MAX_DEPTH = 30
-ROWS_PER_TASK = range(25_000, 2_000_000)
+ROWS_PER_TASK = range(20_000, 250_000)
 
 # A fully grown tree has leaves in proportion to its rows. A leaf must hold enough of them for the
 # whole model to stay within this budget, which is one row up to 500,000 rows for 20 trees.
@@ -106,15 +106,12 @@ class TrainingSet:
     def of(cls, examples: DataFrame, key: str, layout: Layout, n_trees: int = 1) -> "TrainingSet":
         """Prepare rows of a unique `key`, `features` and `label` for growing `n_trees` trees.
 
-        Every task ships statistics for every open node, so deep trees are cheapest on few, large
-        partitions. The more trees can be grown side by side to fill the cores instead, the larger
-        the partitions are made. A row that does not fit `layout` fails the job.
+        A row that does not fit `layout` fails the job.
         """
         n_rows = examples.count()
         if n_rows < layout.most_codes:
             raise ValueError(f"too few rows to train on: {n_rows}, not {layout.most_codes} or more")
-        fewest = ROWS_PER_TASK.start * min(n_trees, MAX_CONCURRENT_JOBS)
-        arranged = arrange(examples, F.col(key), n_rows, range(fewest, ROWS_PER_TASK.stop))
+        arranged = arrange(examples, F.col(key), n_rows, ROWS_PER_TASK, n_fits=n_trees)
         prepared = arranged.select(key, _features(layout), _label(layout))
         return cls(materialize(prepared), n_rows, layout)
 
@@ -160,7 +157,8 @@ def fit_forest(
 ) -> FittedTrees:
     """Grow trees on bootstrap samples, in several parts that can run side by side.
 
-    By default a split tries the square root of the number of features.
+    Every task ships statistics for every open node, so it is cheaper to fill the cores with parts
+    than with partitions. By default a split tries the square root of the number of features.
     """
     if n_trees < 1:
         raise ValueError("a forest needs at least one tree")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sylvamix.datasets import cover
 from sylvamix.functions.vectors import pick
+from sylvamix.operators.cuts import best_cuts
 from sylvamix.operators.ranking import percentiles
 from sylvamix.operators.records import is_ok, load_records
-from sylvamix.operators.tuning import best_cuts
 from sylvamix.runtime import DEFAULT_SEED
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs

@@ -10,6 +10,7 @@ answers AS (
   GROUP BY n_trees, features, prediction
   QUALIFY row_number() OVER (PARTITION BY n_trees, features ORDER BY count(*) DESC, prediction) = 1
 )
-SELECT n_trees, count(*) FILTER (label = prediction) AS n_correct, n_correct / count(*) AS accuracy
+SELECT n_trees, count(*) FILTER (label = prediction) AS n_correct,
+       n_correct / (SELECT greatest(count(*), 1) FROM decoded_plots) AS accuracy
 FROM sizes LEFT JOIN (SELECT * FROM answers JOIN decoded_plots USING (features)) USING (n_trees)
 GROUP BY n_trees

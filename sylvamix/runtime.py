@@ -96,15 +96,17 @@ def spread_by(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(max(task_slots(scan), partition_count(scan)), *keys)
 
 
-def arrange(frame: DataFrame, key: Column, n_rows: int, rows_per_task: range) -> DataFrame:
+def arrange(
+    frame: DataFrame, key: Column, n_rows: int, rows_per_task: range, n_fits: int = 1
+) -> DataFrame:
     """Lay rows out by their `key` alone, so that a seeded fit ignores how they were stored.
 
-    An iterative fit pays for every partition in every iteration. Partitions therefore multiply
-    only once they hold the lower end of `rows_per_task`, and never grow beyond its upper end.
+    An iterative fit pays for every partition in every iteration. So there are only as many as keep
+    the cores busy while `n_fits` run side by side, within the sizes of `rows_per_task`.
     """
-    worthwhile = min(shuffle_partitions(frame), math.ceil(n_rows / rows_per_task.start))
-    needed = math.ceil(n_rows / rows_per_task.stop)
-    return frame.repartition(max(worthwhile, needed, 1), key).sortWithinPartitions(key)
+    busy = math.ceil(task_slots(frame) / min(n_fits, MAX_CONCURRENT_JOBS))
+    fewest, most = math.ceil(n_rows / rows_per_task.stop), math.ceil(n_rows / rows_per_task.start)
+    return frame.repartition(max(min(busy, most), fewest, 1), key).sortWithinPartitions(key)
 
 
 def concurrently(

@@ -2,10 +2,13 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from sylvamix.operators import trees
 from sylvamix.operators.forest import Forest, Rule
+from sylvamix.operators.metrics import accuracy
 from sylvamix.operators.trees import Layout, TrainingSet, TreeSettings
+from sylvamix.operators.tuning import grid_search
 from sylvamix.runtime import small_frame
 
 LAYOUT = Layout(n_features=2, n_classes=3, categories={1: 5})
@@ -13,14 +16,19 @@ EXAMPLE_SCHEMA = "id int, features array<double>, label int"
 
 
 @pytest.fixture(scope="module")
-def training(spark):
+def examples(spark):
     """Label 2 for the codes 1 and 3, else by the sign of a tiny number, with some noise."""
     random = np.random.default_rng(0)
     numbers, codes = random.normal(scale=1e-5, size=400), random.integers(5, size=400)
     labels = np.where(np.isin(codes, [1, 3]), 2, numbers > 0)
     labels[::20] = 0
     rows = zip(range(400), np.column_stack([numbers, codes]).tolist(), labels.tolist())
-    return TrainingSet.of(small_frame(spark, rows, EXAMPLE_SCHEMA), "id", LAYOUT)
+    return small_frame(spark, rows, EXAMPLE_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def training(examples):
+    return TrainingSet.of(examples, "id", LAYOUT)
 
 
 def stump(tree_id, left, right, **test):
@@ -56,6 +64,19 @@ def test_rules_predict_exactly_like_the_model_they_were_read_from(training):
     assert fitted.rules[0].left_codes in ([1, 3], [0, 2, 4])
 
 
+def test_a_cut_down_tree_scores_like_one_fitted_to_that_depth(examples):
+    split = examples.withColumn("subset", F.expr("if(id % 3 = 0, 'validation', 'train')"))
+    grid = trees.settings_grid(["gini"], depths=[0, 9, 1, 4], bins=[32])
+
+    scores = grid_search(split, "id", LAYOUT, grid).orderBy("setting_no").collect()
+
+    training = TrainingSet.of(split.where("subset = 'train'"), "id", LAYOUT)
+    for settings, score in zip(grid, scores, strict=True):
+        scored = trees.fit_tree(training, settings).forest().vote(split)
+        expected = dict(scored.groupBy("subset").agg(accuracy()).collect())
+        assert {"train": score.train_accuracy, "validation": score.validation_accuracy} == expected
+
+
 def test_no_two_trees_of_a_forest_are_alike(training):
     rules = trees.fit_forest(training, TreeSettings("gini", 30, 32), n_trees=10).rules
 

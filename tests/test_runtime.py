@@ -29,9 +29,12 @@ def test_only_a_narrow_scan_is_spread(spark):
     assert runtime.partition_count(runtime.spread(wide.coalesce(1))) == runtime.task_slots(wide)
 
 
-@pytest.mark.parametrize(("n_rows", "partitions"), [(0, 1), (25, 3), (500, 8), (2000, 20)])
-def test_partitions_follow_the_number_of_rows(spark, n_rows, partitions):
-    arranged = runtime.arrange(spark.range(10), F.col("id"), n_rows, range(10, 100))
+@pytest.mark.parametrize(
+    ("n_rows", "n_fits", "partitions"),
+    [(0, 1, 1), (25, 1, 3), (150, 1, 4), (150, 2, 2), (2000, 2, 20)],
+)
+def test_partitions_follow_the_rows_and_the_four_cores(spark, n_rows, n_fits, partitions):
+    arranged = runtime.arrange(spark.range(10), F.col("id"), n_rows, range(10, 100), n_fits)
 
     assert runtime.partition_count(arranged) == partitions
 
