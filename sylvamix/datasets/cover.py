@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from sylvamix.functions.fields import is_code
 from sylvamix.functions.vectors import decode_one_hot, pick
 from sylvamix.operators.forest import Forest
-from sylvamix.operators.records import is_ok, parse_records, require
+from sylvamix.operators.records import is_ok, parse_records, require, screen
 from sylvamix.operators.sampling import random_subset
 from sylvamix.operators.trees import Layout
 from sylvamix.runtime import spread
+from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs, read_table
 
 MEASUREMENTS = range(0, 10)
@@ -82,6 +83,14 @@ def read_stored_forest(spark: SparkSession, data: Inputs) -> Forest:
     return Forest.from_table(read_table(spark, data, "cover_trees"), CATEGORICAL.n_features)
 
 
+def screened(plots: DataFrame, output: Output, *columns: str) -> DataFrame:
+    """`plot_id`, `label`, `features` and `columns` of the good `plots`, for repeated reading.
+
+    The other lines are counted and quarantined in `output`.
+    """
+    return screen(plots, ["plot_id"], ["label", "features", *columns], output)
+
+
 def split_plots(plots: DataFrame, split: tuple[float, ...], seed: int) -> DataFrame:
     """Add each plot's `subset`. Jobs with the same `split` and `seed` agree on it."""
     weights = dict(zip(SUBSETS, split, strict=True))

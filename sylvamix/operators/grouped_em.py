@@ -59,6 +59,7 @@ def _fit_across_tasks(
     histograms: DataFrame, keys: list[int], n_groups: int, settings: em.EmSettings
 ) -> DataFrame:
     def by_key(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        batch = batch.sort_by("key")
         found = np.unique(batch["key"].to_numpy(), return_index=True, return_counts=True)
         for key, first, length in zip(*found):
             yield int(key), batch.slice(first, length)

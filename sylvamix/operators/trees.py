@@ -27,7 +27,7 @@ from sylvamix.runtime import (
 IMPURITIES = ("gini", "entropy")
 MAX_CLASSES = 2_000
 MAX_DEPTH = 30
-ROWS_PER_TASK = range(20_000, 250_000)
+ROWS_PER_TASK = range(10_000, 250_000)
 
 # A fully grown tree has leaves in proportion to its rows. A leaf must hold enough of them for the
 # whole model to stay within this budget, which is one row up to 500,000 rows for 20 trees.

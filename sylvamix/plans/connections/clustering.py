@@ -17,7 +17,6 @@ from sylvamix.operators.metrics import cluster_label_counts
 from sylvamix.operators.sampling import in_sample
 from sylvamix.operators.statistics import append_one_hot
 from sylvamix.runtime import DEFAULT_SEED
-from sylvamix.sources.journal import Journal
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
 
@@ -147,7 +146,8 @@ def connection_kmeans_refinement(
     Each iteration is saved under `iterations`, and a run with the same `out` continues from the
     last one. `n_rows` is the size of a centre's cluster in the final iteration.
     """
-    journal = Journal(spark, Output(spark, out, "connection_kmeans_refinement").path("iterations"))
+    output = Output(spark, out, "connection_kmeans_refinement")
+    journal = output.journal("iterations", center_set=center_set, tolerance=tolerance)
     if saved := journal.last():
         progress = Progress.from_json(saved)
     else:

@@ -19,7 +19,6 @@ from sylvamix.operators.grouped_em import fit_per_key
 from sylvamix.operators.mixture import MIXTURE_SCHEMA, Mixture, with_component
 from sylvamix.operators.periods import by_period
 from sylvamix.operators.records import is_ok, screen
-from sylvamix.sources.journal import Journal
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
 
@@ -71,7 +70,8 @@ def reading_status_mixture_model(
     `round_no` 0 is the start and the highest is the fitted model. `log_likelihood` is the total
     before that update. A run with the same `out` continues from the last saved iteration.
     """
-    journal = Journal(spark, Output(spark, out, "reading_status_mixture_model").path("iterations"))
+    output = Output(spark, out, "reading_status_mixture_model")
+    journal = output.journal("iterations", tolerance=tolerance)
     settings = em.EmSettings(max_iterations, tolerance)
     with repeated_sums(_histogram(readings.read_values(spark, data).where(is_ok()))) as points:
         if not journal.last() and (start := _start(points)):
@@ -99,7 +99,7 @@ def reading_weekly_mixtures(
     Every week is saved under `weeks` and never refitted; a run with the same `out` reads only later
     readings. Give a date as `before` to hold back its week, which is still incomplete.
     """
-    journal = Journal(spark, Output(spark, out, "reading_weekly_mixtures").path("weeks"))
+    journal = Output(spark, out, "reading_weekly_mixtures").journal("weeks")
     rows = readings.read_values(spark, data).where(is_ok())
     mixture = None
     if saved := journal.last():

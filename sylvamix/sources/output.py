@@ -3,12 +3,14 @@
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sylvamix.runtime import shared_folder
 from sylvamix.sources.files import Files
+from sylvamix.sources.journal import Journal
+from sylvamix.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -53,3 +55,21 @@ class Output:
         text = json.dumps(figures)
         log.info("%s %s: %s", self.job, name, text)
         Files(self.spark).publish_text(self.path(f"{name}.json"), text + "\n")
+
+    def journal(self, name: str, **settings: object) -> Journal:
+        """The saved progress called `name`, which only a run with these `settings` may continue."""
+        self._pin(settings)
+        return Journal(self.spark, self.path(name))
+
+    def store(self, tables: Mapping[str, Table], **settings: object) -> Store:
+        """The `tables` kept in this folder, which only a run with these `settings` may continue."""
+        self._pin(settings)
+        return Store(self.spark, self.folder, tables)
+
+    def _pin(self, settings: Mapping[str, object]) -> None:
+        files, path = Files(self.spark), self.path("settings.json")
+        wanted = json.dumps({"job": self.job, **settings}, default=str)
+        if not files.exists(path):
+            files.publish_text(path, wanted)
+        elif (recorded := files.read_text(path)) != wanted:
+            raise ValueError(f"{self.folder} holds a run with {recorded}, not {wanted}")

@@ -12,9 +12,8 @@ from sylvamix.operators.lloyd import Progress, absorb
 from sylvamix.operators.periods import by_period
 from sylvamix.operators.records import is_ok, require
 from sylvamix.runtime import cached, spread
-from sylvamix.sources.journal import Journal
 from sylvamix.sources.output import Output
-from sylvamix.sources.store import Store, Table
+from sylvamix.sources.store import Table
 from sylvamix.sources.tables import Inputs
 from sylvamix.streaming.merging import add_unseen, summed
 from sylvamix.streaming.runner import FILES_PER_BATCH, apply_stream, drain, read_stream
@@ -45,8 +44,7 @@ def stream_connection_label_hours(
 
     Malformed lines and those without a time go to the table `rejected`.
     """
-    folder = Output(spark, out, "stream_connection_label_hours").folder
-    store = Store(spark, folder, LABEL_HOUR_TABLES)
+    store = Output(spark, out, "stream_connection_label_hours").store(LABEL_HOUR_TABLES)
 
     def update(lines: DataFrame) -> None:
         parsed = require(parse_connections(lines), F.col("captured_at").isNotNull(), "time")
@@ -74,7 +72,7 @@ def stream_connection_alerts(
     A replay, equal in sensor, time and line, raises no second alert however much later it comes.
     For centres that were fitted to standardized features, give the path of their saved `scaling`.
     """
-    store = Store(spark, Output(spark, out, "stream_connection_alerts").folder, ALERT_TABLES)
+    store = Output(spark, out, "stream_connection_alerts").store(ALERT_TABLES)
     centers, rescale = read_centers(spark, data, center_set), read_scaling(spark, scaling)
     time = F.col("captured_at").cast("string")
     alert_id = F.format_string("%s/%s/%s", time, "sensor_id", F.sha2("line", 256)).alias("alert_id")
@@ -101,7 +99,7 @@ def stream_kmeans_centers(
     of an earlier day count when they arrive. The centres are saved under `days` after every day.
     """
     output = Output(spark, out, "stream_kmeans_centers")
-    journal = Journal(spark, output.path("days"))
+    journal = output.journal("days", center_set=center_set)
     if not journal.last():
         start = Progress.start(read_centers(spark, data, center_set))
         journal.append({"position": [-1, ""], **start.to_json()})

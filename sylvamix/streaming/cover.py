@@ -6,7 +6,7 @@ from sylvamix.datasets.cover import parse_requests, read_stored_forest
 from sylvamix.operators.records import is_ok
 from sylvamix.runtime import cached
 from sylvamix.sources.output import Output
-from sylvamix.sources.store import Store, Table
+from sylvamix.sources.store import Table
 from sylvamix.sources.tables import Inputs
 from sylvamix.streaming.merging import greatest
 from sylvamix.streaming.runner import FILES_PER_BATCH, apply_stream, read_stream
@@ -32,8 +32,7 @@ def stream_request_prediction_upsert(
     The version sent last counts, an untimed one being oldest, and on ties the greatest line.
     Malformed versions change nothing and go to the table `rejected`.
     """
-    folder = Output(spark, out, "stream_request_prediction_upsert").folder
-    store = Store(spark, folder, ANSWER_TABLES)
+    store = Output(spark, out, "stream_request_prediction_upsert").store(ANSWER_TABLES)
     forest = read_stored_forest(spark, data)
 
     def update(lines: DataFrame) -> None:

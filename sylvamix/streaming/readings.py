@@ -56,7 +56,7 @@ def reading_load_merge(
 
     Unusable lines go to the table `rejected`. Loading the same readings again changes nothing.
     """
-    store = Store(spark, Output(spark, out, "reading_load_merge").folder, READING_TABLES)
+    store = Output(spark, out, "reading_load_merge").store(READING_TABLES)
 
     def update(lines: DataFrame) -> None:
         _add_new_readings(store, readings.parse_values(spread(lines)))
@@ -74,7 +74,7 @@ def stream_machine_moments(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each machine's share, mean and variance per status group, ready to start a mixture."""
-    store = Store(spark, Output(spark, out, "stream_machine_moments").folder, MOMENT_TABLES)
+    store = Output(spark, out, "stream_machine_moments").store(MOMENT_TABLES)
 
     def update(lines: DataFrame) -> None:
         new = _add_new_readings(store, readings.parse_values(lines))
@@ -93,8 +93,7 @@ def stream_reading_component_hours(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch, hour by hour, how many readings each stored component gets and how well they fit."""
-    folder = Output(spark, out, "stream_reading_component_hours").folder
-    store = Store(spark, folder, COMPONENT_HOUR_TABLES)
+    store = Output(spark, out, "stream_reading_component_hours").store(COMPONENT_HOUR_TABLES)
     mixture = readings.read_nominal_mixture(spark, data)
     amounts = {
         "hour_start": hour_start("received_at"),

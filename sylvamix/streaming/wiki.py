@@ -56,7 +56,7 @@ def wiki_page_upsert(
     spark: SparkSession, data: Inputs, out: str | None = None, *, days_per_delivery: int = 14
 ) -> DataFrame:
     """Keep a table of current pages by merging later exports into `wiki_pages`, by title."""
-    store = Store(spark, Output(spark, out, "wiki_page_upsert").folder, PAGE_TABLES)
+    store = Output(spark, out, "wiki_page_upsert").store(PAGE_TABLES)
     _apply_versions(spark, data, days_per_delivery, store, lambda new: store.add("pages", new))
     return store.read("pages").where(F.col("text").rlike(wiki.VISIBLE_CHARACTER))
 
@@ -70,7 +70,7 @@ def wiki_vocabulary_refresh(
     those stored for its predecessor are taken off. The dictionary and stop list must not change
     between runs with the same `out`.
     """
-    store = Store(spark, Output(spark, out, "wiki_vocabulary_refresh").folder, VOCABULARY_TABLES)
+    store = Output(spark, out, "wiki_vocabulary_refresh").store(VOCABULARY_TABLES)
     lexicon = wiki.read_lexicon(spark, data)
 
     def update(versions: DataFrame) -> None:
@@ -105,7 +105,7 @@ def stream_wiki_daily_terms(
 
     Every revision is a page of its own. A file counts once, with the pages that it holds in full.
     """
-    store = Store(spark, Output(spark, out, "stream_wiki_daily_terms").folder, DAILY_TERM_TABLES)
+    store = Output(spark, out, "stream_wiki_daily_terms").store(DAILY_TERM_TABLES)
     lexicon = wiki.read_lexicon(spark, data)
 
     def update(exports: DataFrame) -> None:

@@ -8,7 +8,7 @@ from sylvamix.statements import equivalent_sql
 from sylvamix.streaming import connections, cover, readings, wiki
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_entry
-from tests.support.tables import read_input, with_input
+from tests.support.tables import read_input, with_input, with_rows
 
 GROWING_INPUTS = [
     (connections.stream_connection_label_hours, "connection_lines"),
@@ -51,3 +51,9 @@ def test_many_small_batches_give_the_same_counts(spark, data, database, tmp_path
     counts = job(spark, with_input(data, "connection_lines", tmp_path), files_per_batch=1)
 
     assert_same_rows(counts, database.table(equivalent_sql(job)))
+
+
+def test_a_reading_without_a_time_is_merged_too(spark, data, tmp_path):
+    inputs = with_rows(data, "reading_lines", [(1, None, None, "170,70,0")], tmp_path)
+
+    assert_same_rows(readings.reading_load_merge(spark, inputs), [(1, None, None, 170, 0, 0, None)])

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.functions import array_to_vector
+from pyspark.mllib import clustering as mllib
 
 from sylvamix.operators import em
 from sylvamix.operators.batches import distinct_points, repeated_sums
@@ -18,6 +19,11 @@ def vectors(spark, rows):
     return small_frame(spark, zip(rows), "features array<double>")
 
 
+def from_mllib(model):
+    means, covariances = zip(*((g.mu.toArray(), g.sigma.toArray()) for g in model.gaussians))
+    return Mixture(np.array(model.weights), np.array(means), np.array(covariances))
+
+
 def test_start_has_the_share_mean_and_population_variance_of_each_group(spark):
     rows = [([120], 0), ([122], 0), ([8], 1), ([10], 1), ([12], 1)]
     frame = small_frame(spark, rows, "features array<double>, group int")
@@ -29,6 +35,22 @@ def test_start_has_the_share_mean_and_population_variance_of_each_group(spark):
     assert start.univariate() == [(0.4, 121, 1), (0.6, 10, 8 / 3)]
 
 
+@pytest.mark.parametrize("spikes", [[], [900.0]])
+def test_fit_from_a_start_agrees_with_the_older_api_of_spark(spark, spikes):
+    random = np.random.default_rng(0)
+    values = [*random.normal(120, 9, 60), *random.normal(60, 25, 40), *spikes]
+    rdd = spark.sparkContext.parallelize([[value] for value in values], 1)
+    first = mllib.GaussianMixture.train(rdd, 2, maxIterations=1, seed=1)
+    theirs = mllib.GaussianMixture.train(rdd, 2, convergenceTol=1e-4, initialModel=first)
+
+    with repeated_sums(distinct_points(vectors(spark, zip(values)))) as points:
+        ours = em.fit_from(points, from_mllib(first), em.EmSettings()).mixture
+
+    # That API subtracts squared means, which at 900 leaves an error of 2e-10 in a variance.
+    expected = pytest.approx(np.array(from_mllib(theirs).univariate()), rel=1e-6, abs=1e-9)
+    assert np.array(ours.univariate()) == expected
+
+
 def test_scores_agree_with_those_of_spark(spark):
     random = np.random.default_rng(0)
     points = random.normal(size=(200, 2)) @ [[1, 0.5], [0, 1]]

@@ -54,3 +54,12 @@ def test_earlier_results_are_never_replaced(spark, out):
         output.table("numbers", spark.range(2))
     with pytest.raises(FileExistsError):
         output.report("figures", {})
+
+
+def test_saved_progress_is_not_continued_with_other_settings(spark, out):
+    Output(spark, out, "fit").journal("steps", k=2).append({"step": 1})
+
+    assert Output(spark, out, "fit").journal("steps", k=2).last() == {"step": 1}
+    for job, k in [("fit", 3), ("other", 2)]:
+        with pytest.raises(ValueError, match="holds a run"):
+            Output(spark, out, job).journal("steps", k=k)
