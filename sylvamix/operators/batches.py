@@ -49,6 +49,20 @@ def to_column(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, values.ravel())
 
 
+def to_sparse_vectors(
+    positions: np.ndarray, values: np.ndarray, bounds: np.ndarray, width: int
+) -> pa.Array:
+    """A column of sparse `pyspark.ml` vectors. Positions must ascend between the `bounds`."""
+    bounds, n_rows = bounds.astype(np.int32), len(bounds) - 1
+    parts = {
+        "type": np.zeros(n_rows, np.int8),
+        "size": np.full(n_rows, width, np.int32),
+        "indices": pa.ListArray.from_arrays(bounds, positions.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(bounds, values),
+    }
+    return pa.StructArray.from_arrays(parts.values(), list(parts))
+
+
 def map_vectors(
     vectors: ColumnOrName,
     width: int,

@@ -103,19 +103,6 @@ def standardized(frame: DataFrame) -> DataFrame:
     return Scaler.fit(frame).standardize(frame)
 
 
-def append_one_hot(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Extend `features` by a 0/1 feature per distinct value of some non-null text `columns`."""
-    seen = frame.select(F.posexplode(F.array(*columns))).distinct()
-    values = sorted(collect_bounded(seen, MAX_FEATURES, "distinct values to encode"))
-    pieces, zero = [], F.lit(0.0)
-    for number, name in enumerate(columns):
-        known = [value for column_no, value in values if column_no == number]
-        place = F.array_position(F.lit(known).cast("array<string>"), F.col(name)).cast("int")
-        before, after = F.array_repeat(zero, place - 1), F.array_repeat(zero, len(known) - place)
-        pieces += [before, F.lit([1.0]), after]
-    return frame.withColumn("features", F.concat("features", *pieces))
-
-
 def group_moments(frame: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
     """Per `by` and `group`: `n`, `weight`, and the `mean` and population `variance` of `value`.
 

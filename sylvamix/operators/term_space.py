@@ -16,7 +16,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvamix.operators.batches import to_ragged
+from sylvamix.operators.batches import to_ragged, to_sparse_vectors
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.weighting import Corpus, unit_vectors, weigh
 from sylvamix.runtime import materialize_counted
@@ -67,15 +67,8 @@ class TermSpace:
             is_first = np.diff(positions, prepend=-1) != 0
             is_first[bounds[:-1]] = True
             firsts = np.flatnonzero(is_first)
-            merged = np.searchsorted(firsts, bounds).astype(np.int32)
             sums = np.add.reduceat(to_ragged(weights)[0], firsts)
-            parts = {
-                "type": np.zeros(len(columns), np.int8),
-                "size": np.full(len(columns), width, np.int32),
-                "indices": pa.ListArray.from_arrays(merged, positions[firsts]),
-                "values": pa.ListArray.from_arrays(merged, sums),
-            }
-            return pa.StructArray.from_arrays(parts.values(), list(parts))
+            return to_sparse_vectors(positions[firsts], sums, firsts.searchsorted(bounds), width)
 
         features = F.arrow_udf(to_vectors, VectorUDT())("column", "weight")
         return self.documents.select(*keys, features.alias("features"))

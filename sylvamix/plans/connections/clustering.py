@@ -4,7 +4,7 @@ Fitted centres are saved as `centers`, in the form of `connection_centers` and t
 Jobs on standardized features save the means and deviations next to them, as `scaling`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.datasets import connections
@@ -14,8 +14,8 @@ from sylvamix.operators.centers import Centers
 from sylvamix.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansSettings, PointSet
 from sylvamix.operators.lloyd import Progress, refine
 from sylvamix.operators.metrics import cluster_label_counts
+from sylvamix.operators.one_hot import OneHotSpace
 from sylvamix.operators.sampling import in_sample
-from sylvamix.operators.statistics import append_one_hot
 from sylvamix.runtime import DEFAULT_SEED
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
@@ -99,13 +99,20 @@ def connection_mixed_clusters(
     tolerance: float = TOLERANCE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Cluster on the one-hot protocol, service and flag as well as the standardized numbers."""
+    """Cluster on the one-hot protocol, service and flag as well as the standardized numbers.
+
+    The table `categories` says which coordinate of the saved centres belongs to which value.
+    """
     output = Output(spark, out, "connection_mixed_clusters")
     texts = list(connections.TEXT_FIELDS)
     rows = connections.screened(spark, data, output, "label", *texts)
-    rows = append_one_hot(connections.standardize(rows, output), texts)
-    centers = _fit(rows, k, KMeansSettings(max_iterations, tolerance, seed), output)
-    return _clustered(rows, centers).select("conn_id", "label", "cluster_no", "distance")
+    space = OneHotSpace.fit(rows, len(connections.NUMERIC_FIELDS), texts)
+    rows = space.encode(connections.standardize(rows, output))
+    settings = KMeansSettings(max_iterations, tolerance, seed)
+    centers = PointSet.of(rows).fit(k, settings, space.sparse_vectors())
+    connections.save_centers(centers, output)
+    output.table("categories", space.codes.table)
+    return space.assign(rows, centers).select("conn_id", "label", _cluster_no(), "distance")
 
 
 def connection_sampled_kmeans(
@@ -166,4 +173,8 @@ def _fit(rows: DataFrame, k: int, settings: KMeansSettings, output: Output) -> C
 
 
 def _clustered(rows: DataFrame, centers: Centers) -> DataFrame:
-    return centers.assign(rows).withColumn("cluster_no", F.col("center_id").cast("int"))
+    return centers.assign(rows).select("*", _cluster_no())
+
+
+def _cluster_no() -> Column:
+    return F.col("center_id").cast("int").alias("cluster_no")

@@ -45,6 +45,11 @@ class Store:
         """The table as the last finished batch left it. `keep` may pick keys before merging."""
         return self._merged(name, self._state["parts"][name], keep)
 
+    def layers(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The table's oldest part, which is usually most of it, and the unmerged rows since."""
+        parts = self._state["parts"][name]
+        return self._scan(name, parts[:1]), self._scan(name, parts[1:])
+
     def is_empty(self, name: str) -> bool:
         """Whether no finished batch has written to the table."""
         return not self._state["parts"][name]

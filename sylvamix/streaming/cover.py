@@ -8,7 +8,7 @@ from sylvamix.runtime import cached
 from sylvamix.sources.output import Output
 from sylvamix.sources.store import Table
 from sylvamix.sources.tables import Inputs
-from sylvamix.streaming.merging import greatest
+from sylvamix.streaming.merging import greatest, read_greatest
 from sylvamix.streaming.runner import FILES_PER_BATCH, apply_stream, read_stream
 
 ANSWER_TABLES = {
@@ -41,4 +41,4 @@ def stream_request_prediction_upsert(
             store.add("answers", forest.vote(requests.where(is_ok())))
 
     apply_stream(read_stream(spark, data, "cover_requests", files_per_batch), store, update)
-    return store.read("answers")
+    return read_greatest(store, "answers", "request_id")

@@ -31,6 +31,16 @@ def greatest(key: str) -> Merge:
     return merge
 
 
+def read_greatest(store: Store, name: str, key: str) -> DataFrame:
+    """Read a table that merges by `greatest`, shuffling only the keys that have been updated."""
+    base, updates = store.layers(name)
+    updated = Lookup.of(updates.select(key, F.lit(True).alias("_updated")).distinct(), key)
+    marked = updated.attach(base, "left")
+    contested = marked.where("_updated").select(base.columns).union(updates)
+    untouched = marked.where(F.col("_updated").isNull()).select(base.columns)
+    return untouched.union(greatest(key)(contested))
+
+
 def stored_matches(store: Store, name: str, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows whose `key` occurs in `rows`.
 

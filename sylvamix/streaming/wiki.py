@@ -17,7 +17,7 @@ from sylvamix.sources.exports import cut_into_pages
 from sylvamix.sources.output import Output
 from sylvamix.sources.store import Store, Table
 from sylvamix.sources.tables import Inputs, read_parquet, read_table
-from sylvamix.streaming.merging import add_unseen, greatest, stored_matches, summed
+from sylvamix.streaming.merging import add_unseen, greatest, read_greatest, stored_matches, summed
 from sylvamix.streaming.runner import (
     FILES_PER_BATCH,
     Update,
@@ -58,7 +58,7 @@ def wiki_page_upsert(
     """Keep a table of current pages by merging later exports into `wiki_pages`, by title."""
     store = Output(spark, out, "wiki_page_upsert").store(PAGE_TABLES)
     _apply_versions(spark, data, days_per_delivery, store, lambda new: store.add("pages", new))
-    return store.read("pages").where(F.col("text").rlike(wiki.VISIBLE_CHARACTER))
+    return read_greatest(store, "pages", "title").where(F.col("text").rlike(wiki.VISIBLE_CHARACTER))
 
 
 def wiki_vocabulary_refresh(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sylvamix.operators.centers import Centers, silhouettes
 from sylvamix.operators.kmeans import KMeansSettings, PointSet, cheapest, cluster_by_angle, elbow
+from sylvamix.operators.one_hot import OneHotSpace
 from sylvamix.runtime import small_frame
 from tests.support import brute_force
 
@@ -80,3 +81,17 @@ def test_clustering_by_angle_copes_with_a_single_direction(spark):
     clustered = cluster_by_angle(rows, "id", n_rows=3, k=12, settings=KMeansSettings()).collect()
 
     assert [row.cluster_no for row in clustered] == [0, 0, 0]
+
+
+def test_thousands_of_categories_add_only_one_entry_to_a_row(spark):
+    rows = spark.range(3000).select(
+        F.array(F.col("id") % 2 * 100.0).alias("features"), F.hex("id").alias("service")
+    )
+    space = OneHotSpace.fit(rows, 1, ["service"])
+    encoded = space.encode(rows)
+
+    centers = PointSet.of(encoded).fit(2, KMeansSettings(), space.sparse_vectors())
+
+    assigned = space.assign(encoded, centers).collect()
+    assert (centers.width, len(assigned[0].features)) == (3001, 2)
+    assert [row.distance for row in assigned] == pytest.approx([(1 - 1 / 1500) ** 0.5] * 3000)
