@@ -63,7 +63,7 @@ def save_centers(centers: Centers, output: Output) -> None:
 
 def standardize(rows: DataFrame, output: Output) -> DataFrame:
     """Standardize `rows`, and save their means and deviations as the table `scaling`."""
-    scaler = Scaler.fit(rows)
+    scaler = Scaler.fit(rows).steadied()
     output.table("scaling", scaler.to_table(output.spark))
     return scaler.standardize(rows)
 

@@ -1,5 +1,6 @@
 """Counts, moments and standard scores."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -83,6 +84,14 @@ class Scaler:
         rows = sorted(collect_bounded(wanted, MAX_FEATURES, "features"))
         return cls([row["mean"] for row in rows], [row["stddev"] for row in rows])
 
+    def steadied(self) -> "Scaler":
+        """This scaler to twelve digits of each deviation, for use before a fit.
+
+        The last bits depend on the order of additions, and could tip the fit another way.
+        """
+        places = [11 - math.floor(math.log10(deviation or 1)) for deviation in self.deviations]
+        return Scaler([*map(round, self.means, places)], [*map(round, self.deviations, places)])
+
     def standardize(self, frame: DataFrame) -> DataFrame:
         """Replace `features` by standard scores. A feature without any spread is only centered."""
         # One parsed expression instead of several calls into the JVM per feature.

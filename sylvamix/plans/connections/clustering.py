@@ -109,7 +109,7 @@ def connection_mixed_clusters(
     space = OneHotSpace.fit(rows, len(connections.NUMERIC_FIELDS), texts)
     rows = space.encode(connections.standardize(rows, output))
     settings = KMeansSettings(max_iterations, tolerance, seed)
-    centers = PointSet.of(rows).fit(k, settings, space.sparse_vectors())
+    centers = PointSet.of(rows, "conn_id").fit(k, settings, space.sparse_vectors())
     connections.save_centers(centers, output)
     output.table("categories", space.codes.table)
     return space.assign(rows, centers).select("conn_id", "label", _cluster_no(), "distance")
@@ -167,7 +167,7 @@ def connection_kmeans_refinement(
 
 
 def _fit(rows: DataFrame, k: int, settings: KMeansSettings, output: Output) -> Centers:
-    centers = PointSet.of(rows).fit(k, settings)
+    centers = PointSet.of(rows, "conn_id").fit(k, settings)
     connections.save_centers(centers, output)
     return centers
 

@@ -10,7 +10,7 @@ from sylvamix.plans.cover import forests, preparation, stored, trees
 from tests.support import brute_force
 from tests.support.brute_force import is_plausible_share
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_input, read_report, with_input, with_rows
+from tests.support.tables import read_input, read_report, reshuffled, with_input, with_rows
 
 
 @pytest.fixture(scope="module")
@@ -24,14 +24,8 @@ def decoded_plots(database):
 
 
 @pytest.fixture
-def reshuffled(data, tmp_path):
-    """The same plots in reverse order, over three files."""
-    table = read_input(data, "cover_lines")[::-1]
-    folder = tmp_path / "lines"
-    folder.mkdir()
-    for part in range(3):
-        pq.write_table(table[part::3], folder / f"{part}.parquet")
-    return with_input(data, "cover_lines", folder)
+def other_layout(data, tmp_path):
+    return reshuffled(data, "cover_lines", tmp_path)
 
 
 def test_load_reads_text_files_and_quarantines_bad_lines(spark, data, plots, tmp_path, out):
@@ -52,7 +46,7 @@ def test_strict_load_fails_on_a_bad_line(spark, data):
         preparation.cover_load(spark, data, strict=True)
 
 
-def test_split_is_fair_and_ignores_the_layout_of_files(spark, data, reshuffled, plots, out):
+def test_split_is_fair_and_ignores_the_layout_of_files(spark, data, other_layout, plots, out):
     split = preparation.cover_random_split(spark, data, out).toArrow()
 
     sizes = Counter(split["subset"].to_pylist())
@@ -60,7 +54,7 @@ def test_split_is_fair_and_ignores_the_layout_of_files(spark, data, reshuffled,
     for subset, share in {"train": 0.8, "validation": 0.1, "test": 0.1}.items():
         assert is_plausible_share(sizes[subset], len(plots), share)
         assert len(pq.read_table(f"{out}/plots/subset={subset}")) == sizes[subset]
-    assert_same_rows(preparation.cover_random_split(spark, reshuffled), split)
+    assert_same_rows(preparation.cover_random_split(spark, other_layout), split)
 
 
 def test_percentiles_have_the_right_ranks(spark, data, plots):
@@ -141,7 +135,7 @@ def test_cross_validation_holds_out_every_plot_once(spark, data, decoded_plots):
         assert 0.5 < folds[0].mean_accuracy < 0.9
 
 
-def test_saved_tree_describes_the_rows_that_reach_each_node(spark, data, reshuffled, decoded_plots):
+def test_saved_tree_counts_the_rows_that_reach_each_node(spark, data, other_layout, decoded_plots):
     table = trees.cover_tree_model(spark, data).toArrow()
 
     rules = {rule["node_no"]: rule for rule in table.to_pylist()}
@@ -155,7 +149,7 @@ def test_saved_tree_describes_the_rows_that_reach_each_node(spark, data, reshuff
             assert (rule["left_codes"] is not None) == (rule["feature"] >= 10)
         else:
             assert labels[node_no][rule["leaf_label"]] == max(labels[node_no].values())
-    assert_same_rows(trees.cover_tree_model(spark, reshuffled), table)
+    assert_same_rows(trees.cover_tree_model(spark, other_layout), table)
 
 
 def test_forest_answers_requests_like_its_saved_copy(spark, training_data, out):

@@ -12,8 +12,13 @@ from sylvamix.runtime import small_frame
 from tests.support import brute_force
 
 
-def line_of(spark, values):
-    return small_frame(spark, [([value],) for value in values], "features array<double>")
+def line_of(spark, values, padding=0):
+    rows = enumerate([value] + [0.0] * padding for value in values)
+    return small_frame(spark, rows, "id int, features array<double>")
+
+
+def points_of(spark, values, padding=0):
+    return PointSet.of(line_of(spark, values, padding), "id")
 
 
 def grids(n_rows):
@@ -31,7 +36,7 @@ def test_nearest_centre_is_exact_for_ties_far_from_the_origin(points, centers, o
 
 
 def test_score_is_the_mean_unsquared_distance_and_copies_count(spark):
-    points = PointSet.of(line_of(spark, [0, 0, 0, 4, 100, 104]))
+    points = points_of(spark, [0, 0, 0, 4, 100, 104])
 
     fit = cheapest(points.fit_many([2], KMeansSettings(), n_runs=2)[2])
 
@@ -41,7 +46,7 @@ def test_score_is_the_mean_unsquared_distance_and_copies_count(spark):
 
 def test_fits_that_share_their_passes_find_what_a_single_fit_finds(spark):
     values = [1000 * blob + offset for blob in range(6) for offset in range(10)]
-    points = PointSet.of(line_of(spark, values))
+    points = points_of(spark, values)
 
     fits = points.fit_many([1, 6], KMeansSettings(), n_runs=2)
 
@@ -51,13 +56,12 @@ def test_fits_that_share_their_passes_find_what_a_single_fit_finds(spark):
 
 
 def test_there_are_no_more_centres_than_distinct_points(spark):
-    assert len(PointSet.of(line_of(spark, [7] * 5)).fit(3, KMeansSettings())) == 1
-    assert PointSet.of(line_of(spark, [])).fit_many([3], KMeansSettings()) == {}
+    assert len(points_of(spark, [7] * 5).fit(3, KMeansSettings())) == 1
+    assert points_of(spark, []).fit_many([3], KMeansSettings()) == {}
 
 
 def test_very_uneven_scales_still_get_all_their_centres(spark):
-    rows = [([10.0**power] + [0.0] * 40,) for power in range(24)]
-    points = PointSet.of(small_frame(spark, rows, "features array<double>"))
+    points = points_of(spark, [10.0**power for power in range(24)], padding=40)
 
     assert len(points.fit(20, KMeansSettings())) == 20
 
@@ -85,12 +89,12 @@ def test_clustering_by_angle_copes_with_a_single_direction(spark):
 
 def test_thousands_of_categories_add_only_one_entry_to_a_row(spark):
     rows = spark.range(3000).select(
-        F.array(F.col("id") % 2 * 100.0).alias("features"), F.hex("id").alias("service")
+        "id", F.array(F.col("id") % 2 * 100.0).alias("features"), F.hex("id").alias("service")
     )
     space = OneHotSpace.fit(rows, 1, ["service"])
     encoded = space.encode(rows)
 
-    centers = PointSet.of(encoded).fit(2, KMeansSettings(), space.sparse_vectors())
+    centers = PointSet.of(encoded, "id").fit(2, KMeansSettings(), space.sparse_vectors())
 
     assigned = space.assign(encoded, centers).collect()
     assert (centers.width, len(assigned[0].features)) == (3001, 2)

@@ -56,3 +56,12 @@ def read_report(out: str, name: str):
 def read_text_lines(folder: str | Path) -> list[str]:
     parts = sorted(Path(folder).glob("part-*"))
     return [line for part in parts for line in part.read_text().split("\n")[:-1]]
+
+
+def reshuffled(data: str, table: str, folder: Path) -> dict[str, str]:
+    """The inputs in the folder `data`, with one of them in reverse order and over three files."""
+    rows = read_input(data, table)[::-1]
+    (folder / table).mkdir()
+    for part in range(3):
+        pq.write_table(rows[part::3], folder / table / f"{part}.parquet")
+    return with_input(data, table, folder / table)
