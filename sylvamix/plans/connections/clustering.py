@@ -77,7 +77,8 @@ def connection_anomalies(
     """List the connections farthest from every cluster of standardized traffic."""
     output = Output(spark, out, "connection_anomalies")
     rows = connections.standardize(connections.screened(spark, data, output, "label"), output)
-    centers = _fit(rows, k, KMeansSettings(max_iterations, tolerance, seed), output)
+    settings = KMeansSettings(max_iterations, tolerance, seed, standardized=True)
+    centers = _fit(rows, k, settings, output)
     order = [F.desc("distance"), "conn_id"]
     return (
         centers.assign(rows)
@@ -108,7 +109,7 @@ def connection_mixed_clusters(
     rows = connections.screened(spark, data, output, "label", *texts)
     space = OneHotSpace.fit(rows, len(connections.NUMERIC_FIELDS), texts)
     rows = space.encode(connections.standardize(rows, output))
-    settings = KMeansSettings(max_iterations, tolerance, seed)
+    settings = KMeansSettings(max_iterations, tolerance, seed, standardized=True)
     centers = PointSet.of(rows, "conn_id").fit(k, settings, space.sparse_vectors())
     connections.save_centers(centers, output)
     output.table("categories", space.codes.table)
@@ -134,7 +135,7 @@ def connection_sampled_kmeans(
     rows = connections.standardize(connections.screened(spark, data, output), output)
     rows = rows.withColumn("in_sample", in_sample("conn_id", fraction, seed))
     sample = rows.where("in_sample")
-    settings = KMeansSettings(max_iterations, tolerance, seed)
+    settings = KMeansSettings(max_iterations, tolerance, seed, standardized=True)
     centers = _fit(rows if sample.isEmpty() else sample, k, settings, output)
     return _clustered(rows, centers).select("conn_id", "in_sample", "cluster_no", "distance")
 
