@@ -18,13 +18,14 @@ class Rule(NamedTuple):
     bracket: str | None = None
 
 
-COMMENT = r"(?s)<!--.*?-->"
+# An unclosed comment is captured, to be put back, so that later ones do not each search in vain.
+COMMENT = r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))"
 TEMPLATE = r"\{\{[^{}]*\}\}"
 TAG = r"<[A-Za-z/][^<>]*>"
 LINK = r"\[\[(?:[^\[\]]*\|)?([^\[\]|]*)\]\]"
 
 STRIPPING_RULES = (
-    Rule(COMMENT, " "),
+    Rule(COMMENT, "$1$2 "),
     Rule(TEMPLATE, " ", bracket="{"),
     Rule(TAG, " "),
     Rule(LINK, "$1", bracket="["),

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sylvamix.functions import wikitext, words, xml
-from tests.support.expressions import assert_maps
+from tests.support.expressions import assert_maps, evaluate
 
 MARKUP_PIECES = [*"{}[]<>|'= \n\ta/", "{{", "}}", "[[", "]]", "<!--", "-->", "<b>", "é"]
 
@@ -38,6 +38,12 @@ def test_nesting_has_no_depth_limit(spark):
     assert_maps(spark, wikitext.plain_text, cases)
 
 
+def test_a_flood_of_unclosed_comments_stays(spark):
+    unclosed = "<!--x" * 200_000
+
+    assert evaluate(spark, wikitext.plain_text, [f"a<!-- -->{unclosed}"]) == [f"a {unclosed}"]
+
+
 def test_rendering_keeps_what_a_reader_sees(spark):
     cases = {
         "== Title ==\n* one\n** two\n\n\n\nText": "Title\n• one\n• two\n\nText",

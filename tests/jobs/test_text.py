@@ -11,7 +11,7 @@ from sylvamix.plans.text import pages, topics, weights
 from sylvamix.statements import equivalent_sql
 from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import export, page
-from tests.support.tables import read_report
+from tests.support.tables import read_input, read_report, with_rows
 
 
 class Matrix:
@@ -77,14 +77,18 @@ def test_rendered_text_covers_every_readable_page(spark, data, database):
         assert not any(markup in row.rendered_text for row in rendered)
 
 
-def test_context_lemmas_cover_every_token_and_extend_the_dictionary(spark, data, database):
-    tagged = pages.wiki_context_lemmas(spark, data)
+def test_context_lemmas_recover_forms_withheld_from_the_dictionary(spark, data, database, tmp_path):
+    forms = {row["form"]: row["lemma"] for row in read_input(data, "lemma_forms").to_pylist()}
+    withheld = {form: lemma for form, lemma in forms.items() if lemma < "t"}
+    inputs = with_rows(data, "lemma_forms", forms.items() - withheld.items(), tmp_path)
+
+    tagged = pages.wiki_context_lemmas(spark, inputs)
 
-    plain = database.table(equivalent_sql(pages.wiki_token_lemmas))
     columns = ["page_id", "pos", "token"]
-    assert_same_rows(tagged.select(columns), plain.select(columns))
-    guessed = tagged.where("basis = 'ending'").collect()
-    assert guessed and all(row.token.lower() == row.lemma + row.tag[1:] for row in guessed)
+    every_token = database.table(equivalent_sql(pages.wiki_token_lemmas)).select(columns)
+    assert_same_rows(tagged.select(columns), every_token)
+    right = [row.lemma == withheld[row.token] for row in tagged.collect() if row.token in withheld]
+    assert len(right) > 500 and np.mean(right) > 0.9
 
 
 def test_related_pages_match_comparing_all_pairs(spark, data, matrix):
