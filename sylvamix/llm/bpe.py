@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import bigint, bind
+from sylvamix.functions.columns import bigint, bind, unpack
 from sylvamix.llm.frames import constant, unused_name, whole_text
 from sylvamix.runtime import materialize
 
@@ -158,12 +158,14 @@ def _with_ids(rows: DataFrame, tables: list[Column], ids: Callable[..., Column])
     """Add `ids` as a function of some `tables`, which are subqueries of a single value.
 
     A higher-order function may not name a subquery, so they pass through a column. Spark inlines
-    one that is used only once, and the tables are then not copied into every row.
+    that again rather than copy it into every row, provided that it is not first merged with the
+    columns of the input. A generator keeps the two apart.
     """
-    name = unused_name("tables")
+    name, barrier = unused_name("tables"), unused_name("barrier")
+    rows = rows.select("*", unpack(F.struct(F.lit(0).alias(barrier))))
     packed = F.struct(*(table.alias(str(at)) for at, table in enumerate(tables)))
     result = bind(F.col(name), lambda given: ids(*(given[str(at)] for at in range(len(tables)))))
-    return rows.withColumn(name, packed).withColumn("ids", result).drop(name)
+    return rows.withColumn(name, packed).withColumn("ids", result).drop(name, barrier)
 
 
 def _id(token: Column) -> Column:
