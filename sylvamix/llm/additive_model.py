@@ -119,27 +119,33 @@ def _next_tree(
         np.bincount(cells, amounts, term.table.size).reshape(term.table.shape)
         for amounts in (labels - chance, chance * (1 - chance))
     )
-    tree = _grow(errors, weights, TREE_DEPTH)
+    tree = _grow(errors, weights, TREE_DEPTH) if errors.ndim == 1 else _quarter(errors, weights)
     return tree, float((tree * errors).sum())
 
 
 def _grow(errors: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
-    """Cut a histogram where it pays most, `depth` times over; each leaf takes a Newton step."""
-    error, weight = errors.sum(), weights.sum()
-    best_gain, best_cut = error**2 / (weight + LEAF_PRIOR), None
-    for axis in range(errors.ndim) if depth else ():
-        left_error, left_weight = (
-            sums.swapaxes(0, axis).reshape(sums.shape[axis], -1).sum(1).cumsum()[:-1]
-            for sums in (errors, weights)
-        )
-        gains = left_error**2 / (left_weight + LEAF_PRIOR)
-        gains += (error - left_error) ** 2 / (weight - left_weight + LEAF_PRIOR)
-        if gains.max(initial=0) > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(errors.shape, error / (weight + LEAF_PRIOR))
-    halves = zip(np.split(errors, *best_cut), np.split(weights, *best_cut))
-    return np.concatenate([_grow(*half, depth - 1) for half in halves], best_cut[1])
+    """Cut a row of bins where it pays most, `depth` times over; each leaf takes a Newton step."""
+    if not depth or len(errors) == 1:
+        return np.full(len(errors), errors.sum() / (weights.sum() + LEAF_PRIOR))
+    gains = (_sides(errors) ** 2 / (_sides(weights) + LEAF_PRIOR)).sum(0)
+    cut = [gains[:-1].argmax() + 1]
+    halves = zip(np.split(errors, cut), np.split(weights, cut))
+    return np.concatenate([_grow(*half, depth - 1) for half in halves])
+
+
+def _quarter(errors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Cut a grid along both axes at once, since a pure interaction shows along neither alone."""
+    error, weight = (_sides(_sides(sums), axis=-2) for sums in (errors, weights))
+    steps = error / (weight + LEAF_PRIOR)
+    row, column = np.unravel_index((error * steps).sum((0, 1)).argmax(), errors.shape)
+    rows, columns = np.indices(errors.shape)
+    return steps[1 * (rows > row), 1 * (columns > column), row, column]
+
+
+def _sides(sums: np.ndarray, axis: int = -1) -> np.ndarray:
+    """For a cut after each bin along `axis`, the totals before it and beyond it."""
+    before = sums.cumsum(axis)
+    return np.stack([before, sums.sum(axis, keepdims=True) - before])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
