@@ -46,9 +46,10 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
     The table has a column of distinct keys and one of values. Its size is measured, so that the
     rows stay where they are whenever it is small enough to broadcast.
     """
-    key_name = unused_name("key")
-    lookup = Lookup.of(table.toDF(key_name, name), key_name)
-    return lookup.attach(rows.withColumn(key_name, key), "left").drop(key_name)
+    neutral = [f"column_{number}" for number in range(len(rows.columns))]
+    keyed = rows.select("*", key).toDF(*neutral, "key")
+    joined = Lookup.of(table.toDF("key", "value"), "key").attach(keyed, "left")
+    return joined.select(*neutral, "value").toDF(*rows.columns, name)
 
 
 def bounded_sample(frame: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
