@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sylvamix.runtime import shared_folder
+from sylvamix.runtime import materialize, shared_folder
 from sylvamix.sources.files import Files
 from sylvamix.sources.journal import Journal
 from sylvamix.sources.store import Store, Table
@@ -43,10 +43,12 @@ class Output:
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `frame` as a Parquet table and return the rows read back from it."""
         frame.write.parquet(self.path(name), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(frame.columns)
+        stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
+        return stored.select(frame.columns) if partition_by else stored
 
     def text(self, name: str, frame: DataFrame, line: str) -> DataFrame:
-        """Write the column `line` of `frame` as a folder of text files, and return `frame`."""
+        """Write the column `line` of `frame` as a folder of text files, and return its rows."""
+        frame = materialize(frame)
         frame.select(line).write.text(self.path(name))
         return frame
 

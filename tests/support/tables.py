@@ -15,9 +15,9 @@ from sylvamix.statements import with_datasets
 class Database:
     """DuckDB, with a view of every input table in a folder."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, tables: Iterable[str] = SCHEMAS):
         self._connection = duckdb.connect()
-        for table in SCHEMAS:
+        for table in tables:
             self._connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
 
     def table(self, sql: str) -> pa.Table:
