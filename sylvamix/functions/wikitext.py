@@ -1,5 +1,6 @@
 """Expressions that turn wiki markup into text."""
 
+from collections.abc import Callable
 from html.entities import name2codepoint
 from typing import NamedTuple
 
@@ -11,10 +12,13 @@ from sylvamix.functions.xml import XML_ESCAPES, decode_escapes
 
 
 class Rule(NamedTuple):
-    """A rewrite. One that names the `bracket` of a nesting construct repeats from the inside."""
+    """A rewrite to a text, or by a function of each match.
+
+    One that names the `bracket` of a nesting construct repeats from the inside.
+    """
 
     pattern: str
-    replacement: str
+    replacement: str | Callable[[Column], Column]
     bracket: str | None = None
 
 
@@ -42,17 +46,69 @@ IMAGE_OPTION = (
 )
 URL = r"(?:(?:https?:|ftp:)?//|mailto:)[^\s\[\]]+"
 CELL_ATTRIBUTES = r"(?:[^|!\n]*=[^|!\n]*\|(?!\|))?"
+# The signs that start or shape markup. In verbatim text they are hidden behind their escapes.
+MARKUP_SIGNS = "[]{}<>|!'=*:_-"
+VERBATIM_TAGS = "nowiki|pre|math|chem|source|syntaxhighlight"
+
+
+def _element(names: str) -> str:
+    """A whole element. The search ends at the next tag of its name, so unclosed ones are cheap."""
+    return rf"(?i)<({names})\b[^<>]*(?<!/)>(?:[^<]++|<(?!/?\1\b))*+</\1\s*>"
+
+
+def _content(element: Column) -> Column:
+    return F.regexp_replace(element, r"\A<[^<>]*>|<[^<>]*>\z", "")
+
+
+def _verbatim(match: Column) -> Column:
+    """The content of an element, escaped so that no later rule touches it; nothing of a comment."""
+    content = F.regexp_replace(_content(match), r"(?<!&)#", "&#35;")
+    content = F.regexp_replace(content, r"(?m)^;", "&#59;")
+    for sign in MARKUP_SIGNS:
+        content = F.replace(content, F.lit(sign), F.lit(f"&#{ord(sign)};"))
+    blank = F.when(match.ilike("<nowiki%"), " ").otherwise("&#32;")
+    return F.when(~match.startswith("<!--"), F.replace(content, F.lit(" "), blank))
+
+
+def _gallery_images(element: Column) -> Column:
+    """Each line of a gallery as an ordinary image link."""
+    line = r"(?mi)^ *+(?:(?:file|image) *:)?(.+)$"
+    return F.regexp_replace(_content(element), line, "[[File:$1]]")
+
+
+def _numbered(block: Column) -> Column:
+    """The lines of a list with each `#` item numbered among its siblings."""
+
+    def state(text: Column, counters: Column) -> Column:
+        return F.struct(text.alias("text"), counters.alias("counters"))
+
+    def add(done: Column, line: Column) -> Column:
+        def with_marks(marks: Column) -> Column:
+            depth, is_numbered = F.length(marks), marks.endswith("#")
+            counters = F.concat(done["counters"], F.array_repeat(F.lit(0), depth))
+            number = F.when(is_numbered, counters[depth - 1] + 1).otherwise(0)
+            item = F.format_string("%d. %s", number, F.substr(line, depth + 1))
+            shown = F.concat_ws("\n", done["text"], F.when(is_numbered, item).otherwise(line))
+            return state(shown, F.array_append(F.slice(counters, 1, depth - 1), number))
+
+        return bind(F.regexp_extract(line, r"\A[*#:;]+", 0), with_marks)
+
+    start = state(F.lit(None).cast("string"), F.array(F.lit(0)))
+    return F.aggregate(F.split(block, "\n"), start, add)["text"]
+
 
 HIDDEN_CONTENT_RULES = (
     Rule(r"\r\n?", "\n"),
-    Rule(r"(?s)<!--.*?(?:-->|\z)", ""),
-    Rule(r"(?is)<(ref|includeonly|script|style)\b[^<>]*(?<!/)>.*?</\1\s*>", ""),
+    Rule(_element(VERBATIM_TAGS) + r"|<!--(?s:.*?)(?:-->|\z)", _verbatim),
+    Rule(_element("ref|includeonly|script|style"), ""),
     Rule(r"\{\{\{[^{}]*\}\}\}|" + TEMPLATE, "", bracket="{"),
     Rule(r"__[A-Z]+__", ""),
     Rule(r"(?i)\[\[\s*category\s*:[^\[\]]*\]\]", ""),
+    Rule(r"\[\[[a-z]{2,3}(?:-[a-z]+)*+:[^\[\]|]*\]\]", ""),
 )
 LINK_RULES = (
     Rule(r"(?i)\A\s*#redirect\s*:?\s*", "Redirect to: "),
+    Rule(_element("gallery"), _gallery_images),
     Rule(rf"\[{URL}(?:[ \t]+([^\[\]\n]*))?\]", "$1"),
     Rule(rf"(?i)\[\[\s*(?:file|image)\s*:[^\[\]|]*(?:\|\s*{IMAGE_OPTION}\s*(?=[|\]]))*+", "[["),
     Rule(r"\[\[:", "[["),
@@ -65,7 +121,8 @@ TABLE_RULES = (
     Rule(r"\n+[ \t]*\|-[^\t\n]*", "\n"),
 )
 LAYOUT_RULES = (
-    Rule(r"(?m)^=+[ ]*(.*?)[ ]*=+[ ]*$", "$1"),
+    Rule(r"(?m)^=++ *+(.*[^= \n])? *+=++ *+$", "$1"),
+    Rule(r"(?md)^[*:;]*+#.*+(?:\n[*:;]*+#.*+)*+", _numbered),
     Rule(r"(?m)^[:;]*[*#][*#:;]*[ ]*", "• "),
     Rule(r"(?m)^(?:[:;]+|-{4,})", ""),
     Rule(r"(?i)<(?:br|hr|/?p|/?div|/?blockquote|/?li|/?tr)\b[^<>]*>", "\n"),
@@ -94,9 +151,10 @@ def plain_text(markup: ColumnOrName) -> Column:
 def rendered_text(markup: ColumnOrName) -> Column:
     """The text that a reader of the page sees, keeping its lines and paragraphs.
 
-    List items get a bullet, table rows become tab-separated lines, and links and images leave
-    their label or caption. Footnotes and categories go, and so do templates, whose definitions
-    are not part of a page.
+    List items get a bullet or their number, table rows become tab-separated lines, and links,
+    images and galleries leave their label or caption. Unparsed text, code and formulas stay as
+    written. Footnotes, categories and links to other languages go, and so do templates, whose
+    definitions are not part of a page.
     """
     spaced = F.replace(markup, F.lit("\t"), F.lit(" "))
     rules = HIDDEN_CONTENT_RULES + LINK_RULES + TABLE_RULES + LAYOUT_RULES + SPACING_RULES
@@ -105,12 +163,24 @@ def rendered_text(markup: ColumnOrName) -> Column:
 
 def _rewrite(text: Column, rules: tuple[Rule, ...]) -> Column:
     for rule in rules:
+        if callable(rule.replacement):
+            text = _rewrite_matches(text, rule)
+            continue
         text = F.regexp_replace(text, rule.pattern, rule.replacement)
         if rule.bracket:
             text = _rewrite_until_stable(text, rule)
     return text
 
 
+def _rewrite_matches(text: Column, rule: Rule) -> Column:
+    def rewrite(whole: Column) -> Column:
+        matches = F.regexp_extract_all(whole, F.lit(rule.pattern), 0)
+        gaps, replaced = F.split(whole, rule.pattern), F.transform(matches, rule.replacement)
+        return F.array_join(F.zip_with(gaps, replaced, lambda a, b: F.concat_ws("", a, b)), "")
+
+    return bind(text, rewrite)
+
+
 def _rewrite_until_stable(text: Column, rule: Rule) -> Column:
     def state(current: Column, unsettled: Column) -> Column:
         return F.struct(current.alias("text"), unsettled.alias("unsettled"))

@@ -18,12 +18,16 @@ ESCAPE_NAME = r"\A(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 def spans(xml: ColumnOrName, tag: str) -> Column:
     """Every stretch from `<tag>` to the next `</tag>`, tags included, in order."""
-    return F.regexp_extract_all(xml, F.lit(f"(?s)<{tag}>.*?</{tag}>"), 0)
+    # An unclosed tag takes all the rest, so that later ones do not each search in vain.
+    found = F.regexp_extract_all(xml, F.lit(f"(?s)<{tag}>(?:.*?</{tag}>|.*)"), 0)
+    return F.filter(found, lambda span: span.endswith(f"</{tag}>"))
 
 
 def element_text(xml: ColumnOrName, tag: str) -> Column:
     """The decoded content of the first complete `tag` element, or null if there is none."""
-    pattern = rf"<{tag}(?:\s[^<>]*?)?(?:/>|>({CONTENT})</{tag}>)"
+    # If the first start tag is never closed, no later one is: only an empty element can follow.
+    start = rf"(?s:.*?)<{tag}(?:\s[^<>]*?)?"
+    pattern = rf"\A(?>{start}/?>)(?:(?<=/>)|({CONTENT})</{tag}>|{start}/>)"
     return decode_escapes(F.get(F.regexp_extract_all(xml, F.lit(pattern), 1), 0))
 
 

@@ -1,7 +1,9 @@
 """XML, markup and words. The broken markup here is made up for the tests."""
 
 import re
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,15 +58,39 @@ def test_rendering_keeps_what_a_reader_sees(spark):
         "a&nbsp;b &eacute; &#233; &lt;b&gt; &unknown;": "a b é é <b> &unknown;",
         "{{box|{{inner}}}}'''Bold'''<br/>next__TOC__": "Bold\nnext",
         "#REDIRECT [[Other]]": "Redirect to: Other",
+        "a <nowiki>[[x|y]] ''z'' {{t}} &#233;</nowiki> b": "a [[x|y]] ''z'' {{t}} é b",
+        "<pre># a  <b>\n* <!-- c --></pre> <math>x^{{2}}</math>": "# a  <b>\n* <!-- c --> x^{{2}}",
+        "a<!-- <nowiki>b</nowiki> -->c": "ac",
+        "# a\n## b\n#* c\n# d\n## e\n\n# f": "1. a\n1. b\n• c\n2. d\n1. e\n\n1. f",
+        "<gallery>\nFile:a.jpg|The [[cap]]\nb.png\n</gallery>": "The cap",
+        "Text[[de:Titel]] [[:de:Titel]]": "Text de:Titel",
     }
 
     assert_maps(spark, wikitext.rendered_text, cases)
 
 
+@pytest.mark.parametrize(
+    ("tag", "expression", "expected"),
+    [
+        ("ref", wikitext.rendered_text, "x" * 100_000),
+        ("nowiki", wikitext.rendered_text, "x" * 100_000),
+        ("page", lambda text: xml.spans(text, "page"), []),
+        ("text", lambda text: xml.element_text(text, "text"), None),
+    ],
+    ids=["ref", "nowiki", "page", "text"],
+)
+def test_a_flood_of_unclosed_tags_takes_linear_time(spark, tag, expression, expected):
+    started = time.perf_counter()
+
+    assert evaluate(spark, expression, [f"<{tag}>x" * 100_000]) == [expected]
+    assert time.perf_counter() - started < 15
+
+
 def test_element_text_is_decoded_once(spark):
     cases = {
         '<text a="b">x &amp;lt; &#x1F332;\n&#0; & y</text><text>no</text>': "x &lt; 🌲\n&#0; & y",
         '<text deleted="deleted" /><text>later</text>': "",
+        "<text>cut <text/>": "",
         "<textual>x</textual><text>cut": None,
         None: None,
     }
