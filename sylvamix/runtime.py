@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 DEFAULT_SEED = 42
 MAX_CONCURRENT_JOBS = 8
 TASKS_PER_SLOT = 3
+TASKS_PER_SMALL_FIT = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -85,28 +86,40 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan has too few splits to keep the cores busy."""
+    return 2 * partition_count(scan) <= task_slots(scan)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with too few splits over all cores; a large scan is returned unshuffled."""
-    slots = task_slots(scan)
-    return scan if 2 * partition_count(scan) > slots else scan.repartition(slots)
+    return scan.repartition(task_slots(scan)) if is_narrow(scan) else scan
 
 
-def spread_by(scan: DataFrame, *keys: str) -> DataFrame:
-    """Partition a scan by unique `keys`, so that no later step within a key needs a shuffle."""
-    return scan.repartition(max(task_slots(scan), partition_count(scan)), *keys)
+def spread_by(
+    scan: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """`shrink(scan)` partitioned by a unique `key`, so that no step within a key needs a shuffle.
+
+    Rows are shrunk before they are exchanged, unless that would leave the work to a few cores.
+    """
+    n_partitions = max(task_slots(scan), partition_count(scan))
+    if is_narrow(scan):
+        return shrink(scan.repartition(n_partitions, key))
+    return shrink(scan).repartition(n_partitions, key)
 
 
 def arrange(
     frame: DataFrame, key: Column, n_rows: int, rows_per_task: range, n_fits: int = 1
 ) -> DataFrame:
-    """Lay rows out by their `key` alone, so that a seeded fit ignores how they were stored.
+    """Lay rows out by their `key` and number alone, so a seeded fit repeats on any cluster.
 
-    An iterative fit pays for every partition in every iteration. So there are only as many as keep
-    the cores busy while `n_fits` run side by side, within the sizes of `rows_per_task`.
+    An iterative fit pays for every partition in every iteration. So `n_fits` that run side by side
+    get only `TASKS_PER_SMALL_FIT` between them, as far as the sizes of `rows_per_task` allow.
     """
-    busy = math.ceil(task_slots(frame) / min(n_fits, MAX_CONCURRENT_JOBS))
+    wanted = math.ceil(TASKS_PER_SMALL_FIT / n_fits)
     fewest, most = math.ceil(n_rows / rows_per_task.stop), math.ceil(n_rows / rows_per_task.start)
-    return frame.repartition(max(min(busy, most), fewest, 1), key).sortWithinPartitions(key)
+    return frame.repartition(max(min(wanted, most), fewest, 1), key).sortWithinPartitions(key)
 
 
 def concurrently(

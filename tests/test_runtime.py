@@ -29,11 +29,14 @@ def test_only_a_narrow_scan_is_spread(spark):
     assert runtime.partition_count(runtime.spread(wide.coalesce(1))) == runtime.task_slots(wide)
 
 
+@pytest.mark.parametrize("slots", [2, 500])
 @pytest.mark.parametrize(
     ("n_rows", "n_fits", "partitions"),
-    [(0, 1, 1), (25, 1, 3), (150, 1, 4), (150, 2, 2), (2000, 2, 20)],
+    [(0, 1, 1), (25, 1, 3), (150, 1, 8), (150, 2, 4), (2000, 2, 20)],
 )
-def test_partitions_follow_the_rows_and_the_four_cores(spark, n_rows, n_fits, partitions):
+def test_partitions_follow_the_rows_alone(spark, monkeypatch, slots, n_rows, n_fits, partitions):
+    monkeypatch.setattr(runtime, "task_slots", lambda frame: slots)
+
     arranged = runtime.arrange(spark.range(10), F.col("id"), n_rows, range(10, 100), n_fits)
 
     assert runtime.partition_count(arranged) == partitions
