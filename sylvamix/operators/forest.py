@@ -3,21 +3,28 @@
 Fitted and stored trees share this one form, so a model can be saved as Parquet, read by people,
 and applied later. A forest predicts by majority vote, the lowest label winning ties; `pyspark.ml`
 would add up class probabilities instead, which can pick a label that few trees chose.
+
+The root is node 1, and node n has the children 2n (left) and 2n + 1 (right). A row goes left if its
+`feature` is at most `threshold` or among `left_codes`, and otherwise right, as it also does where a
+damaged table has lost the test. At a leaf that has lost its label, the tree gives `NO_ANSWER` and
+does not vote.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import ColumnOrName, unpack
 from sylvamix.operators.batches import map_vectors
-from sylvamix.runtime import collect_bounded, small_frame
 
 MAX_NODES = 20_000_000
+MAX_BROADCAST_BYTES = 2**30
 ABSENT = -1
 NO_ANSWER = -1
 RULE_SCHEMA = (
@@ -26,138 +33,143 @@ RULE_SCHEMA = (
 )
 
 
-class Rule(NamedTuple):
-    """One node. The root is node 1, and node n has the children 2n (left) and 2n + 1 (right).
-
-    A row goes left if its `feature` is at most `threshold` or among `left_codes`, and otherwise
-    right, as it also does where a damaged table has lost the test. At a leaf that has lost its
-    label, the tree gives `NO_ANSWER` and does not vote.
-    """
+class _Nodes(NamedTuple):
+    """The nodes of all trees as arrays, in which a node is known by its position."""
 
-    tree_id: int
-    node_no: int
-    feature: int | None = None
-    threshold: float | None = None
-    left_codes: Sequence[int] | None = None
-    leaf_label: int | None = None
+    roots: np.ndarray
+    node_no: np.ndarray
+    label: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    left_codes: np.ndarray
 
-    def is_complete(self) -> bool:
-        """Whether the node has a label, or else a feature and a test for it."""
-        has_test = self.threshold is not None or self.left_codes is not None
-        return self.leaf_label is not None or (self.feature is not None and has_test)
+    @classmethod
+    def of(cls, rules: pa.Table) -> "_Nodes":
+        """Pack a table of rules, in which a node may be listed more than once."""
+        tree_ids, trees = np.unique(rules["tree_id"].to_numpy(), return_inverse=True)
+        numbers, ranks = np.unique(rules["node_no"].to_numpy(), return_inverse=True)
+        keys, firsts = np.unique(trees * len(numbers) + ranks, return_index=True)
+        rules, trees, node_no = rules.take(firsts), trees[firsts], numbers[ranks[firsts]]
+
+        def find(tree: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+            wanted = tree * len(numbers) + numbers.searchsorted(number)
+            slots = keys.searchsorted(wanted) % len(keys)
+            return np.where((trees[slots] == tree) & (node_no[slots] == number), slots, ABSENT)
+
+        feature = rules["feature"].fill_null(ABSENT).to_numpy()
+        threshold = np.where(feature == ABSENT, np.nan, rules["threshold"].to_numpy())
+        listed = rules["left_codes"].combine_chunks()
+        codes = listed.flatten()
+        owners = pc.list_parent_indices(listed).filter(codes.is_valid()).to_numpy()
+        code_keys = _code_key(owners, codes.drop_null().to_numpy())[feature[owners] != ABSENT]
+        return cls(
+            roots=find(np.arange(len(tree_ids)), 1),
+            node_no=node_no,
+            label=rules["leaf_label"].fill_null(NO_ANSWER).to_numpy(),
+            feature=feature.clip(0),
+            threshold=threshold,
+            children=find(trees[:, None], 2 * node_no[:, None] + [0, 1]).astype(np.int32),
+            left_codes=np.sort(np.append(code_keys, np.iinfo(np.int64).max)),
+        )
+
+    def descend(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each row in each tree. All rows step down one level at a time."""
+        leaves = np.empty((len(self.roots), len(rows)), np.int64)
+        children = self.children.ravel()
+        for reached, root in zip(leaves, self.roots):
+            reached[:] = root
+            moving = np.flatnonzero(children[2 * reached] != ABSENT)
+            while len(moving):
+                nodes = reached[moving]
+                goes_right = ~self.goes_left(nodes, rows[moving, self.feature[nodes]])
+                reached[moving] = nodes = children[2 * nodes + goes_right]
+                moving = moving[children[2 * nodes] != ABSENT]
+        return leaves.T
 
+    def goes_left(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Whether each value passes the test of its node."""
+        thresholds = self.threshold[nodes]
+        left = values <= thresholds
+        coded = np.flatnonzero(np.isnan(thresholds))
+        keys = _code_key(nodes[coded], values[coded].astype(np.int64))
+        left[coded] = self.left_codes[np.searchsorted(self.left_codes, keys)] == keys
+        return left
 
-def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
-    """The `rules` as a table, ready to be saved."""
-    return small_frame(spark, rules, RULE_SCHEMA)
+    def running_votes(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The votes per row and label after each tree. `NO_ANSWER` lands in a spare last column."""
+        votes = np.zeros((len(rows), self.label.max(initial=0) + 2), np.int32)
+        for labels in self.label[self.descend(rows)].T:
+            votes[np.arange(len(rows)), labels] += 1
+            yield votes[:, :-1]
 
 
 class Forest:
-    """Trees over vectors of `n_features` values, in order of `tree_id`, packed into arrays."""
+    """Trees over vectors of `n_features` values, in order of `tree_id`, broadcast once."""
 
-    def __init__(self, rules: Iterable[Rule], n_features: int):
-        nodes = {(rule.tree_id, rule.node_no): rule for rule in rules}
-        slot_of = {node: slot for slot, node in enumerate(nodes)}
+    def __init__(self, spark: SparkSession, rules: pa.Table, n_features: int):
+        if not len(rules):
+            raise ValueError("a forest needs at least one tree")
+        nodes = _Nodes.of(rules)
+        has_child = nodes.children != ABSENT
+        if ABSENT in nodes.roots or (has_child[:, 0] != has_child[:, 1]).any():
+            raise ValueError("the rules lack a tree's root or one of a node's two children")
+        if nodes.feature.max() >= n_features:
+            raise ValueError(f"the rules test features beyond the {n_features} of a vector")
+        if sum(part.nbytes for part in nodes) > MAX_BROADCAST_BYTES:
+            raise ValueError(f"the trees take over {MAX_BROADCAST_BYTES:,} bytes: too many to send")
         self.n_features = n_features
-        self.tree_ids = sorted({tree_id for tree_id, _ in nodes})
-        self._roots = np.array([slot_of.get((tree_id, 1), ABSENT) for tree_id in self.tree_ids])
-        self._node_no = np.array([node_no for _, node_no in nodes])
-        self._label = np.full(len(nodes), NO_ANSWER, np.int32)
-        self._feature = np.zeros(len(nodes), np.int32)
-        self._threshold = np.full(len(nodes), np.nan)
-        self._children = np.full((len(nodes), 2), ABSENT, np.int32)
-        left_codes = []
-        for slot, ((tree, node), rule) in enumerate(nodes.items()):
-            if rule.leaf_label is not None:
-                self._label[slot] = rule.leaf_label
-                continue
-            self._children[slot] = [slot_of.get((tree, 2 * node + side), ABSENT) for side in (0, 1)]
-            if not rule.is_complete():
-                continue
-            self._feature[slot] = rule.feature
-            if rule.threshold is not None:
-                self._threshold[slot] = rule.threshold
-            else:
-                left_codes += [_code_key(slot, code) for code in set(rule.left_codes) - {None}]
-        self._left_codes = np.sort([*left_codes, np.iinfo(np.int64).max])
-        self._is_inner = (self._children != ABSENT).any(axis=1)
-        self._check()
+        self.tree_ids = sorted(rules["tree_id"].unique().to_pylist())
+        self._arrays = spark.sparkContext.broadcast(tuple(nodes))
 
     @classmethod
     def from_table(cls, table: DataFrame, n_features: int) -> "Forest":
-        """Load a table of rules."""
-        rows = collect_bounded(table.select(*Rule._fields), MAX_NODES, "tree nodes")
-        rules = [Rule(*row) for row in rows]
-        if n_incomplete := sum(not rule.is_complete() for rule in rules):
+        """Load a table of at most `MAX_NODES` rules."""
+        rules = table.limit(MAX_NODES + 1).toArrow()
+        if len(rules) > MAX_NODES:
+            raise ValueError(f"more than {MAX_NODES:,} tree nodes: too many for one model")
+        has_test = pc.field("threshold").is_valid() | pc.field("left_codes").is_valid()
+        is_whole = pc.field("leaf_label").is_valid() | pc.field("feature").is_valid() & has_test
+        if n_incomplete := len(rules.filter(~is_whole)):
             logging.getLogger(__name__).warning("%d tree nodes are incomplete", n_incomplete)
-        return cls(rules, n_features)
+        return cls(table.sparkSession, rules, n_features)
 
     def vote(self, frame: DataFrame, features: ColumnOrName = "features") -> DataFrame:
-        """Add the majority's `prediction` and its `votes`. Both are null for a null vector."""
-        result = map_vectors(features, self.n_features, self._tally, "prediction int, votes int")
-        return frame.select("*", unpack(result))
+        """Add the majority's `prediction` and its `votes`: null without a vector or any vote."""
+
+        def tally(nodes: _Nodes, rows: np.ndarray) -> list[np.ndarray]:
+            *_, votes = nodes.running_votes(rows)
+            leaders, counts = _leaders(votes), votes.max(axis=1)
+            return [np.ma.masked_equal(leaders, NO_ANSWER), np.ma.masked_equal(counts, 0)]
+
+        return frame.select("*", unpack(self._map(features, tally, "prediction int, votes int")))
 
     def tree_predictions(self, features: ColumnOrName = "features") -> Column:
         """The array of every tree's own prediction."""
-        return self._per_tree(features, self._predict, "int")
+        return self._per_tree(features, lambda nodes, rows: nodes.label[nodes.descend(rows)], "int")
 
     def growing_predictions(self, features: ColumnOrName = "features") -> Column:
         """The array of majority votes of the first tree, the first two trees, and so on."""
-        return self._per_tree(features, self._predict_growing, "int")
+
+        def leaders(nodes: _Nodes, rows: np.ndarray) -> np.ndarray:
+            return np.column_stack([_leaders(votes) for votes in nodes.running_votes(rows)])
+
+        return self._per_tree(features, leaders, "int")
 
     def leaf_numbers(self, features: ColumnOrName = "features") -> Column:
         """The array of the `node_no` at which a row ends in every tree."""
-        return self._per_tree(features, lambda rows: self._node_no[self._descend(rows)], "bigint")
-
-    def _check(self) -> None:
-        if not self.tree_ids:
-            raise ValueError("a forest needs at least one tree")
-        if ABSENT in self._roots or ABSENT in self._children[self._is_inner]:
-            raise ValueError("the rules lack a tree's root or one of a node's two children")
-        if self._feature.max() >= self.n_features:
-            raise ValueError(f"the rules test features beyond the {self.n_features} of a vector")
+        return self._per_tree(features, lambda nodes, x: nodes.node_no[nodes.descend(x)], "bigint")
 
     def _per_tree(self, features: ColumnOrName, compute: Callable, kind: str) -> Column:
-        schema = f"per_tree array<{kind}>"
-        return map_vectors(features, self.n_features, lambda rows: [compute(rows)], schema).per_tree
-
-    def _descend(self, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each row in each tree. All rows step down one level at a time."""
-        leaves = np.empty((len(self._roots), len(rows)), np.int64)
-        for reached, root in zip(leaves, self._roots):
-            reached[:] = root
-            moving = np.flatnonzero(self._is_inner[reached])
-            while len(moving):
-                nodes = reached[moving]
-                goes_right = ~self._goes_left(nodes, rows[moving, self._feature[nodes]])
-                reached[moving] = nodes = self._children.ravel()[2 * nodes + goes_right]
-                moving = moving[self._is_inner[nodes]]
-        return leaves.T
+        return self._map(features, lambda *given: [compute(*given)], f"each array<{kind}>")["each"]
 
-    def _goes_left(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        thresholds = self._threshold[nodes]
-        left = values <= thresholds
-        coded = np.flatnonzero(np.isnan(thresholds))
-        keys = _code_key(nodes[coded], values[coded].astype(np.int64))
-        left[coded] = self._left_codes[np.searchsorted(self._left_codes, keys)] == keys
-        return left
-
-    def _predict(self, rows: np.ndarray) -> np.ndarray:
-        return self._label[self._descend(rows)]
-
-    def _running_votes(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """The votes per row and label after each tree. `NO_ANSWER` lands in a spare last column."""
-        votes = np.zeros((len(rows), self._label.max(initial=0) + 2), np.int32)
-        for labels in self._predict(rows).T:
-            votes[np.arange(len(rows)), labels] += 1
-            yield votes[:, :-1]
+    def _map(self, features: ColumnOrName, compute: Callable, schema: str) -> Column:
+        arrays = self._arrays
 
-    def _tally(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        *_, votes = self._running_votes(rows)
-        return np.ma.masked_equal(_leaders(votes), NO_ANSWER), votes.max(axis=1)
+        def apply(rows: np.ndarray) -> Sequence[np.ndarray]:
+            return compute(_Nodes(*arrays.value), rows)
 
-    def _predict_growing(self, rows: np.ndarray) -> np.ndarray:
-        return np.column_stack([_leaders(votes) for votes in self._running_votes(rows)])
+        return map_vectors(features, self.n_features, apply, schema)
 
 
 def count_visits(frame: DataFrame, forest: Forest) -> DataFrame:
@@ -188,6 +200,6 @@ def _leaders(votes: np.ndarray) -> np.ndarray:
     return np.where(votes.any(axis=1), votes.argmax(axis=1), NO_ANSWER).astype(np.int32)
 
 
-def _code_key(slot: int | np.ndarray, code: int | np.ndarray) -> int | np.ndarray:
+def _code_key(slot: np.ndarray, code: np.ndarray) -> np.ndarray:
     """One sortable number for a node and a 32-bit category code."""
     return slot * 2**32 + code

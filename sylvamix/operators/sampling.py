@@ -6,7 +6,7 @@ They need no shuffle, and a rerun or a retried task puts every row where it was
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import ColumnOrName, uniform
@@ -32,3 +32,10 @@ def in_sample(key: ColumnOrName, fraction: float, seed: int) -> Column:
     if not 0 <= fraction <= 1:
         raise ValueError(f"a sampling fraction must lie between 0 and 1, not {fraction}")
     return uniform(seed, key) < fraction
+
+
+def in_sample_of(size: int, rows: DataFrame, key: str, n_rows: int) -> Column:
+    """Whether a row is one of exactly `size` drawn from the `n_rows` rows, whatever their split."""
+    draw = uniform(0, F.lit("sample"), key)
+    likely = rows.select(draw.alias("draw")).where(F.col("draw") * n_rows < 1.1 * size + 1000)
+    return draw <= F.lit(likely.orderBy("draw").limit(size).agg(F.max("draw")).first()[0])

@@ -1,40 +1,37 @@
 """Fitting decision trees and random forests with `pyspark.ml`, and reading out their rules."""
 
 import math
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+import pyarrow as pa
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.functions.fields import is_code
-from sylvamix.operators.forest import MAX_NODES, Forest, Rule
-from sylvamix.runtime import (
-    DEFAULT_SEED,
-    MAX_CONCURRENT_JOBS,
-    arrange,
-    collect_bounded,
-    concurrently,
-    materialize,
-)
+from sylvamix.operators.forest import Forest
+from sylvamix.operators.sampling import in_sample_of
+from sylvamix.runtime import DEFAULT_SEED, arrange, collect_bounded, materialize
+from sylvamix.sources.output import Output
 
 IMPURITIES = ("gini", "entropy")
 MAX_CLASSES = 2_000
 MAX_DEPTH = 30
-ROWS_PER_TASK = range(10_000, 250_000)
+ROWS_PER_TASK = range(6_000, 250_000)
 
-# A fully grown tree has leaves in proportion to its rows. A leaf must hold enough of them for the
-# whole model to stay within this budget, which is one row up to 500,000 rows for 20 trees.
-MAX_LEAVES = MAX_NODES // 2
-
-# One line of a model's `toDebugString`, which lists nodes depth first and left before right.
-PRINTED_NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)|Predict: (\d+)")
+# A deep tree has nodes in proportion to its rows, so by default it learns from no more than these.
+MAX_TRAIN_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -83,41 +80,70 @@ class TreeSettings(NamedTuple):
     max_bins: int
 
 
-class FittedTrees(NamedTuple):
-    """The rules of some trees, and each feature's share of the impurity that they remove."""
+@dataclass(frozen=True)
+class FittedTrees:
+    """A tree or a forest as `pyspark.ml` fitted it."""
 
-    rules: list[Rule]
-    importances: np.ndarray
+    spark: SparkSession
+    model: DecisionTreeClassificationModel | RandomForestClassificationModel
+
+    @property
+    def importances(self) -> np.ndarray:
+        """Each feature's share of the impurity that the trees remove."""
+        return self.model.featureImportances.toArray()
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        """The table of rules, with trees numbered from 0, from the nodes that the model saves."""
+        path = Output.scratch(self.spark).path("model")
+        self.model.save(path)
+        nodes = self.spark.read.parquet(f"{path}/data")
+        if "treeID" in nodes.columns:
+            return _as_rules(nodes.select(F.col("treeID").alias("tree_id"), "nodeData.*"))
+        return _as_rules(nodes.withColumn("tree_id", F.lit(0)))
 
     def forest(self) -> Forest:
         """The trees, ready to predict."""
-        return Forest(self.rules, len(self.importances))
+        return Forest.from_table(self.rules, self.model.numFeatures)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples in the form and the fixed order in which any number of fits read them."""
+    """Examples in the form and the fixed order in which any number of fits read them.
+
+    `is_drawn` tells by its key whether one of the given examples is among them.
+    """
 
     frame: DataFrame
-    n_rows: int
     layout: Layout
+    is_drawn: Column
 
     @classmethod
-    def of(cls, examples: DataFrame, key: str, layout: Layout, n_trees: int = 1) -> "TrainingSet":
-        """Prepare rows of a unique `key`, `features` and `label` for growing `n_trees` trees.
-
-        A row that does not fit `layout` fails the job.
+    def of(
+        cls,
+        examples: DataFrame,
+        key: str,
+        layout: Layout,
+        max_rows: int | None = None,
+        n_fits: int = 1,
+    ) -> "TrainingSet":
+        """Prepare rows of a unique `key`, `features` and `label` for `n_fits` fits at a time.
+
+        Of more than `max_rows` examples, that many are drawn by a hash of the key. A row that does
+        not fit `layout` fails the job.
         """
-        n_rows = examples.count()
+        n_rows, is_drawn = examples.count(), F.lit(True)
+        if max_rows is not None and n_rows > max_rows:
+            n_rows, is_drawn = max_rows, in_sample_of(max_rows, examples, key, n_rows)
         if n_rows < layout.most_codes:
             raise ValueError(f"too few rows to train on: {n_rows}, not {layout.most_codes} or more")
-        arranged = arrange(examples, F.col(key), n_rows, ROWS_PER_TASK, n_fits=n_trees)
+        arranged = arrange(examples.where(is_drawn), F.col(key), n_rows, ROWS_PER_TASK, n_fits)
         prepared = arranged.select(key, _features(layout), _label(layout))
-        return cls(materialize(prepared), n_rows, layout)
+        return cls(materialize(prepared), layout, is_drawn)
 
     def where(self, condition: Column) -> "TrainingSet":
-        """The examples whose key meets `condition`. `n_rows` remains as an upper bound."""
-        return replace(self, frame=self.frame.where(condition))
+        """The examples whose key meets `condition`."""
+        return replace(self, frame=self.frame.where(condition), is_drawn=self.is_drawn & condition)
 
 
 def settings_grid(
@@ -142,10 +168,8 @@ def fit_tree(
     training: TrainingSet, settings: TreeSettings, seed: int = DEFAULT_SEED
 ) -> FittedTrees:
     """Grow one classification tree, which gets the `tree_id` 0."""
-    estimator = DecisionTreeClassifier(seed=seed, **_parameters(training, settings, n_trees=1))
-    model = estimator.fit(training.frame)
-    rules = list(_read_rules(model.toDebugString, tree_ids=[0]))
-    return FittedTrees(rules, model.featureImportances.toArray())
+    estimator = DecisionTreeClassifier(seed=seed, **_parameters(settings, training.layout))
+    return FittedTrees(training.frame.sparkSession, estimator.fit(training.frame))
 
 
 def fit_forest(
@@ -155,47 +179,25 @@ def fit_forest(
     features_per_split: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> FittedTrees:
-    """Grow trees on bootstrap samples, in several parts that can run side by side.
-
-    Every task ships statistics for every open node, so it is cheaper to fill the cores with parts
-    than with partitions. By default a split tries the square root of the number of features.
-    """
+    """Grow trees on bootstrap samples. By default a split tries the root of the feature count."""
     if n_trees < 1:
         raise ValueError("a forest needs at least one tree")
     tried = features_per_split or math.ceil(math.sqrt(training.layout.n_features))
-    n_parts = min(n_trees, MAX_CONCURRENT_JOBS)
-    seeds = np.random.SeedSequence(seed).generate_state(n_parts).tolist()
-
-    def grow(part: int) -> FittedTrees:
-        tree_ids = range(part, n_trees, n_parts)
-        model = RandomForestClassifier(
-            numTrees=len(tree_ids),
-            featureSubsetStrategy=str(tried),
-            seed=seeds[part],
-            **_parameters(training, settings, n_trees),
-        ).fit(training.frame)
-        rules = list(_read_rules(model.toDebugString, tree_ids))
-        return FittedTrees(rules, model.featureImportances.toArray() * len(tree_ids))
-
-    parts = concurrently(training.frame, grow, range(n_parts))
-    shares = sum(part.importances for part in parts)
-    rules = [rule for part in parts for rule in part.rules]
-    return FittedTrees(rules, shares / (shares.sum() or 1.0))
-
-
-def side_by_side(trees: Sequence[FittedTrees]) -> Forest:
-    """Single trees as one forest, in the given order, so that one pass can score them all."""
-    rules = (rule._replace(tree_id=no) for no, tree in enumerate(trees) for rule in tree.rules)
-    return Forest(rules, len(trees[0].importances))
-
-
-def _parameters(training: TrainingSet, settings: TreeSettings, n_trees: int) -> dict:
-    check_settings(settings, training.layout)
+    estimator = RandomForestClassifier(
+        numTrees=n_trees,
+        featureSubsetStrategy=str(tried),
+        seed=seed,
+        **_parameters(settings, training.layout),
+    )
+    return FittedTrees(training.frame.sparkSession, estimator.fit(training.frame))
+
+
+def _parameters(settings: TreeSettings, layout: Layout) -> dict:
+    check_settings(settings, layout)
     return {
         "impurity": settings.impurity,
         "maxDepth": settings.max_depth,
         "maxBins": settings.max_bins,
-        "minInstancesPerNode": math.ceil(training.n_rows * n_trees / MAX_LEAVES),
         # Rows remember their node, so the growing trees are not sent along with every task.
         "cacheNodeIds": True,
     }
@@ -222,19 +224,27 @@ def _label(layout: Layout) -> Column:
     return F.col("label").cast("double").alias("label", metadata=metadata)
 
 
-def _read_rules(printed: str, tree_ids: Sequence[int]) -> Iterator[Rule]:
-    nodes = PRINTED_NODE.finditer(printed)
-    for tree_id in tree_ids:
-        waiting = [1]
-        while waiting:
-            node_no = waiting.pop()
-            feature, threshold, codes, label = next(nodes).groups()
-            if label is not None:
-                yield Rule(tree_id, node_no, leaf_label=int(label))
-                continue
-            waiting += [2 * node_no + 1, 2 * node_no]
-            if threshold is not None:
-                yield Rule(tree_id, node_no, int(feature), threshold=float(threshold))
-            else:
-                left_codes = sorted(int(float(code)) for code in codes.split(","))
-                yield Rule(tree_id, node_no, int(feature), left_codes=left_codes)
+def _as_rules(nodes: DataFrame) -> DataFrame:
+    """Saved nodes point to their children by `id`; each tree is numbered in a task of its own."""
+
+    def number(tree: pa.Table) -> pa.Table:
+        tree = tree.sort_by("id")
+        children = np.column_stack([tree["leftChild"], tree["rightChild"]])
+        node_no, level = np.ones(len(tree), np.int64), np.array([0])
+        while len(level := level[children[level, 0] >= 0]):
+            node_no[children[level]] = 2 * node_no[level, None] + [0, 1]
+            level = children[level].ravel()
+        return tree.append_column("node_no", [node_no])
+
+    is_leaf, split = F.col("leftChild") < 0, F.col("split")
+    is_coded, test = split["numCategories"] > 0, split["leftCategoriesOrThreshold"]
+    parts = {
+        "feature": F.when(~is_leaf, split["featureIndex"]),
+        "threshold": F.when(~is_leaf & ~is_coded, F.get(test, 0)),
+        "left_codes": F.when(is_coded, F.sort_array(test.cast("array<int>"))),
+        "leaf_label": F.when(is_leaf, F.col("prediction").cast("int")),
+    }
+    linked = nodes.withColumns(parts).select("tree_id", "id", "leftChild", "rightChild", *parts)
+    schema = f"{linked.schema.toDDL()}, node_no bigint"
+    numbered = linked.groupBy("tree_id").applyInArrow(number, schema)
+    return numbered.select(F.col("tree_id").cast("bigint"), "node_no", *parts)

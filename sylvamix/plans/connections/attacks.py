@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from sylvamix.datasets import connections
 from sylvamix.operators.metrics import class_metrics, confusion_counts
 from sylvamix.operators.sampling import in_sample
-from sylvamix.operators.trees import ClassNames, Layout, TrainingSet, TreeSettings, fit_forest
+from sylvamix.operators.trees import (
+    MAX_TRAIN_ROWS,
+    ClassNames,
+    Layout,
+    TrainingSet,
+    TreeSettings,
+    fit_forest,
+)
 from sylvamix.runtime import DEFAULT_SEED
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
@@ -22,12 +29,14 @@ def connection_attack_forest(
     max_depth: int = 30,
     max_bins: int = 300,
     held_out: float = 0.2,
+    max_train_rows: int = MAX_TRAIN_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit a random forest to connection labels and give each label's held-out precision and recall.
 
     Every label of the input gets a row, with its size `n_rows`, because overall accuracy hides how
-    rare attacks fare.
+    rare attacks fare. The forest learns from at most `max_train_rows` connections, drawn by id,
+    and all held-out ones are scored.
     """
     output = Output(spark, out, "connection_attack_forest")
     rows = connections.screened(spark, data, output, "label")
@@ -36,7 +45,7 @@ def connection_attack_forest(
     classes = ClassNames.of(train, "label")
     layout = Layout(len(connections.NUMERIC_FIELDS), len(classes.names))
     examples = train.withColumn("label", classes.encode("label"))
-    training = TrainingSet.of(examples, "conn_id", layout, n_trees)
+    training = TrainingSet.of(examples, "conn_id", layout, max_train_rows)
     settings = TreeSettings(impurity, max_depth, max_bins)
     forest = fit_forest(training, settings, n_trees, seed=seed).forest()
 

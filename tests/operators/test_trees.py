@@ -4,8 +4,8 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from sylvamix.operators import trees
-from sylvamix.operators.forest import Forest, Rule
+from sylvamix.operators import forest, trees
+from sylvamix.operators.forest import RULE_SCHEMA, Forest
 from sylvamix.operators.metrics import accuracy
 from sylvamix.operators.trees import Layout, TrainingSet, TreeSettings
 from sylvamix.operators.tuning import grid_search
@@ -31,26 +31,45 @@ def training(examples):
     return TrainingSet.of(examples, "id", LAYOUT)
 
 
-def stump(tree_id, left, right, **test):
-    leaves = [Rule(tree_id, 2, leaf_label=left), Rule(tree_id, 3, leaf_label=right)]
-    return [*leaves, Rule(tree_id, 1, **test)]
+def stump(tree_id, left, right, feature, threshold=None, left_codes=None):
+    leaves = [(tree_id, 2, None, None, None, left), (tree_id, 3, None, None, None, right)]
+    return [*leaves, (tree_id, 1, feature, threshold, left_codes, None)]
+
+
+def forest_of(spark, rules, n_features):
+    return Forest.from_table(small_frame(spark, rules, RULE_SCHEMA), n_features)
+
+
+def votes_of(spark, rules, records):
+    frame = small_frame(spark, zip(records), "features array<double>")
+    return [row[1:] for row in forest_of(spark, rules, 2).vote(frame).collect()]
 
 
 def test_votes_follow_thresholds_and_codes_and_the_lowest_label_wins_ties(spark):
     rules = stump(9, 4, 1, feature=0, threshold=5.0)
     rules += stump(-2, 4, 6, feature=1, left_codes=[0, 39])
-    records = [[5, 39], [5, 1], [5.01, 0], None]
 
-    scored = Forest(rules, 2).vote(small_frame(spark, zip(records), "features array<double>"))
+    votes = votes_of(spark, rules, [[5, 39], [5, 1], [5.01, 0], None])
+
+    assert votes == [(4, 2), (4, 1), (1, 1), (None, None)]
+
 
-    assert [row[1:] for row in scored.collect()] == [(4, 2), (4, 1), (1, 1), (None, None)]
+def test_a_lost_test_sends_rows_right_and_a_lost_label_casts_no_vote(spark):
+    lost_tests = stump(1, 0, 3, None, threshold=5.0) + stump(2, 0, 3, None, left_codes=[0])
 
+    assert votes_of(spark, lost_tests + stump(3, 0, 3, feature=1), [[0, 0]]) == [(3, 3)]
+    assert votes_of(spark, stump(1, None, 3, 0, threshold=5.0), [[0, 0]]) == [(None, None)]
 
-def test_incomplete_rules_and_a_different_layout_are_refused():
+
+def test_incomplete_rules_a_different_layout_and_too_many_bytes_are_refused(spark, monkeypatch):
+    rules = stump(0, 1, 2, feature=53, threshold=0.0)
     with pytest.raises(ValueError, match="lack"):
-        Forest(stump(0, 1, 2, feature=0, threshold=0.0)[1:], 1)
+        forest_of(spark, rules[1:], 54)
     with pytest.raises(ValueError, match="beyond"):
-        Forest(stump(0, 1, 2, feature=53, threshold=0.0), 12)
+        forest_of(spark, rules, 12)
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 10)
+    with pytest.raises(ValueError, match="too many to send"):
+        forest_of(spark, rules, 54)
 
 
 def test_rules_predict_exactly_like_the_model_they_were_read_from(training):
@@ -61,34 +80,51 @@ def test_rules_predict_exactly_like_the_model_they_were_read_from(training):
     both = fitted.forest().vote(scored, vector_to_array("features"))
 
     assert both.where("prediction != expected").isEmpty()
-    assert fitted.rules[0].left_codes in ([1, 3], [0, 2, 4])
+    assert fitted.rules.where("node_no = 1").first().left_codes in ([1, 3], [0, 2, 4])
 
 
-def test_a_cut_down_tree_scores_like_one_fitted_to_that_depth(examples):
+@pytest.mark.parametrize("max_rows", [60, None])
+def test_a_cut_down_tree_scores_like_one_fitted_to_that_depth(examples, max_rows):
     split = examples.withColumn("subset", F.expr("if(id % 3 = 0, 'validation', 'train')"))
     grid = trees.settings_grid(["gini"], depths=[0, 9, 1, 4], bins=[32])
 
-    scores = grid_search(split, "id", LAYOUT, grid).orderBy("setting_no").collect()
+    scores = grid_search(split, "id", LAYOUT, grid, max_train_rows=max_rows)
 
-    training = TrainingSet.of(split.where("subset = 'train'"), "id", LAYOUT)
-    for settings, score in zip(grid, scores, strict=True):
+    training = TrainingSet.of(split.where("subset = 'train'"), "id", LAYOUT, max_rows)
+    for settings, score in zip(grid, scores.orderBy("setting_no").collect(), strict=True):
         scored = trees.fit_tree(training, settings).forest().vote(split)
         expected = dict(scored.groupBy("subset").agg(accuracy()).collect())
         assert {"train": score.train_accuracy, "validation": score.validation_accuracy} == expected
 
 
-def test_no_two_trees_of_a_forest_are_alike(training):
-    rules = trees.fit_forest(training, TreeSettings("gini", 30, 32), n_trees=10).rules
+def test_the_trees_of_a_forest_differ_and_vote_as_those_of_the_model(training):
+    fitted = trees.fit_forest(training, TreeSettings("gini", 30, 32), n_trees=5)
+
+    each = fitted.forest().tree_predictions(vector_to_array("features"))
+
+    predictions = np.array([row[0] for row in training.frame.select(each).collect()]).T
+    assert len(np.unique(predictions, axis=0)) == 5
+    for own, tree in zip(predictions, fitted.model.trees, strict=True):
+        assert own.tolist() == [row.prediction for row in tree.transform(training.frame).collect()]
+
+
+@pytest.mark.parametrize("n_rows", [1000, 10**9])
+def test_the_learner_is_the_same_for_any_number_of_rows(examples, monkeypatch, n_rows):
+    monkeypatch.setattr(type(examples), "count", lambda frame: n_rows)
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", range(10**9, 10**10))
 
-    assert len({tuple(r.threshold for r in rules if r.tree_id == i) for i in range(10)}) == 10
+    fitted = trees.fit_tree(TrainingSet.of(examples, "id", LAYOUT), TreeSettings("gini", 4, 32))
 
+    assert (fitted.model.getMinInstancesPerNode(), fitted.model.getMinInfoGain()) == (1, 0)
 
-def test_a_model_stays_within_its_budget_of_leaves(training, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_LEAVES", 16)
 
-    rules = trees.fit_forest(training, TreeSettings("gini", 30, 32), n_trees=2).rules
+def test_exactly_the_bound_of_rows_is_drawn_in_any_layout(examples):
+    first, second = (
+        TrainingSet.of(layout, "id", LAYOUT, max_rows=100).frame.collect()
+        for layout in (examples, examples.repartition(7))
+    )
 
-    assert sum(rule.leaf_label is not None for rule in rules) <= 16
+    assert len(first) == 100 and first == second
 
 
 def test_an_unknown_code_fails_before_the_fit(spark):
