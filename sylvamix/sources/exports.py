@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.xml import spans
+from sylvamix.sources.text import content_keys
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
@@ -12,9 +13,11 @@ PAGE_END = "</page>"
 def read_export_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per page of the export files at `path`: `page_id` and `xml`.
 
-    A page that breaks off keeps its row, with a null `xml`, so that jobs can count it.
+    A page that breaks off keeps its row, with a null `xml`, so that jobs can count it. Ids follow
+    from the pages' content, not from the files that they are in.
     """
-    return _read_pieces(spark, path).where("is_page").select(F.col("piece").alias("page_id"), "xml")
+    pages = _read_pieces(spark, path).where("is_page").select("xml")
+    return content_keys(pages, "page_id").select("page_id", "xml")
 
 
 def read_export_records(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,8 @@ SCHEMAS = {
     "wiki_searches": "search_id bigint, phrase string",
     "stop_words": "word string",
     "lemma_forms": "form string, lemma string, tag string",
+    "wiki_articles": "page_id bigint, xml string",
+    "tagged_forms": "form string, tag string, lemma string",
     "documents": "doc_id bigint, text string",
 }
 
@@ -41,6 +43,7 @@ RAW_FILE_READERS = {
     "connection_lines": partial(read_lines, key="conn_id"),
     "reading_lines": partial(read_lines, key="reading_id"),
     "wiki_pages": read_export_pages,
+    "wiki_articles": read_export_pages,
     "stop_words": read_words,
 }
 
@@ -69,7 +72,7 @@ def read_parquet(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
 def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
     """Read an input from Parquet or, where it has such a form, from raw text or XML files.
 
-    Rows of raw files are numbered on reading, and columns that the files lack are null.
+    Rows of raw files are keyed by their content, and columns that the files lack are null.
     """
     path = table_path(data, table)
     if table not in RAW_FILE_READERS or is_parquet(spark, path):
@@ -89,3 +92,9 @@ def read_optional(spark: SparkSession, data: Inputs, table: str) -> DataFrame |
     if isinstance(data, Mapping) and table not in data:
         return None
     return read_table(spark, data, table)
+
+
+def has_table(spark: SparkSession, data: Inputs, table: str) -> bool:
+    """Whether `data` names the input `table`, and something lies there."""
+    is_named = not isinstance(data, Mapping) or table in data
+    return is_named and Files(spark).exists(table_path(data, table))

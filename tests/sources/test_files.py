@@ -1,12 +1,19 @@
 import gzip
+from collections import Counter
 
 import pytest
 
-from sylvamix.sources import exports
+from sylvamix.datasets.cover import SPLIT, split_plots
+from sylvamix.plans import keys
+from sylvamix.runtime import DEFAULT_SEED
+from sylvamix.sources import exports, text
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import read_table
+from tests.support.brute_force import is_plausible_share
+from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import export, page
 from tests.support.plans import setting
+from tests.support.tables import read_input
 
 
 def test_lines_of_a_folder_get_unique_ids_and_the_full_schema(spark, tmp_path):
@@ -20,6 +27,36 @@ def test_lines_of_a_folder_get_unique_ids_and_the_full_schema(spark, tmp_path):
     assert {(row.machine_id, row.received_at) for row in rows} == {(None, None)}
 
 
+def test_keys_ignore_how_lines_are_cut_into_files(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "COPIES_PER_RUN", 2)
+    inputs = {}
+    for table in keys.KEYS:
+        lines = [line or "" for line in read_input(data, table)["line"].to_pylist()][::-1]
+        inputs[table] = tmp_path / table
+        inputs[table].mkdir()
+        for part in range(2):
+            (inputs[table] / f"{part}.csv").write_text("".join(f"{x}\n" for x in lines[part::2]))
+
+    from_tables = keys.raw_line_keys(spark, data)
+
+    assert_same_rows(keys.raw_line_keys(spark, inputs), from_tables.toArrow())
+    own_keys = from_tables.where("source = 'cover_lines'").select("row_key", "line", "subset")
+    plots = split_plots(read_table(spark, inputs, "cover_lines"), SPLIT, DEFAULT_SEED)
+    assert_same_rows(plots, own_keys.collect())
+
+
+def test_copies_of_a_line_are_numbered_and_split_independently(spark, tmp_path):
+    (tmp_path / "flood.csv").write_text("1,2\n" * 25_000)
+
+    rows = keys.raw_line_keys(spark, dict.fromkeys(keys.KEYS, tmp_path)).toArrow().to_pylist()
+
+    assert Counter(row["copy_no"] for row in rows) == dict.fromkeys(range(1, 25_001), 3)
+    assert len({row["row_key"] for row in rows}) == len(rows)
+    sampled = Counter(row["subset"] for row in rows if row["in_sample"])
+    assert is_plausible_share(sampled["train"], len(rows), 0.8 * 0.05)
+    assert is_plausible_share(sampled["test"], len(rows), 0.1 * 0.05)
+
+
 def test_stop_words_are_neither_trimmed_nor_folded(spark, tmp_path):
     (tmp_path / "stop.txt").write_text("the\nThe\nthe\n and\n")
 
