@@ -1,24 +1,26 @@
-"""Latent semantic analysis: the strongest singular directions of the document-by-term matrix.
+"""Latent semantic analysis: the strongest singular directions of the document-by-term matrix A.
 
-Spark's own SVD needs the vocabulary to fit one machine, and a pass over the corpus for each of
-hundreds of single vectors. Here about ten passes each refine a whole block of directions in the
-bounded `TermSpace`. One more pass carries them over to the full vocabulary, as a table.
+Spark's own SVD needs the vocabulary to fit one machine. This restarted block Lanczos method keeps
+its vectors in a table with a row per term. Each pass multiplies a block of them by AᵀA. Only
+their dot products with each other are collected, which tell how to mix them for the next pass.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvamix.operators.batches import map_vectors, sum_batches, to_column, to_matrix
+from sylvamix.functions.columns import uniform
+from sylvamix.operators.batches import map_vectors, sum_batches, to_matrix
 from sylvamix.operators.joins import Lookup
-from sylvamix.operators.term_space import SparseRows, TermSpace
-from sylvamix.runtime import DEFAULT_SEED, cached, materialize, small_frame
+from sylvamix.operators.term_space import TermSpace, by_term
+from sylvamix.runtime import DEFAULT_SEED, materialize
 
-SPARE_DIRECTIONS = 10
+SPARE_DIRECTIONS = 25
+BLOCKS_KEPT = 3
 MAX_PASSES = 40
 
 # A residual of 2% of an eigenvalue puts its singular value within 1% of a true one.
@@ -26,8 +28,6 @@ RESIDUAL_TOLERANCE = 0.02
 # Eigenvalues below this share of the largest are rounding noise.
 NEGLIGIBLE = 1e-10
 
-TERM_VECTOR_SCHEMA = "term string, df bigint, vector array<double>"
-
 
 @dataclass(frozen=True)
 class Concepts:
@@ -39,29 +39,34 @@ class Concepts:
     @classmethod
     def fit(cls, space: TermSpace, n_concepts: int, seed: int = DEFAULT_SEED) -> "Concepts":
         """The `n_concepts` strongest concepts, or all that there are. They are orthonormal."""
-        strengths, directions = leading_directions(space, n_concepts, seed=seed)
-        if not len(strengths):
-            nothing = small_frame(space.documents.sparkSession, [], TERM_VECTOR_SCHEMA)
-            return cls([], Lookup.of(nothing, "term"))
-        size = len(strengths)
-        loadings = materialize(_term_loadings(space, directions / np.sqrt(strengths)[:, None]))
-
-        def gram(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            rows = to_matrix(batch["vector"], size)
-            yield 0, rows.T @ rows
-
-        (products,) = sum_batches(loadings.select("vector"), gram, [(size, size)])
-        strengths, rotation = _top_eigenpairs(products, n_concepts)
-        scaling = rotation.T / np.sqrt(strengths)
-        rotated = map_vectors("vector", size, lambda rows: [rows @ scaling], "vector array<double>")
-        vectors = loadings.withColumn("vector", rotated["vector"])
-        return cls(np.sqrt(strengths).tolist(), Lookup.of(vectors, "term", frequency="df"))
-
-    def coordinates(self, space: TermSpace, keys: Sequence[str]) -> DataFrame:
+        size = n_new = n_concepts + SPARE_DIRECTIONS
+        numbers = F.sequence(F.lit(1), F.lit(size))
+        amounts = F.transform(numbers, lambda number: uniform(seed, space.key, number) - 0.5)
+        table = materialize(space.combine(space.documents.withColumn("vector", amounts), size))
+        if not space.n_documents:
+            return cls([], by_term(table))
+
+        # A term's `vector` holds its entries in the new directions, the kept ones and their images.
+        n_kept = 0
+        for _ in range(MAX_PASSES):
+            table = materialize(_with_new_images(space, table, n_new, n_kept))
+            products = _dot_products(table, 2 * (n_new + n_kept))
+            strengths, directions, images = _ritz_pairs(products, BLOCKS_KEPT * size)
+            residuals = (images - directions * strengths)[:, :size]
+            overlaps = residuals.T @ products @ residuals
+            allowed = (RESIDUAL_TOLERANCE * strengths[:n_concepts]) ** 2
+            fresh = residuals @ _whitening(overlaps, strengths[0] ** 2)
+            if np.all(overlaps.diagonal()[:n_concepts] <= allowed) or not fresh.size:
+                vectors = by_term(_mixed(table, directions[:, :n_concepts]))
+                return cls(np.sqrt(strengths[:n_concepts]).tolist(), vectors)
+            table = materialize(_mixed(table, np.hstack([fresh, directions, images])))
+            n_new, n_kept = fresh.shape[1], len(strengths)
+        raise RuntimeError(f"the concepts did not converge in {MAX_PASSES} passes")
+
+    def coordinates(self, space: TermSpace) -> DataFrame:
         """Each document's `coordinates`: its weights projected on every concept."""
-        weights = space.documents.select(*keys, F.inline(F.arrays_zip("term", "weight")))
-        total = _vector_sum("vector", len(self.singular_values), F.col("weight"))
-        return self.term_vectors.attach(weights).groupBy(*keys).agg(total.alias("coordinates"))
+        projected = space.project(self.term_vectors, len(self.singular_values))
+        return projected.withColumnRenamed("vector", "coordinates")
 
     def term_positions(self) -> DataFrame:
         """Each `term` with `features`: its entries, weighted by the strength of the concepts."""
@@ -70,76 +75,42 @@ class Concepts:
         return self.term_vectors.table.select("term", position.alias("features"))
 
 
-def leading_directions(
-    space: TermSpace, count: int, tolerance: float = RESIDUAL_TOLERANCE, seed: int = DEFAULT_SEED
-) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues of AᵀA, `count` converged and some spare, and their vectors as rows.
-
-    This is a restarted block Lanczos method: each pass extends the search space by the residuals
-    of the best vectors so far.
-    """
-    size = count + SPARE_DIRECTIONS
-    strengths, basis, images = np.empty(0), np.empty((0, space.width)), np.empty((0, space.width))
-    if space.n_documents == 0:
-        return strengths, basis
-    residuals = np.random.default_rng(seed).standard_normal((size, space.width))
-    with cached(space.matrix()) as matrix:
-        for _ in range(MAX_PASSES):
-            block = _orthonormal(_orthonormal(residuals, basis), basis)
-            basis, images = np.vstack([basis, block]), np.vstack([images, _multiply(matrix, block)])
-            strengths, rotation = _top_eigenpairs(basis @ images.T, 3 * size)
-            basis, images = rotation @ basis, rotation @ images
-            residuals = images[:size] - strengths[:size, None] * basis[:size]
-            if np.all(np.linalg.norm(residuals[:count], axis=1) <= tolerance * strengths[:count]):
-                return strengths[:size], basis[:size]
-    raise RuntimeError(f"the concepts did not converge in {MAX_PASSES} passes")
+def _with_new_images(space: TermSpace, table: DataFrame, n_new: int, n_kept: int) -> DataFrame:
+    """Multiply the new directions by AᵀA; `vector` then holds all directions, then all images."""
+    new = by_term(table.withColumn("vector", F.slice("vector", 1, n_new)))
+    images = space.combine(space.project(new, n_new), n_new).select("term", "vector")
+    directions = F.slice("vector", 1, n_new + n_kept)
+    vector = F.concat(directions, "image", F.slice("vector", n_new + n_kept + 1, n_kept))
+    joined = table.join(images.toDF("term", "image"), "term")
+    return joined.select("term", "df", vector.alias("vector"))
 
 
-def _multiply(matrix: DataFrame, block: np.ndarray) -> np.ndarray:
-    """AᵀA times each row of `block`, in one pass."""
-
+def _dot_products(table: DataFrame, width: int) -> np.ndarray:
     def contributions(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        rows = SparseRows(batch)
-        yield 0, rows.combine(rows.project(block), block.shape[1])
-
-    return sum_batches(matrix, contributions, [block.shape])[0]
+        rows = to_matrix(batch["vector"], width)
+        yield 0, rows.T @ rows
 
+    return sum_batches(table.select("vector"), contributions, [(width, width)])[0]
 
-def _term_loadings(space: TermSpace, directions: np.ndarray) -> DataFrame:
-    """Per `term`, the weighted sum of its documents' projections on the `directions`."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, terms = SparseRows(batch), batch["term"].flatten().dictionary_encode()
-            slots = terms.indices.to_numpy().astype(np.intp)
-            sums = [
-                np.bincount(slots, along.repeat(rows.lengths) * rows.weights)
-                for along in rows.project(directions)
-            ]
-            columns = [terms.dictionary, np.bincount(slots), to_column(np.column_stack(sums))]
-            yield pa.record_batch(columns, ["term", "df", "vector"])
-
-    return (
-        space.documents.select("term", *space.matrix().columns)
-        .mapInArrow(partial_sums, TERM_VECTOR_SCHEMA)
-        .groupBy("term")
-        .agg(F.sum("df").alias("df"), _vector_sum("vector", len(directions)).alias("vector"))
-    )
-
-
-def _vector_sum(vector: str, width: int, weight: Column | float = 1.0) -> Column:
-    entries = F.col(vector)
-    return F.array(*(F.sum(entries[pos] * weight) for pos in range(width))).cast("array<double>")
+def _ritz_pairs(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best estimates of eigenvalues, and the mixes that give their vectors and images."""
+    half = len(products) // 2
+    lengths = products[:half, :half]
+    basis = _whitening(lengths, lengths.diagonal().max())
+    values, vectors = np.linalg.eigh(basis.T @ products[:half, half:] @ basis)
+    kept = np.flatnonzero(values > NEGLIGIBLE * values[-1])[::-1][:count]
+    mix = basis @ vectors[:, kept]
+    return values[kept], np.vstack([mix, 0 * mix]), np.vstack([0 * mix, mix])
 
 
-def _top_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    values, vectors = np.linalg.eigh(symmetric)
-    kept = np.flatnonzero(values > NEGLIGIBLE * values[-1])[::-1][:count]
-    return values[kept], vectors[:, kept].T
+def _whitening(products: np.ndarray, scale: float) -> np.ndarray:
+    """The mixes that make vectors with these dot `products` orthonormal, leaving out noise."""
+    values, vectors = np.linalg.eigh(products)
+    kept = values > NEGLIGIBLE * scale
+    return vectors[:, kept] / np.sqrt(values[kept])
 
 
-def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal rows for the part of `block` outside `basis`. A second go removes rounding."""
-    block = block - (block @ basis.T) @ basis
-    squares, rotation = _top_eigenpairs(block @ block.T, len(block))
-    return (rotation / np.sqrt(squares)[:, None]) @ block
+def _mixed(table: DataFrame, mixes: np.ndarray) -> DataFrame:
+    mixed = map_vectors("vector", len(mixes), lambda rows: [rows @ mixes], "vector array<double>")
+    return table.withColumn("vector", mixed["vector"])

@@ -1,7 +1,8 @@
-"""The exact nearest neighbours, by cosine, of every row among all rows of short dense vectors.
+"""The nearest neighbours, by cosine, of every row among all rows of short dense vectors.
 
-Space is cut into cells around a few pivot rows. A row first searches its own cell, which bounds how
-far away its neighbours can be. It then visits only the cells whose border is nearer than that.
+Space is cut into cells of a few hundred directions around pivot rows. A direction first searches
+its own cell, which bounds how far away its neighbours can be. It then probes a fixed number of the
+cells whose border is nearer than that, so the pairs scored grow in proportion to the rows.
 """
 
 import math
@@ -9,21 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import coarsely
 from sylvamix.functions.vectors import length, scaled_to_unit_length
 from sylvamix.operators.batches import to_matrix
-from sylvamix.operators.centers import Centers
+from sylvamix.operators.centers import MAX_CENTERS, Centers
 from sylvamix.operators.joins import tile
 from sylvamix.operators.ranking import top_per_group
-from sylvamix.runtime import materialize, materialize_counted
+from sylvamix.runtime import collect_bounded, materialize
 
-ROWS_PER_CELL = 1_000
+ROWS_PER_CELL = 250
 ROWS_PER_TILE = 2_500
-MAX_CELLS = 20_000
+N_PROBES = 8
 SCORES_PER_BLOCK = 2**20
 
 # Cosines that agree to this many decimals tie, and the lower key comes first.
@@ -32,34 +32,55 @@ DECIMALS = 9
 MIN_LENGTH = 1e-9
 
 
-def nearest_neighbors(frame: DataFrame, key: str, top: int) -> DataFrame:
+def has_direction() -> Column:
+    """Whether `features` are long enough to point anywhere."""
+    return length("features") > MIN_LENGTH
+
+
+def nearest_neighbors(frame: DataFrame, key: str, top: int, n_probes: int = N_PROBES) -> DataFrame:
     """For each unique `key`, the `top` others whose `features` point most nearly the same way.
 
-    One row per `key` and `place`, with the `neighbor` and its `cosine`.
+    One row per `key` and `place`, with the `neighbor` and its exact `cosine`. Rows that point the
+    same way are searched for once. With as many probes as cells, no neighbour is missed.
     """
-    points, n_points = materialize_counted(
-        frame.where(length("features") > MIN_LENGTH).select(
-            F.col(key).alias("key"), scaled_to_unit_length("features").alias("features")
-        )
-    )
-    n_cells = min(math.ceil(n_points / ROWS_PER_CELL), MAX_CELLS)
-    chosen = points.orderBy(F.xxhash64("key")).limit(n_cells).collect()
-    pivots = Centers.numbered([row["features"] for row in chosen])
-    homes = materialize(pivots.assign(points).select("key", "features", "center_id"))
-
-    nearby = materialize(_best(_search(homes.withColumn("floor", F.lit(-1.0)), homes, top), top))
+    unit = scaled_to_unit_length("features").alias("features")
+    rounded = F.transform("features", lambda entry: coarsely(entry, DECIMALS).cast("bigint"))
+    points = frame.where(has_direction()).select(F.col(key).alias("key"), unit)
+    points = materialize(points.withColumn("direction", F.xxhash64(rounded)))
+    # Ties go to the lower key, so only the first rows of a direction can be anyone's neighbours.
+    eligible = materialize(top_per_group(points, ["direction"], ["key"], top + 1))
+    found = _probe(eligible, top + 1, n_probes).withColumnRenamed("key", "direction")
+    listed = points.select("key", "direction").join(found.drop("place"), "direction")
+    others = _best(listed.where(F.col("key") != F.col("neighbor")), top)
+    return others.select(F.col("key").alias(key), "place", "neighbor", "cosine")
+
+
+def _probe(points: DataFrame, top: int, n_probes: int) -> DataFrame:
+    """For each `direction` as the `key`, the `top` points nearest to it, its own included."""
+    is_first = F.col("place") == 1
+    n_cells = math.ceil(points.count() / ROWS_PER_CELL)
+    chosen = points.where(is_first).orderBy(F.xxhash64("key")).limit(n_cells)
+    rows = collect_bounded(chosen, MAX_CENTERS, "cells")
+    pivots = Centers.numbered([row["features"] for row in rows])
+    homes = materialize(pivots.assign(points))
+    residents = homes.select("key", "features", "center_id")
+    searchers = homes.where(is_first).select("direction", "features", "center_id")
+    searchers = searchers.toDF(*residents.columns)
+
+    at_home = _search(searchers.withColumn("floor", F.lit(-1.0)), residents, top)
+    nearby = materialize(_best(at_home, top))
     floors = nearby.where(F.col("place") == top).select("key", F.col("cosine").alias("floor"))
-    visits = materialize(_visits(homes.join(floors, "key", "left").fillna(-1.0, ["floor"]), pivots))
-    found = nearby.drop("place").union(_search(visits, homes, top))
-    return _best(found, top).select(F.col("key").alias(key), "place", "neighbor", "cosine")
+    floored = searchers.join(floors, "key", "left").fillna(-1.0, ["floor"])
+    visits = materialize(_visits(floored, pivots, n_probes))
+    return _best(nearby.drop("place").union(_search(visits, residents, top)), top)
 
 
 def _best(found: DataFrame, top: int) -> DataFrame:
     return top_per_group(found, ["key"], [coarsely("cosine", DECIMALS).desc(), "neighbor"], top)
 
 
-def _visits(homes: DataFrame, pivots: Centers) -> DataFrame:
-    """Each row once for every other cell that could hold a cosine above its `floor`."""
+def _visits(homes: DataFrame, pivots: Centers, n_probes: int) -> DataFrame:
+    """Each row once for each of the nearest other cells that could beat its `floor`."""
 
     def plan_block(rows: pa.RecordBatch) -> pa.RecordBatch:
         home, numbers = rows["center_id"].to_numpy(), np.arange(len(rows))
@@ -69,7 +90,9 @@ def _visits(homes: DataFrame, pivots: Centers) -> DataFrame:
         # The border between two cells is the plane halfway between their pivots.
         borders = (cosines[numbers, home, None] - cosines) / gaps
         borders[numbers, home] = np.inf
-        visitor, cell = np.nonzero(borders <= reach[:, None])
+        nearest = borders.argpartition(min(n_probes, len(pivots) - 1))[:, :n_probes]
+        visitor, probe = np.nonzero(np.take_along_axis(borders, nearest, 1) <= reach[:, None])
+        cell = nearest[visitor, probe]
         slot = rows.schema.get_field_index("center_id")
         return rows.take(visitor).set_column(slot, "center_id", pa.array(cell))
 
@@ -82,7 +105,7 @@ def _visits(homes: DataFrame, pivots: Centers) -> DataFrame:
 
 
 def _search(visitors: DataFrame, residents: DataFrame, top: int) -> DataFrame:
-    """Per visitor and tile of its cell, the `top` other residents that reach its `floor`."""
+    """Per visitor and tile of its cell, the `top` residents that reach its `floor`."""
 
     def search_tile(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         guest, host, cosine = np.empty(0, int), np.empty(0, int), np.empty(0)
@@ -95,16 +118,14 @@ def _search(visitors: DataFrame, residents: DataFrame, top: int) -> DataFrame:
     # Both sides stem from one table, and need columns of their own to be grouped together.
     residents = residents.select(*(F.col(name).alias(name) for name in residents.columns))
     left, right = tile(visitors, residents, "center_id", ROWS_PER_TILE)
-    key_type = visitors.schema["key"].dataType.simpleString()
+    asking, found = (side.schema["key"].dataType.simpleString() for side in (visitors, residents))
     tiles = left.groupBy("center_id", "tile").cogroup(right.groupBy("center_id", "tile"))
-    return tiles.applyInArrow(search_tile, f"key {key_type}, neighbor {key_type}, cosine double")
+    return tiles.applyInArrow(search_tile, f"key {asking}, neighbor {found}, cosine double")
 
 
 def _top_matches(guests: pa.Table, hosts: pa.Table, top: int) -> tuple[np.ndarray, ...]:
     width = len(hosts["features"][0])
     cosines = to_matrix(guests["features"], width) @ to_matrix(hosts["features"], width).T
-    itself = pc.index_in(guests["key"], hosts["key"].combine_chunks()).fill_null(-1).to_numpy()
-    cosines[itself >= 0, itself[itself >= 0]] = -np.inf
     floors = guests["floor"].to_numpy() - 10.0**-DECIMALS
     hopeful = np.flatnonzero(cosines.max(axis=1) >= floors)
 

@@ -13,6 +13,7 @@ No pair is wrong, and no bucket is cut short. Only bad luck in steps 2 and 3 can
 import math
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from sylvamix.functions.columns import unpack
 from sylvamix.functions.vectors import array_sum
 from sylvamix.operators.batches import to_column, to_ragged
-from sylvamix.operators.joins import Lookup, tiled_join
+from sylvamix.operators.joins import Lookup
 from sylvamix.operators.weighting import unit_vectors
 from sylvamix.runtime import DEFAULT_SEED, materialize, shuffle_partitions
 
@@ -32,13 +33,38 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 # The sketch lets a pair pass that looks up to this many standard errors below the threshold.
 SKETCH_MARGIN = 3.5
 
-# Each further draw per bucket thins out chance meetings enough for this many times more vectors.
-GROWTH_PER_DRAW = 400
 MIN_BUCKETS = 64
 MISS_RATE = 0.1
 
-ROWS_PER_TILE = 2_000
+ROWS_PER_TILE = 1_000
 RANDOM_TABLE_SIZE = 2**18
+CELLS_PER_STEP = 2**20
+
+
+class Hashing(NamedTuple):
+    """How many draws name a bucket, and how many buckets each vector goes into."""
+
+    n_draws: int
+    n_buckets: int
+    seed: int
+
+    @classmethod
+    def of(
+        cls,
+        min_cosine: float,
+        n_draws: int = 2,
+        n_buckets: int | None = None,
+        seed: int = DEFAULT_SEED,
+    ) -> "Hashing":
+        """By default, as many buckets as the hardest pair needs, whatever the size of the corpus.
+
+        A one-term document and a partner right at the threshold draw alike with probability
+        `min_cosine`². Such a pair is missed at `MISS_RATE`; an ordinary one far more rarely.
+        """
+        if not 0 < min_cosine < 1:
+            raise ValueError(f"min_cosine must lie strictly between 0 and 1, not {min_cosine}")
+        needed = math.log(MISS_RATE) / math.log1p(-(min_cosine ** (2 * n_draws)))
+        return cls(n_draws, n_buckets or max(math.ceil(needed), MIN_BUCKETS), seed)
 
 
 def similar_pairs(
@@ -46,21 +72,20 @@ def similar_pairs(
     key: str,
     min_cosine: float,
     every_copy: bool = True,
-    seed: int = DEFAULT_SEED,
+    hashing: Hashing | None = None,
 ) -> DataFrame:
     """Keys `a` < `b` with a `cosine` of `min_cosine` or more, from rows of `term` and `weight`.
 
     The pairs among m equal documents number m² / 2. Without `every_copy`, the first of them stands
     for all, and each of the others is paired with it alone.
     """
-    if not 0 < min_cosine < 1:
-        raise ValueError(f"min_cosine must lie strictly between 0 and 1, not {min_cosine}")
+    hashing = hashing or Hashing.of(min_cosine)
     hashed = weights.select(key, F.xxhash64("term"), "weight").toDF("member", "term", "weight")
     digest = F.struct(*(F.xxhash64(F.lit(half), "term", "weight") for half in (0, 1)))
     documents = materialize(unit_vectors(hashed, ["member"], "term").withColumn("id", digest))
     vectors = Lookup.of(documents.groupBy("id", "term", "weight").count(), "id")
 
-    candidates = materialize(_candidates(vectors, min_cosine, seed))
+    candidates = materialize(_candidates(vectors, min_cosine, hashing))
     similar = materialize(_with_cosine(candidates, vectors).where(F.col("cosine") >= min_cosine))
     repeated = vectors.table.where(F.col("count") > 1)
     identical = repeated.select("id", "id", F.lit(1.0)).toDF(*similar.columns)
@@ -71,35 +96,47 @@ def similar_pairs(
     return _as_documents(similar, firsts, firsts).union(_as_documents(identical, firsts, members))
 
 
-def bucket_plan(n_vectors: int, min_cosine: float) -> tuple[int, int]:
-    """How many buckets each vector goes into, and how many draws name one.
-
-    A one-term document and a partner right at the threshold draw alike with probability
-    `min_cosine`². Such a pair is missed at `MISS_RATE`; an ordinary one far more rarely.
-    """
-    n_draws = max(math.ceil(math.log(max(n_vectors, 1), GROWTH_PER_DRAW)), 1)
-    meeting = min_cosine ** (2 * n_draws)
-    return max(math.ceil(math.log(MISS_RATE) / math.log1p(-meeting)), MIN_BUCKETS), n_draws
-
-
-def _candidates(vectors: Lookup, min_cosine: float, seed: int) -> DataFrame:
-    signed = materialize(_signatures(vectors.table, *bucket_plan(vectors.n_rows, min_cosine), seed))
-
-    def side(name: str) -> DataFrame:
-        bucket = F.explode("buckets").alias("bucket")
-        return signed.select(bucket, F.col("id").alias(name), F.col("sketch").alias(f"{name}_bits"))
-
+def _candidates(vectors: Lookup, min_cosine: float, hashing: Hashing) -> DataFrame:
     flips = math.acos(min_cosine) / math.pi
     allowed = SKETCH_BITS * flips + SKETCH_MARGIN * math.sqrt(SKETCH_BITS * flips * (1 - flips))
+    a, b = F.col("a"), F.col("b")
     differing = sum(
-        F.bit_count(F.col("a_bits")[word].bitwiseXOR(F.col("b_bits")[word]))
-        for word in range(SKETCH_WORDS)
+        F.bit_count(a["sketch"][word].bitwiseXOR(b["sketch"][word])) for word in range(SKETCH_WORDS)
     )
-    met = tiled_join(side("a"), side("b"), "bucket", rows_per_tile=ROWS_PER_TILE)
-    return met.where((F.col("a") < F.col("b")) & (differing <= allowed)).select("a", "b").distinct()
+    met = _meetings(materialize(_signatures(vectors.table, hashing))).where(differing <= allowed)
+    return met.select(a["id"].alias("a"), b["id"].alias("b")).distinct()
+
+
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Every two vectors `a` and `b` that share a bucket, produced in the task that weighs them.
 
+    A bucket is shuffled once, and dropped if it holds a single vector. A hot one is first cut into
+    strips of bounded size, every two of which make a tile.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    sizes = signed.select(bucket).groupBy("bucket").count()
+    hot = Lookup.of(sizes.where(F.col("count") > ROWS_PER_TILE), "bucket", frequency="count")
+    n_strips = F.coalesce(F.ceil(F.col("count") / ROWS_PER_TILE), F.lit(1))
+    low, high = F.least("strip", "other").alias("low"), F.greatest("strip", "other").alias("high")
+    tiles = (
+        hot.attach(signed.select("id", "sketch", bucket), "left")
+        .withColumn("strip", F.pmod(F.xxhash64("id"), n_strips))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_strips - 1)))
+        .select("bucket", low, high, F.struct("id", "strip", "sketch").alias("member"))
+        .repartition(shuffle_partitions(signed), "bucket", "low", "high")
+        .groupBy("bucket", "low", "high")
+        .agg(F.collect_list("member").alias("members"))
+        .where(F.size("members") > 1)
+    )
+    a, b = F.col("a"), F.col("b")
+    is_own_tile = (F.col("low") == F.col("high")) | (a["strip"] != b["strip"])
+    paired = tiles.withColumn("a", F.explode("members")).withColumn("b", F.explode("members"))
+    return paired.where(is_own_tile & (a["id"] < b["id"])).select("a", "b")
+
+
+def _signatures(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    n_draws, n_buckets, seed = hashing
 
-def _signatures(vectors: DataFrame, n_buckets: int, n_draws: int, seed: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A term's random numbers are the stretch of a fixed table at which its hash points.
         random, all_draws = np.random.default_rng(seed), n_buckets * n_draws
@@ -108,24 +145,31 @@ def _signatures(vectors: DataFrame, n_buckets: int, n_draws: int, seed: int) ->
         waits = sliding_window_view(waits, all_draws)
         planes = sliding_window_view(planes, SKETCH_BITS)
         mixers = random.integers(2**63, size=(n_buckets, n_draws)) | 1
-        for batch in batches:
-            terms, bounds = to_ragged(batch["term"])
-            weights = to_ragged(batch["weight"])[0].astype(np.float32)
-            places = terms % RANDOM_TABLE_SIZE
-            buckets, sketches = [], []
-            for first, end in pairwise(bounds):
-                place, weight = places[first:end], weights[first:end]
-                drawn = terms[first + (waits[place] / np.square(weight)[:, None]).argmin(axis=0)]
-                buckets.append((drawn.reshape(mixers.shape) * mixers).sum(axis=1))
-                sketches.append(np.packbits(weight @ planes[place] > 0).view(np.int64))
-            columns = [batch["id"], to_column(np.array(buckets)), to_column(np.array(sketches))]
-            yield pa.record_batch(columns, ["id", "buckets", "sketch"])
+        for rows in _in_steps(batches, CELLS_PER_STEP // max(all_draws, SKETCH_BITS) + 1):
+            terms, bounds = to_ragged(rows["term"])
+            weights = to_ragged(rows["weight"])[0].astype(np.float32)[:, None]
+            places, starts = terms % RANDOM_TABLE_SIZE, bounds[:-1]
+            # Positive floats sort like their bits, so a minimum can carry its position along.
+            times = (waits[places] / np.square(weights)).view(np.int32).astype(np.int64) << 32
+            firsts = np.minimum.reduceat(times | np.arange(len(terms))[:, None], starts)
+            drawn = terms[firsts.astype(np.int32)].reshape(len(rows), n_buckets, n_draws)
+            signs = np.add.reduceat(planes[places] * weights, starts) > 0
+            parts = (drawn * mixers).sum(axis=2), np.packbits(signs, axis=1).view(np.int64)
+            yield pa.record_batch([rows["id"], *map(to_column, parts)], ["id", "buckets", "sketch"])
 
     id_type = vectors.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, buckets array<bigint>, sketch array<bigint>"
     return vectors.select("id", "term", "weight").mapInArrow(sign, schema)
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole vectors that hold about `n_terms` terms between them."""
+    for batch in batches:
+        steps = batch["term"].offsets.to_numpy()[:-1] // n_terms
+        starts = np.flatnonzero(np.diff(steps, prepend=-1))
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
 def _with_cosine(pairs: DataFrame, vectors: Lookup) -> DataFrame:
     for side in ("a", "b"):
         entries = F.map_from_arrays("term", "weight").alias(f"{side}_entries")

@@ -1,95 +1,71 @@
-"""Documents as the rows of a sparse matrix with a bounded number of columns.
+"""Documents as the rows of a sparse matrix with a column for every term.
 
-A topic or a concept is a dense vector over terms, and it must travel to every task, while a
-vocabulary keeps growing with its corpus. So the commonest `MAX_COLUMNS` terms get a column each,
-and any rarer ones share those columns with a random sign. This count sketch keeps lengths and
-angles nearly intact (Cohen et al., "Dimensionality Reduction for k-Means Clustering and Low Rank
-Approximation", 2015). No term is dropped, and a small vocabulary is represented exactly.
+A vocabulary keeps growing with its corpus, so nothing of its size is ever collected. Dense vectors
+over terms, such as topics or concepts, are a table with a row per term and an array entry per
+vector. Multiplying by the matrix is a join and an aggregation.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylvamix.operators.batches import to_ragged, to_sparse_vectors
 from sylvamix.operators.joins import Lookup
-from sylvamix.operators.weighting import Corpus, unit_vectors, weigh
+from sylvamix.operators.weighting import Corpus, unit_vectors
 from sylvamix.runtime import materialize_counted
 
-MAX_COLUMNS = 2**16
-
 
 @dataclass(frozen=True)
 class TermSpace:
     """The documents that have a positive weight, scaled to length 1.
 
-    Each row holds the parallel arrays `term`, `weight`, `column` and `sign`.
+    Each row holds a unique `key` and the parallel arrays `term` and `weight`.
     """
 
     documents: DataFrame
     n_documents: int
-    width: int
+    key: str
 
     @classmethod
-    def of(cls, corpus: Corpus, keys: Sequence[str]) -> "TermSpace":
-        """Weigh and materialize the documents of `corpus`, keeping their `keys`."""
-        width = min(corpus.vocabulary.n_rows, MAX_COLUMNS)
-        flipped = (F.col("term_no") >= width) & (F.xxhash64("term") < 0)
-        placed = corpus.numbered_vocabulary().select(
-            "term",
-            "df",
-            "idf",
-            (F.col("term_no") % MAX_COLUMNS).cast("int").alias("column"),
-            F.when(flipped, -1).otherwise(1).cast("tinyint").alias("sign"),
-        )
-        weights = weigh(corpus.bags, Lookup.of(placed, "term", frequency="df"))
-        documents = unit_vectors(weights, keys, "column", "term", "sign")
-        return cls(*materialize_counted(documents), width)
-
-    def matrix(self) -> DataFrame:
-        """Just the columns from which `SparseRows` are made."""
-        return self.documents.select("weight", "column", "sign")
-
-    def sparse_vectors(self, keys: Sequence[str]) -> DataFrame:
-        """The `keys` of each document, and its row as a sparse `pyspark.ml` vector `features`.
-
-        Signs are left out here, so that terms which share a column cannot cancel to a zero vector.
+    def of(cls, corpus: Corpus, key: str, columns: Sequence[str] = ()) -> "TermSpace":
+        """Weigh and materialize the documents of `corpus`, keeping any further `columns`."""
+        documents = unit_vectors(corpus.weights(), [key, *columns], "term")
+        return cls(*materialize_counted(documents), key)
+
+    def project(self, terms: Lookup, width: int) -> DataFrame:
+        """Per document, the `vector` of its dot products with the `width` vectors over `terms`.
+
+        A term that the table lacks counts as zero.
         """
-        width = self.width
-
-        def to_vectors(columns: pa.Array, weights: pa.Array) -> pa.Array:
-            positions, bounds = to_ragged(columns)
-            is_first = np.diff(positions, prepend=-1) != 0
-            is_first[bounds[:-1]] = True
-            firsts = np.flatnonzero(is_first)
-            sums = np.add.reduceat(to_ragged(weights)[0], firsts)
-            return to_sparse_vectors(positions[firsts], sums, firsts.searchsorted(bounds), width)
-
-        features = F.arrow_udf(to_vectors, VectorUDT())("column", "weight")
-        return self.documents.select(*keys, features.alias("features"))
-
-
-class SparseRows:
-    """One Arrow batch of a `TermSpace` as a sparse matrix."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.weights, bounds = to_ragged(batch["weight"])
-        self.lengths = np.diff(bounds)
-        self._starts = bounds[:-1]
-        self._columns = to_ragged(batch["column"])[0].astype(np.intp)
-        self._values = self.weights * to_ragged(batch["sign"])[0]
-
-    def project(self, directions: np.ndarray) -> np.ndarray:
-        """The dot product of each of the dense `directions` with each document."""
-        products = (direction[self._columns] * self._values for direction in directions)
-        return np.array([np.add.reduceat(product, self._starts) for product in products])
-
-    def combine(self, amounts: np.ndarray, width: int) -> np.ndarray:
-        """For each row of `amounts`, the dense sum of the documents taken in these amounts."""
-        scaled = (amount.repeat(self.lengths) * self._values for amount in amounts)
-        return np.array([np.bincount(self._columns, values, width) for values in scaled])
+        entries = terms.attach(self.documents.select(self.key, _entries()), "left")
+        return entries.groupBy(self.key).agg(_weighted_sum(width))
+
+    def combine(self, amounts: DataFrame, width: int) -> DataFrame:
+        """`width` sums of documents, each taken in the amounts that its `vector` gives.
+
+        The result has a row per `term` of those documents, with their number `df`.
+        """
+        rows = Lookup.of(amounts.select(self.key, "vector"), self.key).attach(self.documents)
+        entries = rows.select("vector", _entries())
+        return entries.groupBy("term").agg(F.count("*").alias("df"), _weighted_sum(width))
+
+    def group_sums(self, members: DataFrame, group: str, n_groups: int) -> Lookup:
+        """The sum of the documents in each `group`, which `members` numbers from 0."""
+        numbers = F.sequence(F.lit(0), F.lit(n_groups - 1))
+        indicators = F.transform(numbers, lambda number: (number == F.col(group)).cast("double"))
+        return by_term(self.combine(members.withColumn("vector", indicators), n_groups))
+
+
+def by_term(vectors: DataFrame) -> Lookup:
+    """A table of `term`, `df` and `vector`, ready to be joined to even the commonest terms."""
+    return Lookup.of(vectors.select("term", "df", "vector"), "term", frequency="df")
+
+
+def _entries() -> Column:
+    return F.inline(F.arrays_zip("term", "weight"))
+
+
+def _weighted_sum(width: int) -> Column:
+    sums = ", ".join(f"coalesce(sum(vector[{pos}] * weight), 0)" for pos in range(width))
+    return F.expr(f"array({sums})").cast("array<double>").alias("vector")

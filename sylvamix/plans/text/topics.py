@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from sylvamix.datasets import wiki
 from sylvamix.operators.concepts import Concepts
-from sylvamix.operators.kmeans import MAX_ITERATIONS, KMeansSettings, cluster_by_angle
-from sylvamix.operators.neighbors import nearest_neighbors
+from sylvamix.operators.document_groups import class_affinities, cluster_by_angle
+from sylvamix.operators.kmeans import MAX_ITERATIONS
+from sylvamix.operators.neighbors import N_PROBES, has_direction, nearest_neighbors
 from sylvamix.operators.ranking import top_per_group
 from sylvamix.operators.sampling import in_sample
-from sylvamix.operators.similarity import similar_pairs
-from sylvamix.operators.term_selection import dense_weights, telling_terms
+from sylvamix.operators.similarity import Hashing, similar_pairs
 from sylvamix.operators.term_space import TermSpace
-from sylvamix.operators.trees import ClassNames, Layout, TrainingSet, TreeSettings, fit_forest
-from sylvamix.runtime import DEFAULT_SEED, materialize
+from sylvamix.operators.trees import (
+    MAX_TRAIN_ROWS,
+    ClassNames,
+    Layout,
+    TrainingSet,
+    TreeSettings,
+    fit_forest,
+)
+from sylvamix.runtime import DEFAULT_SEED
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
 
@@ -21,8 +28,11 @@ from sylvamix.sources.tables import Inputs
 def wiki_related_pages(
     spark: SparkSession,
     data: Inputs,
+    out: str | None = None,
     *,
     min_cosine: float = 0.4,
+    n_draws: int = 2,
+    n_buckets: int | None = None,
     every_copy: bool = True,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -30,9 +40,15 @@ def wiki_related_pages(
 
     Every returned cosine is exact. About one qualifying pair in a hundred is missed. Where pages
     are copied in bulk, turn `every_copy` off to pair each copy with the first of its kind only.
+
+    Each page goes into `n_buckets` buckets, each named by `n_draws` of its terms; both are reported
+    as `hashing`. More draws mean fewer chance meetings in a large corpus, and by default bring as
+    many more buckets as keep the share of pairs found.
     """
+    hashing = Hashing.of(min_cosine, n_draws, n_buckets, seed)
+    Output(spark, out, "wiki_related_pages").report("hashing", hashing._asdict())
     weights = wiki.read_corpus(spark, data).weights()
-    pairs = similar_pairs(weights, "page_id", min_cosine, every_copy, seed)
+    pairs = similar_pairs(weights, "page_id", min_cosine, every_copy, hashing)
     return pairs.toDF("page_a", "page_b", "cosine")
 
 
@@ -51,10 +67,10 @@ def wiki_latent_concepts(
     The tables `term_vectors` and `page_coordinates` hold an array entry per concept.
     """
     output = Output(spark, out, "wiki_latent_concepts")
-    space = TermSpace.of(wiki.read_corpus(spark, data), ["page_id"])
+    space = TermSpace.of(wiki.read_corpus(spark, data), "page_id")
     concepts = Concepts.fit(space, n_concepts, seed)
     vectors = output.table("term_vectors", concepts.term_vectors.table.select("term", "vector"))
-    output.table("page_coordinates", concepts.coordinates(space, ["page_id"]))
+    output.table("page_coordinates", concepts.coordinates(space))
 
     entries = vectors.select("term", F.posexplode("vector").alias("concept", "entry"))
     leading = top_per_group(entries, ["concept"], [F.abs("entry").desc(), "term"], top)
@@ -73,17 +89,24 @@ def wiki_latent_concepts(
 def wiki_related_terms(
     spark: SparkSession,
     data: Inputs,
+    out: str | None = None,
     *,
     n_concepts: int = 20,
     top: int = 10,
+    n_probes: int = N_PROBES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give every term the terms closest to it, by cosine, in the space of the latent concepts.
 
-    A term that has no part in any concept has no direction there, and gets no rows.
+    A term searches its own cell of that space and at most `n_probes` others, which finds well over
+    nine in ten of the closest. A term that has no part in any concept has no direction there and
+    gets no rows; their number is reported in `term_counts`.
     """
-    space = TermSpace.of(wiki.read_corpus(spark, data), ["page_id"])
-    related = nearest_neighbors(Concepts.fit(space, n_concepts, seed).term_positions(), "term", top)
+    space = TermSpace.of(wiki.read_corpus(spark, data), "page_id")
+    positions = Concepts.fit(space, n_concepts, seed).term_positions()
+    counts = positions.agg(F.count("*").alias("all"), F.count_if(~has_direction()).alias("omitted"))
+    Output(spark, out, "wiki_related_terms").report("term_counts", counts.first().asDict())
+    related = nearest_neighbors(positions, "term", top, n_probes)
     return related.withColumnRenamed("neighbor", "related_term")
 
 
@@ -99,11 +122,9 @@ def wiki_page_clusters(
 
     The editors' `category` is shown for comparison but plays no part in the fit.
     """
-    keys = ["page_id", "category"]
-    space = TermSpace.of(wiki.read_corpus(spark, data, "category"), keys)
-    pages, settings = space.sparse_vectors(keys), KMeansSettings(max_iterations, seed=seed)
-    clustered = cluster_by_angle(pages, "page_id", space.n_documents, k, settings)
-    return clustered.select(*keys, "cluster_no")
+    space = TermSpace.of(wiki.read_corpus(spark, data, "category"), "page_id", ["category"])
+    clusters = cluster_by_angle(space, k, max_iterations, seed)
+    return space.documents.select("page_id", "category").join(clusters, "page_id")
 
 
 def wiki_category_forest(
@@ -111,15 +132,16 @@ def wiki_category_forest(
     data: Inputs,
     *,
     n_trees: int = 20,
-    n_terms: int = 360,
     max_depth: int = 30,
     held_out: float = 0.2,
+    max_train_rows: int = MAX_TRAIN_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn the editors' categories with a random forest, and suggest one for every page.
 
-    `subset` is 'train', 'test' or 'unlabelled'. Only training pages inform the choice of the
-    `n_terms` features and the fit, so the test pages show how far suggestions can be trusted.
+    `subset` is 'train', 'test' or 'unlabelled'. The forest sees a page's weights, over all terms,
+    as its mean cosine with the training pages of each category, and learns from at most
+    `max_train_rows` of those. The test pages show how far suggestions can be trusted.
     """
     corpus = wiki.read_corpus(spark, data, "category")
     subset = (
@@ -127,15 +149,15 @@ def wiki_category_forest(
         .when(in_sample("page_id", held_out, seed), "test")
         .otherwise("train")
     )
-    keys, bags = ["page_id", "category", "subset"], corpus.bags.withColumn("subset", subset)
-    is_train = F.col("subset") == "train"
-    classes = ClassNames.of(bags.where(is_train), "category")
-    terms = telling_terms(bags.where(is_train), "category", n_terms)
-    pages, width = dense_weights(bags, keys, corpus.vocabulary.attach(terms))
-    pages = materialize(pages)
-
-    examples = pages.where(is_train).withColumn("label", classes.encode("category"))
-    training = TrainingSet.of(examples, "page_id", Layout(width, len(classes.names)), n_trees)
-    settings = TreeSettings("gini", max_depth, max_bins=16)
-    scored = fit_forest(training, settings, n_trees, seed=seed).forest().vote(pages)
-    return scored.select(*keys, classes.decode("prediction").alias("prediction"))
+    pages, is_train = corpus.bags.select("page_id", "category"), F.col("subset") == "train"
+    pages = pages.withColumn("subset", subset)
+    classes = ClassNames.of(pages.where(is_train), "category")
+    n_classes = max(len(classes.names), 1)
+    labelled = pages.withColumn("label", F.when(is_train, classes.encode("category")))
+    measured = class_affinities(TermSpace.of(corpus, "page_id"), labelled, n_classes)
+
+    examples = measured.where(is_train).withColumn("features", F.col("fair_features"))
+    training = TrainingSet.of(examples, "page_id", Layout(n_classes, n_classes), max_train_rows)
+    settings = TreeSettings("gini", max_depth, max_bins=32)
+    scored = fit_forest(training, settings, n_trees, seed=seed).forest().vote(measured)
+    return scored.select(*pages.columns, classes.decode("prediction").alias("prediction"))

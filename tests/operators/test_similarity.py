@@ -34,8 +34,42 @@ def test_the_first_copy_can_stand_for_the_others(spark):
     assert_same_rows(pairs, [(1, 2, 1), (1, 3, 1), (1, 4, 0.6), (4, 5, 1)])
 
 
-def test_larger_corpora_get_more_selective_buckets():
-    assert [similarity.bucket_plan(n, 0.4)[1] for n in (0, 300, 10**5, 10**7)] == [1, 1, 2, 3]
+@pytest.mark.parametrize("n_draws", [1, 2, 3, 4])
+def test_pairs_just_above_the_threshold_are_found_with_any_number_of_draws(spark, n_draws):
+    shares = [(0, 0.25), (1, 0.17), (2, 0.3), (3, 0.28)]
+    rows = [
+        (doc, f"{doc // 2 if term < 2 else doc}/{term}", share**0.5)
+        for doc in range(300)
+        for term, share in shares
+    ]
+    weights = small_frame(spark, rows, "id bigint, term string, weight double")
+
+    hashing = similarity.Hashing.of(0.4, n_draws)
+    found = similarity.similar_pairs(weights, "id", 0.4, hashing=hashing).collect()
+
+    assert len(found) >= 0.9 * 150 and all(row.cosine == pytest.approx(0.42) for row in found)
+
+
+def test_probing_finds_most_neighbours_for_work_in_proportion_to_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "ROWS_PER_CELL", 50)
+    search, scored = neighbors._search, []
+
+    def counting(visitors, residents, top):
+        scored.append(visitors.join(residents, "center_id").count())
+        return search(visitors, residents, top)
+
+    def pairs_per_row(n_rows):
+        scored.clear()
+        points = np.random.default_rng(0).normal(size=(n_rows, 8))
+        frame = small_frame(spark, enumerate(points.tolist()), "id int, features array<double>")
+        found = neighbors.nearest_neighbors(frame, "id", top=5).collect()
+        unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+        closest = np.argsort(-unit @ unit.T)[:, 1:6]
+        assert np.mean([row.neighbor in closest[row.id] for row in found]) > 0.95
+        return sum(scored) / n_rows
+
+    monkeypatch.setattr(neighbors, "_search", counting)
+    assert pairs_per_row(4000) < 1.3 * pairs_per_row(1000)
 
 
 def test_nearest_neighbours_are_exact_across_cells_and_ties(spark, monkeypatch):
@@ -53,4 +87,4 @@ def test_nearest_neighbours_are_exact_across_cells_and_ties(spark, monkeypatch):
         for row in range(300)
         for place, other in enumerate(np.argsort(-cosines[row].round(9), kind="stable")[:5], 1)
     ]
-    assert_same_rows(neighbors.nearest_neighbors(frame, "id", top=5), expected)
+    assert_same_rows(neighbors.nearest_neighbors(frame, "id", top=5, n_probes=99), expected)

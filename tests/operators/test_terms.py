@@ -3,7 +3,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sylvamix.operators import term_space
 from sylvamix.operators.terms import Lexicon, bags_of_words, term_counts
 from sylvamix.operators.weighting import Corpus
 from sylvamix.runtime import small_frame, spread_by
@@ -50,12 +49,3 @@ def test_documents_without_terms_count_as_documents(spark):
     corpus = Corpus.of(bags_of_words(documents(spark, "word", None, "1 2"), Lexicon()))
 
     assert corpus.weights().agg(F.sum("weight")).first()[0] == pytest.approx(math.log(3))
-
-
-def test_terms_that_share_a_column_are_added(spark, monkeypatch):
-    monkeypatch.setattr(term_space, "MAX_COLUMNS", 2)
-    corpus = Corpus.of(bags_of_words(documents(spark, "aaa bbb ccc eee", "ddd", ""), Lexicon()))
-
-    rows = sorted(term_space.TermSpace.of(corpus, ["id"]).sparse_vectors(["id"]).collect())
-
-    assert [row.features.toArray().tolist() for row in rows] == [[1.5, 0.5], [0, 1]]
