@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.datasets import connections
+from sylvamix.functions.columns import uniform
 from sylvamix.functions.vectors import cluster_line
 from sylvamix.operators.batches import distinct_points, repeated_sums
 from sylvamix.operators.centers import Centers
@@ -129,14 +130,17 @@ def connection_sampled_kmeans(
 ) -> DataFrame:
     """Cluster cheaply: fit on a random sample of standardized connections, then assign them all.
 
-    An input too small to yield any sample is fitted whole.
+    The fit sees exactly the rows marked `in_sample`. The row with the lowest draw is always one of
+    them, so that even a tiny input has a centre; the report `sample` says if it had to be added.
     """
     output = Output(spark, out, "connection_sampled_kmeans")
     rows = connections.standardize(connections.screened(spark, data, output), output)
-    rows = rows.withColumn("in_sample", in_sample("conn_id", fraction, seed))
-    sample = rows.where("in_sample")
+    is_drawn, draw = in_sample("conn_id", fraction, seed), uniform(seed, "conn_id")
+    n_drawn, lowest = rows.agg(F.count_if(is_drawn), F.min(draw)).first()
+    output.report("sample", {"drawn": n_drawn, "added": int(lowest is not None and not n_drawn)})
+    rows = rows.withColumn("in_sample", is_drawn | (draw == F.lit(lowest)))
     settings = KMeansSettings(max_iterations, tolerance, seed, standardized=True)
-    centers = _fit(rows if sample.isEmpty() else sample, k, settings, output)
+    centers = _fit(rows.where("in_sample"), k, settings, output)
     return _clustered(rows, centers).select("conn_id", "in_sample", "cluster_no", "distance")
 
 

@@ -1,12 +1,14 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from sylvamix import runtime
+from sylvamix.operators import kmeans
 from sylvamix.operators.centers import Centers, silhouettes
-from sylvamix.operators.kmeans import KMeansSettings, PointSet, cheapest, cluster_by_angle, elbow
+from sylvamix.operators.kmeans import KMeansSettings, PointSet, cheapest, elbow, widening_sweep
 from sylvamix.operators.one_hot import OneHotSpace
 from sylvamix.runtime import small_frame
 from tests.support import brute_force
@@ -79,12 +81,22 @@ def test_elbow_is_where_the_curve_flattens():
     assert elbow([1, 2, 3, 4, 8], [9.0, 5.0, 1.0, 0.9, 0.7]) == 3
 
 
-def test_clustering_by_angle_copes_with_a_single_direction(spark):
-    rows = spark.range(3).withColumn("features", array_to_vector(F.lit([0.6, 0.8] + [0.0] * 40)))
+def test_the_search_for_k_goes_on_while_clusters_pay(spark):
+    points, brief = points_of(spark, range(0, 110_000, 100)), KMeansSettings(max_iterations=1)
 
-    clustered = cluster_by_angle(rows, "id", n_rows=3, k=12, settings=KMeansSettings()).collect()
+    assert list(widening_sweep(points, [300], brief, min_gain=1)) == [300, 600, 1200]
+    assert list(widening_sweep(points, [2], brief, min_gain=10**6)) == [2, 4]
 
-    assert [row.cluster_no for row in clustered] == [0, 0, 0]
+
+def test_a_fit_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "ROWS_PER_TASK", range(50, 1000))
+    values = np.random.default_rng(0).normal(size=400).tolist()
+
+    def centers(slots):
+        monkeypatch.setattr(runtime, "task_slots", lambda frame: slots)
+        return points_of(spark, values).fit(9, KMeansSettings(max_iterations=2)).matrix
+
+    assert centers(2) == pytest.approx(centers(64))
 
 
 def test_thousands_of_categories_add_only_one_entry_to_a_row(spark):
