@@ -67,6 +67,21 @@ def lowest_percent(frame: DataFrame, score: Column, key: str, percent: int) -> D
     return with_place(candidates, [score, key]).where(F.col("place") <= wanted).drop("place")
 
 
+def upper_cutoff(frame: DataFrame, value: str, percent: int) -> float | None:
+    """The smallest `value` that at most `percent` of the rows exceed, or None without rows.
+
+    Only the distinct values above a safe estimate are sorted. `frame` is read twice.
+    """
+    safe_share = max(0.0, 1 - percent / 100 - 10 / PERCENTILE_ACCURACY)
+    n_rows, floor = frame.agg(
+        F.count("*"), F.percentile_approx(value, safe_share, PERCENTILE_ACCURACY)
+    ).first()
+    highest = frame.where(F.col(value) >= F.lit(floor)).groupBy(value).count()
+    ranked = running_totals(highest, [F.desc(value)], {"reached": F.col("count")})
+    n_above = F.col("reached") - F.col("count")
+    return ranked.where(n_above <= n_rows * percent // 100).agg(F.min(value)).first()[0]
+
+
 def percentiles(
     frame: DataFrame, groups: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
