@@ -80,13 +80,29 @@ def read_corpus(
 
     Empty and broken pages are skipped. Their numbers are logged, and reported to `output`.
     """
-    pages = parse_pages(spread_by(read_table(spark, data, "wiki_pages"), "page_id"))
-    bags = page_bags(pages, ["page_id", "outcome", *columns], lexicon or read_lexicon(spark, data))
-    bags, counts = materialize_measured(
-        bags, **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
-    )
+    texts = page_texts(read_table(spark, data, "wiki_pages"), *columns)
+    bags = bags_of_words(texts, lexicon or read_lexicon(spark, data))
+    return Corpus(*keep_readable(bags, output))
+
+
+def page_texts(pages: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """`page_id`, `outcome`, `columns` and the `text` without markup, partitioned by page."""
+
+    def extract(rows: DataFrame) -> DataFrame:
+        text = strip_markup("text").alias("text")
+        return parse_pages(rows).select("page_id", "outcome", *columns, text)
+
+    return spread_by(pages, "page_id", extract)
+
+
+def keep_readable(
+    rows: DataFrame, output: Output | None, once_per_page: Column | bool = True
+) -> tuple[DataFrame, int]:
+    """Materialize the rows of readable pages, count those pages, and report all outcomes."""
+    tallies = {name: F.count_if((F.col("outcome") == name) & once_per_page) for name in OUTCOMES}
+    stored, counts = materialize_measured(rows, **tallies)
     if output:
         output.report("page_counts", counts)
     else:
         log.info("page counts: %s", counts)
-    return Corpus(bags.where(is_ok()).drop("outcome"), counts[OK])
+    return stored.where(is_ok()).drop("outcome"), counts[OK]

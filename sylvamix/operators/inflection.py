@@ -1,7 +1,8 @@
 """The possible readings of words, each a lemma with a tag, from a dictionary and a corpus.
 
-Tags are the dictionary's parts of speech where it gives them, and then it may list a form several
-times. Otherwise they are inflection classes: 'BASE', 'IRREGULAR' or an ending such as '-ing'.
+Tags are the dictionary's parts of speech, and it may list a form several times. A word for which
+it gives none may be of any open class, one that holds a good share of its lemmas. Only if it has no
+parts of speech at all are tags inflection classes: 'BASE', 'IRREGULAR' or an ending such as '-ing'.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,15 +14,16 @@ from sylvamix.runtime import materialize
 BASE = "BASE"
 IRREGULAR = "IRREGULAR"
 NAME = "NAME"
-NUMBER = "NUMBER"
+NUMBER = "NUM"
 
 MIN_STEM = 2
 MAX_ENDING = 6
 MIN_LEMMAS_PER_RULE = 3
+MIN_OPEN_CLASS_SHARE = 0.1
 
 # What a reading is worth before the corpus is consulted, counted in occurrences.
 LISTED_EVIDENCE = 5.0
-UNCHANGED_EVIDENCE = 0.5
+UNCHANGED_EVIDENCE = 0.1
 
 
 def possible_readings(spellings: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -30,24 +32,30 @@ def possible_readings(spellings: DataFrame, dictionary: DataFrame) -> DataFrame:
     `spellings` holds each distinct token with its occurrences `n`, of which `n_inside` do not open
     a sentence. `dictionary` holds `form`, `lemma` and `tag`.
 
-    A listed token has its listed readings. Any other has those that its ending suggests, and
-    itself. Either can also be a name, if it is mostly capitalized inside sentences.
+    A token that is listed, as it stands or else in lower case, has its listed readings. Any other
+    has those that its ending suggests, and itself, also as a name if it is mostly capitalized
+    inside sentences.
     """
-    entries = materialize(_with_endings(dictionary))
+    open_classes = _open_classes(dictionary)
+    entries = materialize(_with_endings(dictionary, list(open_classes)))
     token, word = F.col("token"), F.lower("token")
     matches = spellings.withColumn("form", F.explode(F.array(token, word))).join(entries, "form")
-    listed = _readings(matches, "dictionary", evidence=F.lit(LISTED_EVIDENCE)).distinct()
+    closeness = F.rank().over(Window.partitionBy("token").orderBy(F.col("form") != token))
+    closest = matches.withColumn("closeness", closeness).where(F.col("closeness") == 1)
+    listed = _readings(closest, "dictionary", evidence=F.lit(LISTED_EVIDENCE)).distinct()
 
-    unlisted, is_number = spellings.join(listed, "token", "left_anti"), token.rlike(r"\p{N}")
+    unlisted = materialize(spellings.join(listed, "token", "left_anti"))
+    is_number = token.rlike(r"\p{N}")
     guessed = _readings(_guesses(unlisted.where(~is_number), spellings, entries), "ending")
-    tag = F.when(is_number, NUMBER).otherwise(BASE)
-    unchanged = _readings(
-        unlisted, "token", lemma=word, tag=tag, evidence=F.lit(UNCHANGED_EVIDENCE)
-    )
+    any_open = _shares(open_classes or {BASE: 1.0})
+    classes = F.when(is_number, _shares({NUMBER: 1.0})).otherwise(any_open)
+    as_they_are = unlisted.select("*", F.explode(classes).alias("tag", "share"))
+    evidence = UNCHANGED_EVIDENCE * F.col("share")
+    unchanged = _readings(as_they_are, "token", lemma=word, evidence=evidence)
 
     in_lower_case = spellings.select(token.alias("word"), F.col("n").alias("n_lower"))
     capitalized = (
-        spellings.where(token.rlike(r"\A\p{Lu}\p{L}*\z"))
+        unlisted.where(token.rlike(r"\A\p{Lu}\p{L}*\z"))
         .join(in_lower_case, word == F.col("word"), "left")
         .where(F.col("n_inside") > F.zeroifnull("n_lower"))
     )
@@ -66,7 +74,20 @@ def _readings(rows: DataFrame, basis: str, **parts: Column) -> DataFrame:
     return rows.withColumns(parts).select("token", "n", reading.alias("reading"))
 
 
-def _with_endings(dictionary: DataFrame) -> DataFrame:
+def _open_classes(dictionary: DataFrame) -> dict[str, float]:
+    """The parts of speech that new words are likely to have, with their shares of the lemmas."""
+    tagged = dictionary.where(~F.col("tag").isin(NAME, NUMBER))
+    sizes = tagged.groupBy("tag").agg(F.count_distinct("lemma").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    shares = sizes.select("tag", share.alias("share"))
+    return dict(sorted(shares.where(F.col("share") >= MIN_OPEN_CLASS_SHARE).collect()))
+
+
+def _shares(shares: dict[str, float]) -> Column:
+    return F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
+
+
+def _with_endings(dictionary: DataFrame, open_classes: list[str]) -> DataFrame:
     """Complete the tags, and add each form's `ending` and its `replacement` in the lemma."""
     form, lemma = F.lower("form"), F.lower("lemma")
     lengths = F.sequence(F.lit(0), F.least(F.length(form), F.length(lemma)))
@@ -75,10 +96,12 @@ def _with_endings(dictionary: DataFrame) -> DataFrame:
     is_regular = (stem >= MIN_STEM) & (F.length(form) - stem).between(1, MAX_ENDING)
     ending = F.when(is_regular, F.substr(form, stem + 1))
     inflection = F.when(form == lemma, BASE).otherwise(F.concat(F.lit("-"), ending))
+    untagged = F.array([*map(F.lit, open_classes)] or [F.coalesce(inflection, F.lit(IRREGULAR))])
+    tags = F.when(F.col("tag").isNull(), untagged).otherwise(F.array("tag"))
     return dictionary.withColumn("stem", shared).select(
         "form",
         "lemma",
-        F.coalesce("tag", inflection, F.lit(IRREGULAR)).alias("tag"),
+        F.explode(tags).alias("tag"),
         ending.alias("ending"),
         F.substr(lemma, stem + 1).alias("replacement"),
     )

@@ -1,25 +1,30 @@
 """Word classes and lemmas in context, learnt from a dictionary and the corpus itself.
 
-No tagged text is needed. Tokens with only one possible reading show which tags follow which, and
+No tagged text is needed. Tokens with only one possible tag show which tags follow which, and
 every other occurrence takes the reading that goes best with its neighbours in the sentence.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.words import sentences, tokens
 from sylvamix.operators.inflection import NAME, possible_readings
 from sylvamix.operators.joins import Lookup
-from sylvamix.runtime import materialize, spread_by
+from sylvamix.runtime import collect_bounded, materialize, spread_by
 
+MAX_TAGS = 1000
 # The tag beyond either end of a sentence.
 EDGE = "EDGE"
-# The affinity of two tags that were never seen side by side.
-UNSEEN_AFFINITY = 0.5
+# Choosing again lets each choice inform those of its neighbours.
+N_CHOICES = 2
 
 
 def tag_and_lemmatize(documents: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
-    """One row per token of each document's `text`.
+    """One row per token of each document's `text`. Equal texts are read alike.
 
     It holds the `key`, `sentence_no`, `pos` and `token`, the chosen `tag` and `lemma`, and their
     `basis`: 'dictionary', 'ending' or 'token'.
@@ -32,59 +37,72 @@ def tag_and_lemmatize(documents: DataFrame, key: str, dictionary: DataFrame) ->
         .agg(F.count("*").alias("n"), F.count_if(F.col("word_no") > 0).alias("n_inside"))
     )
     known = Lookup.of(possible_readings(materialize(spellings), dictionary), "token", frequency="n")
-    words = materialize(_in_context(known.attach(_words(spread_by(split, key), key)), key))
-
-    certain = words.where(F.size("readings") == 1).select("*", F.inline("readings"))
-    options = words.where(F.size("readings") > 1).select("*", F.inline("readings"))
-    score = F.col("evidence")
-    for side in ("before", "after"):
-        options = _affinities(certain, side).attach(options.withColumn("pair", _pair(side)), "left")
-        score *= F.coalesce(f"{side}_affinity", F.lit(UNSEEN_AFFINITY))
-
-    place, choice = [key, "sentence_no", "pos", "token"], ["tag", "lemma", "basis"]
-    best = F.max(F.struct(score, *choice)).alias("best")
-    decided = options.groupBy(place).agg(best).select(*place, "best.*")
-    return certain.select(place + choice).union(decided.select(place + choice))
-
+    used = known.table.select(F.explode("readings.tag")).distinct()
+    tags = [EDGE, *sorted(tag for (tag,) in collect_bounded(used, MAX_TAGS, "word classes"))]
 
-def _words(split: DataFrame, key: str) -> DataFrame:
-    return split.select(key, F.posexplode("split").alias("sentence_no", "words")).select(
-        key, "sentence_no", F.posexplode("words").alias("word_no", "token")
+    # Inside a sentence, a token that can be a name keeps only that reading.
+    names = F.filter("readings", lambda reading: reading["tag"] == NAME)
+    is_name = (F.col("word_no") > 0) & F.array_contains("readings.tag", NAME)
+    first_tag = F.col("readings")[0]["tag"]
+    is_settled = F.size(F.array_remove("readings.tag", first_tag)) == 0
+    words = (
+        known.attach(_words(spread_by(split, key), key))
+        .withColumn("readings", F.when(is_name, names).otherwise(F.col("readings")))
+        .withColumn("tag", F.when(is_settled, first_tag))
     )
+    in_order = Window.partitionBy(key).orderBy("sentence_no", "word_no")
+    with_neighbours = partial(_with_neighbours, in_order=in_order, tags=tags)
+    best = _best_reading(tags, _affinities(with_neighbours(words), tags))
+    for _ in range(N_CHOICES):
+        words = with_neighbours(words).withColumn("best", best).withColumn("tag", F.col("best.tag"))
+    pos = (F.row_number().over(in_order) - 1).alias("pos")
+    return words.select(key, "sentence_no", pos, "token", "tag", "best.lemma", "best.basis")
 
 
-def _in_context(words: DataFrame, key: str) -> DataFrame:
-    """Add each token's `pos` and the likeliest tags `before` and `after` it in its sentence.
-
-    Inside a sentence, a token that can be a name keeps only that reading.
-    """
-    in_order = Window.partitionBy(key).orderBy("sentence_no", "word_no")
-    is_inside, likeliest = F.col("word_no") > 0, F.col("readings")[0]["tag"]
-    before = F.when(is_inside, F.lag(likeliest).over(in_order))
-    after = F.lead(F.when(is_inside, likeliest)).over(in_order)
-    names = F.filter("readings", lambda reading: reading["tag"] == NAME)
-    readings = F.when(is_inside & (F.size(names) > 0), names).otherwise(F.col("readings"))
-    return words.select(
-        key,
-        "sentence_no",
-        (F.row_number().over(in_order) - 1).alias("pos"),
-        "token",
-        readings.alias("readings"),
-        F.coalesce(before, F.lit(EDGE)).alias("before"),
-        F.coalesce(after, F.lit(EDGE)).alias("after"),
-    )
+def _words(split: DataFrame, key: str) -> DataFrame:
+    by_sentence = split.select(key, F.posexplode("split").alias("sentence_no", "words"))
+    numbered = F.posexplode("words").alias("word_no", "token")
+    return by_sentence.withColumn("n_words", F.size("words")).select("*", numbered).drop("words")
 
 
-def _affinities(certain: DataFrame, side: str) -> Lookup:
-    """How many times more often than by chance each tag has each other tag on one `side`."""
+def _with_neighbours(words: DataFrame, in_order: Window, tags: Sequence[str]) -> DataFrame:
+    """Add the numbers of the tags `before` and `after` each token; null where none is settled."""
+    number, word_no = _number(F.col("tag"), tags), F.col("word_no")
+    before = F.when(word_no == 0, 0).otherwise(F.lag(number).over(in_order))
+    after = F.when(word_no == F.col("n_words") - 1, 0).otherwise(F.lead(number).over(in_order))
+    return words.withColumns({"before": before, "after": after})
 
-    def total(*keys: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*keys))
 
-    affinity = (F.col("count") + 1) / (total(side) / total() * total("tag") + 1)
-    pairs = certain.groupBy(side, "tag").count()
-    return Lookup.of(pairs.select(_pair(side), affinity).toDF("pair", f"{side}_affinity"), "pair")
+def _affinities(words: DataFrame, tags: Sequence[str]) -> np.ndarray:
+    """How many times more often than by chance each tag is followed by each other."""
+    seen = (
+        words.where(F.col("tag").isNotNull())
+        .groupBy("before", _number(F.col("tag"), tags), F.col("after").eqNullSafe(0))
+        .count()
+    )
+    pairs = np.zeros((len(tags), len(tags)))
+    for before, tag, is_last, count in seen.collect():
+        if before is not None:
+            pairs[before, tag] += count
+        pairs[tag, 0] += count * is_last
+    by_chance = np.outer(pairs.sum(1), pairs.sum(0)) / max(pairs.sum(), 1)
+    return (pairs + 0.1) / (by_chance + 0.1)
+
+
+def _best_reading(tags: Sequence[str], affinities: np.ndarray) -> Column:
+    table = F.from_json(F.lit(str(affinities.tolist())), "array<array<double>>")
+
+    def scored(reading: Column) -> Column:
+        tag = _number(reading["tag"], tags)
+        fits = table[F.col("before")][tag], table[tag][F.col("after")]
+        before, after = (F.coalesce(fit, F.lit(1.0)) for fit in fits)
+        return reading.withField("evidence", reading["evidence"] * before * after)
+
+    readings = F.col("readings")
+    return F.when(F.size(readings) == 1, readings[0]).otherwise(
+        F.array_max(F.transform(readings, scored))
+    )
 
 
-def _pair(side: str) -> Column:
-    return F.concat_ws(" ", side, "tag")
+def _number(tag: Column, tags: Sequence[str]) -> Column:
+    return F.array_position(F.lit(list(tags)), tag).cast("int") - 1

@@ -57,18 +57,26 @@ def bags_of_words(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     The other columns must identify the document. One without terms keeps its row. If `documents`
     is partitioned by its key, as `spread_by` does, tokens are counted without any shuffle.
     """
+    return bagged(count_terms(documents, lexicon))
+
+
+def count_terms(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace each document's `text` by a row per `term` with its count `n`.
+
+    Every document also has exactly one row with a null term, which stands for all that was dropped.
+    """
     keys = [name for name in documents.columns if name != "text"]
-    words = documents.select(*keys, F.explode_outer(tokens("text")).alias("token"))
+    token = F.explode_outer(F.array_append(tokens("text"), "")).alias("token")
+    words = documents.select(*keys, token)
+    return lexicon.annotate(words).groupBy(*keys, "term").agg(F.count("*").alias("n"))
+
+
+def bagged(counts: DataFrame) -> DataFrame:
+    """Gather rows of `term` and `n` into `bags_of_words`, by all their other columns."""
     is_term = F.col("term").isNotNull()
-    return (
-        lexicon.annotate(words)
-        .groupBy(*keys, "term")
-        .agg(F.count("*").alias("n"))
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(is_term, F.struct("term", "n"))).alias("terms"),
-            F.sum(F.when(is_term, F.col("n")).otherwise(0)).alias("length"),
-        )
+    return counts.groupBy(counts.drop("term", "n").columns).agg(
+        F.collect_list(F.when(is_term, F.struct("term", "n"))).alias("terms"),
+        F.sum(F.when(is_term, F.col("n")).otherwise(0)).alias("length"),
     )
 
 

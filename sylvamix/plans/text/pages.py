@@ -7,11 +7,10 @@ from sylvamix.datasets import wiki
 from sylvamix.functions.wikitext import plain_text, rendered_text, strip_markup
 from sylvamix.functions.words import tokens
 from sylvamix.operators.lemmatizer import tag_and_lemmatize
-from sylvamix.operators.records import is_ok
-from sylvamix.runtime import spread, spread_by
+from sylvamix.runtime import spread
 from sylvamix.sources import exports
 from sylvamix.sources.output import Output
-from sylvamix.sources.tables import Inputs, is_parquet, read_table, table_path
+from sylvamix.sources.tables import Inputs, has_table, is_parquet, read_table, table_path
 
 
 def wiki_dump_pages(spark: SparkSession, data: Inputs, out: str | None = None) -> DataFrame:
@@ -57,11 +56,15 @@ def wiki_token_lemmas(
 
 
 def wiki_context_lemmas(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Split pages into sentences, and give each token the word class and lemma that fit there.
+    """Split pages into sentences, and give each token the part of speech and lemma that fit there.
 
     One row per token, with its `sentence_no`, `pos`, `tag` and `lemma`. `basis` says whether the
-    lemma comes from the dictionary, from a learnt ending or from the token itself.
+    lemma comes from a dictionary, from a learnt ending or from the token itself. Parts of speech
+    come from `tagged_forms` where that input exists, and `lemma_forms` adds the forms it lacks.
     """
-    pages = wiki.parse_pages(spread_by(read_table(spark, data, "wiki_pages"), "page_id"))
-    texts = pages.where(is_ok()).select("page_id", plain_text("text").alias("text"))
-    return tag_and_lemmatize(texts, "page_id", read_table(spark, data, "lemma_forms"))
+    dictionary = read_table(spark, data, "lemma_forms")
+    if has_table(spark, data, "tagged_forms"):
+        tagged = read_table(spark, data, "tagged_forms")
+        dictionary = tagged.unionByName(dictionary.join(tagged, "form", "left_anti"))
+    texts = wiki.readable_pages(spark, data).select("page_id", plain_text("text").alias("text"))
+    return tag_and_lemmatize(texts, "page_id", dictionary)

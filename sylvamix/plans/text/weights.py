@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sylvamix.datasets import wiki
 from sylvamix.functions.columns import bigint
-from sylvamix.functions.wikitext import strip_markup
-from sylvamix.operators.terms import Lexicon, bags_of_words, occurrences, term_counts
+from sylvamix.functions.wikitext import plain_text, strip_markup
+from sylvamix.operators.lemmatizer import tag_and_lemmatize
+from sylvamix.operators.terms import Lexicon, bagged, bags_of_words, count_terms, occurrences
 from sylvamix.operators.weighting import Corpus
-from sylvamix.runtime import materialize, materialize_measured, spread_by
+from sylvamix.runtime import materialize, materialize_measured, spread, spread_by
 from sylvamix.sources.output import Output
-from sylvamix.sources.tables import Inputs, read_table
+from sylvamix.sources.tables import Inputs, read_optional, read_table
 
 
 def wiki_term_counts(
@@ -24,8 +25,9 @@ def wiki_term_counts(
     """Count each term in each page. Empty and broken pages are skipped and reported."""
     output = Output(spark, out, "wiki_term_counts")
     lexicon = wiki.read_lexicon(spark, data, ignore_stop_case)
-    corpus = wiki.read_corpus(spark, data, wiki.title(), lexicon=lexicon, output=output)
-    return term_counts(corpus.bags).select("page_id", "term", "title", "n")
+    texts = wiki.page_texts(read_table(spark, data, "wiki_pages"), wiki.title())
+    counts, _ = wiki.keep_readable(count_terms(texts, lexicon), output, F.col("term").isNull())
+    return counts.dropna(subset="term").select("page_id", "term", "title", "n")
 
 
 def wiki_term_bags(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -44,6 +46,26 @@ def wiki_tf_idf(
     return corpus.weights().select("page_id", "term", "tf", "df", "weight")
 
 
+def wiki_context_tf_idf(
+    spark: SparkSession, data: Inputs, out: str | None = None, *, ignore_stop_case: bool = False
+) -> DataFrame:
+    """Count and weight the terms of `wiki_articles`, taking each word's lemma in its sentence.
+
+    `tagged_forms` lists the parts of speech and lemmas of a form, among which its neighbours
+    decide. Those of other forms are inferred. Empty and broken articles are skipped and reported.
+    """
+    output = Output(spark, out, "wiki_context_tf_idf")
+    articles = wiki.parse_pages(spread(read_table(spark, data, "wiki_articles")))
+    texts = articles.select("page_id", "outcome", plain_text("text").alias("text"))
+    texts, n_readable = wiki.keep_readable(texts, output)
+    words = tag_and_lemmatize(texts, "page_id", read_table(spark, data, "tagged_forms"))
+    lexicon = Lexicon.of(None, read_optional(spark, data, "stop_words"), ignore_stop_case)
+    terms = lexicon.annotate(words.select("page_id", F.col("lemma").alias("token")))
+    bags = bagged(terms.groupBy("page_id", "term").agg(F.count("*").alias("n")))
+    corpus = Corpus(materialize(bags), n_readable)
+    return corpus.weights().select("page_id", "term", "n", "df", "weight")
+
+
 def document_tf_idf(spark: SparkSession, data: Inputs) -> DataFrame:
     """Weight the terms of plain `documents` in any language, with no dictionary or stop list."""
     documents = spread_by(read_table(spark, data, "documents"), "doc_id")

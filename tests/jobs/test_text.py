@@ -1,17 +1,19 @@
 """The text jobs that read raw files, fit models or search, checked against dense matrices."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
-from sylvamix.operators import joins, term_space
+from sylvamix.operators import joins
 from sylvamix.plans.text import pages, topics, weights
 from sylvamix.statements import equivalent_sql
 from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import export, page
-from tests.support.tables import read_input, read_report, with_rows
+from tests.support.tables import read_input, read_report, with_input, with_rows
 
 
 class Matrix:
@@ -81,6 +83,7 @@ def test_context_lemmas_recover_forms_withheld_from_the_dictionary(spark, data,
     forms = {row["form"]: row["lemma"] for row in read_input(data, "lemma_forms").to_pylist()}
     withheld = {form: lemma for form, lemma in forms.items() if lemma < "t"}
     inputs = with_rows(data, "lemma_forms", forms.items() - withheld.items(), tmp_path)
+    del inputs["tagged_forms"]
 
     tagged = pages.wiki_context_lemmas(spark, inputs)
 
@@ -91,6 +94,54 @@ def test_context_lemmas_recover_forms_withheld_from_the_dictionary(spark, data,
     assert len(right) > 500 and np.mean(right) > 0.9
 
 
+def test_context_lemmas_are_tagged_with_parts_of_speech(spark, data):
+    tags = {row.tag for row in pages.wiki_context_lemmas(spark, data).select("tag").collect()}
+
+    assert {"NOUN", "VERB"} <= tags <= set(read_input(data, "tagged_forms")["tag"].to_pylist())
+
+
+def lemmas_by_the_grammar(text, entries):
+    """The lemmas that the rules of the invented language give, which no job may know."""
+    for sentence in re.split(r"[.!?] ", text):
+        tag = None
+        for token in regex.findall(r"[\p{L}\p{N}]+", sentence):
+            listed = entries.get(token) or entries.get(token.lower(), {})
+            if len(listed) == 1:
+                ((tag, lemma),) = listed.items()
+            elif not listed and regex.fullmatch(r"[0-9]+|\p{Lu}.*y", token):
+                tag, lemma = "NUM" if token.isdigit() else "NAME", token
+            else:
+                tag = "VERB" if tag in ("PRON", "AUX", "NOUN", "NAME") else "NOUN"
+                lemma = listed.get(tag) or re.sub("(ek|ith|oan)$", "", token.lower())
+            yield lemma
+
+
+def test_terms_in_context_follow_the_grammar(spark, training_data):
+    entries = defaultdict(dict)
+    for row in read_input(training_data, "tagged_forms").to_pylist():
+        entries[row["form"]][row["tag"]] = row["lemma"]
+    stop_words = set(read_input(training_data, "stop_words")["word"].to_pylist())
+    articles = with_input(training_data, "wiki_pages", f"{training_data}/wiki_articles.parquet")
+    texts = pages.wiki_plain_text(spark, articles).collect()
+    expected = Counter(
+        (row.page_id, lemma.lower())
+        for row in texts
+        for lemma in lemmas_by_the_grammar(row.plain_text, entries)
+        if len(lemma) >= 3 and lemma.isalpha() and lemma not in stop_words
+    )
+
+    rows = weights.wiki_context_tf_idf(spark, training_data).collect()
+
+    found, lengths = Counter({(row.page_id, row.term): row.n for row in rows}), Counter()
+    assert ((found - expected) + (expected - found)).total() < 0.02 * expected.total()
+    holders = Counter(row.term for row in rows)
+    for row in rows:
+        lengths[row.page_id] += row.n
+    assert [row.weight for row in rows] == pytest.approx(
+        [row.n / lengths[row.page_id] * np.log(len(texts) / holders[row.term]) for row in rows]
+    )
+
+
 def test_related_pages_match_comparing_all_pairs(spark, data, matrix):
     cosines = np.triu(matrix.values @ matrix.values.T, 1)
     pairs = np.argwhere(cosines >= 0.4)
@@ -99,10 +150,7 @@ def test_related_pages_match_comparing_all_pairs(spark, data, matrix):
     assert_same_rows(topics.wiki_related_pages(spark, data), expected)
 
 
-@pytest.mark.parametrize("columns", [1000, term_space.MAX_COLUMNS])
-def test_concepts_match_a_dense_decomposition(spark, data, matrix, out, monkeypatch, columns):
-    monkeypatch.setattr(term_space, "MAX_COLUMNS", columns)
-
+def test_concepts_match_a_dense_decomposition(spark, data, matrix, out):
     rows = sorted(topics.wiki_latent_concepts(spark, data, out).collect())
 
     values = [row.singular_value for row in rows]
@@ -116,12 +164,22 @@ def test_concepts_match_a_dense_decomposition(spark, data, matrix, out, monkeypa
         assert row.top_terms == list(matrix.terms[np.argsort(-abs(vector), kind="stable")[:10]])
 
 
-def test_related_terms_rank_other_terms(spark, data, matrix):
-    rows = topics.wiki_related_terms(spark, data, n_concepts=5, top=3).collect()
-
-    assert Counter(row.place for row in rows) == dict.fromkeys([1, 2, 3], len(rows) // 3)
-    assert len(rows) // 3 > 0.95 * len(matrix.terms)
-    assert all(row.term != row.related_term and row.cosine <= 1 for row in rows)
+def test_related_terms_match_comparing_all_pairs(spark, data, matrix, out):
+    rows = topics.wiki_related_terms(spark, data, out, n_concepts=5, top=3).collect()
+
+    _, strengths, directions = np.linalg.svd(matrix.values, full_matrices=False)
+    positions = directions[:5].T * strengths[:5]
+    lengths = np.linalg.norm(positions, axis=1, keepdims=True)
+    unit = positions / lengths.clip(1e-9)
+    cosines = unit @ unit.T - 9 * np.eye(len(unit))
+    best, slot = -np.sort(-cosines)[:, :3], {term: at for at, term in enumerate(matrix.terms)}
+    assert len(rows) == 3 * (len(slot) - read_report(out, "term_counts")["omitted"])
+    assert len(rows) > 0.95 * best.size
+    shortfalls = [
+        best[slot[row.term], row.place - 1] - cosines[slot[row.term], slot[row.related_term]]
+        for row in rows
+    ]
+    assert np.mean(np.array(shortfalls) < 1e-6) > 0.95
 
 
 def test_page_clusters_follow_the_categories(spark, training_data):

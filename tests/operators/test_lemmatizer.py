@@ -42,10 +42,20 @@ def test_unlisted_forms_take_the_lemma_that_the_corpus_bears_out(tagged):
 
 def test_names_and_numbers_stay_as_they_are(tagged):
     assert readings_of(tagged, "Rex") == [("Rex", "NAME", "token")]
-    assert readings_of(tagged, "3") == [("3", "NUMBER", "token")]
+    assert readings_of(tagged, "3") == [("3", "NUM", "token")]
     assert set(readings_of(tagged, "They")) == {("they", "PRON", "dictionary")}
 
 
+def test_a_dictionary_without_tags_gives_inflection_classes(spark):
+    documents = small_frame(spark, [(1, "They jumped")], "id int, text string")
+    untagged = [(form, lemma, None) for form, lemma, _ in DICTIONARY]
+    dictionary = small_frame(spark, untagged, "form string, lemma string, tag string")
+
+    rows = tag_and_lemmatize(documents, "id", dictionary).orderBy("pos").collect()
+
+    assert rows[0].tag == "BASE" and rows[1].tag in ("-ed", "-d")
+
+
 def test_tokens_are_numbered_through_their_sentences(tagged):
     assert [row.pos for row in tagged] == list(range(15))
     assert [row.sentence_no for row in tagged] == [0] * 4 + [1] * 2 + [2] * 4 + [3] * 5
