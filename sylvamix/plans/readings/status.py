@@ -18,6 +18,7 @@ from sylvamix.operators.batches import Summation, distinct_points, repeated_sums
 from sylvamix.operators.grouped_em import fit_per_key
 from sylvamix.operators.mixture import MIXTURE_SCHEMA, Mixture, with_component
 from sylvamix.operators.periods import by_period
+from sylvamix.operators.ranking import top_per_group
 from sylvamix.operators.records import is_ok, screen
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
@@ -96,29 +97,32 @@ def reading_weekly_mixtures(
 ) -> DataFrame:
     """Keep the mixture current by fitting each week's readings, starting from the week before.
 
-    Every week is saved under `weeks` and never refitted; a run with the same `out` reads only later
-    readings. Give a date as `before` to hold back its week, which is still incomplete.
+    Every week is saved under `weeks`. A run with the same `out` reads only the last saved week,
+    which it fits again if that has gained rows, and later ones. Give a date as `before` to hold
+    back its week and all after it.
     """
     journal = Output(spark, out, "reading_weekly_mixtures").journal("weeks")
     rows = readings.read_values(spark, data).where(is_ok())
-    mixture = None
     if saved := journal.last():
-        mixture = em.Fit.from_json(saved).mixture
-        next_week = F.date_add(F.lit(date.fromisoformat(saved["week_start"])), 7)
-        rows = rows.where(F.col("received_at") >= next_week)
+        rows = rows.where(F.col("received_at") >= F.lit(date.fromisoformat(saved["week_start"])))
     if before:
         rows = rows.where(F.col("received_at") < week_start(F.lit(date.fromisoformat(before))))
 
     histograms = _histogram(rows.withColumn("week", week_start("received_at")), "week")
     for week, histogram in by_period(histograms, F.col("week"), F.sum("n").alias("n_rows")):
+        about = {"week_start": week["start"].isoformat(), "n_rows": week["n_rows"]}
+        is_saved = saved and saved["week_start"] == about["week_start"]
+        if is_saved and saved["n_rows"] >= about["n_rows"]:
+            continue
+        previous = saved and saved["previous" if is_saved else "fit"]
         with repeated_sums(histogram) as points:
-            if start := mixture or _start(points):
+            if start := em.Fit.from_json(previous).mixture if previous else _start(points):
                 fit = em.fit_from(points, start, em.EmSettings(max_iterations, tolerance))
-                about = {"week_start": week["start"].isoformat(), "n_rows": week["n_rows"]}
-                journal.append(about | fit.to_json())
-                mixture = fit.mixture
-    weeks = journal.read(f"week_start date, n_rows bigint, {SAVED_COMPONENTS}")
-    return weeks.select("*", F.inline("components")).select(
+                saved = about | {"previous": previous, "fit": fit.to_json()}
+                journal.append(saved)
+    fits = journal.read(f"week_start date, n_rows bigint, fit struct<{SAVED_COMPONENTS}>")
+    fullest = top_per_group(fits, ["week_start"], [F.desc("n_rows")], 1)
+    return fullest.select("*", F.inline("fit.components")).select(
         "week_start", _component(), "n_rows", *_parameters()
     )
 

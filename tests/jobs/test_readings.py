@@ -108,6 +108,16 @@ def test_each_week_starts_from_the_one_before(spark, data, readings, out):
     assert_same_rows(status.reading_weekly_mixtures(spark, data, out), expected)
 
 
+def test_a_week_that_was_fitted_half_done_is_fitted_again(spark, data, tmp_path, out):
+    rows = [tuple(row.values()) for row in read_input(data, "reading_lines").to_pylist()]
+    so_far = [row for row in rows if row[2] < datetime(2025, 3, 12)]
+    status.reading_weekly_mixtures(spark, with_rows(data, "reading_lines", so_far, tmp_path), out)
+
+    resumed = status.reading_weekly_mixtures(spark, data, out)
+
+    assert_same_rows(resumed, status.reading_weekly_mixtures(spark, data).collect())
+
+
 @pytest.mark.parametrize("points_in_task", [60, grouped_em.MAX_POINTS_IN_TASK])
 def test_every_machine_is_fitted_on_its_own(spark, data, readings, monkeypatch, points_in_task):
     monkeypatch.setattr(grouped_em, "MAX_POINTS_IN_TASK", points_in_task)
