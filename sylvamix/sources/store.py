@@ -7,6 +7,7 @@ Until that entry exists readers see none of it, so a stop can neither lose nor h
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,13 @@ class Table:
     """A stored table. `merge` reduces the rows that several batches wrote to one row per key.
 
     It must give the same result however the batches are grouped, as a sum or a maximum does.
-    A table without it only ever gains rows.
+    A table without it only ever gains rows. One that is split into folders by the column
+    `partition_by`, and sorted by its first column within them, can be searched in part.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
 
 
 class Store:
@@ -50,6 +53,10 @@ class Store:
         parts = self._state["parts"][name]
         return self._scan(name, parts[:1]), self._scan(name, parts[1:])
 
+    def partition_column(self, name: str) -> str | None:
+        """The column by which the table is split into folders, if any."""
+        return self._tables[name].partition_by
+
     def is_empty(self, name: str) -> bool:
         """Whether no finished batch has written to the table."""
         return not self._state["parts"][name]
@@ -88,7 +95,10 @@ class Store:
         table, path = self._tables[name], f"{name}/{uuid.uuid4().hex}"
         fields = StructType.fromDDL(table.schema)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        (table.merge(typed) if table.merge else typed).write.parquet(f"{self.folder}/{path}")
+        merged, by = table.merge(typed) if table.merge else typed, table.partition_by
+        if by:
+            merged = merged.hint("rebalance", by).sortWithinPartitions(by, fields.names[0])
+        merged.write.parquet(f"{self.folder}/{path}", partitionBy=by)
         return {"path": path, "level": level}
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
@@ -96,7 +106,10 @@ class Store:
         if not parts:
             return small_frame(self._spark, [], schema)
         paths = [f"{self.folder}/{part['path']}" for part in parts]
-        return self._spark.read.schema(schema).parquet(*paths)
+        reader = self._spark.read.schema(schema)
+        if self._tables[name].partition_by:
+            return reduce(DataFrame.union, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def _merged(self, name: str, parts: list[dict], keep: Callable | None = None) -> DataFrame:
         rows, merge = self._scan(name, parts), self._tables[name].merge

@@ -1,5 +1,6 @@
 """Counts, alerts and moving cluster centres over a stream of network connections."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,14 @@ from sylvamix.datasets.connections import parse_connections, read_centers, read_
 from sylvamix.functions.times import day_of, hour_start
 from sylvamix.operators.batches import sum_batches
 from sylvamix.operators.lloyd import Progress, absorb
-from sylvamix.operators.periods import by_period
+from sylvamix.operators.periods import MAX_PERIODS
 from sylvamix.operators.records import is_ok, require
-from sylvamix.runtime import cached, spread
+from sylvamix.runtime import cached, collect_bounded, spread
 from sylvamix.sources.output import Output
 from sylvamix.sources.store import Table
 from sylvamix.sources.tables import Inputs
 from sylvamix.streaming.merging import add_unseen, summed
-from sylvamix.streaming.runner import FILES_PER_BATCH, apply_stream, drain, read_stream
+from sylvamix.streaming.runner import FILES_PER_BATCH, UNTIMED_DAY, apply_stream, drain, read_stream
 
 LABEL_HOUR_TABLES = {
     "counts": Table(
@@ -28,9 +29,11 @@ LABEL_HOUR_TABLES = {
 ALERT_TABLES = {
     "alerts": Table(
         "alert_id string, sensor_id bigint, captured_at timestamp_ntz, line string, "
-        "center_id bigint, distance double"
+        "center_id bigint, distance double, capture_day date",
+        partition_by="capture_day",
     ),
 }
+POINT_SCHEMA = "features array<double>, n int"
 
 
 def stream_connection_label_hours(
@@ -70,23 +73,25 @@ def stream_connection_alerts(
     """Raise an alert for each connection that is over `min_distance` from every stored centre.
 
     A replay, equal in sensor, time and line, raises no second alert however much later it comes.
+    Alerts are stored by day of capture, and a batch is checked against its own days only.
     For centres that were fitted to standardized features, give the path of their saved `scaling`.
     """
     store = Output(spark, out, "stream_connection_alerts").store(ALERT_TABLES)
     centers, rescale = read_centers(spark, data, center_set), read_scaling(spark, scaling)
     time = F.col("captured_at").cast("string")
     alert_id = F.format_string("%s/%s/%s", time, "sensor_id", F.sha2("line", 256)).alias("alert_id")
+    day = F.coalesce(day_of("captured_at"), F.lit(UNTIMED_DAY)).alias("capture_day")
 
     def update(lines: DataFrame) -> None:
         assigned = centers.assign(rescale(parse_connections(lines).where(is_ok())))
         far = assigned.where(F.col("distance") > min_distance).select(
-            alert_id, "sensor_id", "captured_at", "line", "center_id", "distance"
+            alert_id, "sensor_id", "captured_at", "line", "center_id", "distance", day
         )
         with cached(far) as alerts:
             add_unseen(store, "alerts", alerts, "alert_id")
 
     apply_stream(read_stream(spark, data, "connection_lines", files_per_batch), store, update)
-    return store.read("alerts").drop("alert_id")
+    return store.read("alerts").drop("alert_id", "capture_day")
 
 
 def stream_kmeans_centers(
@@ -95,26 +100,33 @@ def stream_kmeans_centers(
     """Move a stored set of centres with each day's connections, never reading a day again.
 
     A day's connections go to the centres as they stood before it, and each centre becomes the mean
-    of all that it has received. A backlog of several days is applied oldest first, and stragglers
-    of an earlier day count when they arrive. The centres are saved under `days` after every day.
+    of all that it has received. Arriving lines are parsed once, into a folder per day under
+    `arrivals`. The waiting days are then applied and saved one at a time, oldest first, so a run
+    that resumes reads only those still waiting. Stragglers of an earlier day count on arrival.
     """
     output = Output(spark, out, "stream_kmeans_centers")
     journal = output.journal("days", center_set=center_set)
     if not journal.last():
         start = Progress.start(read_centers(spark, data, center_set))
-        journal.append({"position": [-1, ""], **start.to_json()})
+        journal.append({"batch_no": -1, "waiting": {}, **start.to_json()})
 
-    def on_batch(lines: DataFrame, batch_no: int) -> None:
-        rows = parse_connections(spread(lines)).where(is_ok())
+    def stage(lines: DataFrame, batch_no: int) -> None:
+        saved, name = journal.last(), f"arrivals/{uuid.uuid4().hex}"
+        if batch_no <= saved["batch_no"]:
+            return
+        rows = parse_connections(spread(lines)).where(is_ok()).dropna(subset="captured_at")
         points = rows.select(day_of("captured_at").alias("day"), "features", F.lit(1).alias("n"))
-        saved = journal.last()
-        progress = Progress.from_json(saved)
-        for day, daily in by_period(points, F.col("day")):
-            position = [batch_no, day["start"].isoformat()]
-            if position > saved["position"] and len(progress.centers):
-                (progress,) = absorb(partial(sum_batches, daily), [progress])
-                journal.append({"position": position, **progress.to_json()})
-
-    drain(read_stream(spark, data, "connection_lines"), output.folder, on_batch)
-    final = Progress.from_json(journal.last())
-    return final.centers.coordinates(spark, final.sizes)
+        staged = output.table(name, points.hint("rebalance", "day"), partition_by=["day"])
+        for (day,) in collect_bounded(staged.select("day").distinct(), MAX_PERIODS, "days"):
+            saved["waiting"].setdefault(day.isoformat(), []).append(f"{name}/day={day}")
+        journal.append(saved | {"batch_no": batch_no})
+
+    drain(read_stream(spark, data, "connection_lines", FILES_PER_BATCH), output.folder, stage)
+    saved = journal.last()
+    progress = Progress.from_json(saved)
+    for day in sorted(saved["waiting"]) if len(progress.centers) else ():
+        folders = map(output.path, saved["waiting"].pop(day))
+        points = spark.read.schema(POINT_SCHEMA).parquet(*folders)
+        (progress,) = absorb(partial(sum_batches, points), [progress])
+        journal.append(saved | progress.to_json())
+    return progress.centers.coordinates(spark, progress.sizes)

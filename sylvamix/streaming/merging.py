@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.operators.joins import Lookup
+from sylvamix.operators.periods import MAX_PERIODS
+from sylvamix.runtime import collect_bounded
 from sylvamix.sources.store import Store
 
+MAX_PUSHED_KEYS = 200
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -44,14 +48,21 @@ def read_greatest(store: Store, name: str, key: str) -> DataFrame:
 def stored_matches(store: Store, name: str, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows whose `key` occurs in `rows`.
 
-    The batch's keys go to the history rather than the reverse, and their range lets Parquet skip
-    the files of other periods.
+    The batch's keys go to the history rather than the reverse. Of a partitioned table only the
+    folders that occur in `rows` are opened. Within them, Parquet skips what lies outside the range
+    of the keys or, if they are few, between them.
     """
     if store.is_empty(name):
         return store.read(name)
     keys = Lookup.of(rows.select(key).distinct(), key)
-    in_range = F.col(key).between(*keys.table.agg(F.min(key), F.max(key)).first())
-    return store.read(name, lambda stored: keys.attach(stored.where(in_range)))
+    if keys.n_rows <= MAX_PUSHED_KEYS:
+        is_wanted = F.col(key).isin([value for (value,) in keys.table.collect()])
+    else:
+        is_wanted = F.col(key).between(*keys.table.agg(F.min(key), F.max(key)).first())
+    if partition := store.partition_column(name):
+        folders = collect_bounded(rows.select(partition).distinct(), MAX_PERIODS, "partitions")
+        is_wanted &= F.col(partition).isin([value for (value,) in folders])
+    return store.read(name, lambda stored: keys.attach(stored.where(is_wanted)))
 
 
 def add_unseen(store: Store, name: str, rows: DataFrame, key: str) -> DataFrame:

@@ -16,7 +16,7 @@ from sylvamix.sources.store import Store
 from sylvamix.sources.tables import SCHEMAS, Inputs, table_path
 
 FILES_PER_BATCH = 1_000
-UNTIMED_DELIVERY = date(1970, 1, 1)
+UNTIMED_DAY = date(1970, 1, 1)
 
 # Adds the changes that one batch of rows causes to the store.
 Update = Callable[[DataFrame], object]
@@ -59,7 +59,7 @@ def apply_deliveries(
     A delivery whose keys are those of last time is skipped. One that has changed is applied again
     in full, so `update` must ignore rows that the store holds already.
     """
-    start = F.coalesce(period_start(time, days), F.lit(UNTIMED_DELIVERY))
+    start = F.coalesce(period_start(time, days), F.lit(UNTIMED_DAY))
     for period, delivery in by_period(rows, start, F.sum(F.hash(key)).alias("checksum")):
         version = f"{period['n_staged']}:{period['checksum']}"
         store.apply(period["start"].isoformat(), version, partial(update, delivery))

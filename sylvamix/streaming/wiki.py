@@ -36,10 +36,14 @@ PAGE_TABLES = {
     "pages": Table("title string, revised_at timestamp_ntz, text string", greatest("title")),
 }
 VOCABULARY_TABLES = {
+    "versions": Table(
+        "title string, revised_at timestamp_ntz, digest bigint, bucket int", partition_by="bucket"
+    ),
     "pages": Table(
         "title string, revised_at timestamp_ntz, text string, "
-        "terms array<struct<term string, n bigint>>",
+        "terms array<struct<term string, n bigint>>, bucket int",
         greatest("title"),
+        partition_by="bucket",
     ),
     "totals": Table("term string, df bigint, n_total bigint", _net_totals),
 }
@@ -62,19 +66,30 @@ def wiki_page_upsert(
 
 
 def wiki_vocabulary_refresh(
-    spark: SparkSession, data: Inputs, out: str | None = None, *, days_per_delivery: int = 14
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    *,
+    days_per_delivery: int = 14,
+    n_buckets: int = 16,
 ) -> DataFrame:
     """Keep each term's `df` and `n_total` current as pages are added, changed and emptied.
 
     Only a version that replaces the stored one is tokenized. Its terms are added to the totals and
     those stored for its predecessor are taken off. The dictionary and stop list must not change
     between runs with the same `out`.
+
+    Titles are hashed into `n_buckets` folders. A narrow index of versions dismisses stale and
+    repeated pages, so stored texts and terms are read only for titles that may change.
     """
-    store = Output(spark, out, "wiki_vocabulary_refresh").store(VOCABULARY_TABLES)
+    output = Output(spark, out, "wiki_vocabulary_refresh")
+    store = output.store(VOCABULARY_TABLES, n_buckets=n_buckets)
     lexicon = wiki.read_lexicon(spark, data)
+    filing = {"digest": F.xxhash64("text"), "bucket": F.pmod(F.hash("title"), F.lit(n_buckets))}
 
     def update(versions: DataFrame) -> None:
-        incoming = materialize(greatest("title")(versions))
+        newest = materialize(greatest("title")(versions).withColumns(filing))
+        incoming = materialize(_not_outdated(store, newest))
         version = F.struct("revised_at", "text")
         stored = stored_matches(store, "pages", incoming, "title").select(
             "title", version.alias("old_version"), F.col("terms").alias("old_terms")
@@ -84,6 +99,7 @@ def wiki_vocabulary_refresh(
                 F.col("old_version").isNull() | (version > F.col("old_version"))
             )
         )
+        store.add("versions", changed)
         pages = spread_by(changed.drop("old_version", "old_terms"), "title")
         gained = store.add("pages", pages.join(wiki.page_bags(pages, ["title"], lexicon), "title"))
         lost = changed.select(F.col("old_terms").alias("terms"), F.lit(-1).alias("df"))
@@ -119,6 +135,17 @@ def stream_wiki_daily_terms(
     return store.read("counts")
 
 
+def _not_outdated(store: Store, versions: DataFrame) -> DataFrame:
+    """The `versions` that the index does not list already, and of which it lists no later one."""
+    # As a struct, a missing time equals another and comes before all real ones.
+    time = F.struct("revised_at")
+    known = stored_matches(store, "versions", versions, "title").select("title", time, "digest")
+    known = known.toDF("known_title", "known_time", "known_digest")
+    is_same = (F.col("known_time") == time) & (F.col("known_digest") == F.col("digest"))
+    is_settled = (F.col("known_title") == F.col("title")) & ((F.col("known_time") > time) | is_same)
+    return versions.join(known, is_settled, "left_anti")
+
+
 def _apply_versions(
     spark: SparkSession, data: Inputs, days: int, store: Store, update: Update
 ) -> None:

@@ -1,5 +1,8 @@
 """Streams and merges must reach the batch result through shuffled arrivals, stops and reruns."""
 
+from datetime import datetime
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +11,8 @@ from sylvamix.statements import equivalent_sql
 from sylvamix.streaming import connections, cover, readings, wiki
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_entry
-from tests.support.tables import read_input, with_input, with_rows
+from tests.support.odd_rows import connection, export, page
+from tests.support.tables import like, read_input, with_input, with_rows
 
 GROWING_INPUTS = [
     (connections.stream_connection_label_hours, "connection_lines"),
@@ -53,6 +57,48 @@ def test_many_small_batches_give_the_same_counts(spark, data, database, tmp_path
     assert_same_rows(counts, database.table(equivalent_sql(job)))
 
 
+def spoil(folders):
+    """Corrupt the files in `folders` on purpose, so that a job fails if it opens any of them."""
+    parts = [part for folder in folders for part in folder.glob("*.parquet")]
+    assert len(parts) > 5
+    for part in parts:
+        part.write_bytes(b"spoilt")
+
+
+def test_new_alerts_are_checked_against_their_own_days_only(spark, data, tmp_path, out):
+    table, far = read_input(data, "connection_lines"), connection(sent=5_000_000)
+    history = [(day, 1, datetime(2025, 3, day), far) for day in range(1, 29)]
+    inputs = with_input(data, "connection_lines", tmp_path / "arrivals")
+    (tmp_path / "arrivals").mkdir()
+    pq.write_table(like(table, history), tmp_path / "arrivals" / "first.parquet")
+    connections.stream_connection_alerts(spark, inputs, out)
+    (first,) = Path(out, "alerts").iterdir()
+    spoil(sorted(first.glob("capture_day=*"))[1:])
+
+    batch = [history[0], (99, 1, None, far)]
+    pq.write_table(like(table, batch), tmp_path / "arrivals" / "second.parquet")
+    connections.stream_connection_alerts(spark, inputs, out)
+
+    (second,) = set(Path(out, "alerts").iterdir()) - {first}
+    assert pq.read_table(second)["captured_at"].to_pylist() == [None]
+
+
+def test_a_refresh_reads_stored_texts_only_for_titles_that_change(spark, data, tmp_path, out):
+    old = [page("old words", f"Title {number}") for number in range(60)]
+    inputs = with_rows(data, "wiki_pages", [(i, None, xml) for i, xml in enumerate(old)], tmp_path)
+    inputs["wiki_dumps"] = with_rows(data, "wiki_dumps", [], tmp_path)["wiki_dumps"]
+    wiki.wiki_vocabulary_refresh(spark, inputs, out)
+    buckets = Path(out).glob("pages/*/bucket=*")
+    spoil(each for each in buckets if "Title 0" not in pq.read_table(each)["title"].to_pylist())
+
+    delivery = export(page("new", "Title 0", "2025-03-20T00:00:00Z"), *old)
+    with_rows(data, "wiki_dumps", [(1, datetime(2025, 3, 21), delivery)], tmp_path)
+
+    totals = wiki.wiki_vocabulary_refresh(spark, inputs, out)
+
+    assert_same_rows(totals, [("new", 1, 1), ("old", 59, 59), ("words", 59, 59)])
+
+
 def test_a_reading_without_a_time_is_merged_too(spark, data, tmp_path):
     inputs = with_rows(data, "reading_lines", [(1, None, None, "170,70,0")], tmp_path)
 
