@@ -4,29 +4,33 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from sylvamix.catalog import Job, all_jobs
 from sylvamix.session import build_session
 from sylvamix.sources.tables import SCHEMAS, Inputs, table_path
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that `arguments` name, and print or save its result."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: dict[str, Job] | None = None,
+    tables: Collection[str] = tuple(SCHEMAS),
+) -> None:
+    """Run the one of `jobs` that `arguments` name, on some `tables`, and print or save its rows."""
+    jobs = jobs or all_jobs()
     parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     if not options.data and not options.input:
         parser.error("give the inputs with --data or --input")
-    if unknown := dict(options.input).keys() - SCHEMAS.keys():
-        parser.error(f"unknown input {min(unknown)}; choose from {', '.join(SCHEMAS)}")
+    if unknown := dict(options.input).keys() - set(tables):
+        parser.error(f"unknown input {min(unknown)}; choose from {', '.join(tables)}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     job = jobs[options.job]
     spark = build_session(options.job, dict(options.conf))
     parameters = {parameter.name: getattr(options, parameter.name) for parameter in _options(job)}
-    result = job(spark, _inputs(options.data, dict(options.input)), **parameters)
+    result = job(spark, _inputs(options.data, tables, dict(options.input)), **parameters)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -80,5 +84,5 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _inputs(folder: str | None, paths: dict[str, str]) -> Inputs:
-    return ({table: table_path(folder, table) for table in SCHEMAS} if folder else {}) | paths
+def _inputs(folder: str | None, tables: Collection[str], paths: dict[str, str]) -> Inputs:
+    return ({table: table_path(folder, table) for table in tables} if folder else {}) | paths
