@@ -1,12 +1,10 @@
 """The lines that a corpus holds so far, as levelled sorted runs of their hashes.
 
 A run is a Parquet table of `hash` and `owner`, the document that had the line first. All runs are
-bucketed and sorted alike, so that a batch is merged against them, and they with each other,
-without any run being shuffled.
+bucketed and sorted alike, so that a batch is merged against them without any run being shuffled.
 """
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +12,8 @@ from pyspark.sql import functions as F
 from sylvamix.llm.frames import unused_name
 from sylvamix.sources.output import Output
 
+RUN_SCHEMA = "hash binary, owner bigint"
+
 
 class LineRuns:
     """The runs in `folder`, or in a new one under the shared folder. One job at a time may write.
@@ -68,7 +68,9 @@ class LineRuns:
     def _compact(self) -> None:
         depth = 0
         while len(self.levels[depth]) >= self._runs_per_level:
-            merged = reduce(DataFrame.union, map(self._read, self.levels[depth])).distinct()
+            paths = map(self._out.path, self.levels[depth])
+            rows = self._spark.read.schema(RUN_SCHEMA).parquet(*paths)
+            merged = rows.repartition(self._n_buckets, "hash").distinct()
             above, *higher = self.levels[depth + 1 :] or [[]]
             self._commit([*self.levels[:depth], [], [*above, self._write(merged)], *higher])
             depth += 1
@@ -92,7 +94,7 @@ class LineRuns:
     def _read(self, run: str) -> DataFrame:
         table = unused_name("line_run")
         self._spark.sql(
-            f"CREATE TABLE {table} (hash binary, owner bigint) USING parquet "
+            f"CREATE TABLE {table} ({RUN_SCHEMA}) USING parquet "
             f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self._n_buckets} BUCKETS "
             "LOCATION {path}",
             path=self._out.path(run),
