@@ -1,21 +1,28 @@
 """Documents as pieces of token ids that each fit into a training sequence."""
 
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sylvamix.llm.frames import whole_text
+from sylvamix.llm.text_arrays import chunks
 
 ID_BYTES = 4
-CACHED_WORDS = 2**19
-# Made up to show whether a tokenizer gives blanks, or what stands beyond them, any weight.
-PROBE = b" It's  a\tTest,\r\n\nof 12 words. \v\f- "
+WORDS_PER_CALL = 256
+SEPARATOR = " \x01 "
+PLAIN_WORD = r'^(\pL+)([!"#$%&()*+,./:;?-]*)$'
+# Made up to show whether a tokenizer minds blanks, case, or what stands beyond a word's end.
+PROBE = " It's  a\tTEST,\r\n\nof 12 Wörds. \v\f- (really?!) "
+
+# Turns strings into their ids, as bytes.
+Encode = Callable[[pa.Array], pa.Array]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -47,25 +54,60 @@ def _token_ids(tokenizer_path: str, end_id: int) -> Column:
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _encoder(Tokenizer.from_str(definition))
+        tokenizer, probe = Tokenizer.from_str(definition), pa.array([PROBE])
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        may_split = list(_by_word(tokenizer, probe)) == [_whole(tokenizer, probe)]
         for texts in batches:
-            raw = texts.cast(pa.large_binary())
-            yield pa.array((encode(text.as_py()) + end for text in raw), pa.binary(), size=len(raw))
+            for ids in _by_word(tokenizer, texts) if may_split else [_whole(tokenizer, texts)]:
+                yield pc.binary_join_element_wise(ids, end, b"")
 
     return F.arrow_udf(tokenize, "binary")(F.make_valid_utf8(whole_text()))
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """Text to ids. A tokenizer that drops blanks is asked about each distinct word only once."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+    """A tokenizer that drops blanks and case need be asked about each distinct word only once."""
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        parted = pc.replace_substring_regex(pc.ascii_lower(words), PLAIN_WORD, r"\1 \2")
+        parted = pc.if_else(pc.match_substring(parted, " "), parted, words)
+        return pa.concat_arrays(_by_distinct(parted, partial(_together, tokenizer)))
+
+    return _by_distinct(texts, encode_words)
+
+
+def _by_distinct(texts: pa.Array, encode: Encode) -> Iterator[pa.Array]:
+    """The ids of the texts, a chunk at a time, from those of their distinct words."""
+    split = [pc.ascii_split_whitespace(texts[part]) for part in chunks(texts)]
+    offsets = [words.offsets for words in split]
+    distinct = pa.chunked_array(words.flatten() for words in split).dictionary_encode().chunks
+    del split
+    pa.default_memory_pool().release_unused()
+    ids = encode(distinct[0].dictionary)
+    for bounds, words in zip(offsets, distinct, strict=True):
+        yield pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.indices)), b"")
+
+
+def _together(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Many words share a call, parted by a separator, unless one of them holds its id too."""
+    mark, results = _ids(tokenizer, SEPARATOR), []
+    for start in range(0, len(words), WORDS_PER_CALL):
+        some = words[start : start + WORDS_PER_CALL]
+        ids = _ids(tokenizer, SEPARATOR.join(["", *some.to_pylist(), ""]))
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(marks) == len(some) + 1:
+            offsets = (ID_BYTES * (marks - np.arange(len(marks)))).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, marks))]
+            results.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+        else:
+            results.append(_whole(tokenizer, some))
+    return pa.concat_arrays(results)
 
-    def whole(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
-    remembered = lru_cache(CACHED_WORDS)(whole)
+def _whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([_ids(tokenizer, text.as_py()).tobytes() for text in texts], pa.binary())
 
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(remembered, text.split()))
 
-    return by_word if by_word(PROBE) == whole(PROBE) else whole
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, "<u4")
