@@ -140,9 +140,7 @@ def document_sequences(
     """Tokenize all documents and pack them into sequences of at most `capacity` tokens."""
     docs = read_corpus(spark, data, "documents")
     pieces = token_pieces(docs, tokenizer_file(tokenizer), capacity, END_OF_DOCUMENT)
-    digest = F.crc32("ids").alias("ids_crc32")
-    packed = pack(pieces, capacity)
-    return packed.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset")
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def _in_fold(fold: int, of: int) -> Column:

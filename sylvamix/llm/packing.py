@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvamix.llm.frames import look_up, unused_name
+from sylvamix.llm.frames import unused_name
 from sylvamix.operators.ranking import with_place
 from sylvamix.runtime import collect_bounded, small_frame
 from sylvamix.sources.output import Output
@@ -64,7 +64,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         .select(row, F.struct(sequence.alias("sequence_id"), offset.alias("offset")))
     )
     results = {name: F.col(seat)[name] for name in ("sequence_id", "offset")}
-    return look_up(stored, F.col(row), seated, seat).withColumns(results).drop(row, seat)
+    return stored.join(seated.toDF(row, seat), row).withColumns(results).drop(row, seat)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
