@@ -40,8 +40,9 @@ def drop_repeated_lines(
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("owner")
     version = F.xxhash64(whole_text()).alias("version")
 
-    shares = [number / n_batches for number in range(1, n_batches)]
-    last_ids = sorted(set(docs.select(owner).approxQuantile("owner", shares, BATCH_SIZE_ERROR)))
+    shares = [(number + 1) / n_batches for number in range(n_batches)]
+    quantiles = docs.select(owner).approxQuantile("owner", shares, BATCH_SIZE_ERROR)
+    last_ids = sorted(set(quantiles))[:-1]
     batch = sum(((F.col("owner") > last).cast("int") for last in last_ids), F.lit(0))
     keyed = (
         docs.select(owner, version, F.posexplode(_lines(ascii_lower(whole_text()))))
