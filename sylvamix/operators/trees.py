@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -16,19 +16,27 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.fields import is_code
 from sylvamix.operators.forest import Forest
 from sylvamix.operators.sampling import in_sample_of
-from sylvamix.runtime import DEFAULT_SEED, arrange, collect_bounded, materialize
+from sylvamix.runtime import (
+    DEFAULT_SEED,
+    TASKS_PER_SMALL_FIT,
+    arrange,
+    collect_bounded,
+    concurrently,
+    materialize,
+    partition_count,
+)
 from sylvamix.sources.output import Output
 
 IMPURITIES = ("gini", "entropy")
 MAX_CLASSES = 2_000
 MAX_DEPTH = 30
-ROWS_PER_TASK = range(6_000, 250_000)
+ROWS_PER_TASK = range(10_000, 250_000)
 
 # A deep tree has nodes in proportion to its rows, so by default it learns from no more than these.
 MAX_TRAIN_ROWS = 500_000
@@ -82,29 +90,39 @@ class TreeSettings(NamedTuple):
 
 @dataclass(frozen=True)
 class FittedTrees:
-    """A tree or a forest as `pyspark.ml` fitted it."""
+    """A tree, or the parts of a forest, as `pyspark.ml` fitted them to some `examples`."""
 
-    spark: SparkSession
-    model: DecisionTreeClassificationModel | RandomForestClassificationModel
+    examples: DataFrame
+    models: Sequence[DecisionTreeClassificationModel | RandomForestClassificationModel]
 
     @property
     def importances(self) -> np.ndarray:
         """Each feature's share of the impurity that the trees remove."""
-        return self.model.featureImportances.toArray()
+        shares = sum(
+            model.featureImportances.toArray() * getattr(model, "getNumTrees", 1)
+            for model in self.models
+        )
+        return shares / (shares.sum() or 1.0)
 
     @cached_property
     def rules(self) -> DataFrame:
-        """The table of rules, with trees numbered from 0, from the nodes that the model saves."""
-        path = Output.scratch(self.spark).path("model")
-        self.model.save(path)
-        nodes = self.spark.read.parquet(f"{path}/data")
-        if "treeID" in nodes.columns:
-            return _as_rules(nodes.select(F.col("treeID").alias("tree_id"), "nodeData.*"))
-        return _as_rules(nodes.withColumn("tree_id", F.lit(0)))
+        """The table of rules, with trees numbered from 0, from the nodes that the models save."""
+        spark, n_parts = self.examples.sparkSession, len(self.models)
+        folder = Output.scratch(spark)
+
+        def saved_nodes(part: int) -> DataFrame:
+            self.models[part].save(folder.path(str(part)))
+            nodes = spark.read.parquet(folder.path(f"{part}/data"))
+            if "treeID" not in nodes.columns:
+                return nodes.withColumn("tree_id", F.lit(part))
+            return nodes.select((F.col("treeID") * n_parts + part).alias("tree_id"), "nodeData.*")
+
+        parts = concurrently(self.examples, saved_nodes, range(n_parts))
+        return _as_rules(reduce(DataFrame.union, parts))
 
     def forest(self) -> Forest:
         """The trees, ready to predict."""
-        return Forest.from_table(self.rules, self.model.numFeatures)
+        return Forest.from_table(self.rules, self.models[0].numFeatures)
 
 
 @dataclass(frozen=True)
@@ -169,7 +187,7 @@ def fit_tree(
 ) -> FittedTrees:
     """Grow one classification tree, which gets the `tree_id` 0."""
     estimator = DecisionTreeClassifier(seed=seed, **_parameters(settings, training.layout))
-    return FittedTrees(training.frame.sparkSession, estimator.fit(training.frame))
+    return FittedTrees(training.frame, [estimator.fit(training.frame)])
 
 
 def fit_forest(
@@ -179,17 +197,27 @@ def fit_forest(
     features_per_split: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> FittedTrees:
-    """Grow trees on bootstrap samples. By default a split tries the root of the feature count."""
+    """Grow trees on bootstrap samples. By default a split tries the root of the feature count.
+
+    Every partition ships statistics for every open node. So examples that fill only a few
+    partitions are not cut finer; the trees are grown in parts side by side instead, at a third of
+    the cost. Examples that fill `TASKS_PER_SMALL_FIT` partitions get a single fit.
+    """
     if n_trees < 1:
         raise ValueError("a forest needs at least one tree")
     tried = features_per_split or math.ceil(math.sqrt(training.layout.n_features))
-    estimator = RandomForestClassifier(
-        numTrees=n_trees,
-        featureSubsetStrategy=str(tried),
-        seed=seed,
-        **_parameters(settings, training.layout),
-    )
-    return FittedTrees(training.frame.sparkSession, estimator.fit(training.frame))
+    n_parts = min(n_trees, max(TASKS_PER_SMALL_FIT // partition_count(training.frame), 1))
+    seeds = np.random.SeedSequence(seed).generate_state(n_parts).tolist()
+
+    def grow(part: int) -> RandomForestClassificationModel:
+        return RandomForestClassifier(
+            numTrees=len(range(part, n_trees, n_parts)),
+            featureSubsetStrategy=str(tried),
+            seed=seeds[part],
+            **_parameters(settings, training.layout),
+        ).fit(training.frame)
+
+    return FittedTrees(training.frame, concurrently(training.frame, grow, range(n_parts)))
 
 
 def _parameters(settings: TreeSettings, layout: Layout) -> dict:

@@ -45,7 +45,7 @@ def connection_attack_forest(
     classes = ClassNames.of(train, "label")
     layout = Layout(len(connections.NUMERIC_FIELDS), len(classes.names))
     examples = train.withColumn("label", classes.encode("label"))
-    training = TrainingSet.of(examples, "conn_id", layout, max_train_rows)
+    training = TrainingSet.of(examples, "conn_id", layout, max_train_rows, n_trees)
     settings = TreeSettings(impurity, max_depth, max_bins)
     forest = fit_forest(training, settings, n_trees, seed=seed).forest()
 

@@ -157,7 +157,8 @@ def wiki_category_forest(
     measured = class_affinities(TermSpace.of(corpus, "page_id"), labelled, n_classes)
 
     examples = measured.where(is_train).withColumn("features", F.col("fair_features"))
-    training = TrainingSet.of(examples, "page_id", Layout(n_classes, n_classes), max_train_rows)
+    layout = Layout(n_features=n_classes, n_classes=n_classes)
+    training = TrainingSet.of(examples, "page_id", layout, max_train_rows)
     settings = TreeSettings("gini", max_depth, max_bins=32)
     scored = fit_forest(training, settings, n_trees, seed=seed).forest().vote(measured)
     return scored.select(*pages.columns, classes.decode("prediction").alias("prediction"))

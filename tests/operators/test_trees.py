@@ -97,14 +97,18 @@ def test_a_cut_down_tree_scores_like_one_fitted_to_that_depth(examples, max_rows
         assert {"train": score.train_accuracy, "validation": score.validation_accuracy} == expected
 
 
-def test_the_trees_of_a_forest_differ_and_vote_as_those_of_the_model(training):
+@pytest.mark.parametrize(("rows_per_task", "n_fits"), [(50, 1), (400, 5)])
+def test_a_forest_votes_as_the_trees_of_its_model(examples, monkeypatch, rows_per_task, n_fits):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", range(rows_per_task, rows_per_task))
+    training = TrainingSet.of(examples, "id", LAYOUT)
     fitted = trees.fit_forest(training, TreeSettings("gini", 30, 32), n_trees=5)
 
     each = fitted.forest().tree_predictions(vector_to_array("features"))
 
     predictions = np.array([row[0] for row in training.frame.select(each).collect()]).T
-    assert len(np.unique(predictions, axis=0)) == 5
-    for own, tree in zip(predictions, fitted.model.trees, strict=True):
+    assert len(np.unique(predictions, axis=0)) == 5 and len(fitted.models) == n_fits
+    grown = [tree for model in fitted.models for tree in model.trees]
+    for own, tree in zip(predictions, grown, strict=True):
         assert own.tolist() == [row.prediction for row in tree.transform(training.frame).collect()]
 
 
