@@ -18,11 +18,12 @@ def test_each_stage_acts_and_a_stopped_run_continues(spark, training_data, tmp_p
     labels = read_input(training_data, "labels").to_pylist()
     good = {row["doc_id"] for row in labels if row["quality"]}
     rows = [tuple(row.values()) for row in read_input(training_data, "documents").to_pylist()]
-    text = next(text for doc_id, text, *_ in rows if doc_id in good and text.count("\n") > 5)
+    clean = (text.split("\n") for doc_id, text, *_ in rows if doc_id in good)
+    text = "\n".join(next(lines for lines in clean if len(lines) > 5 and min(map(len, lines)) > 10))
     planted = {
         JUNK: "!! ".join(text.upper().split()[:30] * 5),
         FOREIGN: text.translate({code: code + 848 for code in [*range(65, 91), *range(97, 123)]}),
-        BORROWER: f"{text}\n{text[:200].replace(' ', ' of ').splitlines()[0]}",
+        BORROWER: f"{text}\n{' '.join(text.split()[40::-1])}",
         NEAR_COPY: edited(text, 3, seed=0),
     }
     rows += [(doc_id, text, None, None, len(text)) for doc_id, text in planted.items()]
