@@ -27,7 +27,8 @@ from sylvamix.sources.files import Files
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import table_path
 
-MIN_LANGUAGE_SCORE = 0.1
+# Short and mixed texts of known languages score above this; random letters and other languages not.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
