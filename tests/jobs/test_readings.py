@@ -108,6 +108,22 @@ def test_each_week_starts_from_the_one_before(spark, data, readings, out):
     assert_same_rows(status.reading_weekly_mixtures(spark, data, out), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        status.reading_status_mixture_assignment,
+        status.reading_weekly_mixtures,
+        status.machine_status_disagreement,
+        unsupervised.reading_mixture_size_choice,
+    ],
+)
+def test_a_fit_is_the_same_when_its_points_stay_on_the_executors(spark, data, monkeypatch, job):
+    fetched = job(spark, data, max_iterations=2).toArrow()
+    monkeypatch.setattr(batches, "MAX_HISTOGRAM_ROWS", 0)
+
+    assert_same_rows(job(spark, data, max_iterations=2), fetched, tolerance=1e-7)
+
+
 def test_a_week_that_was_fitted_half_done_is_fitted_again(spark, data, tmp_path, out):
     rows = [tuple(row.values()) for row in read_input(data, "reading_lines").to_pylist()]
     so_far = [row for row in rows if row[2] < datetime(2025, 3, 12)]
