@@ -39,7 +39,8 @@ def unpack(record: Column) -> Column:
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    # Plain indexing would work out the type of the whole expression again for every row.
+    return F.element_at(F.transform(F.array(value), lambda bound: use(bound)), 1)
 
 
 def uniform(seed: int, *keys: ColumnOrName) -> Column:
