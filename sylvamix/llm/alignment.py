@@ -1,17 +1,21 @@
 """Deciding by banded alignment (Ukkonen, 1985) whether two texts are close in word edits."""
 
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sylvamix.llm.text_arrays import Words, map_texts
+from sylvamix.llm.text_arrays import Words, bounds_of, by_occurrence, map_texts
 
 FIRST_MARGIN = 8
 MARGIN_GROWTH = 8
+WORDS_AT_ONCE = 2**20
 UNREACHABLE = 2**30
+ROUNDING = 1e-6
 
 # The words of a shorter and of a longer text.
 Pair = tuple[np.ndarray, np.ndarray]
@@ -32,16 +36,35 @@ def are_aligned(left: Column, right: Column, similarity: float) -> Column:
     """Whether two `word_codes` reach `similarity`: 1 - edit distance / the longer one's words."""
 
     def decide(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = [
-            sorted((np.frombuffer(side.as_buffer(), np.uint32) for side in sides), key=len)
-            for sides in zip(lefts, rights)
-        ]
-        limits = [int(len(longer) * (1 - similarity) + 1e-9) for _, longer in pairs]
-        return pa.array(within_distance(pairs, limits))
+        return pa.array(_reach(zip(_decoded(lefts), _decoded(rights)), similarity))
 
     return F.arrow_udf(decide, "boolean")(left, right)
 
 
+def aligned_cells(
+    rows: pa.Array, columns: pa.Array, is_wanted: np.ndarray, similarity: float
+) -> np.ndarray:
+    """The row and column of each wanted pair of `word_codes` that reaches `similarity`.
+
+    Pairs with too few words in common, as most are, are dismissed at the cost of one lookup each.
+    """
+    texts = _decoded(rows) + _decoded(columns)
+    bounds = bounds_of(np.array([len(text) for text in texts]))
+    labelled = by_occurrence(np.concatenate(texts).astype(np.uint64) << 32, bounds)
+    numbered = np.split(np.unique(labelled, return_inverse=True)[1], bounds[1:-1])
+    is_own, cells = np.zeros(len(labelled), bool), []
+    for row in np.flatnonzero(is_wanted.any(1)):
+        is_own[own := numbered[row]] = True
+        for column in np.flatnonzero(is_wanted[row]):
+            other = numbered[len(rows) + column]
+            longer = max(len(own), len(other))
+            if longer - np.count_nonzero(is_own[other]) <= _limit(longer, similarity):
+                cells.append((row, column))
+        is_own[own] = False
+    pairs = ((texts[row], texts[len(rows) + column]) for row, column in cells)
+    return np.array(cells, int).reshape(-1, 2)[_reach(pairs, similarity)]
+
+
 def within_distance(pairs: list[Pair], limits: list[int]) -> np.ndarray:
     """Whether the edit distance of each pair is at most its limit.
 
@@ -56,12 +79,7 @@ def within_distance(pairs: list[Pair], limits: list[int]) -> np.ndarray:
     }
     margin = FIRST_MARGIN
     while undecided:
-        alike = defaultdict(list)
-        for number, (shorter, longer) in undecided.items():
-            width = len(longer) - len(shorter) + 2 * margin
-            alike[width.bit_length(), len(shorter).bit_length() // 2].append(number)
-        for numbers in alike.values():
-            numbers.sort(key=lambda number: -len(undecided[number][0]))
+        for numbers in _alike(undecided, margin):
             distances = _banded_distances([undecided[number] for number in numbers], margin)
             for number, distance in zip(numbers, distances):
                 shorter, longer = undecided[number]
@@ -73,6 +91,32 @@ def within_distance(pairs: list[Pair], limits: list[int]) -> np.ndarray:
     return is_close
 
 
+def _decoded(codes: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(text.as_buffer(), np.uint32) for text in codes]
+
+
+def _limit(n_words: int, similarity: float) -> int:
+    return int(n_words * (1 - similarity) + ROUNDING)
+
+
+def _reach(pairs: Iterable[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
+    ordered = [sorted(pair, key=len) for pair in pairs]
+    return within_distance(ordered, [_limit(len(longer), similarity) for _, longer in ordered])
+
+
+def _alike(pairs: dict[int, Pair], margin: int) -> list[tuple[int, ...]]:
+    """Groups of bounded size whose pairs have similar bands and lengths, longest first."""
+    by_shape = defaultdict(list)
+    for number, (shorter, longer) in sorted(pairs.items(), key=lambda item: -len(item[1][0])):
+        width = len(longer) - len(shorter) + 2 * margin
+        by_shape[2 ** width.bit_length(), 4 ** (len(shorter).bit_length() // 2)].append(number)
+    return [
+        group
+        for shape, numbers in by_shape.items()
+        for group in batched(numbers, WORDS_AT_ONCE // sum(shape) + 1)
+    ]
+
+
 def _unmatched_words(shorter: np.ndarray, longer: np.ndarray) -> int:
     """The words of the longer text that have no equal in the other, each of which costs an edit."""
     words, counts = np.unique(longer, return_counts=True)

@@ -10,19 +10,23 @@ No bucket is capped or skipped, and no task is handed a whole one.
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import bind, unpack
-from sylvamix.llm.alignment import are_aligned, word_codes
+from sylvamix.functions.columns import unpack
+from sylvamix.llm.alignment import aligned_cells, are_aligned, word_codes
 from sylvamix.llm.components import connected_components
 from sylvamix.llm.frames import fingerprint, look_up, unused_name, whole_text
 from sylvamix.llm.order_minhash import OrderMinHash
-from sylvamix.operators.joins import tiled_join
+from sylvamix.llm.text_arrays import owners_of
+from sylvamix.operators.batches import to_ragged
+from sylvamix.operators.joins import tile
 from sylvamix.runtime import materialize, materialize_counted
 from sylvamix.sources.output import Output
 
-TEXTS_PER_TILE = 500
+TEXTS_PER_TILE = 200
 FIRST_MADE_UP_ID = 2**62
 
 
@@ -85,10 +89,7 @@ class NearCopies:
         links = self._confirmed(led, words).union(_exact_links(sketches))
         classes = connected_components(materialize(links))
 
-        remaining, n_remaining = materialize_counted(self._pairs_across(classes, suspects))
-        if not n_remaining:
-            return classes
-        more, n_more = materialize_counted(self._confirmed(remaining, words))
+        more, n_more = materialize_counted(self._links_across(classes, suspects, words))
         return connected_components(classes.union(more)) if n_more else classes
 
     def _confirmed(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -99,16 +100,16 @@ class NearCopies:
             .select("high", "low")
         )
 
-    def _pairs_across(self, classes: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The pairs in different classes that agree in `min_shared` sketches, each once.
+    def _links_across(self, classes: DataFrame, suspects: DataFrame, words: DataFrame) -> DataFrame:
+        """Links between the classes of any two texts that agree in `min_shared` sketches and align.
 
         The smallest bucket of such a pair is followed, in both texts, by at least `min_shared` - 1
         larger ones. So every text may leave out that many of its largest, which is where common
         passages end up, and no pair is lost. Nor is a bucket's main class compared with itself.
+        What remains is cut into tiles of bounded size, and only links leave a tile.
         """
         ranked = suspects.join(classes.toDF("id", "lowest"), "id", "left").select(
             "id",
-            "n_words",
             F.coalesce("lowest", "id").alias("class_id"),
             F.col("shared.bucket").alias("buckets"),
         )
@@ -122,28 +123,34 @@ class NearCopies:
             .where(F.col("n") > 1)
             .select("bucket", F.col("main.class_id").alias("main"))
         )
-        contested = materialize(members.join(mixed, "bucket"))
-        text = F.struct("id", "n_words", "class_id", "buckets")
-        outsiders = contested.where(F.col("class_id") != F.col("main"))
-        a, b = F.col("a"), F.col("b")
-        is_first_meeting = bind(
-            F.array_intersect(a["buckets"], b["buckets"]),
-            lambda common: (F.size(common) >= self.min_shared) & (common[0] == F.col("bucket")),
-        )
-        lengths = a["n_words"], b["n_words"]
-        ids = a["id"], b["id"]
-        return (
-            tiled_join(
-                outsiders.select("bucket", "main", text.alias("a")),
-                contested.select("bucket", text.alias("b")),
-                "bucket",
-                rows_per_tile=TEXTS_PER_TILE,
-            )
-            .where((b["class_id"] == F.col("main")) | (a["class_id"] < b["class_id"]))
-            .where(F.least(*lengths) + 1 > F.greatest(*lengths) * self.similarity)
-            .where(is_first_meeting)
-            .select(F.greatest(*ids).alias("high"), F.least(*ids).alias("low"))
-        )
+        contested = materialize(members.join(mixed, "bucket").join(words, "id"))
+        # Both sides stem from one table, and need columns of their own to be grouped together.
+        outsiders = contested.where(F.col("class_id") != F.col("main")).toDF(*contested.columns)
+        left, right = tile(outsiders, contested, "bucket", TEXTS_PER_TILE)
+        tiles = left.groupBy("bucket", "tile").cogroup(right.groupBy("bucket", "tile"))
+        return tiles.applyInArrow(lambda a, b: self._tile_links(a, b), "high bigint, low bigint")
+
+    def _tile_links(self, outsiders: pa.Table, members: pa.Table) -> pa.Table:
+        own, other = outsiders["class_id"].to_numpy(), members["class_id"].to_numpy()
+        is_wanted = (other == members["main"].to_numpy()) | (own[:, None] < other)
+        if is_wanted.any():
+            n_shared, n_smaller = _count_common_buckets(outsiders, members)
+            is_wanted &= (n_shared >= self.min_shared) & (n_smaller == 0)
+        cells = np.empty((0, 2), int)
+        if is_wanted.any():
+            cells = aligned_cells(outsiders["words"], members["words"], is_wanted, self.similarity)
+        low, high = np.unique(np.sort([own[cells[:, 0]], other[cells[:, 1]]], axis=0), axis=1)
+        return pa.table({"high": high, "low": low})
+
+
+def _count_common_buckets(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """How many buckets each two texts share, and how many of those rank before the tile's own."""
+    buckets, bounds = to_ragged(pa.chunked_array(left["buckets"].chunks + right["buckets"].chunks))
+    owners, columns = owners_of(bounds), np.unique(buckets, return_inverse=True)[1]
+    is_smaller = np.cumsum(buckets == left["bucket"][0].as_py()) == owners
+    held = np.zeros((2, len(bounds) - 1, columns.max() + 1), np.float32)
+    held[0, owners, columns], held[1, owners, columns] = 1, is_smaller
+    return tuple(side[: len(left)] @ side[len(left) :].T for side in held)
 
 
 def _node() -> Column:
@@ -165,7 +172,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return (
         entries.join(buckets.where(F.col("size") > 1), "bucket")
         .groupBy("id", "n_words")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "bucket", "leader"))).alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("size", "bucket", "leader"))).alias("shared"))
     )
 
 

@@ -10,14 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from sylvamix.llm.text_arrays import (
-    ODD_MULTIPLIER,
-    Words,
-    bounds_of,
-    map_texts,
-    owners_of,
-    scrambled,
-)
+from sylvamix.llm.text_arrays import Words, bounds_of, by_occurrence, map_texts, scrambled
 from sylvamix.runtime import DEFAULT_SEED
 
 POSITION_MASK = np.uint64(2**32 - 1)
@@ -43,7 +36,7 @@ class OrderMinHash:
     def _sketch(self, texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
         kmers, bounds = words.ngrams(self.k)
-        labelled = scrambled(kmers + _occurrences(kmers, bounds))
+        labelled = by_occurrence(kmers, bounds)
         has_words = np.diff(bounds) > 0
         starts = bounds[:-1][has_words]
 
@@ -66,14 +59,3 @@ class OrderMinHash:
         offsets = bounds_of(has_words * self.n_sketches).astype(np.int32)
         listed = pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
         return pa.StructArray.from_arrays([np.diff(words.bounds), listed], ["n_words", "buckets"])
-
-
-def _occurrences(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many equal k-mers come before each one in its text."""
-    tagged = kmers + owners_of(bounds).astype(np.uint64) * ODD_MULTIPLIER
-    order = tagged.argsort(kind="stable")
-    tagged, places = tagged[order], np.arange(len(order))
-    firsts = np.maximum.accumulate(places * (tagged != np.roll(tagged, 1)))
-    before = np.empty(len(order), np.uint64)
-    before[order] = places - firsts
-    return before

@@ -61,6 +61,16 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
+def by_occurrence(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each hash mixed with the number of equal ones before it in its text, so that all differ."""
+    tagged = hashes + owners_of(bounds).astype(np.uint64) * ODD_MULTIPLIER
+    order = tagged.argsort(kind="stable")
+    tagged, places = tagged[order], np.arange(len(order))
+    before = np.empty(len(order), np.uint64)
+    before[order] = places - np.maximum.accumulate(places * (tagged != np.roll(tagged, 1)))
+    return scrambled(hashes + before)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts in order: a hash, the bytes it spans, and the bounds of each text."""
