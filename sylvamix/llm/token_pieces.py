@@ -1,7 +1,6 @@
 """Documents as pieces of token ids that each fit into a training sequence."""
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,14 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from sylvamix.llm.frames import whole_text
 from sylvamix.llm.text_arrays import chunks
 
 ID_BYTES = 4
 WORDS_PER_CALL = 256
-SEPARATOR = " \x01 "
+SEPARATOR = " ~ "
 PLAIN_WORD = r'^(\pL+)([!"#$%&()*+,./:;?-]*)$'
 # Made up to show whether a tokenizer minds blanks, case, or what stands beyond a word's end.
 PROBE = " It's  a\tTEST,\r\n\nof 12 Wörds. \v\f- (really?!) "
@@ -67,11 +66,20 @@ def _token_ids(tokenizer_path: str, end_id: int) -> Column:
 
 def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
     """A tokenizer that drops blanks and case need be asked about each distinct word only once."""
+    # Words of a to z alone come through its preparation unchanged, so they skip it.
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def encode_parts(parts: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(parts, "^[a-z]+$")
+        others = _together(tokenizer, parts.filter(pc.invert(is_plain)))
+        ids = pa.concat_arrays([*others, *_together(bare, parts.filter(is_plain))])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
 
     def encode_words(words: pa.Array) -> pa.Array:
         parted = pc.replace_substring_regex(pc.ascii_lower(words), PLAIN_WORD, r"\1 \2")
         parted = pc.if_else(pc.match_substring(parted, " "), parted, words)
-        return pa.concat_arrays(_by_distinct(parted, partial(_together, tokenizer)))
+        return pa.concat_arrays(_by_distinct(parted, encode_parts))
 
     return _by_distinct(texts, encode_words)
 
@@ -88,9 +96,9 @@ def _by_distinct(texts: pa.Array, encode: Encode) -> Iterator[pa.Array]:
         yield pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.indices)), b"")
 
 
-def _together(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+def _together(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
     """Many words share a call, parted by a separator, unless one of them holds its id too."""
-    mark, results = _ids(tokenizer, SEPARATOR), []
+    mark = _ids(tokenizer, SEPARATOR)
     for start in range(0, len(words), WORDS_PER_CALL):
         some = words[start : start + WORDS_PER_CALL]
         ids = _ids(tokenizer, SEPARATOR.join(["", *some.to_pylist(), ""]))
@@ -98,10 +106,9 @@ def _together(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         if len(marks) == len(some) + 1:
             offsets = (ID_BYTES * (marks - np.arange(len(marks)))).astype(np.int32)
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, marks))]
-            results.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+            yield pa.Array.from_buffers(pa.binary(), len(some), buffers)
         else:
-            results.append(_whole(tokenizer, some))
-    return pa.concat_arrays(results)
+            yield _whole(tokenizer, some)
 
 
 def _whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
