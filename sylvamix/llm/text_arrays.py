@@ -28,12 +28,14 @@ def map_texts(
     return F.arrow_udf(apply, schema)(F.make_valid_utf8(text))
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts, short enough for the arrays made of them to stay in the cache."""
+def chunks(
+    texts: pa.Array, n_bytes: int = CHUNK_BYTES, n_rows: int = CHUNK_ROWS
+) -> Iterator[slice]:
+    """Runs of whole texts, by default short enough for their arrays to stay in the cache."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        stop = min(int(bounds.searchsorted(bounds[start] + CHUNK_BYTES)), start + CHUNK_ROWS)
+        stop = min(int(bounds.searchsorted(bounds[start] + n_bytes)), start + n_rows)
         yield slice(start, stop)
         start = stop
 

@@ -14,6 +14,7 @@ from sylvamix.llm.frames import whole_text
 from sylvamix.llm.text_arrays import chunks
 
 ID_BYTES = 4
+BYTES_AT_ONCE = 20 * 2**20
 WORDS_PER_CALL = 256
 SEPARATOR = " ~ "
 PLAIN_WORD = r'^(\pL+)([!"#$%&()*+,./:;?-]*)$'
@@ -57,13 +58,20 @@ def _token_ids(tokenizer_path: str, end_id: int) -> Column:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         may_split = list(_by_word(tokenizer, probe)) == [_whole(tokenizer, probe)]
-        for texts in batches:
+        for texts in (batch[part] for batch in batches for part in _even_parts(batch)):
             for ids in _by_word(tokenizer, texts) if may_split else [_whole(tokenizer, texts)]:
                 yield pc.binary_join_element_wise(ids, end, b"")
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(tokenize, "binary")(F.make_valid_utf8(whole_text()))
 
 
+def _even_parts(texts: pa.Array) -> Iterator[slice]:
+    """More text at once repeats more words, but its distinct ones take several times its room."""
+    n_parts = texts.nbytes // BYTES_AT_ONCE + 1
+    return chunks(texts, texts.nbytes // n_parts + 1, len(texts))
+
+
 def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
     """A tokenizer that drops blanks and case need be asked about each distinct word only once."""
     # Words of a to z alone come through its preparation unchanged, so they skip it.
