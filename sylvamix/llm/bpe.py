@@ -1,4 +1,4 @@
-"""Byte-level byte-pair encoding and decoding as Spark expressions, without Python in the tasks.
+"""Byte-level byte-pair encoding by Spark's higher-order functions, and its decoding.
 
 A word starts as one token per byte. A fold then joins, again and again, the two neighbours whose
 joined bytes have the lowest rank. A token's id is its rank.
@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ MAX_SHARED_WORD_BYTES = 32
 WORDS_PER_SLOT = 4
 LONG_WORD_TOKENS = 256
 SLOT_STRIDE = 40_503
+ROWS_PER_STEP = 256
 
 # While a word is folded, a token is one number: the rank of its merge with the next token in the
 # high half and its own id in the low half. The smallest of these is the merge to make.
@@ -48,14 +51,16 @@ class BytePairCodec:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, docs: DataFrame, max_shared_words: int = 2**18) -> DataFrame:
+    def encode(self, docs: DataFrame, max_shared_words: int = 2**19) -> DataFrame:
         """Add the token `ids` of each text; an empty one has none. No token is special.
 
         The distinct words of all texts are counted, and the commonest `max_shared_words` are
         folded once and sent to every task. Any other word is folded where it stands. So no text
         or token is shuffled, and the bound affects the time but never the result.
         """
-        words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){self.pattern}"), 0)
+        # Naming a-z first changes no match, but spares most letters the lookup of their category.
+        pattern = "(?U)" + self.pattern.replace(r"\p{L}+", r"[a-z\p{L}]+")
+        words = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
         n_slots = max_shared_words // WORDS_PER_SLOT + 1
         merges = self._merge_table(docs.sparkSession)
         common = _commonest(docs.select(F.explode(words).alias("word")), max_shared_words)
@@ -71,21 +76,23 @@ class BytePairCodec:
 
     def decode(self, ids: Column) -> Column:
         """The bytes of the tokens `ids`, end to end; null for null. An unknown id is an error."""
-        pieces = [None] * self._edge
+        pieces = [None] * self.n_ids
         for token, rank in self.ranks.items():
             pieces[rank] = token
-        # Casts between binary and text keep the bytes, and only text arrays join in linear time.
-        table = constant(pieces, "array<binary>").cast("array<string>")
+        table = pa.array(pieces, pa.binary())
 
-        def piece(token: Column) -> Column:
-            unknown = F.raise_error(F.format_string("no token has the id %s", token))
-            return F.coalesce(F.get(table, token), unknown)
+        def join(lists: pa.Array) -> pa.Array:
+            chosen = table.take(lists.flatten())
+            if chosen.null_count:
+                raise ValueError("an id is null or belongs to no token")
+            grouped = pa.ListArray.from_arrays(lists.offsets, chosen, mask=lists.is_null())
+            return pc.binary_join(grouped, b"")
 
-        return F.array_join(F.transform(ids, piece), "").cast("binary")
+        return map_ids(ids, join, "binary")
 
     @property
-    def _edge(self) -> int:
-        """An id that merges with nothing. It stands at both ends of a word during the fold."""
+    def n_ids(self) -> int:
+        """The first unused id. It merges with nothing, and marks both ends of a word in a fold."""
         return max(self.ranks.values()) + 1
 
     def _merge_table(self, spark: SparkSession) -> Column:
@@ -94,7 +101,7 @@ class BytePairCodec:
         Spark searches a map from end to end, so this is an array of very short ones. A pair's
         slot and its left token together determine the right one, so the left is key enough.
         """
-        slots = [[] for _ in range(self._edge + 1)]
+        slots = [[] for _ in range(self.n_ids + 1)]
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
@@ -107,7 +114,7 @@ class BytePairCodec:
         return materialize(spark.range(1, numPartitions=1).select(maps.alias("merges"))).scalar()
 
     def _fold(self, word: Column, merges: Column) -> Column:
-        edge, n_slots = F.array(bigint(self._edge)), bigint(self._edge + 1)
+        edge, n_slots = F.array(bigint(self.n_ids)), bigint(self.n_ids + 1)
         byte_ids = constant([self.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
         def paired(left: Column, right: Column) -> Column:
@@ -154,6 +161,18 @@ class BytePairCodec:
         return bind(F.transform(signs, lambda sign: byte_ids[F.ascii(sign)]), of_bytes)
 
 
+def map_ids(ids: Column, compute: Callable[[pa.Array], pa.Array], schema: str) -> Column:
+    """What `compute` gives for each array of `ids`, which it gets a few at a time."""
+
+    def apply(lists: pa.Array) -> pa.Array:
+        starts = range(0, len(lists), ROWS_PER_STEP)
+        # Concatenating copies a slice, which would otherwise keep the ids of the whole batch.
+        steps = (pa.concat_arrays([lists.slice(start, ROWS_PER_STEP)]) for start in starts)
+        return pa.concat_arrays(map(compute, steps))
+
+    return F.arrow_udf(apply, schema)(ids)
+
+
 def _with_ids(rows: DataFrame, tables: list[Column], ids: Callable[..., Column]) -> DataFrame:
     """Add `ids` as a function of some `tables`, which are subqueries of a single value.
 
@@ -189,13 +208,14 @@ def _commonest(words: DataFrame, limit: int) -> DataFrame:
     for level, n_words in sorted(counted.groupBy(tier).agg(F.count("*")).collect(), reverse=True):
         room -= n_words
         if room < 0:
-            return counted.where(tier > level).select("word")
-    return counted.select("word")
+            return counted.where(tier > level)
+    return counted
 
 
 def _slotted(folded: DataFrame, n_slots: int) -> Column:
     """The `ids` of a bounded number of words as one value: an array of short maps by `_slot`."""
-    entries = F.map_from_entries(F.collect_list(F.struct("word", "ids")))
+    by_count = F.sort_array(F.collect_list(F.struct("count", "word", "ids")), asc=False)
+    entries = F.map_from_arrays(by_count["word"], by_count["ids"])
     filled = folded.groupBy(_slot(F.col("word"), n_slots).alias("id")).agg(entries.alias("words"))
     slots = folded.sparkSession.range(n_slots).join(filled, "id", "left")
     in_order = F.array_sort(

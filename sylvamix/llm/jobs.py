@@ -4,12 +4,15 @@
 `embeddings` (`vec_id`, `embedding`). Texts and token ids are reported by their digests.
 """
 
+import hashlib
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvamix.llm.bpe import BytePairCodec
+from sylvamix.llm.bpe import BytePairCodec, map_ids
 from sylvamix.llm.exact_dedup import mark_copies
 from sylvamix.llm.frames import whole_text
 from sylvamix.llm.language import LanguageProfiles
@@ -120,7 +123,7 @@ def document_byte_pair_tokens(
     return codec.encode(read_corpus(spark, data, "documents")).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        map_ids(ids, _decimal_digests, "string").alias("ids_sha256"),
         F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
     )
 
@@ -143,6 +146,11 @@ def document_sequences(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def _decimal_digests(ids: pa.Array) -> pa.Array:
+    spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), " ")
+    return pa.array(hashlib.sha256(text.as_buffer()).hexdigest() for text in spelled)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row is `held_out`, by a checksum of its id. A row without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

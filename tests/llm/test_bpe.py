@@ -40,7 +40,7 @@ def test_the_leftmost_of_equal_merges_goes_first(spark, max_shared_words):
     assert encoded.first().ids == [256, 97, 98, 32, 257, 32, 257]
 
 
-def test_texts_are_neither_shuffled_nor_sent_to_python(spark):
+def test_encoding_neither_shuffles_texts_nor_copies_its_tables(spark):
     docs = spark.range(5).select(F.col("id").cast("string").alias("text"))
 
     main_plan = physical_plan(TINY.encode(docs, 10)).splitlines()
@@ -54,7 +54,7 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
     decoded = evaluate(spark, TINY.decode, [[257, 195], [], None], "array<int>")
 
     assert decoded == [b"aab\xc3", b"", None]
-    with pytest.raises(Exception, match="no token has the id 999"):
+    with pytest.raises(Exception, match="999 out of bounds"):
         evaluate(spark, TINY.decode, [[999]], "array<int>")
 
 

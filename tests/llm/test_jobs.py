@@ -1,6 +1,7 @@
 """The jobs on whole tables: against their SQL, or by their accuracy on held-out rows."""
 
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -51,6 +52,16 @@ def test_job_reports_on_every_document(spark, training_data, job):
     assert {row.doc_id for row in result.collect()} == set(every_id)
 
 
+def test_token_digests_of_a_known_text(spark, training_data, tmp_path):
+    rows = [(number, "hello world" * (number % 2), None, None, None) for number in range(2000)]
+    data = with_rows(training_data, "documents", rows, tmp_path)
+
+    found = jobs.document_byte_pair_tokens(spark, data).drop("doc_id").distinct()
+
+    texts = [(0, b"", b""), (2, b"31373 995", b"hello world")]
+    assert_same_rows(found, [(n, *(sha256(x).hexdigest() for x in both)) for n, *both in texts])
+
+
 def test_quality_is_predicted_without_the_held_out_labels(spark, training_data, tmp_path):
     truth = by_id(training_data, "labels", "quality")
     flipped = [(i, label if fold_of(i, 5) else 1 - label, 0) for i, label in truth.items()]
