@@ -14,7 +14,7 @@ from sylvamix.runtime import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, rows_beside_clashes, with_clashes
 
 PIECES = "doc_id bigint, piece int, length bigint"
-SIGNS = [*"aB Σ1'.\n\t\x0b\x1c\x85\xa0é́漢🌲", "'s", "<|endoftext|>"]
+SIGNS = [*"aB Σ1'.~\n\t\x0b\x1c\x85\xa0é́漢🌲", "'s", "<|endoftext|>"]
 
 
 def pack_one_by_one(lengths, capacity):
