@@ -1,17 +1,27 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvamix.runtime import materialize_measured
+from sylvamix.runtime import materialize, materialize_counted, materialize_measured
+
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rewire `links` from a `high` to a `low` id until all lead to their component's smallest.
 
     That id has no row of its own. A node's neighbours are only ever aggregated, never gathered,
-    and the number of passes grows with the logarithm of the longest chain.
+    and the number of passes grows with the logarithm of the longest chain. Each task first
+    contracts a bounded share of the links by itself, which spares the first few passes.
     """
+    links, n_links = materialize_counted(links)
+    shares = links.repartition(n_links // LINKS_PER_TASK + 1)
+    links = materialize(shares.mapInArrow(_contract, links.schema))
     moved = True
     while moved:
         shortcut = links.join(_lowest_neighbours(links).toDF("low", "lowest"), "low", "left")
@@ -34,5 +44,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stars that connect the same nodes as the given links."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while ((found := roots[ends])[0] != found[1]).any():
+        np.minimum.at(roots, found.max(0), found.min(0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    is_leaf = nodes != nodes[roots]
+    yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots[is_leaf]]})
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))

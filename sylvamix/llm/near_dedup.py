@@ -87,7 +87,7 @@ class NearCopies:
         leader = F.explode(F.array_distinct("shared.leader")).alias("low")
         led = suspects.select(F.col("id").alias("high"), leader).where("high > low")
         links = self._confirmed(led, words).union(_exact_links(sketches))
-        classes = connected_components(materialize(links))
+        classes = connected_components(links)
 
         more, n_more = materialize_counted(self._links_across(classes, suspects, words))
         return connected_components(classes.union(more)) if n_more else classes

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sylvamix.llm import near_dedup
+from sylvamix.llm import components, near_dedup
 from sylvamix.llm.alignment import within_distance
 from sylvamix.llm.components import connected_components
 from sylvamix.llm.near_dedup import NearCopies
@@ -78,7 +78,9 @@ def test_sketches_notice_order_and_repetition(spark):
     assert np.mean(found[3] == found[4]) < 0.05
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [40, components.LINKS_PER_TASK])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = random.Random(0).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     links += [(900, leaf) for leaf in range(100, 400)]
