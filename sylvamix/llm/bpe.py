@@ -7,6 +7,7 @@ joined bytes have the lowest rank. A token's id is its rank.
 import base64
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,9 +24,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_SHARED_WORD_BYTES = 32
 WORDS_PER_SLOT = 4
-LONG_WORD_TOKENS = 256
+LONG_WORD_BYTES = 256
 SLOT_STRIDE = 40_503
 ROWS_PER_STEP = 256
+# A word is spelled in Latin-1, one sign for each of its bytes. This sign stands for no byte.
+CUT = "\u2702"
 
 # While a word is folded, a token is one number: the rank of its merge with the next token in the
 # high half and its own id in the low half. The smallest of these is the merge to make.
@@ -56,7 +59,8 @@ class BytePairCodec:
 
         The distinct words of all texts are counted, and the commonest `max_shared_words` are
         folded once and sent to every task. Any other word is folded where it stands. So no text
-        or token is shuffled, and the bound affects the time but never the result.
+        or token is shuffled, and the bound affects the time but never the result. A very long
+        word, as in scripts without blanks, is folded in parts that no merge can join.
         """
         # Naming a-z first changes no match, but spares most letters the lookup of their category.
         pattern = "(?U)" + self.pattern.replace(r"\p{L}+", r"[a-z\p{L}]+")
@@ -128,13 +132,13 @@ class BytePairCodec:
             def spliced(at: Column) -> Column:
                 before, merged, after = _id(tokens[at - 2]), _rank(best), _id(tokens[at + 1])
                 middle = F.array(paired(before, merged), paired(merged, after))
-                rest = F.slice(tokens, at + 2, LONG_WORD_TOKENS)
+                rest = F.slice(tokens, at + 2, LONG_WORD_BYTES)
                 return F.concat(F.slice(tokens, 1, at - 2), middle, rest)
 
             return bind(F.array_position(tokens, best).cast("int"), spliced)
 
         def merge_all(tokens: Column, best: Column) -> Column:
-            """Make the merge wherever it applies, so a long word takes a step per distinct rank."""
+            """Make the merge wherever it applies, so a long part takes a step per distinct rank."""
             spelled = F.array_join(tokens.cast("array<string>"), " ")
             pair, merged = F.format_string(r" %d \d+", best), F.format_string(" %d", _rank(best))
             replaced = F.split(F.regexp_replace(spelled, pair, merged), " ").cast("array<bigint>")
@@ -143,22 +147,42 @@ class BytePairCodec:
         def with_best(tokens: Column) -> Column:
             return F.struct(tokens.alias("tokens"), F.array_min(tokens).alias("best"))
 
-        def step(state: Column, _: Column) -> Column:
-            tokens, best = state["tokens"], state["best"]
-            is_short = F.size(tokens) <= LONG_WORD_TOKENS
-            merged = F.when(is_short, merge_first(tokens, best)).otherwise(merge_all(tokens, best))
-            return F.when(best >= NO_MERGE << ID_BITS, state).otherwise(bind(merged, with_best))
-
         def finish(state: Column) -> Column:
             inner = F.slice(state["tokens"], 2, F.size(state["tokens"]) - 2)
             return F.transform(inner, lambda token: _id(token).cast("int"))
 
-        def of_bytes(ids: Column) -> Column:
-            start = bind(bind(F.concat(edge, ids, edge), linked), with_best)
-            return F.aggregate(ids, start, step, finish)
+        def folded(spelled: Column, merge: Callable[[Column, Column], Column]) -> Column:
+            def step(state: Column, _: Column) -> Column:
+                merged = bind(merge(state["tokens"], state["best"]), with_best)
+                return F.when(state["best"] >= NO_MERGE << ID_BITS, state).otherwise(merged)
+
+            def of_bytes(ids: Column) -> Column:
+                start = bind(bind(F.concat(edge, ids, edge), linked), with_best)
+                return F.aggregate(ids, start, step, finish)
+
+            signs = F.split(spelled, "")
+            return bind(F.transform(signs, lambda sign: byte_ids[F.ascii(sign)]), of_bytes)
+
+        whole = F.decode(word.cast("binary"), "ISO-8859-1")
+        by_parts = F.flatten(F.transform(self._parts(whole), lambda part: folded(part, merge_all)))
+        is_short = F.octet_length(word) <= LONG_WORD_BYTES
+        return F.when(is_short, folded(whole, merge_first)).otherwise(by_parts)
+
+    def _parts(self, spelled: Column) -> Column:
+        """A word cut between any two bytes that are neighbours in no token, and so never merge."""
+        followers = [[] for _ in range(256)]
+        for left, right in sorted({pair for token in self.ranks for pair in pairwise(token)}):
+            followers[left].append(right)
+        table = constant(followers, "array<array<int>>")
+
+        def with_cuts(signs: Column) -> Column:
+            def marked(sign: Column, at: Column) -> Column:
+                may_join = F.array_contains(table[F.ascii(sign)], F.ascii(F.get(signs, at + 1)))
+                return F.when(~may_join, F.concat(sign, F.lit(CUT))).otherwise(sign)
+
+            return F.array_join(F.transform(signs, marked), "")
 
-        signs = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        return bind(F.transform(signs, lambda sign: byte_ids[F.ascii(sign)]), of_bytes)
+        return F.split(bind(F.split(spelled, ""), with_cuts), CUT)
 
 
 def map_ids(ids: Column, compute: Callable[[pa.Array], pa.Array], schema: str) -> Column:

@@ -1,10 +1,11 @@
 import random
+import string
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from sylvamix.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from sylvamix.llm.bpe import CUT, LONG_WORD_BYTES, SPLIT_PATTERN, BytePairCodec
 from sylvamix.llm.jobs import BYTE_RANKS_FILE, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, rows_beside_clashes, with_clashes
 from tests.support.expressions import evaluate
@@ -12,6 +13,7 @@ from tests.support.plans import physical_plan
 
 TINY = BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"aab": 257})
 PIECES = [*"aeth 0'.-\n\t\r\x00\x1c\x85\xa0 é漢🌲́", "  ", "'s", "'LL", "<|endoftext|>"]
+IDEOGRAPHS = [chr(code) for code in range(0x4E00, 0x9FA0)]
 
 
 @pytest.mark.parametrize("name", [BYTE_RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -19,6 +21,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
     draw, codec = random.Random(0), BytePairCodec.load(tokenizer_file(name))
     texts = ["".join(draw.choices(PIECES, k=draw.randrange(60))) for _ in range(300)]
     texts += [" " + "a" * 50_001, "=" * 777, "".join(draw.choices("acgt", k=3000)), " " * 5000]
+    lengths = [LONG_WORD_BYTES, LONG_WORD_BYTES + 1, 100_000]
+    texts += ["".join(draw.choices(string.ascii_lowercase, k=length)) for length in lengths]
+    texts += ["".join(draw.choices(IDEOGRAPHS, k=10_000)), CUT * 200, "\x00" * 300]
     rows = [*enumerate(texts), *ODD_ROWS]
 
     encoded = codec.encode(with_clashes(documents(spark, rows)), max_shared_words=5000)
