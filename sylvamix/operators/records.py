@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sylvamix.functions.columns import unpack
 from sylvamix.functions.fields import split_fields, to_numbers
 from sylvamix.functions.vectors import pick
-from sylvamix.runtime import materialize_measured
 from sylvamix.sources.output import Output
 
 OK = "ok"
@@ -67,9 +66,7 @@ def load_records(
     if strict:
         complaint = F.format_string("bad line (%s): %s", "outcome", "line")
         records = records.where(F.assert_true(is_ok(), complaint).isNull())
-    tally = Observation()
-    counts = [count.alias(name) for name, count in _line_counts().items()]
-    counted = _slimmed(records, source, parsed).observe(tally, *counts)
+    counted, tally = _counted(_slimmed(records, source, parsed))
     stored = output.table("records", counted, partition_by=["outcome"])
     output.report("line_counts", tally.get)
     return stored.select(*source, "outcome", *parsed)
@@ -78,14 +75,15 @@ def load_records(
 def quarantine(
     records: DataFrame, source: Sequence[str], parsed: Sequence[str], output: Output
 ) -> DataFrame:
-    """Write the bad lines to `rejected`, report `line_counts`, and return all records materialized.
+    """Write the bad lines to `rejected`, report `line_counts`, and return all records.
 
     The result has the `source` columns, the `outcome` and, for good lines, the `parsed` columns. It
-    can be read often without parsing any line again.
+    lies as Parquet in the shared folder, so a later pass reads only its columns and parses nothing.
     """
-    stored, counts = materialize_measured(_slimmed(records, source, parsed), **_line_counts())
+    counted, tally = _counted(_slimmed(records, source, parsed))
+    stored = Output.scratch(records.sparkSession).table("records", counted)
     output.table("rejected", stored.where(~is_ok()).drop(*parsed).hint("rebalance"))
-    output.report("line_counts", counts)
+    output.report("line_counts", tally.get)
     return stored.select(*source, "outcome", *parsed)
 
 
@@ -103,5 +101,8 @@ def _slimmed(records: DataFrame, source: Sequence[str], parsed: Sequence[str]) -
     return records.select(*source, "outcome", *typed, *evidence)
 
 
-def _line_counts() -> dict[str, Column]:
-    return {"accepted": F.count_if(is_ok()), "rejected": F.count_if(~is_ok())}
+def _counted(records: DataFrame) -> tuple[DataFrame, Observation]:
+    """`records`, and a tally of the good and bad ones that is taken while they are written."""
+    tally = Observation()
+    counts = F.count_if(is_ok()).alias("accepted"), F.count_if(~is_ok()).alias("rejected")
+    return records.observe(tally, *counts), tally

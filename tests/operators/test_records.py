@@ -1,6 +1,13 @@
-from sylvamix.operators.records import load_records, parse_records
+import json
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
+from sylvamix.operators.records import load_records, parse_records, screen
 from sylvamix.runtime import small_frame
 from sylvamix.sources.output import Output
+from tests.support.plans import physical_plan
 
 
 def parsed(spark, lines, **layout):
@@ -35,3 +42,17 @@ def test_strict_mode_accepts_clean_input(spark):
     loaded = load_records(records, ["id"], ["values"], Output.scratch(spark), strict=True)
 
     assert loaded.collect() == [(1, "ok", [4, 5])]
+
+
+@pytest.mark.parametrize(("good", "bad"), [(["4,5", "6"], ["x"]), ([], ["x"]), ([], [])])
+def test_screened_records_are_counted_and_read_by_column(spark, out, good, bad):
+    lines = small_frame(spark, enumerate(good + bad), "id int, line string").repartition(2)
+
+    kept = screen(parse_records(lines), ["id"], ["values"], Output(spark, out, "screening"))
+
+    ids = kept.select("id")
+    counts = json.loads(Path(out, "line_counts.json").read_text())
+    assert sorted(row.id for row in ids.collect()) == list(range(len(good)))
+    assert pq.read_table(f"{out}/rejected")["line"].to_pylist() == bad
+    assert counts == {"accepted": len(good), "rejected": len(bad)}
+    assert "ReadSchema: struct<id:int,outcome:string>" in physical_plan(ids)
