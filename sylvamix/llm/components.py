@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sylvamix.llm.frames import per_key
 from sylvamix.runtime import materialize, materialize_counted, materialize_measured
 
 LINKS_PER_TASK = 500_000
@@ -58,4 +59,4 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+    return per_key(links, "high", F.min("low").alias("lowest"))

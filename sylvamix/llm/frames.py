@@ -52,6 +52,16 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
     return joined.select(*neutral, "value").toDF(*rows.columns, name)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The `aggregates` of each `key`, for joining to rows in which some keys are very common.
+
+    Spark splits a hot key over several tasks only if a join shuffles both of its sides, and it
+    would spare a side that is grouped by just that key. So a bit of the key's hash groups too.
+    """
+    bit = unused_name("bit")
+    return rows.groupBy(key, (F.hash(key) < 0).alias(bit)).agg(*aggregates).drop(bit)
+
+
 def bounded_sample(frame: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """All rows if there are at most `limit`, or else about that many, drawn by their `key`."""
     draw = uniform(seed, key)

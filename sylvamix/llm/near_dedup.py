@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sylvamix.functions.columns import unpack
 from sylvamix.llm.alignment import aligned_cells, are_aligned, word_codes
 from sylvamix.llm.components import connected_components
-from sylvamix.llm.frames import fingerprint, look_up, unused_name, whole_text
+from sylvamix.llm.frames import fingerprint, look_up, per_key, unused_name, whole_text
 from sylvamix.llm.order_minhash import OrderMinHash
 from sylvamix.llm.text_arrays import owners_of
 from sylvamix.operators.batches import to_ragged
@@ -115,11 +115,10 @@ class NearCopies:
         )
         n_needed = F.greatest(F.size("buckets") - self.min_shared + 1, F.lit(0))
         members = ranked.withColumn("bucket", F.explode(F.slice("buckets", 1, n_needed)))
+        sizes = members.groupBy("bucket", "class_id").count()
+        main = F.max(F.struct("count", "class_id")).alias("main")
         mixed = (
-            members.groupBy("bucket", "class_id")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max(F.struct("count", "class_id")).alias("main"), F.count("*").alias("n"))
+            per_key(sizes, "bucket", main, F.count("*").alias("n"))
             .where(F.col("n") > 1)
             .select("bucket", F.col("main.class_id").alias("main"))
         )
@@ -159,7 +158,7 @@ def _node() -> Column:
 
 
 def _exact_links(sketches: DataFrame) -> DataFrame:
-    groups = sketches.groupBy("digest").agg(F.min("id").alias("low"), F.count("*").alias("n"))
+    groups = per_key(sketches, "digest", F.min("id").alias("low"), F.count("*").alias("n"))
     copies = sketches.join(groups.where(F.col("n") > 1), "digest")
     return copies.select(F.col("id").alias("high"), "low").where("high > low")
 
@@ -168,7 +167,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """Each distinct text that shares a bucket, with those buckets from smallest to largest."""
     texts = sketches.groupBy("digest", "n_words", "buckets").agg(F.min("id").alias("id"))
     entries = texts.select("id", "n_words", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+    buckets = per_key(entries, "bucket", F.count("*").alias("size"), F.min("id").alias("leader"))
     return (
         entries.join(buckets.where(F.col("size") > 1), "bucket")
         .groupBy("id", "n_words")
