@@ -17,7 +17,7 @@ from sylvamix.functions.columns import coarsely
 from sylvamix.functions.vectors import length, scaled_to_unit_length
 from sylvamix.operators.batches import to_matrix
 from sylvamix.operators.centers import MAX_CENTERS, Centers
-from sylvamix.operators.joins import tile
+from sylvamix.operators.joins import Lookup, tile
 from sylvamix.operators.ranking import top_per_group
 from sylvamix.runtime import collect_bounded, materialize
 
@@ -50,7 +50,7 @@ def nearest_neighbors(frame: DataFrame, key: str, top: int, n_probes: int = N_PR
     # Ties go to the lower key, so only the first rows of a direction can be anyone's neighbours.
     eligible = materialize(top_per_group(points, ["direction"], ["key"], top + 1))
     found = _probe(eligible, top + 1, n_probes).withColumnRenamed("key", "direction")
-    listed = points.select("key", "direction").join(found.drop("place"), "direction")
+    listed = Lookup.of(found.drop("place"), "direction").attach(points.select("key", "direction"))
     others = _best(listed.where(F.col("key") != F.col("neighbor")), top)
     return others.select(F.col("key").alias(key), "place", "neighbor", "cosine")
 
