@@ -9,13 +9,21 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sylvamix.llm.text_arrays import Words, bounds_of, by_occurrence, map_texts
+from sylvamix.llm.text_arrays import (
+    ODD_MULTIPLIER,
+    Ragged,
+    Words,
+    bounds_of,
+    count_common,
+    map_texts,
+)
 
 FIRST_MARGIN = 8
 MARGIN_GROWTH = 8
 WORDS_AT_ONCE = 2**20
 UNREACHABLE = 2**30
 ROUNDING = 1e-6
+RUN_SIZES = (1, 2, 3)
 
 # The words of a shorter and of a longer text.
 Pair = tuple[np.ndarray, np.ndarray]
@@ -32,6 +40,16 @@ def word_codes(text: Column) -> Column:
     return map_texts(text, encode, "binary")
 
 
+def word_count(codes: Column) -> Column:
+    """How many words some `word_codes` hold."""
+    return (F.octet_length(codes) / 4).cast("bigint")
+
+
+def fewest_words(n_words: Column, similarity: float) -> Column:
+    """The length below which no text reaches `similarity` with one of `n_words`."""
+    return n_words - F.floor(n_words * (1 - similarity) + ROUNDING)
+
+
 def are_aligned(left: Column, right: Column, similarity: float) -> Column:
     """Whether two `word_codes` reach `similarity`: 1 - edit distance / the longer one's words."""
 
@@ -46,23 +64,24 @@ def aligned_cells(
 ) -> np.ndarray:
     """The row and column of each wanted pair of `word_codes` that reaches `similarity`.
 
-    Pairs with too few words in common, as most are, are dismissed at the cost of one lookup each.
+    Most pairs are dismissed in bulk by bounds that lose none: an edit changes the length by at
+    most one word, and spoils at most n of the longer text's runs of n words.
     """
-    texts = _decoded(rows) + _decoded(columns)
-    bounds = bounds_of(np.array([len(text) for text in texts]))
-    labelled = by_occurrence(np.concatenate(texts).astype(np.uint64) << 32, bounds)
-    numbered = np.split(np.unique(labelled, return_inverse=True)[1], bounds[1:-1])
-    is_own, cells = np.zeros(len(labelled), bool), []
-    for row in np.flatnonzero(is_wanted.any(1)):
-        is_own[own := numbered[row]] = True
-        for column in np.flatnonzero(is_wanted[row]):
-            other = numbered[len(rows) + column]
-            longer = max(len(own), len(other))
-            if longer - np.count_nonzero(is_own[other]) <= _limit(longer, similarity):
-                cells.append((row, column))
-        is_own[own] = False
-    pairs = ((texts[row], texts[len(rows) + column]) for row, column in cells)
-    return np.array(cells, int).reshape(-1, 2)[_reach(pairs, similarity)]
+    down, across = _decoded(rows), _decoded(columns)
+    heights, widths = np.ix_([len(text) for text in down], [len(text) for text in across])
+    longer = np.maximum(heights, widths)
+    limits = _limit(longer, similarity)
+    is_open = is_wanted & (abs(heights - widths) <= limits)
+    for size in RUN_SIZES:
+        own, other = np.flatnonzero(is_open.any(1)), np.flatnonzero(is_open.any(0))
+        # So few pairs are cheaper to decide one by one.
+        if is_open.sum() <= len(own) + len(other):
+            break
+        runs = _runs([down[at] for at in own], size), _runs([across[at] for at in other], size)
+        block = np.ix_(own, other)
+        is_open[block] &= longer[block] - size + 1 - count_common(*runs) <= size * limits[block]
+    cells = np.argwhere(is_open)
+    return cells[_reach(((down[row], across[column]) for row, column in cells), similarity)]
 
 
 def within_distance(pairs: list[Pair], limits: list[int]) -> np.ndarray:
@@ -95,13 +114,27 @@ def _decoded(codes: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(text.as_buffer(), np.uint32) for text in codes]
 
 
-def _limit(n_words: int, similarity: float) -> int:
-    return int(n_words * (1 - similarity) + ROUNDING)
+def _runs(texts: list[np.ndarray], size: int) -> Ragged:
+    """A hash of every `size` words in a row, plus the number of equal ones before it."""
+    labelled = []
+    for text in texts:
+        hashes = np.zeros(max(len(text) - size + 1, 0), np.uint64)
+        for step in range(size):
+            hashes = (hashes + text[step : step + len(hashes)]) * ODD_MULTIPLIER
+        hashes.sort()
+        n_before = np.arange(len(hashes)) - hashes.searchsorted(hashes)
+        labelled.append(hashes + n_before.astype(np.uint64))
+    return np.concatenate(labelled), bounds_of(np.array([len(runs) for runs in labelled]))
+
+
+def _limit(n_words: np.ndarray, similarity: float) -> np.ndarray:
+    return (n_words * (1 - similarity) + ROUNDING).astype(int)
 
 
 def _reach(pairs: Iterable[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
     ordered = [sorted(pair, key=len) for pair in pairs]
-    return within_distance(ordered, [_limit(len(longer), similarity) for _, longer in ordered])
+    limits = _limit(np.array([len(longer) for _, longer in ordered]), similarity)
+    return within_distance(ordered, limits.tolist())
 
 
 def _alike(pairs: dict[int, Pair], margin: int) -> list[tuple[int, ...]]:

@@ -1,9 +1,9 @@
 """Classes of near copies: candidates by Order MinHash, each confirmed by banded alignment.
 
 1. Equal texts are linked by their fingerprint, and one of them stands for all.
-2. Texts that agree in a sketch share a bucket. Each is aligned with its buckets' smallest ids,
-   which settles a group of any size with a few alignments per member.
-3. Texts that are still in different classes, and agree in enough sketches, are aligned as well.
+2. Texts that agree in a sketch share a bucket, which its smallest id leads. Each is aligned with
+   its commonest leaders, which settles a group of any size with a few alignments per member.
+3. Any two texts that share a bucket and are still in different classes are aligned as well.
 
 No bucket is capped or skipped, and no task is handed a whole one.
 """
@@ -16,17 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import unpack
-from sylvamix.llm.alignment import aligned_cells, are_aligned, word_codes
+from sylvamix.llm.alignment import aligned_cells, are_aligned, fewest_words, word_codes, word_count
 from sylvamix.llm.components import connected_components
 from sylvamix.llm.frames import fingerprint, look_up, per_key, unused_name, whole_text
 from sylvamix.llm.order_minhash import OrderMinHash
-from sylvamix.llm.text_arrays import owners_of
+from sylvamix.llm.text_arrays import count_common
 from sylvamix.operators.batches import to_ragged
-from sylvamix.operators.joins import tile
-from sylvamix.runtime import materialize, materialize_counted
+from sylvamix.runtime import materialize, materialize_counted, shuffle_partitions
 from sylvamix.sources.output import Output
 
 TEXTS_PER_TILE = 200
+# This only divides the work between steps 2 and 3; the classes do not depend on it.
+LEADERS_TRIED_FIRST = 3
 FIRST_MADE_UP_ID = 2**62
 
 
@@ -37,9 +38,7 @@ class NearCopies:
     Case and ASCII punctuation are ignored; a text without words is linked only to its exact
     copies. A class holds all documents that links connect, and takes the smallest `doc_id`.
 
-    No link is false. Every linked pair that agrees in `min_shared` sketches ends in one class. By
-    default that misses about one in a million of those that share 80% of their k-mers. Pairs
-    that agree in fewer are still found whenever one of the two leads a common bucket.
+    No link is false, and every linked pair that agrees in any sketch ends in one class.
 
     Rows that share an id are one document, which is linked by any of its texts. A row without an
     id is given a very large one, made from its text.
@@ -47,7 +46,6 @@ class NearCopies:
 
     similarity: float = 0.8
     hashing: OrderMinHash = OrderMinHash()
-    min_shared: int = 8
 
     def mark(self, docs: DataFrame) -> DataFrame:
         """Add each row's `class_id`. A document without near copies is a class of its own."""
@@ -84,7 +82,7 @@ class NearCopies:
         """Each document that is not the smallest of its class as `high`, and that one as `low`."""
         suspects = materialize(_shared_buckets(sketches))
         words = _words_of(docs, suspects)
-        leader = F.explode(F.array_distinct("shared.leader")).alias("low")
+        leader = F.explode(_commonest(F.col("shared.leader"), LEADERS_TRIED_FIRST)).alias("low")
         led = suspects.select(F.col("id").alias("high"), leader).where("high > low")
         links = self._confirmed(led, words).union(_exact_links(sketches))
         classes = connected_components(links)
@@ -101,55 +99,90 @@ class NearCopies:
         )
 
     def _links_across(self, classes: DataFrame, suspects: DataFrame, words: DataFrame) -> DataFrame:
-        """Links between the classes of any two texts that agree in `min_shared` sketches and align.
+        """Links between the classes of any two texts that share a bucket and align.
 
-        The smallest bucket of such a pair is followed, in both texts, by at least `min_shared` - 1
-        larger ones. So every text may leave out that many of its largest, which is where common
-        passages end up, and no pair is lost. Nor is a bucket's main class compared with itself.
-        What remains is cut into tiles of bounded size, and only links leave a tile.
+        Each text lies in one strip of bounded size, and a tile is a pair of strips. So two texts
+        meet once, however many buckets they share, and only links leave a tile.
         """
-        ranked = suspects.join(classes.toDF("id", "lowest"), "id", "left").select(
-            "id",
-            F.coalesce("lowest", "id").alias("class_id"),
-            F.col("shared.bucket").alias("buckets"),
+        texts = materialize(_in_strips(materialize(_contested(classes, suspects))))
+        counted = words.withColumn("n_words", word_count(F.col("words")))
+        seats = (
+            texts.join(_partner_strips(texts, self.similarity), ["id", "n_words"])
+            .join(counted, ["id", "n_words"])
+            .select("class_id", "buckets", "words", "strip", F.explode("partners").alias("partner"))
+            .withColumn("first", F.least("strip", "partner"))
+            .withColumn("second", F.greatest("strip", "partner"))
+            .repartition(shuffle_partitions(texts), "first", "second")
         )
-        n_needed = F.greatest(F.size("buckets") - self.min_shared + 1, F.lit(0))
-        members = ranked.withColumn("bucket", F.explode(F.slice("buckets", 1, n_needed)))
-        sizes = members.groupBy("bucket", "class_id").count()
-        main = F.max(F.struct("count", "class_id")).alias("main")
-        mixed = (
-            per_key(sizes, "bucket", main, F.count("*").alias("n"))
-            .where(F.col("n") > 1)
-            .select("bucket", F.col("main.class_id").alias("main"))
-        )
-        contested = materialize(members.join(mixed, "bucket").join(words, "id"))
-        # Both sides stem from one table, and need columns of their own to be grouped together.
-        outsiders = contested.where(F.col("class_id") != F.col("main")).toDF(*contested.columns)
-        left, right = tile(outsiders, contested, "bucket", TEXTS_PER_TILE)
-        tiles = left.groupBy("bucket", "tile").cogroup(right.groupBy("bucket", "tile"))
-        return tiles.applyInArrow(lambda a, b: self._tile_links(a, b), "high bigint, low bigint")
-
-    def _tile_links(self, outsiders: pa.Table, members: pa.Table) -> pa.Table:
-        own, other = outsiders["class_id"].to_numpy(), members["class_id"].to_numpy()
-        is_wanted = (other == members["main"].to_numpy()) | (own[:, None] < other)
-        if is_wanted.any():
-            n_shared, n_smaller = _count_common_buckets(outsiders, members)
-            is_wanted &= (n_shared >= self.min_shared) & (n_smaller == 0)
-        cells = np.empty((0, 2), int)
-        if is_wanted.any():
-            cells = aligned_cells(outsiders["words"], members["words"], is_wanted, self.similarity)
+        tiles = seats.groupBy("first", "second")
+        return tiles.applyInArrow(lambda tile: self._tile_links(tile), "high bigint, low bigint")
+
+    def _tile_links(self, tile: pa.Table) -> pa.Table:
+        strips = tile["strip"].to_numpy()
+        left, right = tile.filter(strips == strips.min()), tile.filter(strips == strips.max())
+        own, other = left["class_id"].to_numpy(), right["class_id"].to_numpy()
+        is_wanted = own[:, None] < other if len(left) == len(tile) else own[:, None] != other
+        is_wanted &= count_common(to_ragged(left["buckets"]), to_ragged(right["buckets"])) > 0
+        cells = aligned_cells(left["words"], right["words"], is_wanted, self.similarity)
         low, high = np.unique(np.sort([own[cells[:, 0]], other[cells[:, 1]]], axis=0), axis=1)
         return pa.table({"high": high, "low": low})
 
 
-def _count_common_buckets(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """How many buckets each two texts share, and how many of those rank before the tile's own."""
-    buckets, bounds = to_ragged(pa.chunked_array(left["buckets"].chunks + right["buckets"].chunks))
-    owners, columns = owners_of(bounds), np.unique(buckets, return_inverse=True)[1]
-    is_smaller = np.cumsum(buckets == left["bucket"][0].as_py()) == owners
-    held = np.zeros((2, len(bounds) - 1, columns.max() + 1), np.float32)
-    held[0, owners, columns], held[1, owners, columns] = 1, is_smaller
-    return tuple(side[: len(left)] @ side[len(left) :].T for side in held)
+def _commonest(values: Column, n_kept: int) -> Column:
+    """The `n_kept` commonest entries of an array, the smaller first among equally common ones."""
+
+    def ranked(value: Column) -> Column:
+        return F.struct(F.size(F.array_remove(values, value)).alias("rest"), value.alias("value"))
+
+    return F.slice(F.sort_array(F.transform(F.array_distinct(values), ranked)), 1, n_kept)["value"]
+
+
+def _contested(classes: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each text with the `buckets` that hold other classes too, and the `leader` of the largest."""
+    members = suspects.join(classes.toDF("id", "lowest"), "id", "left").select(
+        "id", "n_words", F.coalesce("lowest", "id").alias("class_id"), F.inline("shared")
+    )
+    is_mixed = (F.min("class_id") < F.max("class_id")).alias("is_mixed")
+    largest = F.max(F.struct("size", "leader"))
+    return (
+        members.join(per_key(members, "bucket", is_mixed).where("is_mixed"), "bucket")
+        .groupBy("id", "n_words", "class_id")
+        .agg(F.collect_list("bucket").alias("buckets"), largest["leader"].alias("leader"))
+    )
+
+
+def _in_strips(texts: DataFrame) -> DataFrame:
+    """Add a `strip`, in which texts lie beside those of the same leader and a similar length."""
+    place = F.monotonically_increasing_id()
+    placed = texts.orderBy("leader", "n_words", "id").withColumn("strip", place)
+    return placed.withColumn("strip", F.col("strip") - F.col("strip") % TEXTS_PER_TILE)
+
+
+def _partner_strips(texts: DataFrame, similarity: float) -> DataFrame:
+    """For each text, the strips where one of its buckets has another class and a fitting length."""
+
+    def could_link(span: Column) -> Column:
+        return (
+            ((span["lowest"] != F.col("class_id")) | (span["highest"] != F.col("class_id")))
+            & (span["longest"] >= fewest_words(F.col("n_words"), similarity))
+            & (span["fewest"] <= F.col("n_words"))
+        )
+
+    members = texts.select("id", "n_words", "class_id", "strip", F.explode("buckets").alias("key"))
+    spans = members.groupBy("key", "strip").agg(
+        F.min("class_id").alias("lowest"),
+        F.max("class_id").alias("highest"),
+        F.min(fewest_words(F.col("n_words"), similarity)).alias("fewest"),
+        F.max("n_words").alias("longest"),
+    )
+    listed = per_key(spans, "key", F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
+    fitting = F.filter("spans", could_link)["strip"].alias("strips")
+    return (
+        members.join(listed, "key")
+        .select("id", "n_words", fitting)
+        .groupBy("id", "n_words")
+        .agg(F.array_distinct(F.flatten(F.collect_set("strips"))).alias("partners"))
+    )
 
 
 def _node() -> Column:

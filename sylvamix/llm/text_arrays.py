@@ -13,9 +13,13 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2**19
 CHUNK_ROWS = 1024
+VALUES_AT_ONCE = 4096
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 
+# Values laid end to end, and the bounds between the texts that they belong to.
+Ragged = tuple[np.ndarray, np.ndarray]
+
 
 def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], schema: str | DataType
@@ -73,6 +77,27 @@ def by_occurrence(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return scrambled(hashes + before)
 
 
+def count_common(left: Ragged, right: Ragged) -> np.ndarray:
+    """How many distinct values each text on the left has in common with each on the right."""
+    n_left, n_right, split = len(left[1]) - 1, len(right[1]) - 1, len(left[0])
+    values, numbers = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
+    is_held = np.zeros((2, len(values)), bool)
+    is_held[0, numbers[:split]] = is_held[1, numbers[split:]] = True
+    on_both = is_held.all(0)
+    kept = on_both[numbers]
+    owners = np.concatenate([owners_of(left[1]), owners_of(right[1]) + n_left])[kept]
+    columns, n_columns = (on_both.cumsum() - 1)[numbers[kept]], int(on_both.sum())
+
+    counts = np.zeros((n_left, n_right), np.int64)
+    for start in range(0, n_columns, VALUES_AT_ONCE):
+        stop = min(start + VALUES_AT_ONCE, n_columns)
+        within = np.flatnonzero((columns >= start) & (columns < stop))
+        held = np.zeros((n_left + n_right, stop - start), np.float32)
+        held[owners[within], columns[within] - start] = 1
+        counts += (held[:n_left] @ held[n_left:].T).astype(np.int64)
+    return counts
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts in order: a hash, the bytes it spans, and the bounds of each text."""

@@ -37,6 +37,14 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def replaced(text: str, n_words: int, seed: int) -> str:
+    """`text` with exactly `n_words` of its words, anywhere in it, replaced by new ones."""
+    draw, words = random.Random(f"replaced {seed}"), text.split()
+    for at in draw.sample(range(len(words)), n_words):
+        words[at] = f"new{draw.randrange(10**9)}"
+    return " ".join(words)
+
+
 LONG_TEXT = "\n".join(prose(seed, 50) for seed in range(1000, 4000))
 ODD_ROWS = [
     (901, None),

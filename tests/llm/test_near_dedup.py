@@ -2,13 +2,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sylvamix.llm import components, near_dedup
-from sylvamix.llm.alignment import within_distance
+from sylvamix.llm.alignment import aligned_cells, within_distance
 from sylvamix.llm.components import connected_components
 from sylvamix.llm.near_dedup import NearCopies
 from sylvamix.llm.order_minhash import OrderMinHash
@@ -19,6 +20,7 @@ from tests.llm.corpora import (
     documents,
     edited,
     prose,
+    replaced,
     rows_beside_clashes,
     with_clashes,
 )
@@ -65,6 +67,26 @@ def test_banded_alignment_decides_exactly_at_the_limit(draw):
     assert not within_distance(pairs, (distances - 1).tolist()).any()
 
 
+@pytest.mark.parametrize("n_distinct", [2, 4, 50])
+def test_bounds_dismiss_no_pair_that_aligns(n_distinct):
+    draw = random.Random(n_distinct)
+    base = draw.choices(range(n_distinct), k=30)
+    texts = [
+        [word if draw.random() < 0.9 else draw.randrange(n_distinct) for word in base[cut:]]
+        for cut in [*draw.choices(range(9), k=40), 28, 28, 29, 29]
+    ]
+    codes = pa.array([np.array(text, np.uint32).tobytes() for text in texts])
+
+    found = aligned_cells(codes, codes, np.ones((len(texts), len(texts)), bool), 0.8)
+
+    assert found.tolist() == [
+        [row, column]
+        for row, a in enumerate(texts)
+        for column, b in enumerate(texts)
+        if edit_distance(a, b) <= max(len(a), len(b)) // 5
+    ]
+
+
 def test_sketches_notice_order_and_repetition(spark):
     first, second = prose(1, 400), prose(2, 400)
     texts = [f"{first} {second}", f"{first.upper()}\n{second}", f"{second} {first}"]
@@ -111,6 +133,24 @@ def test_links_are_found_behind_a_leader_that_matches_nothing(spark, monkeypatch
     assert classes_of(spark, texts) == classes_by_hand(texts) == [*range(40), 39]
 
 
+def test_edited_pairs_that_share_few_buckets_are_found_behind_leaders(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TEXTS_PER_TILE", 10)
+    passages = [prose(seed, 60) for seed in range(10)]
+    texts = [f"{passages[seed % 10]} {prose(seed, 25, 'bb')}" for seed in range(390)]
+    texts += passages + [replaced(passage, 6, seed) for seed, passage in enumerate(passages)]
+    docs, hashing = documents(spark, enumerate(texts)), OrderMinHash(n_sketches=32)
+
+    marked = sorted(NearCopies(hashing=hashing).mark(docs).collect())
+
+    sketched = sorted(docs.select("doc_id", hashing.sketch(F.col("text"))["buckets"]).collect())
+    buckets = np.array([row[1] for row in sketched])
+    n_shared = (buckets[390:400] == buckets[400:]).sum(1)
+    assert np.count_nonzero((n_shared > 0) & (n_shared < 8)) >= 5
+    copies = [390 + at if n else 400 + at for at, n in enumerate(n_shared)]
+    assert [row.class_id for row in marked[400:]] == copies
+    assert [row.class_id for row in marked[:400]] == list(range(400))
+
+
 def test_a_large_group_costs_few_alignments_and_a_passage_links_nothing(spark, monkeypatch):
     aligned, confirm = [], NearCopies._confirmed
 
