@@ -38,7 +38,9 @@ class NearCopies:
     Case and ASCII punctuation are ignored; a text without words is linked only to its exact
     copies. A class holds all documents that links connect, and takes the smallest `doc_id`.
 
-    No link is false, and every linked pair that agrees in any sketch ends in one class.
+    No link is false, and every linked pair that agrees in any sketch ends in one class. By default
+    that is nearly every pair with 15% of the words changed at random, and 98 to 99 in 100 with 20%.
+    Texts of a few dozen words have fewer k-mers to spare, and are missed more often.
 
     Rows that share an id are one document, which is linked by any of its texts. A row without an
     id is given a very large one, made from its text.

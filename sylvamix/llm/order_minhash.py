@@ -21,12 +21,13 @@ class OrderMinHash:
     """`n_sketches` sketches of a text, each of `n_picks` k-mers of `k` words.
 
     Texts that share the part j of their k-mers, in the same order, agree in a sketch with a
-    chance of about j ** n_picks.
+    chance of about j ** n_picks. The defaults suit texts with a fifth of their words changed at
+    random: j is then 0.19, and 99 in 100 such pairs of long texts agree in at least one sketch.
     """
 
     k: int = 5
     n_picks: int = 2
-    n_sketches: int = 32
+    n_sketches: int = 128
     seed: int = DEFAULT_SEED
 
     def sketch(self, text: Column) -> Column:

@@ -151,6 +151,18 @@ def test_edited_pairs_that_share_few_buckets_are_found_behind_leaders(spark, mon
     assert [row.class_id for row in marked[:400]] == list(range(400))
 
 
+def test_copies_with_scattered_edits_are_found_up_to_the_threshold(spark):
+    originals = [prose(seed, 200) for seed in range(900)]
+    n_edits = [20] * 300 + [30] * 300 + [40] * 300
+    copies = [replaced(originals[seed], n_edits[seed], seed) for seed in range(900)]
+
+    classes = np.array(classes_of(spark, originals + copies))
+
+    assert classes[:900].tolist() == list(range(900))
+    recalls = (classes[900:] == classes[:900]).reshape(3, 300).mean(1)
+    assert (recalls >= [1, 0.99, 0.97]).all(), recalls
+
+
 def test_a_large_group_costs_few_alignments_and_a_passage_links_nothing(spark, monkeypatch):
     aligned, confirm = [], NearCopies._confirmed
 
