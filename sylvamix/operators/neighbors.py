@@ -1,8 +1,9 @@
 """The nearest neighbours, by cosine, of every row among all rows of short dense vectors.
 
 Space is cut into cells of a few hundred directions around pivot rows. A direction first searches
-its own cell, which bounds how far away its neighbours can be. It then probes a fixed number of the
-cells whose border is nearer than that, so the pairs scored grow in proportion to the rows.
+its own cell, which bounds how far away its neighbours can be. It then probes the cells whose
+border is nearer than that: all of them for an exact result, or a fixed number so that the pairs
+scored grow in proportion to the rows.
 """
 
 import math
@@ -37,11 +38,13 @@ def has_direction() -> Column:
     return length("features") > MIN_LENGTH
 
 
-def nearest_neighbors(frame: DataFrame, key: str, top: int, n_probes: int = N_PROBES) -> DataFrame:
+def nearest_neighbors(
+    frame: DataFrame, key: str, top: int, n_probes: int | None = N_PROBES
+) -> DataFrame:
     """For each unique `key`, the `top` others whose `features` point most nearly the same way.
 
     One row per `key` and `place`, with the `neighbor` and its exact `cosine`. Rows that point the
-    same way are searched for once. With as many probes as cells, no neighbour is missed.
+    same way are searched for once. If `n_probes` is None, no neighbour is missed.
     """
     unit = scaled_to_unit_length("features").alias("features")
     rounded = F.transform("features", lambda entry: coarsely(entry, DECIMALS).cast("bigint"))
@@ -55,7 +58,7 @@ def nearest_neighbors(frame: DataFrame, key: str, top: int, n_probes: int = N_PR
     return others.select(F.col("key").alias(key), "place", "neighbor", "cosine")
 
 
-def _probe(points: DataFrame, top: int, n_probes: int) -> DataFrame:
+def _probe(points: DataFrame, top: int, n_probes: int | None) -> DataFrame:
     """For each `direction` as the `key`, the `top` points nearest to it, its own included."""
     is_first = F.col("place") == 1
     n_cells = math.ceil(points.count() / ROWS_PER_CELL)
@@ -71,7 +74,7 @@ def _probe(points: DataFrame, top: int, n_probes: int) -> DataFrame:
     nearby = materialize(_best(at_home, top))
     floors = nearby.where(F.col("place") == top).select("key", F.col("cosine").alias("floor"))
     floored = searchers.join(floors, "key", "left").fillna(-1.0, ["floor"])
-    visits = materialize(_visits(floored, pivots, n_probes))
+    visits = materialize(_visits(floored, pivots, len(pivots) if n_probes is None else n_probes))
     return _best(nearby.drop("place").union(_search(visits, residents, top)), top)
 
 
@@ -98,7 +101,8 @@ def _visits(homes: DataFrame, pivots: Centers, n_probes: int) -> DataFrame:
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = SCORES_PER_BLOCK // len(pivots)
+            per_row = max(len(pivots), min(n_probes, len(pivots)) * pivots.width)
+            step = math.ceil(SCORES_PER_BLOCK / per_row)
             yield from (plan_block(batch.slice(at, step)) for at in range(0, len(batch), step))
 
     return homes.mapInArrow(plan, homes.schema)

@@ -7,7 +7,7 @@ from sylvamix.datasets import wiki
 from sylvamix.operators.concepts import Concepts
 from sylvamix.operators.document_groups import class_affinities, cluster_by_angle
 from sylvamix.operators.kmeans import MAX_ITERATIONS
-from sylvamix.operators.neighbors import N_PROBES, has_direction, nearest_neighbors
+from sylvamix.operators.neighbors import has_direction, nearest_neighbors
 from sylvamix.operators.ranking import top_per_group
 from sylvamix.operators.sampling import in_sample
 from sylvamix.operators.similarity import Hashing, similar_pairs
@@ -93,14 +93,14 @@ def wiki_related_terms(
     *,
     n_concepts: int = 20,
     top: int = 10,
-    n_probes: int = N_PROBES,
+    n_probes: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give every term the terms closest to it, by cosine, in the space of the latent concepts.
 
-    A term searches its own cell of that space and at most `n_probes` others, which finds well over
-    nine in ten of the closest. A term that has no part in any concept has no direction there and
-    gets no rows; their number is reported in `term_counts`.
+    The search is exact: a term visits every cell of that space that could hold a closer one. Giving
+    `n_probes` limits those visits, which is faster but misses terms. A term that has no part in any
+    concept has no direction there and gets no rows; their number is reported in `term_counts`.
     """
     space = TermSpace.of(wiki.read_corpus(spark, data), "page_id")
     positions = Concepts.fit(space, n_concepts, seed).term_positions()

@@ -182,6 +182,23 @@ def test_related_terms_match_comparing_all_pairs(spark, data, matrix, out):
     assert np.mean(np.array(shortfalls) < 1e-6) > 0.95
 
 
+def test_related_terms_are_exact_where_terms_do_not_cluster(spark, data, out, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(2000, 20))
+    named = [(str(number), point) for number, point in enumerate(points.tolist())]
+    positions = spark.createDataFrame(named, "term string, features array<double>")
+    monkeypatch.setattr(topics.Concepts, "term_positions", lambda self: positions)
+    monkeypatch.setattr("sylvamix.operators.neighbors.ROWS_PER_CELL", 50)
+
+    rows = topics.wiki_related_terms(spark, data, out).collect()
+
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    closest = np.argsort(-unit @ unit.T)[:, 1:11]
+    found = np.full(closest.shape, -1)
+    for row in rows:
+        found[int(row.term), row.place - 1] = int(row.related_term)
+    assert len(rows) == closest.size and (found == closest).all()
+
+
 def test_page_clusters_follow_the_categories(spark, training_data):
     rows = topics.wiki_page_clusters(spark, training_data).dropna().collect()
 
