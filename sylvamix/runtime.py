@@ -76,6 +76,15 @@ def partition_count(frame: DataFrame) -> int:
     return frame.rdd.getNumPartitions()
 
 
+def split_count(frame: DataFrame) -> int:
+    """Into how many splits the main input of `frame` is cut, which is its first. No job is run.
+
+    Asking a frame with a join or a shuffle for its own partitions would compute those at once.
+    """
+    main_input = frame._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return main_input.execute().getNumPartitions()
+
+
 def task_slots(frame: DataFrame) -> int:
     """How many tasks the cluster behind `frame` runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism
@@ -88,7 +97,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan has too few splits to keep the cores busy."""
-    return 2 * partition_count(scan) <= task_slots(scan)
+    return 2 * split_count(scan) <= task_slots(scan)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -103,7 +112,7 @@ def spread_by(
 
     Rows are shrunk before they are exchanged, unless that would leave the work to a few cores.
     """
-    n_partitions = max(task_slots(scan), partition_count(scan))
+    n_partitions = max(task_slots(scan), split_count(scan))
     if is_narrow(scan):
         return shrink(scan.repartition(n_partitions, key))
     return shrink(scan).repartition(n_partitions, key)

@@ -24,6 +24,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """`path` with the scheme and authority under which Spark would look for it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def first_data_file(self, path: str) -> str | None:
         """The name of one file at or below `path` that Spark would read, if there is any."""
         system, location = self._locate(path)
