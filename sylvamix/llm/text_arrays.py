@@ -54,6 +54,26 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.arange(len(bounds) - 1).repeat(np.diff(bounds))
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of some non-null texts, end to end, and the bounds between them."""
+    _, offsets, data = texts.buffers()
+    kind = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
+    bounds = np.frombuffer(offsets, kind, texts.offset + len(texts) + 1)
+    bounds = bounds[texts.offset :].astype(np.int64)
+    return bytes(memoryview(data or b"")[bounds[0] : bounds[-1]]), bounds - bounds[0]
+
+
+def byte_mask(data: bytes, members: bytes) -> np.ndarray:
+    """Whether each byte of `data` is one of the `members`."""
+    return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
+
+
+def slices_of(data: bytes, cuts: np.ndarray) -> pa.Array:
+    """The texts between neighbouring `cuts` of UTF-8 `data`, which is not copied."""
+    offsets = pa.py_buffer(cuts.astype(np.int32))
+    return pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
+
+
 def joined_lines(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """All texts in UTF-8, each followed by a line break, and the bounds between them."""
     raw = texts.cast(pa.large_binary())
