@@ -1,4 +1,4 @@
-"""Each corpus operator applied to whole tables, with a row of results per document.
+"""Each corpus operator applied to whole tables, with a row per document, word or phrase.
 
 `data` holds `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `quality`) and
 `embeddings` (`vec_id`, `embedding`). Texts and token ids are reported by their digests.
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.llm.bpe import BytePairCodec, map_ids
+from sylvamix.llm.collocations import Collocations
 from sylvamix.llm.exact_dedup import mark_copies
 from sylvamix.llm.frames import whole_text
 from sylvamix.llm.language import LanguageProfiles
@@ -23,15 +24,19 @@ from sylvamix.llm.near_dedup import NearCopies
 from sylvamix.llm.packing import pack
 from sylvamix.llm.quality import QualityClassifier
 from sylvamix.llm.sharding import assign_shards, record_size
+from sylvamix.llm.spelling import SpellingVariants, words_of
+from sylvamix.llm.token_files import read_token_documents, write_token_files
 from sylvamix.llm.token_pieces import token_pieces
 from sylvamix.llm.top_k import InnerProductSearch, quantized
 from sylvamix.runtime import spread
+from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs, table_path
 
 MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -146,6 +151,39 @@ def document_sequences(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def spelling_variants(
+    spark: SparkSession, data: Inputs, min_length: int = 5, min_count: int = 3, min_ratio: float = 2
+) -> DataFrame:
+    """Link each word to a much commoner spelling one edit away, and follow the links to a root."""
+    words = words_of(read_corpus(spark, data, "documents"))
+    return SpellingVariants(min_length, min_count, min_ratio).group(words)
+
+
+def document_token_files(
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    tokenizer: str = BYTE_TOKENIZER_FILE,
+    sequence_length: int = SEQUENCE_TOKENS,
+) -> DataFrame:
+    """Write the token ids of all documents as Arrow files under `out`, and read them back.
+
+    One row per document found there: its `start` among all ids, `n_tokens` and their checksum.
+    """
+    folder = Output(spark, out, "document_token_files").folder
+    docs = spark.read.parquet(table_path(data, "documents"))
+    write_token_files(docs, folder, tokenizer_file(tokenizer), sequence_length, END_OF_DOCUMENT)
+    stored = read_token_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(
+    spark: SparkSession, data: Inputs, max_words: int = 5, min_count: int = 100, n_best: int = 2000
+) -> DataFrame:
+    """Rank each language's common phrases by how strongly their weakest cut holds together."""
+    return Collocations(max_words, min_count).best(read_corpus(spark, data, "documents"), n_best)
+
+
 def _decimal_digests(ids: pa.Array) -> pa.Array:
     spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), " ")
     return pa.array(hashlib.sha256(text.as_buffer()).hexdigest() for text in spelled)

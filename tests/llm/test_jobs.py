@@ -23,6 +23,7 @@ COLUMNS = {
     jobs.document_licenses: "doc_id bigint, licenses array<string>, suspected array<string>",
     jobs.document_sequences: "doc_id bigint, piece int, start bigint, length bigint, "
     "ids_crc32 bigint, sequence_id bigint, offset bigint",
+    jobs.document_token_files: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
 }
 
 
@@ -35,7 +36,14 @@ def fold_of(doc_id, n_folds):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.document_copies, jobs.document_repeated_lines, jobs.embedding_neighbors]
+    "job",
+    [
+        jobs.document_copies,
+        jobs.document_repeated_lines,
+        jobs.embedding_neighbors,
+        jobs.spelling_variants,
+        jobs.phrase_collocations,
+    ],
 )
 def test_job_matches_its_sql(spark, training_data, job):
     database = Database(training_data, ["documents", "embeddings"])
