@@ -1,28 +1,13 @@
 """Documents as pieces of token ids that each fit into a training sequence."""
 
-from collections.abc import Callable, Iterator
-from pathlib import Path
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from sylvamix.llm.frames import whole_text
-from sylvamix.llm.text_arrays import chunks
-
-ID_BYTES = 4
-BYTES_AT_ONCE = 20 * 2**20
-WORDS_PER_CALL = 256
-SEPARATOR = " ~ "
-PLAIN_WORD = r'^(\pL+)([!"#$%&()*+,./:;?-]*)$'
-# Made up to show whether a tokenizer minds blanks, case, or what stands beyond a word's end.
-PROBE = " It's  a\tTEST,\r\n\nof 12 Wörds. \v\f- (really?!) "
+from sylvamix.llm.token_ids import ID_TYPE, shared_encoder
 
-# Turns strings into their ids, as bytes.
-Encode = Callable[[pa.Array], pa.Array]
+ID_BYTES = ID_TYPE.itemsize
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -33,11 +18,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     `end_id` alone, and a repeated row gives its pieces again. The path names a local file of the
     `tokenizers` library.
     """
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+
+    @F.arrow_udf("binary")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return encoder().encode(texts, end_id)
+
     ids, length = F.col("ids"), F.octet_length("ids")
     offsets = F.sequence(F.lit(1), length, F.lit(capacity * ID_BYTES))
     pieces = F.transform(offsets, lambda offset: F.substring(ids, offset, capacity * ID_BYTES))
     return (
-        docs.select("doc_id", _token_ids(tokenizer_path, end_id).alias("ids"))
+        docs.select("doc_id", token_ids(F.make_valid_utf8(whole_text())).alias("ids"))
         .select("doc_id", F.posexplode(pieces).alias("piece", "ids"))
         .select(
             "doc_id",
@@ -47,82 +38,3 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             "ids",
         )
     )
-
-
-def _token_ids(tokenizer_path: str, end_id: int) -> Column:
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    end = end_id.to_bytes(ID_BYTES, "little")
-
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, probe = Tokenizer.from_str(definition), pa.array([PROBE])
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        may_split = list(_by_word(tokenizer, probe)) == [_whole(tokenizer, probe)]
-        for texts in (batch[part] for batch in batches for part in _even_parts(batch)):
-            for ids in _by_word(tokenizer, texts) if may_split else [_whole(tokenizer, texts)]:
-                yield pc.binary_join_element_wise(ids, end, b"")
-            pa.default_memory_pool().release_unused()
-
-    return F.arrow_udf(tokenize, "binary")(F.make_valid_utf8(whole_text()))
-
-
-def _even_parts(texts: pa.Array) -> Iterator[slice]:
-    """More text at once repeats more words, but its distinct ones take several times its room."""
-    n_parts = texts.nbytes // BYTES_AT_ONCE + 1
-    return chunks(texts, texts.nbytes // n_parts + 1, len(texts))
-
-
-def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
-    """A tokenizer that drops blanks and case need be asked about each distinct word only once."""
-    # Words of a to z alone come through its preparation unchanged, so they skip it.
-    bare = Tokenizer(tokenizer.model)
-    bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-
-    def encode_parts(parts: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(parts, "^[a-z]+$")
-        others = _together(tokenizer, parts.filter(pc.invert(is_plain)))
-        ids = pa.concat_arrays([*others, *_together(bare, parts.filter(is_plain))])
-        return ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        parted = pc.replace_substring_regex(pc.ascii_lower(words), PLAIN_WORD, r"\1 \2")
-        parted = pc.if_else(pc.match_substring(parted, " "), parted, words)
-        return pa.concat_arrays(_by_distinct(parted, encode_parts))
-
-    return _by_distinct(texts, encode_words)
-
-
-def _by_distinct(texts: pa.Array, encode: Encode) -> Iterator[pa.Array]:
-    """The ids of the texts, a chunk at a time, from those of their distinct words."""
-    split = [pc.ascii_split_whitespace(texts[part]) for part in chunks(texts)]
-    offsets = [words.offsets for words in split]
-    distinct = pa.chunked_array(words.flatten() for words in split).dictionary_encode().chunks
-    del split
-    pa.default_memory_pool().release_unused()
-    ids = encode(distinct[0].dictionary)
-    for bounds, words in zip(offsets, distinct, strict=True):
-        yield pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.indices)), b"")
-
-
-def _together(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
-    """Many words share a call, parted by a separator, unless one of them holds its id too."""
-    mark = _ids(tokenizer, SEPARATOR)
-    for start in range(0, len(words), WORDS_PER_CALL):
-        some = words[start : start + WORDS_PER_CALL]
-        ids = _ids(tokenizer, SEPARATOR.join(["", *some.to_pylist(), ""]))
-        marks = np.flatnonzero(np.isin(ids, mark))
-        if len(marks) == len(some) + 1:
-            offsets = (ID_BYTES * (marks - np.arange(len(marks)))).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, marks))]
-            yield pa.Array.from_buffers(pa.binary(), len(some), buffers)
-        else:
-            yield _whole(tokenizer, some)
-
-
-def _whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    return pa.array([_ids(tokenizer, text.as_py()).tobytes() for text in texts], pa.binary())
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-    return np.array(encoding.ids, "<u4")
