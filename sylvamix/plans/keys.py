@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sylvamix.datasets.cover import SPLIT, SUBSETS
 from sylvamix.operators.sampling import in_sample, random_subset
 from sylvamix.runtime import DEFAULT_SEED
+from sylvamix.sources.keys import content_keys
 from sylvamix.sources.tables import Inputs, is_parquet, read_parquet, table_path
-from sylvamix.sources.text import content_keys
 
 KEYS = {"cover_lines": "plot_id", "connection_lines": "conn_id", "reading_lines": "reading_id"}
 

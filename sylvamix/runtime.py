@@ -81,8 +81,12 @@ def split_count(frame: DataFrame) -> int:
 
     Asking a frame with a join or a shuffle for its own partitions would compute those at once.
     """
-    main_input = frame._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    return main_input.execute().getNumPartitions()
+    step = frame._jdf.queryExecution().sparkPlan()
+    while step.children().nonEmpty():
+        if step.nodeName() in ("Coalesce", "Exchange"):
+            return step.outputPartitioning().numPartitions()
+        step = step.children().head()
+    return step.execute().getNumPartitions()
 
 
 def task_slots(frame: DataFrame) -> int:

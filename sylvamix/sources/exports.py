@@ -1,10 +1,12 @@
 """Wiki XML exports, either as files of any size or as a table with one export per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.xml import spans
-from sylvamix.sources.text import content_keys
+from sylvamix.sources.keys import content_keys
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
@@ -14,17 +16,21 @@ def read_export_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per page of the export files at `path`: `page_id` and `xml`.
 
     A page that breaks off keeps its row, with a null `xml`, so that jobs can count it. Ids follow
-    from the pages' content, not from the files that they are in.
+    from the pages' content, not from the files that they are in, and a page that occurs once stays
+    in the task that read it.
     """
     pages = _read_pieces(spark, path).where("is_page").select("xml")
     return content_keys(pages, "page_id").select("page_id", "xml")
 
 
-def read_export_records(spark: SparkSession, path: str) -> DataFrame:
+def read_export_records(
+    spark: SparkSession, path: str, shrink: Callable[[DataFrame], DataFrame] = lambda pages: pages
+) -> DataFrame:
     """The complete pages of the export files at `path`: `dump_id`, `page_no` and `xml`.
 
     `dump_id` is a hash of the file's path. Pages are numbered within each file split and shifted
-    by the pages of earlier splits, so no task sees a whole file.
+    by the pages of earlier splits, so no task sees a whole file. Numbering exchanges the rows, so
+    `shrink` may first replace `xml` by what is wanted of it, leaving the other columns as they are.
     """
     pages = _read_pieces(spark, path).where(F.col("xml").isNotNull())
     earlier = Window.partitionBy("dump_id").orderBy("split")
@@ -34,9 +40,11 @@ def read_export_records(spark: SparkSession, path: str) -> DataFrame:
         .select("dump_id", "split", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
     )
     within = F.row_number().over(Window.partitionBy("dump_id", "split").orderBy("piece")) - 1
-    return pages.join(offsets, ["dump_id", "split"]).select(
-        "dump_id", (F.col("offset") + within).cast("int").alias("page_no"), "xml"
-    )
+    page_no = (F.col("offset") + within).cast("int").alias("page_no")
+    place = ["dump_id", "split", "piece"]
+    shrunk = shrink(pages.select(*place, "xml"))
+    wanted = shrunk.drop(*place).columns
+    return shrunk.join(offsets, ["dump_id", "split"]).select("dump_id", page_no, *wanted)
 
 
 def find_broken_files(spark: SparkSession, path: str) -> DataFrame:

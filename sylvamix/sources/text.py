@@ -3,34 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import bigint
-from sylvamix.runtime import shuffle_partitions
-
-COPIES_PER_RUN = 10_000
+from sylvamix.sources.keys import content_keys
 
 
 def read_lines(spark: SparkSession, path: str, key: str = "line_id") -> DataFrame:
-    """One row per line of a file, folder or glob: its `content_keys` as `key`, and the `line`."""
-    return content_keys(spark.read.text(path).toDF("line"), key).select(key, "line")
-
+    """One row per line of a file, folder or glob: its `content_keys` as `key`, and the `line`.
 
-def content_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Number equal rows from 1 as `copy_no`, and add as `key` a hash of the row and that number.
-
-    So a row keeps its key however the files are cut or ordered, and whatever is added to them.
-    Copies are counted and then dealt out again in runs, so a flood never meets in one task.
+    A line that occurs once stays in the task that read it.
     """
-    count, first = F.col("count"), F.col("first")
-    firsts = F.sequence(bigint(1), count, bigint(COPIES_PER_RUN))
-    copies = F.sequence(first, F.least(first + COPIES_PER_RUN - 1, count))
-    runs = rows.groupBy(rows.columns).count().withColumn("first", F.explode(firsts))
-    floods = runs.where(count > COPIES_PER_RUN).repartition(shuffle_partitions(rows), "first")
-    return (
-        runs.where(count <= COPIES_PER_RUN)
-        .union(floods)
-        .select(*rows.columns, F.explode(copies).alias("copy_no"))
-        .withColumn(key, F.xxhash64(F.lit(key), *rows.columns, "copy_no"))
-    )
+    return content_keys(spark.read.text(path).toDF("line"), key).select(key, "line")
 
 
 def read_words(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from sylvamix.datasets.cover import SPLIT, split_plots
 from sylvamix.plans import keys
 from sylvamix.runtime import DEFAULT_SEED
-from sylvamix.sources import exports, text
+from sylvamix.sources import exports
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import read_table
 from tests.support.brute_force import is_plausible_share
@@ -28,7 +28,7 @@ def test_lines_of_a_folder_get_unique_ids_and_the_full_schema(spark, tmp_path):
 
 
 def test_keys_ignore_how_lines_are_cut_into_files(spark, data, tmp_path, monkeypatch):
-    monkeypatch.setattr(text, "COPIES_PER_RUN", 2)
+    monkeypatch.setattr("sylvamix.sources.keys.COPIES_PER_RUN", 2)
     inputs = {}
     for table in keys.KEYS:
         lines = [line or "" for line in read_input(data, table)["line"].to_pylist()][::-1]

@@ -1,5 +1,7 @@
 """Looking at physical plans, and steering them for the length of a test."""
 
+import re
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
@@ -12,6 +14,41 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def exchanged_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of `frame` carries."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", printed.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Compute `frame`, and add up the sizes of the rows that its shuffles were given."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def no_jobs(spark: SparkSession):
+    """Fail if a Spark job is started inside."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup(group)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str):
     before = spark.conf.get(name)
