@@ -160,6 +160,17 @@ class Forest:
         """The array of the `node_no` at which a row ends in every tree."""
         return self._per_tree(features, lambda nodes, x: nodes.node_no[nodes.descend(x)], "bigint")
 
+    def leaf_finder(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function for tasks, from a matrix of rows to their leaves' `node_no` and labels."""
+        arrays = self._arrays
+
+        def find(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            nodes = _Nodes(*arrays.value)
+            leaves = nodes.descend(rows)
+            return nodes.node_no[leaves], nodes.label[leaves]
+
+        return find
+
     def _per_tree(self, features: ColumnOrName, compute: Callable, kind: str) -> Column:
         return self._map(features, lambda *given: [compute(*given)], f"each array<{kind}>")["each"]
 
@@ -172,6 +183,12 @@ class Forest:
         return map_vectors(features, self.n_features, apply, schema)
 
 
+def predict_by_branch(rules: pa.Table, rows: np.ndarray) -> np.ndarray:
+    """The labels of some rows by the `rules` of one node and all below it, inside a task."""
+    nodes = _Nodes.of(rules)._replace(roots=np.array([0]))
+    return nodes.label[nodes.descend(rows)].ravel()
+
+
 def count_visits(frame: DataFrame, forest: Forest) -> DataFrame:
     """Per `tree_id` and `node_no` that is reached, the number of rows `n_rows` that pass it."""
     leaves = frame.select(F.posexplode(forest.leaf_numbers()).alias("tree_no", "leaf"))

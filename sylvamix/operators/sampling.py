@@ -3,6 +3,7 @@
 They need no shuffle, and a rerun or a retried task puts every row where it was before.
 """
 
+import math
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import ColumnOrName, uniform
 
+# A higher count has a chance of one in a thousand million million.
+MAX_BOOTSTRAP_COUNT = 16
+
 
 def random_subset(key: ColumnOrName, weights: Mapping[str, float], seed: int) -> Column:
     """The name of one subset for each row, drawn in proportion to `weights`."""
@@ -34,8 +38,28 @@ def in_sample(key: ColumnOrName, fraction: float, seed: int) -> Column:
     return uniform(seed, key) < fraction
 
 
-def in_sample_of(size: int, rows: DataFrame, key: str, n_rows: int) -> Column:
-    """Whether a row is one of exactly `size` drawn from the `n_rows` rows, whatever their split."""
-    draw = uniform(0, F.lit("sample"), key)
+def in_bounded_sample(rows: DataFrame, key: str, size: int | None) -> tuple[Column, int]:
+    """Whether a row is one of exactly `size` drawn from `rows`, and how many are drawn.
+
+    All rows are if there are no more, or if no `size` is given. Their layout plays no part.
+    """
+    n_rows, draw = rows.count(), uniform(0, F.lit("sample"), key)
+    if size is None or n_rows <= size:
+        return F.lit(True), n_rows
     likely = rows.select(draw.alias("draw")).where(F.col("draw") * n_rows < 1.1 * size + 1000)
-    return draw <= F.lit(likely.orderBy("draw").limit(size).agg(F.max("draw")).first()[0])
+    return draw <= F.lit(likely.orderBy("draw").limit(size).agg(F.max("draw")).first()[0]), size
+
+
+def bootstrap_counts(key: ColumnOrName, n_samples: int, seed: int) -> Column:
+    """An array of how often a row is in each of some independent draws with replacement.
+
+    A draw is as large as the table on average, so the counts follow Poisson's law with mean 1.
+    """
+
+    def count(draw: Column) -> Column:
+        chances = (math.exp(-1) / math.factorial(n) for n in range(MAX_BOOTSTRAP_COUNT))
+        steps = (F.when(draw < bound, n) for n, bound in enumerate(accumulate(chances)))
+        return F.coalesce(*steps, F.lit(MAX_BOOTSTRAP_COUNT))
+
+    samples = F.sequence(F.lit(1), F.lit(n_samples))
+    return F.transform(F.transform(samples, lambda sample: uniform(seed, key, sample)), count)

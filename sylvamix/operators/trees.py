@@ -1,6 +1,5 @@
-"""Fitting decision trees and random forests with `pyspark.ml`, and reading out their rules."""
+"""Fitting single decision trees with `pyspark.ml`, and reading out their rules."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
@@ -9,28 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.functions.fields import is_code
 from sylvamix.operators.forest import Forest
-from sylvamix.operators.sampling import in_sample_of
-from sylvamix.runtime import (
-    DEFAULT_SEED,
-    TASKS_PER_SMALL_FIT,
-    arrange,
-    collect_bounded,
-    concurrently,
-    materialize,
-    partition_count,
-)
+from sylvamix.operators.sampling import in_bounded_sample
+from sylvamix.runtime import DEFAULT_SEED, arrange, collect_bounded, materialize
 from sylvamix.sources.output import Output
 
 IMPURITIES = ("gini", "entropy")
@@ -89,40 +75,22 @@ class TreeSettings(NamedTuple):
 
 
 @dataclass(frozen=True)
-class FittedTrees:
-    """A tree, or the parts of a forest, as `pyspark.ml` fitted them to some `examples`."""
+class FittedTree:
+    """A tree as `pyspark.ml` fitted it."""
 
-    examples: DataFrame
-    models: Sequence[DecisionTreeClassificationModel | RandomForestClassificationModel]
-
-    @property
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the impurity that the trees remove."""
-        shares = sum(
-            model.featureImportances.toArray() * getattr(model, "getNumTrees", 1)
-            for model in self.models
-        )
-        return shares / (shares.sum() or 1.0)
+    spark: SparkSession
+    model: DecisionTreeClassificationModel
 
     @cached_property
     def rules(self) -> DataFrame:
-        """The table of rules, with trees numbered from 0, from the nodes that the models save."""
-        spark, n_parts = self.examples.sparkSession, len(self.models)
-        folder = Output.scratch(spark)
-
-        def saved_nodes(part: int) -> DataFrame:
-            self.models[part].save(folder.path(str(part)))
-            nodes = spark.read.parquet(folder.path(f"{part}/data"))
-            if "treeID" not in nodes.columns:
-                return nodes.withColumn("tree_id", F.lit(part))
-            return nodes.select((F.col("treeID") * n_parts + part).alias("tree_id"), "nodeData.*")
-
-        parts = concurrently(self.examples, saved_nodes, range(n_parts))
-        return _as_rules(reduce(DataFrame.union, parts))
+        """The table of rules, with the `tree_id` 0, from the nodes that the model saves."""
+        folder = Output.scratch(self.spark).path("tree")
+        self.model.save(folder)
+        return _as_rules(self.spark.read.parquet(f"{folder}/data").withColumn("tree_id", F.lit(0)))
 
     def forest(self) -> Forest:
-        """The trees, ready to predict."""
-        return Forest.from_table(self.rules, self.models[0].numFeatures)
+        """The tree, ready to predict."""
+        return Forest.from_table(self.rules, self.model.numFeatures)
 
 
 @dataclass(frozen=True)
@@ -150,9 +118,7 @@ class TrainingSet:
         Of more than `max_rows` examples, that many are drawn by a hash of the key. A row that does
         not fit `layout` fails the job.
         """
-        n_rows, is_drawn = examples.count(), F.lit(True)
-        if max_rows is not None and n_rows > max_rows:
-            n_rows, is_drawn = max_rows, in_sample_of(max_rows, examples, key, n_rows)
+        is_drawn, n_rows = in_bounded_sample(examples, key, max_rows)
         if n_rows < layout.most_codes:
             raise ValueError(f"too few rows to train on: {n_rows}, not {layout.most_codes} or more")
         arranged = arrange(examples.where(is_drawn), F.col(key), n_rows, ROWS_PER_TASK, n_fits)
@@ -182,42 +148,20 @@ def check_settings(settings: TreeSettings, layout: Layout) -> None:
         raise ValueError(f"max_bins must be at least {fewest_bins}, not {settings.max_bins}")
 
 
-def fit_tree(
-    training: TrainingSet, settings: TreeSettings, seed: int = DEFAULT_SEED
-) -> FittedTrees:
-    """Grow one classification tree, which gets the `tree_id` 0."""
-    estimator = DecisionTreeClassifier(seed=seed, **_parameters(settings, training.layout))
-    return FittedTrees(training.frame, [estimator.fit(training.frame)])
-
-
-def fit_forest(
-    training: TrainingSet,
-    settings: TreeSettings,
-    n_trees: int,
-    features_per_split: int | None = None,
-    seed: int = DEFAULT_SEED,
-) -> FittedTrees:
-    """Grow trees on bootstrap samples. By default a split tries the root of the feature count.
-
-    Every partition ships statistics for every open node. So examples that fill only a few
-    partitions are not cut finer; the trees are grown in parts side by side instead, at a third of
-    the cost. Examples that fill `TASKS_PER_SMALL_FIT` partitions get a single fit.
-    """
-    if n_trees < 1:
-        raise ValueError("a forest needs at least one tree")
-    tried = features_per_split or math.ceil(math.sqrt(training.layout.n_features))
-    n_parts = min(n_trees, max(TASKS_PER_SMALL_FIT // partition_count(training.frame), 1))
-    seeds = np.random.SeedSequence(seed).generate_state(n_parts).tolist()
+def checked_features(layout: Layout) -> Column:
+    """The column `features`, which fails the job where it does not fit `layout`."""
+    features = F.col("features")
+    fits = F.size(features) == layout.n_features
+    for pos, n_codes in layout.categories.items():
+        fits &= is_code(features[pos], 0, n_codes - 1)
+    complaint = F.concat(features.cast("string"), F.lit(f" does not fit {layout}"))
+    return F.when(fits, features).otherwise(F.raise_error(complaint)).alias("features")
 
-    def grow(part: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
-            numTrees=len(range(part, n_trees, n_parts)),
-            featureSubsetStrategy=str(tried),
-            seed=seeds[part],
-            **_parameters(settings, training.layout),
-        ).fit(training.frame)
 
-    return FittedTrees(training.frame, concurrently(training.frame, grow, range(n_parts)))
+def fit_tree(training: TrainingSet, settings: TreeSettings, seed: int = DEFAULT_SEED) -> FittedTree:
+    """Grow one classification tree, whose nodes must fit the driver."""
+    estimator = DecisionTreeClassifier(seed=seed, **_parameters(settings, training.layout))
+    return FittedTree(training.frame.sparkSession, estimator.fit(training.frame))
 
 
 def _parameters(settings: TreeSettings, layout: Layout) -> dict:
@@ -233,18 +177,13 @@ def _parameters(settings: TreeSettings, layout: Layout) -> dict:
 
 def _features(layout: Layout) -> Column:
     """The vectors, checked and described in the metadata from which estimators read categories."""
-    features = F.col("features")
-    fits = F.size(features) == layout.n_features
-    for pos, n_codes in layout.categories.items():
-        fits &= is_code(features[pos], 0, n_codes - 1)
-    complaint = F.concat(features.cast("string"), F.lit(f" does not fit {layout}"))
     description = {"num_attrs": layout.n_features}
     if layout.categories:
         numeric = [{"idx": i} for i in range(layout.n_features) if i not in layout.categories]
         nominal = [{"idx": i, "num_vals": n} for i, n in layout.categories.items()]
         description["attrs"] = {"nominal": nominal} | ({"numeric": numeric} if numeric else {})
-    checked = F.when(fits, features).otherwise(F.raise_error(complaint))
-    return array_to_vector(checked).alias("features", metadata={"ml_attr": description})
+    vectors = array_to_vector(checked_features(layout))
+    return vectors.alias("features", metadata={"ml_attr": description})
 
 
 def _label(layout: Layout) -> Column:

@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.datasets import connections
+from sylvamix.operators.bagging import RandomForest
 from sylvamix.operators.metrics import class_metrics, confusion_counts
 from sylvamix.operators.sampling import in_sample
-from sylvamix.operators.trees import (
-    MAX_TRAIN_ROWS,
-    ClassNames,
-    Layout,
-    TrainingSet,
-    TreeSettings,
-    fit_forest,
-)
+from sylvamix.operators.trees import MAX_TRAIN_ROWS, ClassNames, Layout, TreeSettings
 from sylvamix.runtime import DEFAULT_SEED
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
@@ -45,9 +39,9 @@ def connection_attack_forest(
     classes = ClassNames.of(train, "label")
     layout = Layout(len(connections.NUMERIC_FIELDS), len(classes.names))
     examples = train.withColumn("label", classes.encode("label"))
-    training = TrainingSet.of(examples, "conn_id", layout, max_train_rows, n_trees)
     settings = TreeSettings(impurity, max_depth, max_bins)
-    forest = fit_forest(training, settings, n_trees, seed=seed).forest()
+    learner = RandomForest("conn_id", layout, settings, n_trees, seed=seed)
+    forest = learner.fit(examples, max_train_rows).forest()
 
     scored = forest.vote(test).withColumn("prediction", classes.decode("prediction"))
     sizes = rows.groupBy("label").agg(F.count("*").alias("n_rows"))

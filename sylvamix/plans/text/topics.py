@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.datasets import wiki
+from sylvamix.operators.bagging import RandomForest
 from sylvamix.operators.concepts import Concepts
 from sylvamix.operators.document_groups import class_affinities, cluster_by_angle
 from sylvamix.operators.kmeans import MAX_ITERATIONS
@@ -12,15 +13,8 @@ from sylvamix.operators.ranking import top_per_group
 from sylvamix.operators.sampling import in_sample
 from sylvamix.operators.similarity import Hashing, similar_pairs
 from sylvamix.operators.term_space import TermSpace
-from sylvamix.operators.trees import (
-    MAX_TRAIN_ROWS,
-    ClassNames,
-    Layout,
-    TrainingSet,
-    TreeSettings,
-    fit_forest,
-)
-from sylvamix.runtime import DEFAULT_SEED
+from sylvamix.operators.trees import MAX_TRAIN_ROWS, ClassNames, Layout, TreeSettings
+from sylvamix.runtime import DEFAULT_SEED, materialize
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs
 
@@ -156,9 +150,9 @@ def wiki_category_forest(
     labelled = pages.withColumn("label", F.when(is_train, classes.encode("category")))
     measured = class_affinities(TermSpace.of(corpus, "page_id"), labelled, n_classes)
 
-    examples = measured.where(is_train).withColumn("features", F.col("fair_features"))
+    examples = materialize(measured.where(is_train).withColumn("features", F.col("fair_features")))
     layout = Layout(n_features=n_classes, n_classes=n_classes)
-    training = TrainingSet.of(examples, "page_id", layout, max_train_rows)
     settings = TreeSettings("gini", max_depth, max_bins=32)
-    scored = fit_forest(training, settings, n_trees, seed=seed).forest().vote(measured)
+    learner = RandomForest("page_id", layout, settings, n_trees, seed=seed)
+    scored = learner.fit(examples, max_train_rows).forest().vote(measured)
     return scored.select(*pages.columns, classes.decode("prediction").alias("prediction"))

@@ -124,6 +124,29 @@ def test_categorical_grid_search_exposes_overfitting(spark, data):
     assert by_depth[30].place + 1 == by_depth[29].place
 
 
+def test_overfitting_shows_when_a_tenth_of_the_plots_are_fitted(spark, training_data):
+    grid = {"impurities": ("entropy",), "depths": (30,), "bins": (40,), "max_train_rows": 470}
+
+    row = trees.cover_categorical_grid_search(spark, training_data, **grid).first()
+
+    assert row.train_accuracy > 0.99 and 0.65 < row.validation_accuracy < 0.85
+
+
+def test_the_learning_curve_rises_and_stays_below_the_training_accuracy(spark, training_data, out):
+    curve = trees.cover_learning_curve(spark, training_data, out).collect()
+
+    assert [row.percent for row in curve] == [1, 3, 10, 30, 100]
+    for row in curve:
+        assert row.n_rows == read_report(out, "line_counts")["accepted"]
+        assert is_plausible_share(row.n_fitted, row.n_rows, 0.008 * row.percent)
+        assert row.train_accuracy >= 0.9 and row.train_accuracy > row.validation_accuracy
+    assert curve[-1].validation_accuracy > max(0.7, curve[0].validation_accuracy)
+    split = preparation.cover_random_split(spark, training_data)
+    decodable = preparation.cover_decode_categories(spark, training_data)
+    train = split.where("subset = 'train'").join(decodable, "plot_id")
+    assert curve[-1].n_fitted == train.where("least(area_code, soil_code) >= 0").count()
+
+
 def test_cross_validation_holds_out_every_plot_once(spark, data, decoded_plots):
     rows = trees.cover_cross_validation(spark, data, depths=(2, 20), n_folds=3).collect()
 
@@ -162,6 +185,20 @@ def test_forest_answers_requests_like_its_saved_copy(spark, training_data, out):
     assert_same_rows(answers.drop("scored", "validation_accuracy"), again.toArrow())
 
 
+def test_the_audit_finds_classes_that_were_swapped(spark, training_data, tmp_path):
+    # One plot in a hundred is deliberately given a wrong class for this test.
+    rows = [tuple(row.values()) for row in read_input(training_data, "cover_lines").to_pylist()]
+    swapped = {key: f"{line[:-1]}4" for key, line in rows[::100] if (line or "").endswith(",1")}
+    inputs = with_rows(training_data, "cover_lines", (dict(rows) | swapped).items(), tmp_path)
+
+    audit = forests.cover_label_audit(spark, inputs).collect()
+
+    assert 7 < np.mean([sum(row.votes) for row in audit]) < 8
+    assert 0.72 < np.mean([row.prediction == row.label for row in audit]) < 0.97
+    assert 0.005 < np.mean([row.suspect for row in audit]) < 0.06
+    assert np.mean([row.suspect for row in audit if row.plot_id in swapped]) > 0.8
+
+
 def test_elevation_is_the_most_important_feature(spark, data):
     rows = forests.cover_forest_feature_importance(spark, data, n_trees=10, max_depth=6).collect()
 

@@ -91,25 +91,12 @@ def test_a_cut_down_tree_scores_like_one_fitted_to_that_depth(examples, max_rows
     scores = grid_search(split, "id", LAYOUT, grid, max_train_rows=max_rows)
 
     training = TrainingSet.of(split.where("subset = 'train'"), "id", LAYOUT, max_rows)
+    seen_or_held_out = split.where(training.is_drawn | (F.col("subset") == "validation"))
     for settings, score in zip(grid, scores.orderBy("setting_no").collect(), strict=True):
-        scored = trees.fit_tree(training, settings).forest().vote(split)
+        scored = trees.fit_tree(training, settings).forest().vote(seen_or_held_out)
         expected = dict(scored.groupBy("subset").agg(accuracy()).collect())
         assert {"train": score.train_accuracy, "validation": score.validation_accuracy} == expected
-
-
-@pytest.mark.parametrize(("rows_per_task", "n_fits"), [(50, 1), (400, 5)])
-def test_a_forest_votes_as_the_trees_of_its_model(examples, monkeypatch, rows_per_task, n_fits):
-    monkeypatch.setattr(trees, "ROWS_PER_TASK", range(rows_per_task, rows_per_task))
-    training = TrainingSet.of(examples, "id", LAYOUT)
-    fitted = trees.fit_forest(training, TreeSettings("gini", 30, 32), n_trees=5)
-
-    each = fitted.forest().tree_predictions(vector_to_array("features"))
-
-    predictions = np.array([row[0] for row in training.frame.select(each).collect()]).T
-    assert len(np.unique(predictions, axis=0)) == 5 and len(fitted.models) == n_fits
-    grown = [tree for model in fitted.models for tree in model.trees]
-    for own, tree in zip(predictions, grown, strict=True):
-        assert own.tolist() == [row.prediction for row in tree.transform(training.frame).collect()]
+        assert (score.n_train, score.n_validation) == (max_rows or 266, 134)
 
 
 @pytest.mark.parametrize("n_rows", [1000, 10**9])
