@@ -3,15 +3,16 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import ColumnOrName, unpack
 from sylvamix.functions.times import parse_utc_time
 from sylvamix.functions.wikitext import strip_markup
 from sylvamix.functions.xml import element_text
+from sylvamix.operators.lemmatizer import tag_and_lemmatize
 from sylvamix.operators.records import OK, is_ok
-from sylvamix.operators.terms import Lexicon, bags_of_words
+from sylvamix.operators.terms import Lexicon, bags_of_words, count_terms
 from sylvamix.operators.weighting import Corpus
 from sylvamix.runtime import materialize_measured, spread, spread_by
 from sylvamix.sources.exports import cut_into_pages
@@ -21,6 +22,8 @@ from sylvamix.sources.tables import Inputs, read_optional, read_table
 log = logging.getLogger(__name__)
 
 VISIBLE_CHARACTER = r"[^ \t\r\n]"
+# In plain text, a sentence may begin with a link or a name in lower case.
+SENTENCE_BREAK = "[.!?] "
 OUTCOMES = (OK, "empty", "broken")
 
 
@@ -58,9 +61,15 @@ def export_pages(exports: DataFrame) -> DataFrame:
     return parse_pages(cut_into_pages(exports).dropDuplicates(["dump_id", "page_no"]))
 
 
-def readable_pages(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The parsed pages of `wiki_pages` that have any text."""
-    return parse_pages(spread(read_table(spark, data, "wiki_pages"))).where(is_ok())
+def readable_pages(spark: SparkSession, data: Inputs, table: str = "wiki_pages") -> DataFrame:
+    """The parsed pages of an input that have any text."""
+    return parse_pages(spread(read_table(spark, data, table))).where(is_ok())
+
+
+def tagged_words(spark: SparkSession, data: Inputs, texts: DataFrame) -> DataFrame:
+    """The tokens of each page's plain `text`, read in their sentences by way of `tagged_forms`."""
+    dictionary = read_table(spark, data, "tagged_forms")
+    return tag_and_lemmatize(texts, "page_id", dictionary, SENTENCE_BREAK)
 
 
 def read_lexicon(spark: SparkSession, data: Inputs, ignore_stop_case: bool = False) -> Lexicon:
@@ -95,14 +104,25 @@ def page_texts(pages: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return spread_by(pages, "page_id", extract)
 
 
-def keep_readable(
-    rows: DataFrame, output: Output | None, once_per_page: Column | bool = True
-) -> tuple[DataFrame, int]:
-    """Materialize the rows of readable pages, count those pages, and report all outcomes."""
-    tallies = {name: F.count_if((F.col("outcome") == name) & once_per_page) for name in OUTCOMES}
-    stored, counts = materialize_measured(rows, **tallies)
+def write_term_counts(texts: DataFrame, lexicon: Lexicon, output: Output) -> DataFrame:
+    """Write the table `term_counts` of some `page_texts`, and report their outcomes in one pass."""
+    tally, is_term = Observation(), F.col("term").isNotNull()
+    per_outcome = [count.alias(name) for name, count in _page_counts(~is_term).items()]
+    counts = count_terms(texts, lexicon).observe(tally, *per_outcome)
+    stored = output.table("term_counts", counts.where(is_term).drop("outcome"))
+    output.report("page_counts", tally.get)
+    return stored
+
+
+def keep_readable(pages: DataFrame, output: Output | None) -> tuple[DataFrame, int]:
+    """Materialize the readable ones of some `pages`, count them, and report all outcomes."""
+    stored, counts = materialize_measured(pages, **_page_counts())
     if output:
         output.report("page_counts", counts)
     else:
         log.info("page counts: %s", counts)
     return stored.where(is_ok()).drop("outcome"), counts[OK]
+
+
+def _page_counts(once_per_page: Column | bool = True) -> dict[str, Column]:
+    return {name: F.count_if((F.col("outcome") == name) & once_per_page) for name in OUTCOMES}

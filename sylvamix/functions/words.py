@@ -19,9 +19,9 @@ def tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def sentences(text: ColumnOrName) -> Column:
-    """The sentences that hold at least one token, in order."""
-    return F.filter(F.split(text, SENTENCE_BREAK), lambda sentence: sentence.rlike(TOKEN))
+def sentences(text: ColumnOrName, breaks: str = SENTENCE_BREAK) -> Column:
+    """The sentences between matches of `breaks` that hold at least one token, in order."""
+    return F.filter(F.split(text, breaks), lambda sentence: sentence.rlike(TOKEN))
 
 
 def is_word(token: ColumnOrName) -> Column:

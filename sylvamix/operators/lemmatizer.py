@@ -1,108 +1,120 @@
 """Word classes and lemmas in context, learnt from a dictionary and the corpus itself.
 
-No tagged text is needed. Tokens with only one possible tag show which tags follow which, and
-every other occurrence takes the reading that goes best with its neighbours in the sentence.
+No tagged text is needed. Tokens with only one possible tag show which tags follow which, and each
+sentence then takes the sequence of readings that goes best with that, found by a Viterbi pass.
+
+Tokens are joined to their readings once. The sentences are then kept as a table, of which learning
+reads only the tags.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylvamix.functions.words import sentences, tokens
+from sylvamix.functions.words import SENTENCE_BREAK, sentences, tokens
 from sylvamix.operators.inflection import NAME, possible_readings
 from sylvamix.operators.joins import Lookup
+from sylvamix.operators.viterbi import EDGE, best_readings
 from sylvamix.runtime import collect_bounded, materialize, spread_by
+from sylvamix.sources.output import Output
 
 MAX_TAGS = 1000
-# The tag beyond either end of a sentence.
-EDGE = "EDGE"
-# Choosing again lets each choice inform those of its neighbours.
-N_CHOICES = 2
+SMOOTHING = 0.1
 
 
-def tag_and_lemmatize(documents: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
-    """One row per token of each document's `text`. Equal texts are read alike.
+def tag_and_lemmatize(
+    documents: DataFrame, key: str, dictionary: DataFrame, breaks: str = SENTENCE_BREAK
+) -> DataFrame:
+    """One row per token of each document's `text`. Equal sentences are read alike.
 
     It holds the `key`, `sentence_no`, `pos` and `token`, the chosen `tag` and `lemma`, and their
-    `basis`: 'dictionary', 'ending' or 'token'.
+    `basis`: 'dictionary', 'ending' or 'token'. Sentences end at matches of `breaks`.
     """
-    tokens_by_sentence = F.transform(sentences("text"), tokens).alias("split")
+    tokens_by_sentence = F.transform(sentences("text", breaks), tokens).alias("split")
     split = materialize(documents.select(key, tokens_by_sentence))
     spellings = (
         _words(split, key)
         .groupBy("token")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("word_no") > 0).alias("n_inside"))
+        .agg(F.count("*").alias("n"), F.count_if("is_inside").alias("n_inside"))
     )
-    known = Lookup.of(possible_readings(materialize(spellings), dictionary), "token", frequency="n")
-    used = known.table.select(F.explode("readings.tag")).distinct()
-    tags = [EDGE, *sorted(tag for (tag,) in collect_bounded(used, MAX_TAGS, "word classes"))]
-
-    # Inside a sentence, a token that can be a name keeps only that reading.
-    names = F.filter("readings", lambda reading: reading["tag"] == NAME)
-    is_name = (F.col("word_no") > 0) & F.array_contains("readings.tag", NAME)
-    first_tag = F.col("readings")[0]["tag"]
-    is_settled = F.size(F.array_remove("readings.tag", first_tag)) == 0
-    words = (
-        known.attach(_words(spread_by(split, key), key))
-        .withColumn("readings", F.when(is_name, names).otherwise(F.col("readings")))
-        .withColumn("tag", F.when(is_settled, first_tag))
+    readings = materialize(possible_readings(materialize(spellings), dictionary))
+    used = readings.select(F.explode("readings.tag")).distinct()
+    tags = sorted(tag for (tag,) in collect_bounded(used, MAX_TAGS, "word classes"))
+
+    known = Lookup.of(_best_per_tag(readings, tags), "token", frequency="n")
+    lattices = _lattices(known.attach(_words(spread_by(split, key), key)), key)
+    lattices = Output.scratch(documents.sparkSession).table("sentences", lattices)
+    choices = best_readings("tags", "evidence", _affinities(lattices, len(tags))).alias("choice")
+    words = lattices.select(key, "sentence_no", F.inline(F.arrays_zip("words", "tags", choices)))
+    choice = F.col("choice")
+    return words.select(
+        key,
+        "sentence_no",
+        "words.pos",
+        "words.token",
+        F.element_at(_listed(tags), F.col("tags")[choice]).alias("tag"),
+        F.col("words.lemma")[choice].alias("lemma"),
+        F.col("words.basis")[choice].alias("basis"),
     )
-    in_order = Window.partitionBy(key).orderBy("sentence_no", "word_no")
-    with_neighbours = partial(_with_neighbours, in_order=in_order, tags=tags)
-    best = _best_reading(tags, _affinities(with_neighbours(words), tags))
-    for _ in range(N_CHOICES):
-        words = with_neighbours(words).withColumn("best", best).withColumn("tag", F.col("best.tag"))
-    pos = (F.row_number().over(in_order) - 1).alias("pos")
-    return words.select(key, "sentence_no", pos, "token", "tag", "best.lemma", "best.basis")
 
 
 def _words(split: DataFrame, key: str) -> DataFrame:
-    by_sentence = split.select(key, F.posexplode("split").alias("sentence_no", "words"))
-    numbered = F.posexplode("words").alias("word_no", "token")
-    return by_sentence.withColumn("n_words", F.size("words")).select("*", numbered).drop("words")
+    def placed(sentence: Column, number: Column) -> Column:
+        def word(token: Column, at: Column) -> Column:
+            parts = {"token": token, "sentence_no": number, "is_inside": at > 0}
+            return F.struct(*(part.alias(name) for name, part in parts.items()))
 
+        return F.transform(sentence, word)
 
-def _with_neighbours(words: DataFrame, in_order: Window, tags: Sequence[str]) -> DataFrame:
-    """Add the numbers of the tags `before` and `after` each token; null where none is settled."""
-    number, word_no = _number(F.col("tag"), tags), F.col("word_no")
-    before = F.when(word_no == 0, 0).otherwise(F.lag(number).over(in_order))
-    after = F.when(word_no == F.col("n_words") - 1, 0).otherwise(F.lead(number).over(in_order))
-    return words.withColumns({"before": before, "after": after})
+    numbered = F.posexplode(F.flatten(F.transform("split", placed))).alias("pos", "word")
+    return split.select(key, numbered).select(key, "pos", "word.*")
 
 
-def _affinities(words: DataFrame, tags: Sequence[str]) -> np.ndarray:
-    """How many times more often than by chance each tag is followed by each other."""
-    seen = (
-        words.where(F.col("tag").isNotNull())
-        .groupBy("before", _number(F.col("tag"), tags), F.col("after").eqNullSafe(0))
-        .count()
-    )
-    pairs = np.zeros((len(tags), len(tags)))
-    for before, tag, is_last, count in seen.collect():
-        if before is not None:
-            pairs[before, tag] += count
-        pairs[tag, 0] += count * is_last
-    by_chance = np.outer(pairs.sum(1), pairs.sum(0)) / max(pairs.sum(), 1)
-    return (pairs + 0.1) / (by_chance + 0.1)
+def _best_per_tag(readings: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Context cannot tell two readings with one tag apart. Tags become numbers, from 1."""
+
+    def is_best(reading: Column, at: Column) -> Column:
+        return F.array_position("readings.tag", reading["tag"]) == at + 1
+
+    def numbered(reading: Column) -> Column:
+        return reading.withField("tag", F.array_position(_listed(tags), reading["tag"]).cast("int"))
 
+    names = F.transform(F.filter("best", lambda reading: reading["tag"] == NAME), numbered)
+    kept = F.transform("best", numbered).alias("readings"), names.alias("names")
+    return readings.withColumn("best", F.filter("readings", is_best)).select("token", "n", *kept)
 
-def _best_reading(tags: Sequence[str], affinities: np.ndarray) -> Column:
-    table = F.from_json(F.lit(str(affinities.tolist())), "array<array<double>>")
 
-    def scored(reading: Column) -> Column:
-        tag = _number(reading["tag"], tags)
-        fits = table[F.col("before")][tag], table[tag][F.col("after")]
-        before, after = (F.coalesce(fit, F.lit(1.0)) for fit in fits)
-        return reading.withField("evidence", reading["evidence"] * before * after)
+def _lattices(words: DataFrame, key: str) -> DataFrame:
+    """One row per sentence, with the `tags` and `evidence` of the readings of each of its `words`.
 
-    readings = F.col("readings")
-    return F.when(F.size(readings) == 1, readings[0]).otherwise(
-        F.array_max(F.transform(readings, scored))
+    Inside a sentence, a token that can be a name keeps only that reading.
+    """
+    readings = F.when(F.col("is_inside") & (F.size("names") > 0), F.col("names"))
+    fields = {"tags": "tag", "evidence": "evidence", "lemma": "lemma", "basis": "basis"}
+    parts = F.struct(F.struct("pos", "token", "lemma", "basis").alias("words"), "tags", "evidence")
+    return (
+        words.withColumn("readings", readings.otherwise(F.col("readings")))
+        .withColumns({name: F.col("readings")[field] for name, field in fields.items()})
+        .groupBy(key, "sentence_no")
+        .agg(F.sort_array(F.collect_list(parts)).alias("parts"))
+        .select(key, "sentence_no", "parts.words", "parts.tags", "parts.evidence")
     )
 
 
-def _number(tag: Column, tags: Sequence[str]) -> Column:
-    return F.array_position(F.lit(list(tags)), tag).cast("int") - 1
+def _affinities(lattices: DataFrame, n_tags: int) -> np.ndarray:
+    """How many times more often than by chance each tag is followed by each other."""
+    settled = F.transform("tags", lambda own: F.when(F.size(own) == 1, own[0]))
+    before, after = F.array_prepend("settled", EDGE), F.array_append("settled", EDGE)
+    neighbours = F.inline(F.arrays_zip(before.alias("before"), after.alias("after")))
+    seen = lattices.select(settled.alias("settled")).select(neighbours).dropna()
+    pairs = np.zeros((n_tags + 1, n_tags + 1))
+    for first, second, count in seen.groupBy(seen.columns).count().collect():
+        pairs[first, second] = count
+    by_chance = np.outer(pairs.sum(1), pairs.sum(0)) / max(pairs.sum(), 1)
+    return (pairs + SMOOTHING) / (by_chance + SMOOTHING)
+
+
+def _listed(tags: Sequence[str]) -> Column:
+    return F.lit(list(tags)).cast("array<string>")

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from sylvamix.datasets import wiki
 from sylvamix.functions.wikitext import plain_text, rendered_text, strip_markup
 from sylvamix.functions.words import tokens
-from sylvamix.operators.lemmatizer import tag_and_lemmatize
 from sylvamix.runtime import spread
 from sylvamix.sources import exports
 from sylvamix.sources.output import Output
-from sylvamix.sources.tables import Inputs, has_table, is_parquet, read_table, table_path
+from sylvamix.sources.tables import Inputs, is_parquet, read_table, table_path
 
 
 def wiki_dump_pages(spark: SparkSession, data: Inputs, out: str | None = None) -> DataFrame:
@@ -21,17 +20,20 @@ def wiki_dump_pages(spark: SparkSession, data: Inputs, out: str | None = None) -
     """
     output = Output(spark, out, "wiki_dump_pages")
     path = table_path(data, "wiki_dumps")
+
+    def described(pages: DataFrame) -> DataFrame:
+        about = wiki.title(), wiki.revised_at(), F.zeroifnull(F.length("text")).alias("text_chars")
+        return wiki.parse_pages(pages).select(*pages.drop("xml").columns, *about)
+
     if is_parquet(spark, path):
         files = read_table(spark, data, "wiki_dumps")
         broken = files.where(~exports.closes_export(F.col("xml"))).select("dump_id").distinct()
-        pages = exports.cut_into_pages(spread(files))
+        pages = described(exports.cut_into_pages(spread(files))).distinct()
     else:
         broken = exports.find_broken_files(spark, path)
-        pages = exports.read_export_records(spark, path)
+        pages = exports.read_export_records(spark, path, described)
     output.report("file_counts", {"broken": output.table("broken_files", broken).count()})
-    text_chars = F.zeroifnull(F.length("text")).alias("text_chars")
-    described = ["dump_id", "page_no", wiki.title(), wiki.revised_at(), text_chars]
-    return wiki.parse_pages(pages).select(described).distinct()
+    return pages
 
 
 def wiki_plain_text(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -56,15 +58,11 @@ def wiki_token_lemmas(
 
 
 def wiki_context_lemmas(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Split pages into sentences, and give each token the part of speech and lemma that fit there.
+    """Split `wiki_articles` into sentences, and give each token the tag and lemma that fit there.
 
-    One row per token, with its `sentence_no`, `pos`, `tag` and `lemma`. `basis` says whether the
-    lemma comes from a dictionary, from a learnt ending or from the token itself. Parts of speech
-    come from `tagged_forms` where that input exists, and `lemma_forms` adds the forms it lacks.
+    One row per token, with its `pos` in the article and its `sentence_no`. A form that
+    `tagged_forms` lists gets one of its parts of speech and lemmas; those of others are inferred.
     """
-    dictionary = read_table(spark, data, "lemma_forms")
-    if has_table(spark, data, "tagged_forms"):
-        tagged = read_table(spark, data, "tagged_forms")
-        dictionary = tagged.unionByName(dictionary.join(tagged, "form", "left_anti"))
-    texts = wiki.readable_pages(spark, data).select("page_id", plain_text("text").alias("text"))
-    return tag_and_lemmatize(texts, "page_id", dictionary)
+    articles = wiki.readable_pages(spark, data, "wiki_articles")
+    words = wiki.tagged_words(spark, data, articles.withColumn("text", plain_text("text")))
+    return words.select("page_id", "pos", "sentence_no", "token", "tag", "lemma")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from sylvamix.datasets import wiki
 from sylvamix.functions.columns import bigint
 from sylvamix.functions.wikitext import plain_text, strip_markup
-from sylvamix.operators.lemmatizer import tag_and_lemmatize
-from sylvamix.operators.terms import Lexicon, bagged, bags_of_words, count_terms, occurrences
+from sylvamix.operators.terms import Lexicon, bagged, bags_of_words, occurrences
 from sylvamix.operators.weighting import Corpus
 from sylvamix.runtime import materialize, materialize_measured, spread, spread_by
 from sylvamix.sources.output import Output
@@ -22,12 +21,14 @@ from sylvamix.sources.tables import Inputs, read_optional, read_table
 def wiki_term_counts(
     spark: SparkSession, data: Inputs, out: str | None = None, *, ignore_stop_case: bool = False
 ) -> DataFrame:
-    """Count each term in each page. Empty and broken pages are skipped and reported."""
+    """Count each term in each page, as the table `term_counts`.
+
+    Empty and broken pages are skipped and reported.
+    """
     output = Output(spark, out, "wiki_term_counts")
     lexicon = wiki.read_lexicon(spark, data, ignore_stop_case)
     texts = wiki.page_texts(read_table(spark, data, "wiki_pages"), wiki.title())
-    counts, _ = wiki.keep_readable(count_terms(texts, lexicon), output, F.col("term").isNull())
-    return counts.dropna(subset="term").select("page_id", "term", "title", "n")
+    return wiki.write_term_counts(texts, lexicon, output).select("page_id", "term", "title", "n")
 
 
 def wiki_term_bags(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -58,7 +59,7 @@ def wiki_context_tf_idf(
     articles = wiki.parse_pages(spread(read_table(spark, data, "wiki_articles")))
     texts = articles.select("page_id", "outcome", plain_text("text").alias("text"))
     texts, n_readable = wiki.keep_readable(texts, output)
-    words = tag_and_lemmatize(texts, "page_id", read_table(spark, data, "tagged_forms"))
+    words = wiki.tagged_words(spark, data, texts)
     lexicon = Lexicon.of(None, read_optional(spark, data, "stop_words"), ignore_stop_case)
     terms = lexicon.annotate(words.select("page_id", F.col("lemma").alias("token")))
     bags = bagged(terms.groupBy("page_id", "term").agg(F.count("*").alias("n")))

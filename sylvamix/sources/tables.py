@@ -92,9 +92,3 @@ def read_optional(spark: SparkSession, data: Inputs, table: str) -> DataFrame |
     if isinstance(data, Mapping) and table not in data:
         return None
     return read_table(spark, data, table)
-
-
-def has_table(spark: SparkSession, data: Inputs, table: str) -> bool:
-    """Whether `data` names the input `table`, and something lies there."""
-    is_named = not isinstance(data, Mapping) or table in data
-    return is_named and Files(spark).exists(table_path(data, table))

@@ -82,10 +82,10 @@ def test_rendered_text_covers_every_readable_page(spark, data, database):
 def test_context_lemmas_recover_forms_withheld_from_the_dictionary(spark, data, database, tmp_path):
     forms = {row["form"]: row["lemma"] for row in read_input(data, "lemma_forms").to_pylist()}
     withheld = {form: lemma for form, lemma in forms.items() if lemma < "t"}
-    inputs = with_rows(data, "lemma_forms", forms.items() - withheld.items(), tmp_path)
-    del inputs["tagged_forms"]
+    untagged = [(form, None, lemma) for form, lemma in forms.items() - withheld.items()]
+    inputs = with_rows(data, "tagged_forms", untagged, tmp_path)
 
-    tagged = pages.wiki_context_lemmas(spark, inputs)
+    tagged = pages.wiki_context_lemmas(spark, inputs | {"wiki_articles": inputs["wiki_pages"]})
 
     columns = ["page_id", "pos", "token"]
     every_token = database.table(equivalent_sql(pages.wiki_token_lemmas)).select(columns)
@@ -94,17 +94,12 @@ def test_context_lemmas_recover_forms_withheld_from_the_dictionary(spark, data,
     assert len(right) > 500 and np.mean(right) > 0.9
 
 
-def test_context_lemmas_are_tagged_with_parts_of_speech(spark, data):
-    tags = {row.tag for row in pages.wiki_context_lemmas(spark, data).select("tag").collect()}
-
-    assert {"NOUN", "VERB"} <= tags <= set(read_input(data, "tagged_forms")["tag"].to_pylist())
-
-
-def lemmas_by_the_grammar(text, entries):
-    """The lemmas that the rules of the invented language give, which no job may know."""
-    for sentence in re.split(r"[.!?] ", text):
+def read_by_the_grammar(text, entries):
+    """The tags and lemmas that the rules of the invented language give, which no job may know."""
+    sentences = (regex.findall(r"[\p{L}\p{N}]+", part) for part in re.split(r"[.!?] ", text))
+    for sentence_no, sentence in enumerate(filter(None, sentences)):
         tag = None
-        for token in regex.findall(r"[\p{L}\p{N}]+", sentence):
+        for token in sentence:
             listed = entries.get(token) or entries.get(token.lower(), {})
             if len(listed) == 1:
                 ((tag, lemma),) = listed.items()
@@ -113,20 +108,40 @@ def lemmas_by_the_grammar(text, entries):
             else:
                 tag = "VERB" if tag in ("PRON", "AUX", "NOUN", "NAME") else "NOUN"
                 lemma = listed.get(tag) or re.sub("(ek|ith|oan)$", "", token.lower())
-            yield lemma
+            yield sentence_no, token, listed, tag, lemma
 
 
-def test_terms_in_context_follow_the_grammar(spark, training_data):
+@pytest.fixture(scope="module")
+def articles(spark, training_data):
     entries = defaultdict(dict)
     for row in read_input(training_data, "tagged_forms").to_pylist():
         entries[row["form"]][row["tag"]] = row["lemma"]
+    inputs = with_input(training_data, "wiki_pages", f"{training_data}/wiki_articles.parquet")
+    texts = pages.wiki_plain_text(spark, inputs).collect()
+    return {row.page_id: list(read_by_the_grammar(row.plain_text, entries)) for row in texts}
+
+
+def test_tags_and_lemmas_in_context_follow_the_grammar(spark, training_data, articles):
+    rows = pages.wiki_context_lemmas(spark, training_data).collect()
+
+    assert len({row[:2] for row in rows}) == len(rows) == sum(map(len, articles.values()))
+    by_entries = defaultdict(list)
+    for page_id, pos, *place, tag, lemma in rows:
+        sentence_no, token, listed, *expected = articles[page_id][pos]
+        assert place == [sentence_no, token] and lemma and (not listed or listed[tag] == lemma)
+        by_entries[min(len(listed), 2)].append([tag, lemma] == expected)
+    accuracy = [np.mean(by_entries[n_entries]) for n_entries in range(3)]
+    assert min(accuracy) >= 0.9, accuracy
+    tags = read_input(training_data, "tagged_forms")["tag"].to_pylist()
+    assert {"NOUN", "VERB"} <= {row.tag for row in rows} <= set(tags)
+
+
+def test_terms_in_context_follow_the_grammar(spark, training_data, articles):
     stop_words = set(read_input(training_data, "stop_words")["word"].to_pylist())
-    articles = with_input(training_data, "wiki_pages", f"{training_data}/wiki_articles.parquet")
-    texts = pages.wiki_plain_text(spark, articles).collect()
     expected = Counter(
-        (row.page_id, lemma.lower())
-        for row in texts
-        for lemma in lemmas_by_the_grammar(row.plain_text, entries)
+        (page_id, lemma.lower())
+        for page_id, words in articles.items()
+        for *_, lemma in words
         if len(lemma) >= 3 and lemma.isalpha() and lemma not in stop_words
     )
 
@@ -138,7 +153,7 @@ def test_terms_in_context_follow_the_grammar(spark, training_data):
     for row in rows:
         lengths[row.page_id] += row.n
     assert [row.weight for row in rows] == pytest.approx(
-        [row.n / lengths[row.page_id] * np.log(len(texts) / holders[row.term]) for row in rows]
+        [row.n / lengths[row.page_id] * np.log(len(articles) / holders[row.term]) for row in rows]
     )
 
 

@@ -1,7 +1,16 @@
+import re
+from itertools import pairwise, product
+
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from sylvamix.operators.joins import Lookup
 from sylvamix.operators.lemmatizer import tag_and_lemmatize
+from sylvamix.operators.viterbi import EDGE, best_path
 from sylvamix.runtime import small_frame
+from tests.support.plans import physical_plan
 
 DICTIONARY = [
     ("the", "the", "DET"),
@@ -59,3 +68,39 @@ def test_a_dictionary_without_tags_gives_inflection_classes(spark):
 def test_tokens_are_numbered_through_their_sentences(tagged):
     assert [row.pos for row in tagged] == list(range(15))
     assert [row.sentence_no for row in tagged] == [0] * 4 + [1] * 2 + [2] * 4 + [3] * 5
+
+
+def test_tokens_are_joined_to_their_readings_once(spark, monkeypatch):
+    joined, attach = [], Lookup.attach
+
+    def counting(lookup, rows, how="inner"):
+        joined.append(lookup.key)
+        return attach(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "attach", counting)
+    documents = small_frame(spark, [(1, "They saw the saw " * 5000)], "id int, text string")
+    dictionary = small_frame(spark, DICTIONARY, "form string, lemma string, tag string")
+
+    words = tag_and_lemmatize(documents, "id", dictionary)
+
+    assert joined.count("token") == 1 and len(words.collect()) == 20_000
+    assert not re.search("Join|Sort|Exchange", physical_plan(words))
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.integers(1, 3), max_size=6), max_size=4), st.integers(0, 99))
+def test_the_path_found_is_the_best_of_all(sentences, seed):
+    random, sizes = np.random.default_rng(seed), [n for sentence in sentences for n in sentence]
+    tags, scores = random.integers(1, 5, sum(sizes)), random.normal(size=sum(sizes))
+    transitions = random.normal(size=(5, 5))
+    tokens, bounds = np.cumsum([0, *sizes]), np.cumsum([0, *map(len, sentences)])
+
+    def worth(readings):
+        path = [EDGE, *tags[list(readings)], EDGE]
+        return scores[list(readings)].sum() + transitions[path[:-1], path[1:]].sum()
+
+    found = tokens[:-1] + best_path(tags, scores, tokens, bounds, transitions)
+
+    for start, stop in pairwise(bounds):
+        every_path = product(*(range(*tokens[at : at + 2]) for at in range(start, stop)))
+        assert tuple(found[start:stop]) == max(every_path, key=worth)
