@@ -12,19 +12,10 @@ from sylvamix.plans.text import ranking
 from sylvamix.plans.text.weights import wiki_vocabulary
 from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import connection, page, plot
-from tests.support.tables import with_rows
 
 LN2 = math.log(2)
 
 
-@pytest.fixture
-def inputs(data, tmp_path):
-    def write(**tables):
-        return {name: with_rows(data, name, rows, tmp_path)[name] for name, rows in tables.items()}
-
-    return write
-
-
 @pytest.fixture
 def traffic(inputs):
     """Centres at 0, 0 and 100 bytes sent, and connections at 3, 97, 50 and 0."""
