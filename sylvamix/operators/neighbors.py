@@ -24,7 +24,6 @@ from sylvamix.runtime import collect_bounded, materialize
 
 ROWS_PER_CELL = 250
 ROWS_PER_TILE = 2_500
-N_PROBES = 8
 SCORES_PER_BLOCK = 2**20
 
 # Cosines that agree to this many decimals tie, and the lower key comes first.
@@ -39,12 +38,12 @@ def has_direction() -> Column:
 
 
 def nearest_neighbors(
-    frame: DataFrame, key: str, top: int, n_probes: int | None = N_PROBES
+    frame: DataFrame, key: str, top: int, n_probes: int | None = None
 ) -> DataFrame:
     """For each unique `key`, the `top` others whose `features` point most nearly the same way.
 
     One row per `key` and `place`, with the `neighbor` and its exact `cosine`. Rows that point the
-    same way are searched for once. If `n_probes` is None, no neighbour is missed.
+    same way are searched for once. No neighbour is missed unless `n_probes` bounds the search.
     """
     unit = scaled_to_unit_length("features").alias("features")
     rounded = F.transform("features", lambda entry: coarsely(entry, DECIMALS).cast("bigint"))

@@ -62,7 +62,7 @@ def test_probing_finds_most_neighbours_for_work_in_proportion_to_the_rows(spark,
         scored.clear()
         points = np.random.default_rng(0).normal(size=(n_rows, 8))
         frame = small_frame(spark, enumerate(points.tolist()), "id int, features array<double>")
-        found = neighbors.nearest_neighbors(frame, "id", top=5).collect()
+        found = neighbors.nearest_neighbors(frame, "id", top=5, n_probes=8).collect()
         unit = points / np.linalg.norm(points, axis=1, keepdims=True)
         closest = np.argsort(-unit @ unit.T)[:, 1:6]
         assert np.mean([row.neighbor in closest[row.id] for row in found]) > 0.95
