@@ -16,8 +16,8 @@ def _gnu(title: str, short: str, versions: tuple[str, ...]) -> Family:
 
 
 def _creative_commons(short: str, title: str) -> Family:
-    address = f"creativecommons.org/licenses/{short}"
-    return Family((f"CC {short}", f"Creative Commons {title}", address))
+    names = (f"{body} {terms}" for body in ("CC", "Creative Commons") for terms in (short, title))
+    return Family((*names, f"creativecommons.org/licenses/{short}"))
 
 
 FAMILIES = {
@@ -77,6 +77,14 @@ FAMILIES = {
     ),
 }
 
+# Other spellings of the words in names. A blank also stands for a hyphen.
+SPELLINGS = {
+    "License": ("Licence", "Licenses", "Licences"),
+    "NonCommercial": ("Non Commercial", "No Commercial"),
+    "NoDerivatives": ("NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"),
+    "ShareAlike": ("Share Alike",),
+}
+
 # How notices lead up to the name of a licence, and what they add after it.
 LEAD_INS = (
     "",

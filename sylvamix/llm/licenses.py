@@ -4,9 +4,10 @@ No labelled documents are needed. Notices are composed from templates, some set
 the corpus, and other paragraphs of the corpus stand for the class "unknown".
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from sylvamix.functions.columns import bind, uniform, unpack
-from sylvamix.llm.frames import bounded_sample, constant, look_up, unused_name, whole_text
-from sylvamix.llm.license_templates import DECOYS, ENDINGS, FAMILIES, LEAD_INS, Family
+from sylvamix.functions.columns import bind, uniform
+from sylvamix.llm.frames import bounded_sample, look_up, unused_name, whole_text
+from sylvamix.llm.license_matching import TemplateMatcher
+from sylvamix.llm.license_templates import DECOYS, ENDINGS, FAMILIES, LEAD_INS, SPELLINGS, Family
 from sylvamix.llm.text_arrays import Words, map_texts, owners_of
 from sylvamix.operators.batches import to_column, to_matrix, to_sparse_vectors
 from sylvamix.runtime import DEFAULT_SEED, materialize, small_frame
@@ -27,8 +30,16 @@ UNKNOWN = "unknown"
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
 NGRAM_SIZES = (1, 2)
 COPIES_PER_SENTENCE = 60
+COPIES_PER_FRAME = 5
+# Half of a stock sentence of this many characters still points to its family.
+LONG_SENTENCE = 100
 CALIBRATION_SHARE = 0.2
+# Comparing is cheap, so any real doubt that a paragraph is "unknown" is enough for it.
+MAX_UNKNOWN_CHANCE = 0.98
 TRAINING_TASKS = 4
+VERDICTS = pa.list_(
+    pa.struct({"license": pa.string(), "probability": pa.float64(), "match": pa.float64()})
+)
 
 
 @dataclass(frozen=True)
@@ -43,7 +54,7 @@ class LicenseScanner:
     grams: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
-    min_match: float
+    matcher: TemplateMatcher
 
     @classmethod
     def fit(
@@ -67,10 +78,12 @@ class LicenseScanner:
             bounds = owners.searchsorted(np.arange(len(texts) + 1))
             return to_sparse_vectors(features, np.ones(len(features)), bounds, len(grams))
 
-        templates = [text for family in families.values() for text in sum(family, ())]
-        background = _sample_paragraphs(docs, max_train_paragraphs, seed).where(
-            _best_match(F.col("text"), _template_pairs(docs, {"": templates})[""]) < min_match
-        )
+        def is_plain(texts: pa.Array) -> pa.Array:
+            return pa.array([not matcher.matches(text) for text in texts.to_pylist()])
+
+        matcher = TemplateMatcher(families, min_match)
+        drawn = materialize(_sample_paragraphs(docs, max_train_paragraphs, seed))
+        background = drawn.where(map_texts(F.col("text"), is_plain, "boolean"))
         examples = materialize(_examples(notices, materialize(background), seed))
         training = examples.where(~F.col("held_out")).select(
             "label", map_texts(F.col("text"), vectors, VectorUDT()).alias("features")
@@ -79,16 +92,17 @@ class LicenseScanner:
             family="multinomial", regParam=1e-4, standardization=False, maxIter=60
         ).fit(materialize(training))
         weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-        scanner = cls(families, grams, np.ascontiguousarray(weights), intercepts, min_match)
+        scanner = cls(families, grams, np.ascontiguousarray(weights), intercepts, matcher)
         return scanner._calibrated(examples.where("held_out"))
 
     def notices(self, docs: DataFrame) -> DataFrame:
-        """One row for each paragraph whose likeliest class is a licence.
+        """One row for each family of each paragraph that the classifier does not rule out.
 
-        It has `doc_id`, `paragraph_no` from 0, the `paragraph`, its `license` and that class's
-        `probability`. `match` is the largest share of one of the family's templates whose word
-        pairs the paragraph holds, and the notice is `confirmed` if that reaches `min_match`.
-        A paragraph that names several licences gives the likeliest.
+        It has `doc_id`, `paragraph_no` from 0, the `paragraph`, the `license` and that class's
+        `probability`. The paragraph is compared with the templates of all families, so a dual
+        licence gives two rows and a denied one none. A notice is `confirmed` if its `match`
+        reaches `min_match`. Where no template fits, a family that is the likeliest class is listed
+        unconfirmed, and of equally likely ones the first.
         """
         return self._notices(docs.select("doc_id", "text"))
 
@@ -109,24 +123,27 @@ class LicenseScanner:
         return look_up(docs, key, found, name).withColumns(results).drop(name)
 
     def _notices(self, texts: DataFrame) -> DataFrame:
-        def likeliest(paragraphs: pa.Array) -> pa.Array:
-            chances = np.exp(_log_chances(self._margins(paragraphs)))
-            names = pa.array([UNKNOWN, *self.families]).take(chances.argmax(1))
-            return pa.StructArray.from_arrays([names, chances.max(1)], ["license", "probability"])
-
-        paragraph = F.col("paragraph")
-        verdict = map_texts(paragraph, likeliest, "struct<license:string,probability:double>")
-        templates = {name: sum(family, ()) for name, family in self.families.items()}
-        match = _best_match(paragraph, _template_pairs(texts, templates)[F.col("license")])
+        verdicts = map_texts(F.col("paragraph"), self._verdicts, from_arrow_type(VERDICTS))
         return (
             texts.select("*", F.posexplode(_paragraphs()).alias("paragraph_no", "paragraph"))
             .drop("text")
-            .select("*", unpack(verdict))
-            .where(F.col("license") != UNKNOWN)
-            .withColumn("match", match)
-            .withColumn("confirmed", F.col("match") >= self.min_match)
+            .select("*", F.inline(verdicts))
+            .withColumn("confirmed", F.col("match") >= self.matcher.min_match)
         )
 
+    def _verdicts(self, paragraphs: pa.Array) -> pa.Array:
+        """All paragraphs are classified, and the few that may be notices meet the templates."""
+        chances, names = np.exp(_log_chances(self._margins(paragraphs))), [UNKNOWN, *self.families]
+        verdicts = [None] * len(paragraphs)
+        for at in np.flatnonzero(chances[:, 0] < MAX_UNKNOWN_CHANCE):
+            text, likeliest = paragraphs[at].as_py(), names[chances[at].argmax()]
+            matches = self.matcher.matches(text)
+            if not matches and likeliest != UNKNOWN:
+                matches = {likeliest: self.matcher.shares(text).get(likeliest, 0.0)}
+            rows = [(name, chance, matches.get(name)) for name, chance in zip(names, chances[at])]
+            verdicts[at] = [row for row in rows if row[-1] is not None]
+        return pa.array(verdicts, VERDICTS)
+
     def _margins(self, texts: pa.Array) -> np.ndarray:
         owners, features = _features(texts, self.grams)
         sums = [np.bincount(owners, weights[features], len(texts)) for weights in self.weights]
@@ -170,9 +187,16 @@ def _log_chances(margins: np.ndarray) -> np.ndarray:
 def _composed_notices(families: Mapping[str, Family]) -> list[tuple[int, str]]:
     """Examples of every class, by its number; 0 is "unknown"."""
     notices = [(0, decoy) for decoy in DECOYS] * COPIES_PER_SENTENCE
+    # Only the name makes a notice, so that one is found in any wording.
+    notices += [(0, " ".join(parts)) for parts in product(LEAD_INS, ENDINGS)] * COPIES_PER_FRAME
+    spellings = {word: cycle([word, *variants]) for word, variants in SPELLINGS.items()}
     for label, family in enumerate(families.values(), start=1):
-        notices += [(label, " ".join(parts)) for parts in product(LEAD_INS, family.names, ENDINGS)]
-        notices += [(label, sentence) for sentence in family.sentences] * COPIES_PER_SENTENCE
+        for parts in product(LEAD_INS, family.names, ENDINGS):
+            words = re.split(r"(\w+)", " ".join(parts))
+            respelled = (next(spellings[word]) if word in spellings else word for word in words)
+            notices.append((label, "".join(respelled)))
+        quotes = [text[: len(text) // 2] for text in family.sentences if len(text) > LONG_SENTENCE]
+        notices += [(label, text) for text in (*sum(family, ()), *quotes)] * COPIES_PER_SENTENCE
     return notices
 
 
@@ -191,7 +215,7 @@ def _examples(notices: list[tuple[int, str]], background: DataFrame, seed: int)
     hosts = background.withColumn("key", F.pmod(F.xxhash64("text"), F.lit(len(notices))))
     embedded = F.concat_ws(" ", "text", "notice")
     # A few stray words of a notice are no notice, which makes the pairs of words count.
-    words = F.filter(F.split("notice", " "), lambda word: uniform(seed, "key", word) < 0.3)
+    words = F.filter(F.split("notice", r"\W+"), lambda word: uniform(seed, "key", word) < 0.3)
     examples = (
         alone.select("key", "label", F.col("notice").alias("text"))
         .union(alone.select("key", F.lit(0), F.array_join(F.sort_array(words), " x ")))
@@ -205,28 +229,3 @@ def _examples(notices: list[tuple[int, str]], background: DataFrame, seed: int)
         .sortWithinPartitions(order)
         .select("label", "text", held_out.alias("held_out"))
     )
-
-
-def _word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, whatever their case and punctuation."""
-
-    def pairs(words: Column) -> Column:
-        joined = F.transform(words, lambda one, at: F.concat(one, F.lit(" "), F.get(words, at + 1)))
-        return F.array_distinct(F.array_compact(joined))
-
-    return bind(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
-
-
-def _template_pairs(docs: DataFrame, templates: Mapping[str, tuple[str, ...]]) -> Column:
-    """A literal map from each name to the `_word_pairs` of its templates."""
-    listed = small_frame(docs.sparkSession, templates.items(), "name string, texts array<string>")
-    pairs = dict(listed.select("name", F.transform("texts", _word_pairs)).collect())
-    return constant(pairs, "map<string,array<array<string>>>")
-
-
-def _best_match(paragraph: Column, templates: Column) -> Column:
-    def share(pairs: Column, own: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(pairs, own)), F.size(pairs))
-
-    known = F.array_intersect(_word_pairs(paragraph), F.flatten(templates))
-    return F.array_max(bind(known, lambda own: F.transform(templates, lambda x: share(x, own))))
