@@ -15,6 +15,8 @@ POINTS_PER_PRODUCT = 1024
 # Bounds are widened by this share, so that rounding never prunes a pair that counts.
 ROUNDING = 1e-5
 NO_SCORE = -(2**63) + 1
+# Stands, with either sign, for all scores that 64 bits cannot hold.
+OVERFLOW = 2**63 - 2
 
 
 def distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -135,7 +137,8 @@ class DualSearch:
         self.ids = np.zeros_like(self.scores)
         self.n_products = 0
         largest = float(abs(queries.points).max()) * float(abs(data.points).max())
-        self._exact_type = float if largest * data.points.shape[1] < 2**53 else np.int64
+        largest *= data.points.shape[1]
+        self._exact_type = float if largest < 2**53 else np.int64 if largest < 2**62 else object
         self._visit(np.array([0]), np.array([0]))
 
     def _visit(self, groups: np.ndarray, nodes: np.ndarray) -> None:
@@ -157,7 +160,7 @@ class DualSearch:
         columns = columns[data.ids[columns].argsort()]
         ids = data.ids[columns]
         scores = queries.points[rows].astype(kind) @ data.points[columns].astype(kind).T
-        scores = scores.astype(np.int64)
+        scores = (scores.clip(-OVERFLOW, OVERFLOW) if kind is object else scores).astype(np.int64)
         self.n_products += scores.size
         if self._skip_own_id:
             scores[queries.ids[rows, None] == ids] = NO_SCORE

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import bigint, unpack
-from sylvamix.llm.cover_tree import NO_SCORE, CoverTree, DualSearch, distances, greedy_net
+from sylvamix.llm.cover_tree import NO_SCORE, OVERFLOW, CoverTree, DualSearch, distances, greedy_net
 from sylvamix.llm.frames import bounded_sample, constant
 from sylvamix.llm.text_arrays import bounds_of
 from sylvamix.operators.batches import map_vectors, to_matrix
@@ -29,19 +29,22 @@ from sylvamix.runtime import (
 )
 
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score bigint"
-MAX_SQUARED_LENGTH = 9e18
 MAX_CELLS = 1024
 SAMPLES_PER_CELL = 16
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """floor(`scale` * x) for each component; null for one that is not finite or is too large."""
+    """floor(`scale` * x) for each component, or null for a vector with any that is not finite.
+
+    A result that does not fit 64 bits fails the job.
+    """
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        complaint = F.format_string("the component %s overflows 64 bits", component)
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(complaint))
 
-    return F.transform(vector, whole)
+    return F.when(F.forall(vector, lambda x: F.abs(x) < np.inf), F.transform(vector, whole))
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,9 @@ class InnerProductSearch:
         """Rows of `query_id`, `rank` from 1, `vec_id` and `score`; ties go to the smaller id.
 
         Both inputs have a `vec_id` and an integer `vector`. A row takes no part if its id, its
-        vector or a component is null, or if the vector is too long for a score to fit 64 bits.
-        Short vectors are filled up with zeros, and repeated rows count once. Queries that share an
-        id share one list.
+        vector or a component is null. Short vectors are filled up with zeros, and repeated rows
+        count once. Queries that share an id share one list. Vectors may be of any size, but a
+        score that belongs in the result and does not fit 64 bits fails the job.
         """
         queries, of_queries = _usable(queries)
         candidates, of_candidates = _usable(candidates)
@@ -95,7 +98,9 @@ class InnerProductSearch:
         groups = self._index(floored, pivots[: self._n_cells(of_queries["n_rows"])])
         visits = groups.trees.select("tree", F.explode(_open_blocks(data)).alias("block"))
         best = self._best(visits, data).withColumnRenamed("place", "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+        complaint = F.raise_error(F.format_string("a score of %s overflows 64 bits", "query_id"))
+        score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(complaint)
+        return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
     def _n_cells(self, n_rows: int) -> int:
         return min(2 * n_rows // self.block_rows + 1, MAX_CELLS)
@@ -154,8 +159,7 @@ class InnerProductSearch:
 
 def _usable(points: DataFrame) -> tuple[DataFrame, dict]:
     vector = F.col("vector").cast("array<bigint>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    kept = points.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
+    kept = points.where(F.col("vec_id").isNotNull() & F.forall(vector, lambda x: x.isNotNull()))
     distinct = kept.select(F.col("vec_id").cast("bigint"), vector.alias("vector")).distinct()
     return materialize_measured(distinct, n_rows=F.count("*"), width=F.max(F.size("vector")))
 

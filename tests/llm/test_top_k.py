@@ -71,20 +71,34 @@ def test_search_is_exact_with_ties_and_a_flood_of_equal_vectors(spark, block_row
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     large = 2_000_000_001
     rows = [(0, [large, 1]), (1, [large, 2]), (1, [large, 2]), (2, [-1]), (3, [])]
-    rows += [(4, None), (5, [1, None]), (None, [1, 1]), (6, [2**62, 0])]
+    rows += [(4, None), (5, [1, None]), (None, [1, 1]), (6, [0, 2**62])]
     data = with_clashes(vectors(spark, rows))
 
     found = InnerProductSearch().run(data.where(F.col("vec_id").isin(0, 4, 5)), data)
 
-    assert sorted(found.collect()) == [(0, 1, 1, large**2 + 2), (0, 2, 3, 0), (0, 3, 2, -large)]
+    best = [(6, 2**62), (1, large**2 + 2), (3, 0), (2, -large)]
+    assert sorted(found.collect()) == [(0, rank, *pair) for rank, pair in enumerate(best, 1)]
+
+
+def test_very_long_vectors_take_part_and_only_a_reported_overflow_fails(spark):
+    data = vectors(spark, enumerate([[512, 102], [204, 204], [3_072_000_000, 0], [-(2**62), 0]]))
+    queries = data.where(F.col("vec_id").isin(0, 2))
+
+    found = InnerProductSearch(k=1).run(queries, data)
+
+    assert sorted(found.collect()) == [(0, 1, 2, 1_572_864_000_000), (2, 1, 0, 1_572_864_000_000)]
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        InnerProductSearch(k=3).run(queries, data).collect()
 
 
 def test_components_are_rounded_down_and_must_be_finite(spark):
-    values = [[0.5, -0.0001], [float("nan"), float("inf"), 1e30, None], None]
+    values = [[0.5, -0.0001, 3e6], [float("nan"), 1e30], [-float("inf")], [1.0, None], None]
 
     found = evaluate(spark, lambda vector: quantized(vector, 1024), values, "array<float>")
 
-    assert found == [[512, -1], [None] * 4, None]
+    assert found == [[512, -1, 3_072_000_000], None, None, None, None]
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        evaluate(spark, lambda vector: quantized(vector, 1024), [[1e30]], "array<float>")
 
 
 def test_no_queries_or_no_candidates(spark):
