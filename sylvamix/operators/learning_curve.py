@@ -35,7 +35,7 @@ def learning_curve(
     shares = F.array([in_share(key, percent, seed) for percent in percents])
     subset = F.col("subset")
     train, weights = examples.where(subset == "train"), shares.cast("array<int>")
-    trees = Ensemble.grow(train, weights, len(percents), layout, settings, seed=seed)
+    trees = Ensemble.grow(train, weights, layout, [settings] * len(percents), seed=seed)
 
     scored = trees.predict(examples.where(subset.isin("train", "validation")), key)
     per_tree = F.arrays_zip(F.lit(percents), shares, "predictions")

@@ -1,7 +1,7 @@
 """Fitting single decision trees with `pyspark.ml`, and reading out their rules."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from itertools import product
 from typing import NamedTuple
@@ -95,14 +95,10 @@ class FittedTree:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples in the form and the fixed order in which any number of fits read them.
-
-    `is_drawn` tells by its key whether one of the given examples is among them.
-    """
+    """Examples in the form and the fixed order in which any number of fits read them."""
 
     frame: DataFrame
     layout: Layout
-    is_drawn: Column
 
     @classmethod
     def of(
@@ -123,11 +119,7 @@ class TrainingSet:
             raise ValueError(f"too few rows to train on: {n_rows}, not {layout.most_codes} or more")
         arranged = arrange(examples.where(is_drawn), F.col(key), n_rows, ROWS_PER_TASK, n_fits)
         prepared = arranged.select(key, _features(layout), _label(layout))
-        return cls(materialize(prepared), layout, is_drawn)
-
-    def where(self, condition: Column) -> "TrainingSet":
-        """The examples whose key meets `condition`."""
-        return replace(self, frame=self.frame.where(condition), is_drawn=self.is_drawn & condition)
+        return cls(materialize(prepared), layout)
 
 
 def settings_grid(
@@ -148,6 +140,14 @@ def check_settings(settings: TreeSettings, layout: Layout) -> None:
         raise ValueError(f"max_bins must be at least {fewest_bins}, not {settings.max_bins}")
 
 
+def drawn_for_training(examples: DataFrame, key: str, max_rows: int | None) -> Column:
+    """Whether a row is among at most `max_rows` to learn from. There must be at least one."""
+    is_drawn, n_rows = in_bounded_sample(examples, key, max_rows)
+    if not n_rows:
+        raise ValueError("too few rows to train on: 0, not 1 or more")
+    return is_drawn
+
+
 def checked_features(layout: Layout) -> Column:
     """The column `features`, which fails the job where it does not fit `layout`."""
     features = F.col("features")

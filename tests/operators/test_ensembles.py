@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sylvamix.operators import ensembles
 from sylvamix.operators.bagging import RandomForest
-from sylvamix.operators.binning import Bins
+from sylvamix.operators.binning import fit_bins
 from sylvamix.operators.ensembles import Ensemble
 from sylvamix.operators.forest import NO_ANSWER
 from sylvamix.operators.learning_curve import in_share, learning_curve
@@ -63,7 +63,7 @@ def test_bins_are_equally_filled_and_rare_values_keep_their_own(spark):
     values = [[n, n % 3 - 1, 0 if n < 900 else n, n % 4] for n in range(1000)]
     examples = small_frame(spark, zip([*values, [np.nan, np.inf, 0, 0]]), "features array<double>")
 
-    bins = Bins.of(examples, 4, categories=[3], max_bins=20)
+    bins = fit_bins(examples, 4, categories=[3], sizes=[5, 20])[20]
 
     sizes = [np.bincount(column).tolist() for column in bins.apply(np.array(values)).T]
     assert sizes == [[50] * 20, [334, 333, 333], [900, 50, 50], [250] * 4]
@@ -82,7 +82,7 @@ def test_draws_follow_poissons_law_independently(spark):
 def test_every_split_is_at_least_as_good_as_any_cut(examples, rows, kind):
     weights = F.array(F.col("id") % 4)
 
-    (rules,) = rules_of(Ensemble.grow(examples, weights, 1, LAYOUT, TreeSettings(kind, 6, 64)))
+    (rules,) = rules_of(Ensemble.grow(examples, weights, LAYOUT, [TreeSettings(kind, 6, 64)]))
 
     members = defaultdict(list)
     for key, features, label in rows:
@@ -103,7 +103,7 @@ def test_every_split_is_at_least_as_good_as_any_cut(examples, rows, kind):
 
 def test_a_tree_predicts_like_that_of_spark_ml(examples):
     settings = TreeSettings("entropy", 3, 64)
-    grown = Ensemble.grow(examples, F.lit([1]), 1, LAYOUT, settings)
+    grown = Ensemble.grow(examples, F.lit([1]), LAYOUT, [settings])
     fitted = fit_tree(TrainingSet.of(examples, "id", LAYOUT), settings)
 
     assert_same_rows(grown.forest().vote(examples), fitted.forest().vote(examples).toArrow())
@@ -160,7 +160,7 @@ def test_a_tree_without_rows_gives_no_answer(examples, monkeypatch, max_nodes):
     monkeypatch.setattr(ensembles, "MAX_BROADCAST_NODES", max_nodes)
     weights = F.array(F.lit(0), (F.col("label") == 1).cast("int"))
 
-    trees = Ensemble.grow(examples, weights, 2, LAYOUT, FOREST.settings)
+    trees = Ensemble.grow(examples, weights, LAYOUT, [FOREST.settings] * 2)
 
     answers = trees.predict(examples, "id").groupBy("predictions").count()
     assert answers.collect() == [([NO_ANSWER, 1], 600)]

@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sylvamix.operators import forest, trees
+from sylvamix.operators.ensembles import Ensemble
 from sylvamix.operators.forest import RULE_SCHEMA, Forest
 from sylvamix.operators.metrics import accuracy
 from sylvamix.operators.trees import Layout, TrainingSet, TreeSettings
@@ -86,14 +87,16 @@ def test_rules_predict_exactly_like_the_model_they_were_read_from(training):
 @pytest.mark.parametrize("max_rows", [60, None])
 def test_a_cut_down_tree_scores_like_one_fitted_to_that_depth(examples, max_rows):
     split = examples.withColumn("subset", F.expr("if(id % 3 = 0, 'validation', 'train')"))
-    grid = trees.settings_grid(["gini"], depths=[0, 9, 1, 4], bins=[32])
+    grid = trees.settings_grid(["gini"], [0, 9, 1, 4], [32]) + [TreeSettings("entropy", 5, 8)]
 
     scores = grid_search(split, "id", LAYOUT, grid, max_train_rows=max_rows)
 
-    training = TrainingSet.of(split.where("subset = 'train'"), "id", LAYOUT, max_rows)
-    seen_or_held_out = split.where(training.is_drawn | (F.col("subset") == "validation"))
+    train = split.where("subset = 'train'")
+    is_drawn = trees.drawn_for_training(train, "id", max_rows)
+    seen_or_held_out = split.where(is_drawn | (F.col("subset") == "validation"))
     for settings, score in zip(grid, scores.orderBy("setting_no").collect(), strict=True):
-        scored = trees.fit_tree(training, settings).forest().vote(seen_or_held_out)
+        alone = Ensemble.grow(train.where(is_drawn), F.lit([1]), LAYOUT, [settings])
+        scored = alone.forest().vote(seen_or_held_out)
         expected = dict(scored.groupBy("subset").agg(accuracy()).collect())
         assert {"train": score.train_accuracy, "validation": score.validation_accuracy} == expected
         assert (score.n_train, score.n_validation) == (max_rows or 266, 134)
