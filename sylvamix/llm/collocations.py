@@ -61,7 +61,8 @@ class Collocations:
             .withColumn("cut", F.explode(F.sequence(F.lit(1), size - 1)))
         )
         for name, part in {"l": first_words(cut), "r": last_words(size - cut)}.items():
-            cuts = counts.attach(cuts.withColumn("key", _key(part))).withColumnRenamed("weight", name)
+            counted = counts.attach(cuts.withColumn("key", _key(part)))
+            cuts = counted.withColumnRenamed("weight", name)
         a, n, left, right = (F.col(name).cast("decimal(19,0)") for name in "anlr")
         score = F.call_function("div", a * n * SCORE_SCALE, left * right).alias("score")
         return (

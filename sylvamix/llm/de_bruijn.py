@@ -3,7 +3,8 @@
 An edge is a phrase of the longest counted size, weighted by its occurrences. It leads from the node
 that lacks its last word to the node that lacks its first. Every occurrence of a node either goes on
 along an edge or ends its piece. So a node's count is its outflow plus the pieces that end there,
-and the same rule gives each shorter size from the one above it.
+and the same rule gives each shorter size from the one above it. All of this stays among the
+phrases that begin with the same two words, so a single shuffle by those serves every size.
 
 Where all occurrences of a node come by one edge and leave by one, the two edges are parts of one
 longer wording, and are kept as a single path.
@@ -11,7 +12,6 @@ longer wording, and are kept as a single path.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from sylvamix.llm.chains import chain_ends
 from sylvamix.llm.phrase_pieces import CELL_BITS, Pieces, Sieve
 from sylvamix.llm.text_arrays import bounds_of
-from sylvamix.runtime import materialize
-from sylvamix.sources.output import Output
+from sylvamix.runtime import materialize, task_slots
 
 PHRASE_SCHEMA = "lang string, size int, phrase string, weight bigint"
+BUNDLE_SCHEMA = "lang string, part bigint, sizes array<int>, phrases array<string>, n array<int>"
+OCCURRENCES_PER_PART = 2_000_000
 
 
 def first_words(n_words: Column | int) -> Column:
@@ -57,18 +58,26 @@ class PhraseGraph:
     ) -> "PhraseGraph":
         """Build the graph of rows of `lang` and `text`, without nulls, which are read twice."""
         sieve = Sieve.of(texts, min_count, cell_bits)
+        n_parts = max(sieve.n_passing // OCCURRENCES_PER_PART, task_slots(texts))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for pieces in Pieces.in_batch(batch):
-                    yield from _edges_and_ends(pieces, *sieve.sift(pieces), order)
-
-        counted = _summed(texts.mapInArrow(read, PHRASE_SCHEMA))
-        counted = Output.scratch(texts.sparkSession).table("edges_and_ends", counted)
-        size, is_common = F.col("size"), F.col("weight") >= min_count
-        nodes = materialize(_node_counts(counted, order).where(is_common))
-        paths, inner = _compacted(counted.where((size == order) & is_common), nodes, order)
-        totals = counted.where(size == 0).select("lang", F.col("weight").alias("n"))
+            for pieces in (pieces for batch in batches for pieces in Pieces.in_batch(batch)):
+                yield _bundles(pieces.lang, _edges_and_ends(pieces, sieve, order), sieve, n_parts)
+
+        def flow(bundles: pa.Table) -> pa.Table:
+            return _counts_by_flow(bundles, order, min_count)
+
+        parts = texts.mapInArrow(read, BUNDLE_SCHEMA).groupBy("lang", "part")
+        size = F.col("size")
+        counts = materialize(
+            parts.applyInArrow(flow, PHRASE_SCHEMA)
+            .groupBy("lang", "size", "phrase")
+            .agg(F.sum("weight").alias("weight"))
+            .where((F.col("weight") >= min_count) | (size == 0))
+        )
+        nodes = counts.where(size.between(1, order - 1))
+        paths, inner = _compacted(counts.where(size == order), nodes, order)
+        totals = counts.where(size == 0).select("lang", F.col("weight").alias("n"))
         return cls(order, materialize(paths), nodes.join(inner, ["lang", "phrase"], "anti"), totals)
 
     def phrases(self) -> DataFrame:
@@ -85,45 +94,55 @@ class PhraseGraph:
         return along_paths.unionByName(self.nodes.withColumn("is_inner", F.lit(False)))
 
 
-def _edges_and_ends(
-    pieces: Pieces, starts: np.ndarray, lengths: np.ndarray, order: int
-) -> Iterator[pa.RecordBatch]:
-    """The edges in some runs of words, the last node or all of each run, and the empty phrase."""
+def _edges_and_ends(pieces: Pieces, sieve: Sieve, order: int) -> pa.Table:
+    """The edges of some pieces and their ends of each size, counted, and the empty phrase."""
+    places, n_left, cells = sieve.sift(pieces)
+    names, sizes = ["cell", "sizes", "phrases", "n"], n_left.clip(max=order)
+    found = [pa.table([np.int32([0]), [0], [""], [len(pieces.codes)]], names)]
+    for size in range(1, order + 1):
+        codes = {str(step): pieces.codes[places[sizes == size] + step] for step in range(size)}
+        keys = pa.table({"cell": cells[sizes == size], **codes})
+        counts = keys.group_by(keys.column_names, use_threads=False).aggregate([([], "count_all")])
+        words = [pieces.spellings.take(counts[step]) for step in codes]
+        described = np.full(len(counts), size), pc.binary_join_element_wise(*words, " ")
+        found.append(pa.table([counts["cell"], *described, counts["count_all"]], names))
+    return pa.concat_tables(found)
+
 
-    def rows(size: int, phrases: pa.Array, weights: pa.Array) -> pa.RecordBatch:
-        labels = [pa.repeat(label, len(phrases)) for label in (pieces.lang, np.int32(size))]
-        return pa.record_batch([*labels, phrases, weights], ["lang", "size", "phrase", "weight"])
+def _bundles(lang: str, phrases: pa.Table, sieve: Sieve, n_parts: int) -> pa.RecordBatch:
+    """One row per part of the graph. What begins with a hot pair is dealt over parts below 0."""
+    cells = phrases["cell"].to_numpy()
+    is_hot = sieve.is_hot(cells) & (phrases["sizes"].to_numpy() > 1)
+    parts = np.where(is_hot, ~(np.arange(len(cells)) % n_parts), cells % n_parts)
+    numbers, lengths = np.unique_counts(parts)
+    ordered = phrases.take(parts.argsort())
+    bundles = {"lang": pa.repeat(lang, len(numbers)), "part": numbers}
+    for name, kind in {"sizes": pa.int32(), "phrases": pa.string(), "n": pa.int32()}.items():
+        values = ordered[name].combine_chunks().cast(kind)
+        bundles[name] = pa.ListArray.from_arrays(bounds_of(lengths), values)
+    return pa.record_batch(bundles)
 
-    def counted(size: int, places: np.ndarray) -> pa.RecordBatch:
-        codes = {str(step): pieces.codes[places + step] for step in range(size)}
-        alike = pa.table(codes).group_by(list(codes), use_threads=False)
-        counts = alike.aggregate([([], "count_all")])
-        words = [pieces.spellings.take(counts[step]) for step in codes]
-        phrases = pc.binary_join_element_wise(*words, " ")
-        return rows(size, phrases.combine_chunks(), counts["count_all"].combine_chunks())
-
-    n_edges = (lengths - order + 1).clip(0)
-    shifts = (starts - bounds_of(n_edges)[:-1]).repeat(n_edges)
-    yield counted(order, shifts + np.arange(len(shifts)))
-    end_sizes = lengths.clip(max=order - 1)
-    for size in range(1, order):
-        yield counted(size, (starts + lengths)[end_sizes == size] - size)
-    yield rows(0, pa.array([""]), pa.array([len(pieces.codes)]))
-
-
-def _summed(phrases: DataFrame) -> DataFrame:
-    return phrases.groupBy("lang", "size", "phrase").agg(F.sum("weight").alias("weight"))
-
-
-def _node_counts(counted: DataFrame, order: int) -> DataFrame:
-    """All phrases that are shorter than an edge: the flow out of each, plus the ends at it."""
-    levels = [counted.where(F.col("size") == order)]
-    for size in range(order - 1, 0, -1):
-        outflow = levels[-1].withColumn("phrase", first_words(size))
-        ends = counted.where(F.col("size").between(size, order - 1))
-        both = outflow.union(ends.withColumn("phrase", last_words(size)))
-        levels.append(_summed(both.withColumn("size", F.lit(size))))
-    return reduce(DataFrame.union, levels[1:])
+
+def _counts_by_flow(bundles: pa.Table, order: int, min_count: int) -> pa.Table:
+    """The weights of a part's edges, and then size by size a phrase's outflow plus the ends at it.
+
+    Rare phrases are left out, unless they are counted in other parts too.
+    """
+    sizes, phrases, n = (pc.list_flatten(bundles[name]) for name in ("sizes", "phrases", "n"))
+    given = pa.table({"phrase": phrases, "weight": n.cast(pa.int64())})
+    outflow, levels = given[:0], []
+    for size in range(order, -1, -1):
+        both = pa.concat_tables([outflow, given.filter(pc.equal(sizes, size))])
+        level = both.group_by("phrase", use_threads=False).aggregate([("weight", "sum")])
+        level = level.select(["phrase", "weight_sum"]).rename_columns(given.column_names)
+        halves = pc.split_pattern(level["phrase"], " ", max_splits=1, reverse=True)
+        sources = level.set_column(0, "phrase", pc.list_element(halves, 0))
+        outflow = sources if size > 1 else given[:0]
+        if size > 1 and bundles["part"][0].as_py() >= 0:
+            level = level.filter(pc.greater_equal(level["weight"], min_count))
+        labels = [pa.repeat(label, len(level)) for label in (bundles["lang"][0], np.int32(size))]
+        levels.append(pa.table([*labels, *level.columns], ["lang", "size", "phrase", "weight"]))
+    return pa.concat_tables(levels)
 
 
 def _compacted(edges: DataFrame, nodes: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:

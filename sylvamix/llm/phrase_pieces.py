@@ -31,6 +31,7 @@ BYTES_AT_ONCE = 4 * 2**20
 # One bit per cell is broadcast: 32 MB.
 CELL_BITS = 28
 MIN_BLOCK_BITS = 6
+HOT_COUNT = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -84,10 +85,12 @@ class Sieve:
 
     Occurrences are counted by hash in a fixed number of cells, so a count can only be too high.
     When the corpus nears `min_count` words per cell, everything passes: slower, but still right.
+    `cells` holds a bit for each, and a list of the few that count more than `HOT_COUNT`.
     """
 
-    bits: Broadcast
+    cells: Broadcast
     cell_bits: int
+    n_passing: int
 
     @classmethod
     def of(cls, texts: DataFrame, min_count: int, cell_bits: int = CELL_BITS) -> "Sieve":
@@ -108,25 +111,44 @@ class Sieve:
             for batch in batches:
                 cells, counts = batch["cells"].flatten(), batch["counts"].flatten()
                 totals += np.bincount(cells, counts, block_size)
-            passed = np.packbits(totals >= min_count, bitorder="little").tobytes()
-            yield pa.record_batch({"block": pa.array(key), "passed": [passed]})
+            passes = totals >= min_count
+            verdict = {
+                "block": key[0].as_py(),
+                "bits": np.packbits(passes, bitorder="little").tobytes(),
+                "hot": np.flatnonzero(totals > HOT_COUNT),
+                "n_passing": int(totals[passes].sum()),
+            }
+            yield pa.RecordBatch.from_pylist([verdict])
 
         tallies = texts.mapInArrow(tally, "block int, cells array<int>, counts array<int>")
-        judged = tallies.groupBy("block").applyInArrow(judge, "block int, passed binary")
+        schema = "block bigint, bits binary, hot array<bigint>, n_passing bigint"
+        blocks = sorted(tallies.groupBy("block").applyInArrow(judge, schema).collect())
         bits = np.zeros((-(-(2**cell_bits) // block_size), block_size // 8), np.uint8)
-        for block, passed in judged.collect():
-            bits[block] = np.frombuffer(passed, np.uint8)
-        return cls(texts.sparkSession.sparkContext.broadcast(bits.ravel()), cell_bits)
-
-    def sift(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-        """Where the runs of words start that no rare word or pair interrupts, and their lengths."""
-        bits, cells = self.bits.value, pieces.cells(self.cell_bits)
-        spellings, pairs = (bits[at >> 3] >> (at & 7) & 1 > 0 for at in cells)
-        is_common, is_joined = spellings[pieces.codes], pieces.is_joined.copy()
-        is_joined[pieces.is_joined] = pairs
-        is_joined &= is_common & np.roll(is_common, -1)
-        starts = np.flatnonzero(is_common & ~np.roll(is_joined, 1))
-        return starts, np.flatnonzero(is_common & ~is_joined) + 1 - starts
+        for row in blocks:
+            bits[row.block] = np.frombuffer(row.bits, np.uint8)
+        hot = np.int32([row.block * block_size + cell for row in blocks for cell in row.hot])
+        cells = texts.sparkSession.sparkContext.broadcast((bits.ravel(), hot))
+        return cls(cells, cell_bits, sum(row.n_passing for row in blocks))
+
+    def sift(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut pieces at their rare words and pairs into runs.
+
+        For each word that is left: its place, how many words its run has from there on, and the
+        cell of the pair that it begins, or its own if it is the last.
+        """
+        bits, (own_cells, pair_cells) = self.cells.value[0], pieces.cells(self.cell_bits)
+        spellings, pairs = (bits[at >> 3] >> (at & 7) & 1 > 0 for at in (own_cells, pair_cells))
+        is_common, joined = spellings[pieces.codes], np.flatnonzero(pieces.is_joined)
+        pairs &= is_common[joined] & is_common[joined + 1]
+        cells, is_last = own_cells[pieces.codes], is_common.copy()
+        cells[joined[pairs]], is_last[joined[pairs]] = pair_cells[pairs], False
+        places, lasts = np.flatnonzero(is_common), np.flatnonzero(is_last)
+        return places, lasts[lasts.searchsorted(places)] + 1 - places, cells[places]
+
+    def is_hot(self, cells: np.ndarray) -> np.ndarray:
+        """Whether each of some cells holds more occurrences than one task should be given."""
+        hot = self.cells.value[1]
+        return hot.searchsorted(cells) < hot.searchsorted(cells, "right")
 
 
 def _cell_counts(batch: pa.RecordBatch, cell_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from sylvamix.llm import phrase_pieces
 from sylvamix.llm.collocations import Collocations
 from sylvamix.llm.de_bruijn import PHRASE_SCHEMA, PhraseGraph
 from sylvamix.llm.phrase_pieces import CELL_BITS, Pieces, Sieve
@@ -74,7 +75,10 @@ def test_phrases_match_counting_them_all(spark, rows, monkeypatch, miner, n_best
     assert_same_rows(found, best_by_hand(rows, miner, n_best))
 
 
-def test_flow_and_piece_ends_give_the_count_of_every_common_phrase(spark, rows):
+@pytest.mark.parametrize("hot_count", [30, phrase_pieces.HOT_COUNT])
+def test_flow_and_piece_ends_count_every_common_phrase(spark, rows, monkeypatch, hot_count):
+    monkeypatch.setattr(phrase_pieces, "HOT_COUNT", hot_count)
+
     found = Collocations(min_count=2).graph(small_frame(spark, rows, TEXTS)).phrases()
 
     counts = counts_by_hand(rows, 5).items()
@@ -83,7 +87,7 @@ def test_flow_and_piece_ends_give_the_count_of_every_common_phrase(spark, rows):
 
 
 def test_unary_paths_stop_where_pieces_part_or_end(spark):
-    texts = ["a b c d e f g h i"] * 2 + ["x y z w", "x y z v", "p q r s t", "p q r s", "o o o o"] * 2
+    texts = ["a b c d e f g h i", "x y z w", "x y z v", "p q r s t", "p q r s", "o o o o"] * 2
 
     graph = Collocations(3, min_count=2).graph(documents(spark, enumerate(texts)))
 
@@ -95,9 +99,9 @@ def test_unary_paths_stop_where_pieces_part_or_end(spark):
 def test_the_sieve_cuts_at_rare_words_and_rare_pairs(spark):
     sieve = Sieve.of(small_frame(spark, [("aa", "a b c. " * 3 + "c a once")], TEXTS), 3, CELL_BITS)
 
-    starts, lengths = sieve.sift(Pieces.of("aa", pa.array(["a b c a b once c", "a, b"])))
+    places, n_left, _ = sieve.sift(Pieces.of("aa", pa.array(["a b c a b once c", "a, b"])))
 
-    assert list(zip(starts, lengths)) == [(0, 3), (3, 2), (6, 1), (7, 1), (8, 1)]
+    assert dict(zip(places, n_left)) == {0: 3, 1: 2, 2: 1, 3: 2, 4: 1, 6: 1, 7: 1, 8: 1}
     assert not len(sieve.sift(Pieces.of("bb", pa.array(["a b c"])))[0])
 
 
