@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import ColumnOrName, unpack
@@ -12,7 +12,7 @@ from sylvamix.functions.wikitext import strip_markup
 from sylvamix.functions.xml import element_text
 from sylvamix.operators.lemmatizer import tag_and_lemmatize
 from sylvamix.operators.records import OK, is_ok
-from sylvamix.operators.terms import Lexicon, bags_of_words, count_terms
+from sylvamix.operators.terms import Lexicon, bags_of_words
 from sylvamix.operators.weighting import Corpus
 from sylvamix.runtime import materialize_measured, spread, spread_by
 from sylvamix.sources.exports import cut_into_pages
@@ -104,14 +104,10 @@ def page_texts(pages: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return spread_by(pages, "page_id", extract)
 
 
-def write_term_counts(texts: DataFrame, lexicon: Lexicon, output: Output) -> DataFrame:
-    """Write the table `term_counts` of some `page_texts`, and report their outcomes in one pass."""
-    tally, is_term = Observation(), F.col("term").isNotNull()
-    per_outcome = [count.alias(name) for name, count in _page_counts(~is_term).items()]
-    counts = count_terms(texts, lexicon).observe(tally, *per_outcome)
-    stored = output.table("term_counts", counts.where(is_term).drop("outcome"))
-    output.report("page_counts", tally.get)
-    return stored
+def report_outcomes(pages: DataFrame, output: Output) -> None:
+    """Report how many pages have each outcome. No markup is stripped, and no page is stored."""
+    counts = [count.alias(name) for name, count in _page_counts().items()]
+    output.report("page_counts", parse_pages(spread(pages)).agg(*counts).first().asDict())
 
 
 def keep_readable(pages: DataFrame, output: Output | None) -> tuple[DataFrame, int]:
@@ -124,5 +120,5 @@ def keep_readable(pages: DataFrame, output: Output | None) -> tuple[DataFrame, i
     return stored.where(is_ok()).drop("outcome"), counts[OK]
 
 
-def _page_counts(once_per_page: Column | bool = True) -> dict[str, Column]:
-    return {name: F.count_if((F.col("outcome") == name) & once_per_page) for name in OUTCOMES}
+def _page_counts() -> dict[str, Column]:
+    return {name: F.count_if(F.col("outcome") == name) for name in OUTCOMES}

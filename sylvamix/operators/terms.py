@@ -63,10 +63,10 @@ def bags_of_words(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 def count_terms(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace each document's `text` by a row per `term` with its count `n`.
 
-    Every document also has exactly one row with a null term, which stands for all that was dropped.
+    A row with a null term stands for all that was dropped, so every document has at least one row.
     """
     keys = [name for name in documents.columns if name != "text"]
-    token = F.explode_outer(F.array_append(tokens("text"), "")).alias("token")
+    token = F.explode_outer(tokens("text")).alias("token")
     words = documents.select(*keys, token)
     return lexicon.annotate(words).groupBy(*keys, "term").agg(F.count("*").alias("n"))
 

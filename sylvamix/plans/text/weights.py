@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sylvamix.datasets import wiki
 from sylvamix.functions.columns import bigint
 from sylvamix.functions.wikitext import plain_text, strip_markup
-from sylvamix.operators.terms import Lexicon, bagged, bags_of_words, occurrences
+from sylvamix.operators.terms import Lexicon, bagged, bags_of_words, count_terms, occurrences
 from sylvamix.operators.weighting import Corpus
 from sylvamix.runtime import materialize, materialize_measured, spread, spread_by
 from sylvamix.sources.output import Output
@@ -21,14 +21,15 @@ from sylvamix.sources.tables import Inputs, read_optional, read_table
 def wiki_term_counts(
     spark: SparkSession, data: Inputs, out: str | None = None, *, ignore_stop_case: bool = False
 ) -> DataFrame:
-    """Count each term in each page, as the table `term_counts`.
+    """Count each term in each page. Empty and broken pages are skipped and reported.
 
-    Empty and broken pages are skipped and reported.
+    The counts go straight to whoever reads them, as storing them costs more than a second scan.
     """
-    output = Output(spark, out, "wiki_term_counts")
+    pages = read_table(spark, data, "wiki_pages")
+    wiki.report_outcomes(pages, Output(spark, out, "wiki_term_counts"))
     lexicon = wiki.read_lexicon(spark, data, ignore_stop_case)
-    texts = wiki.page_texts(read_table(spark, data, "wiki_pages"), wiki.title())
-    return wiki.write_term_counts(texts, lexicon, output).select("page_id", "term", "title", "n")
+    counts = count_terms(wiki.page_texts(pages, wiki.title()).drop("outcome"), lexicon)
+    return counts.dropna(subset="term").select("page_id", "term", "title", "n")
 
 
 def wiki_term_bags(spark: SparkSession, data: Inputs) -> DataFrame:
