@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+reads texts of any length whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,11 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that pass a classifier learned from the labelled documents in `sf_dir`."""
+    """Keep the texts that pass a classifier learned from the labelled documents in `sf_dir`.
+
+    Only the text decides, so repeated rows and rows without an id fare as any other with theirs.
+    A null text is scored as the empty one, and a score equal to `MIN_QUALITY` passes.
+    """
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     classifier = QualityClassifier.fit(read_corpus(spark, sf_dir, "documents"), labels)
     return classifier.keep_good(spread(docs), MIN_QUALITY)
@@ -41,8 +46,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that resemble any language named in `lang`, whatever their own says.
 
-    Null texts and those without letters go. If no row names a language, the documents in `sf_dir`
-    are learned from instead.
+    Null texts and those without letters go, and repeated rows stay or go together. If no row names
+    a language, the documents in `sf_dir` are learned from instead.
     """
     docs = spread(docs)
     profiles = LanguageProfiles.fit(docs)
@@ -52,7 +57,10 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a smaller id holds too. Every row stays, with `n_chars` kept true."""
+    """Cut the lines that a smaller id holds too. Every row stays, with `n_chars` kept true.
+
+    Null and empty texts stay as they are. Rows that share an id take no lines from each other.
+    """
     counts = unused_name("n_lines"), unused_name("n_dropped")
     cleaned = drop_repeated_lines(spread(docs), counts=counts)
     if "n_chars" in docs.columns:
@@ -62,12 +70,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies, and one of any repeated rows."""
+    """Keep the smallest id of each class of near copies, and one of any repeated rows.
+
+    Null and empty texts form one class. Texts are compared as they arrive, so a copy from which
+    the stage before cut the unchanged lines may no longer be near its original.
+    """
     return NearCopies().drop(spread(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its seat in a sequence."""
+    """One row per piece of a document, with its token `ids` and its seat in a sequence.
+
+    A null or empty text is one piece of the end id alone, a long one is cut into several, and a
+    repeated row is packed again. Other columns are left behind.
+    """
     tokenizer = tokenizer_file(WORD_TOKENIZER_FILE)
     pieces = token_pieces(spread(docs), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces, SEQUENCE_TOKENS)
