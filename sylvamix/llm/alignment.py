@@ -16,6 +16,7 @@ from sylvamix.llm.text_arrays import (
     bounds_of,
     count_common,
     map_texts,
+    with_blanks,
 )
 
 FIRST_MARGIN = 8
@@ -33,7 +34,7 @@ def word_codes(text: Column) -> Column:
     """The words of a text for aligning, as four bytes each."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        words = Words.folded(texts)
+        words = Words.folded(with_blanks(texts))
         parts = np.split(words.hashes.astype(np.uint32), words.bounds[1:-1])
         return pa.array([part.tobytes() for part in parts], pa.binary())
 
@@ -54,7 +55,7 @@ def are_aligned(left: Column, right: Column, similarity: float) -> Column:
     """Whether two `word_codes` reach `similarity`: 1 - edit distance / the longer one's words."""
 
     def decide(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(_reach(zip(_decoded(lefts), _decoded(rights)), similarity))
+        return pa.array(_reach(zip(split_codes(lefts), split_codes(rights)), similarity))
 
     return F.arrow_udf(decide, "boolean")(left, right)
 
@@ -67,10 +68,10 @@ def aligned_cells(
     Most pairs are dismissed in bulk by bounds that lose none: an edit changes the length by at
     most one word, and spoils at most n of the longer text's runs of n words.
     """
-    down, across = _decoded(rows), _decoded(columns)
+    down, across = split_codes(rows), split_codes(columns)
     heights, widths = np.ix_([len(text) for text in down], [len(text) for text in across])
     longer = np.maximum(heights, widths)
-    limits = _limit(longer, similarity)
+    limits = edit_limit(longer, similarity)
     is_open = is_wanted & (abs(heights - widths) <= limits)
     for size in RUN_SIZES:
         own, other = np.flatnonzero(is_open.any(1)), np.flatnonzero(is_open.any(0))
@@ -110,30 +111,33 @@ def within_distance(pairs: list[Pair], limits: list[int]) -> np.ndarray:
     return is_close
 
 
-def _decoded(codes: pa.Array) -> list[np.ndarray]:
+def split_codes(codes: pa.Array) -> list[np.ndarray]:
+    """Each of some `word_codes` as an array of words."""
     return [np.frombuffer(text.as_buffer(), np.uint32) for text in codes]
 
 
-def _runs(texts: list[np.ndarray], size: int) -> Ragged:
+def labelled_runs(text: np.ndarray, size: int) -> np.ndarray:
     """A hash of every `size` words in a row, plus the number of equal ones before it."""
-    labelled = []
-    for text in texts:
-        hashes = np.zeros(max(len(text) - size + 1, 0), np.uint64)
-        for step in range(size):
-            hashes = (hashes + text[step : step + len(hashes)]) * ODD_MULTIPLIER
-        hashes.sort()
-        n_before = np.arange(len(hashes)) - hashes.searchsorted(hashes)
-        labelled.append(hashes + n_before.astype(np.uint64))
-    return np.concatenate(labelled), bounds_of(np.array([len(runs) for runs in labelled]))
+    hashes = np.zeros(max(len(text) - size + 1, 0), np.uint64)
+    for step in range(size):
+        hashes = (hashes + text[step : step + len(hashes)]) * ODD_MULTIPLIER
+    hashes.sort()
+    return hashes + (np.arange(len(hashes)) - hashes.searchsorted(hashes)).astype(np.uint64)
 
 
-def _limit(n_words: np.ndarray, similarity: float) -> np.ndarray:
+def edit_limit(n_words: np.ndarray, similarity: float) -> np.ndarray:
+    """The most edits by which a text may differ from a longer one of `n_words`."""
     return (n_words * (1 - similarity) + ROUNDING).astype(int)
 
 
+def _runs(texts: list[np.ndarray], size: int) -> Ragged:
+    labelled = [labelled_runs(text, size) for text in texts]
+    return np.concatenate(labelled), bounds_of(np.array([len(runs) for runs in labelled]))
+
+
 def _reach(pairs: Iterable[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
     ordered = [sorted(pair, key=len) for pair in pairs]
-    limits = _limit(np.array([len(longer) for _, longer in ordered]), similarity)
+    limits = edit_limit(np.array([len(longer) for _, longer in ordered]), similarity)
     return within_distance(ordered, limits.tolist())
 
 

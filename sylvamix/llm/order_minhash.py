@@ -2,6 +2,7 @@
 
 A k-mer is a run of words, labelled with how often it occurred before in its text. A sketch takes
 the few k-mers that are smallest under one hash function and keeps them in the order of the text.
+K-mers run on into padding at both ends, so that a few edits cannot spoil all of a short text's.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from sylvamix.llm.text_arrays import Words, bounds_of, by_occurrence, map_texts, scrambled
+from sylvamix.llm.text_arrays import (
+    Words,
+    bounds_of,
+    by_occurrence,
+    map_texts,
+    scrambled,
+    with_blanks,
+)
 from sylvamix.runtime import DEFAULT_SEED
 
 POSITION_MASK = np.uint64(2**32 - 1)
@@ -35,8 +43,8 @@ class OrderMinHash:
         return map_texts(text, self._sketch, "struct<n_words:bigint,buckets:array<bigint>>")
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
-        words = Words.folded(texts)
-        kmers, bounds = words.ngrams(self.k)
+        words = Words.folded(with_blanks(texts))
+        kmers, bounds = words.padded_ngrams(self.k)
         labelled = by_occurrence(kmers, bounds)
         has_words = np.diff(bounds) > 0
         starts = bounds[:-1][has_words]

@@ -16,6 +16,9 @@ CHUNK_ROWS = 1024
 VALUES_AT_ONCE = 4096
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
+# Scripts that are written without blanks. All their characters take three bytes or more.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+FIRST_OF_THREE_BYTES = 0xE0
 
 # Values laid end to end, and the bounds between the texts that they belong to.
 Ragged = tuple[np.ndarray, np.ndarray]
@@ -74,6 +77,13 @@ def slices_of(data: bytes, cuts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
 
 
+def with_blanks(texts: pa.Array) -> pa.Array:
+    """The texts with each character of an `UNSPACED` script set apart as a word."""
+    if np.frombuffer(utf8_bytes(texts)[0], np.uint8).max(initial=0) < FIRST_OF_THREE_BYTES:
+        return texts
+    return pc.replace_substring_regex(texts, UNSPACED, r" \0 ")
+
+
 def joined_lines(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """All texts in UTF-8, each followed by a line break, and the bounds between them."""
     raw = texts.cast(pa.large_binary())
@@ -165,3 +175,15 @@ class Words:
             hashes[:-step] += self.hashes[step:] * (remaining[:-step] > step)
         spans = counts.clip(1, size)
         return scrambled(hashes[remaining >= spans.repeat(counts)]), bounds_of(counts - spans + 1)
+
+    def padded_ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """`ngrams` that also reach beyond a text's ends, so that each word is in `size` of them."""
+        counts = np.diff(self.bounds)
+        bounds = bounds_of((counts + size - 1) * (counts > 0))
+        padded, shifts = np.zeros(bounds[-1], np.uint64), (bounds - self.bounds)[:-1]
+        padded[np.arange(len(self.hashes)) + shifts.repeat(counts)] = self.hashes
+        hashes = padded.copy()
+        for step in range(1, size):
+            hashes *= ODD_MULTIPLIER
+            hashes[step:] += padded[:-step]
+        return scrambled(hashes), bounds
