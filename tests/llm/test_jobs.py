@@ -6,6 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from sylvamix import cli
 from sylvamix.llm import jobs
@@ -60,6 +61,26 @@ def test_job_reports_on_every_document(spark, training_data, job):
     assert {row.doc_id for row in result.collect()} == set(every_id)
 
 
+def test_shard_rows_state_the_size_and_checksum_of_their_text(spark, training_data):
+    texts = {i: (x or "").encode() for i, x in by_id(training_data, "documents", "text").items()}
+
+    found = jobs.document_shards(spark, training_data).drop("shard", "slot")
+
+    expected = [(i, len(raw) + 1, zlib.crc32(raw), "bytes", None) for i, raw in texts.items()]
+    assert_same_rows(found, expected)
+
+
+def test_token_files_hold_what_the_library_gives_for_whole_texts(spark, training_data):
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.BYTE_TOKENIZER_FILE))
+    expected, start = [], 0
+    for doc_id, text in sorted(by_id(training_data, "documents", "text").items()):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+
+    assert_same_rows(jobs.document_token_files(spark, training_data), expected)
+
+
 def test_token_digests_of_a_known_text(spark, training_data, tmp_path):
     rows = [(number, "hello world" * (number % 2), None, None, None) for number in range(2000)]
     data = with_rows(training_data, "documents", rows, tmp_path)

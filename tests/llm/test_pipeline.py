@@ -1,5 +1,6 @@
 """The planted documents here are made up for the tests, out of those of the given table."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -47,12 +48,49 @@ def test_each_stage_acts_and_a_stopped_run_continues(spark, training_data, tmp_p
     assert {row.doc_id for row in packed} == classes.keys()
 
 
+@pytest.fixture(scope="module")
+def odd_cases(training_data):
+    """Odd rows around three clean texts, and for each filtering stage the rows that it leaves."""
+    labels = read_input(training_data, "labels").to_pylist()
+    good = {row["doc_id"] for row in labels if row["quality"]}
+    docs = read_input(training_data, "documents").to_pylist()
+    texts = [row["text"] for row in docs if row["doc_id"] in good and len(row["text"]) > 1000]
+    lines = Counter(line for text in texts for line in text.split("\n"))
+    apart = [text for text in texts if all(lines[line] == 1 for line in text.split("\n"))]
+    first, second, *_, long = sorted(apart, key=len)
+    junk = "!! ".join(first.upper().split()[:30] * 5)
+
+    clean = [(-(2**63), first), (1, second), (1, second), (2, first), (None, long)]
+    blank = [(3, None), (4, ""), (5, "123 !!! 🌲")]
+    rows = [*clean, *blank, (6, junk)]
+    return rows, {
+        "quality_classifier": clean,
+        "language_id": [*clean, (6, junk)],
+        "line_dedup": [(doc_id, "" if doc_id == 2 else text) for doc_id, text in rows],
+        "minhash_near_dedup": {row for row in rows if row[0] not in (2, 4)},
+    }
+
+
+def with_other_columns(docs):
+    nulls = {"lang": "string", "source": "string", "n_chars": "bigint", "n_lines": "string"}
+    docs = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in nulls.items()})
+    return with_clashes(docs.withColumns({"score": F.lit("own"), "class_id": F.lit("own")}))
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_stage_keeps_exactly_the_right_odd_rows(spark, training_data, odd_cases, name, stage):
+    rows, expected = odd_cases
+    docs = with_other_columns(documents(spark, rows))
+
+    kept = rows_beside_clashes(stage(spark, docs, training_data))
+
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(expected[name])
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_and_columns(spark, training_data, name, stage, rows):
-    nulls = {"lang": "string", "source": "string", "n_chars": "bigint", "n_lines": "string"}
-    docs = documents(spark, rows).withColumns({c: F.lit(None).cast(t) for c, t in nulls.items()})
-    docs = with_clashes(docs.withColumns({"score": F.lit("own"), "class_id": F.lit("own")}))
+    docs = with_other_columns(documents(spark, rows))
 
     result = stage(spark, docs, training_data)
 

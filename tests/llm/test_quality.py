@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sylvamix.llm.additive_model import AdditiveModel, Boosting
+from sylvamix.llm.additive_model import LEAF_PRIOR, AdditiveModel, Boosting
 from sylvamix.llm.quality import FEATURES, QualityClassifier, text_features
 from sylvamix.runtime import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, rows_beside_clashes, with_clashes
@@ -108,3 +108,29 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark, docs):
 
     assert {row.score for row in blank.score(docs).collect()} == {0.5}
     assert blank.score(documents(spark, [])).collect() == []
+
+
+def test_tables_equal_boosting_and_scoring_row_by_row():
+    random = np.random.default_rng(0)
+    rows = random.integers(6, size=(150, 2)).astype(float)
+    labels = 1.0 * (rows[:, 0] + random.normal(size=150) > abs(rows[:, 1] - 2) + 1)
+    odds = np.full(150, np.log((labels.sum() + 1) / (151 - labels.sum())))
+
+    def sums(members):
+        chances = 1 / (1 + np.exp(-odds[members]))
+        return (labels[members] - chances).sum(), (chances * (1 - chances)).sum() + LEAF_PRIOR
+
+    def leaves(values, members, depth):
+        cuts = sorted(set(values[members]))[:-1]
+        if not depth or not cuts:
+            return [members]
+        splits = [(members & (values <= cut), members & (values > cut)) for cut in cuts]
+        best = max(splits, key=lambda sides: sum(e**2 / w for e, w in map(sums, sides)))
+        return [leaf for side in best for leaf in leaves(values, side, depth - 1)]
+
+    for values in [*rows.T] * 5:
+        for leaf in leaves(values, np.ones(150, bool), 2):
+            odds[leaf] += 0.3 * np.divide(*sums(leaf))
+
+    model = AdditiveModel.fit(rows, labels, Boosting(n_cycles=5, learning_rate=0.3, n_pairs=0))
+    assert model.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-odds)))
