@@ -26,7 +26,7 @@ def wiki_dump_pages(spark: SparkSession, data: Inputs, out: str | None = None) -
         return wiki.parse_pages(pages).select(*pages.drop("xml").columns, *about)
 
     if is_parquet(spark, path):
-        files = read_table(spark, data, "wiki_dumps")
+        files = read_table(spark, data, "wiki_dumps").select("dump_id", "xml")
         broken = files.where(~exports.closes_export(F.col("xml"))).select("dump_id").distinct()
         pages = described(exports.cut_into_pages(spread(files))).distinct()
     else:
