@@ -3,7 +3,8 @@
 1. Equal texts are linked by their fingerprint, and one of them stands for all.
 2. Texts that agree in a sketch share a bucket, which its smallest id leads. Each is aligned with
    its commonest leaders, which settles a group of any size with a few alignments per member.
-3. Any two texts that share a bucket and are still in different classes are aligned as well.
+3. Any two texts that share a bucket and are still in different classes are aligned as well, unless
+   an exact bound shows that they cannot be near copies.
 
 No bucket is capped or skipped, and no task is handed a whole one.
 """
@@ -16,16 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import unpack
-from sylvamix.llm.alignment import aligned_cells, are_aligned, fewest_words, word_codes, word_count
+from sylvamix.llm.alignment import aligned_cells, are_aligned, word_codes
 from sylvamix.llm.components import connected_components
 from sylvamix.llm.frames import fingerprint, look_up, per_key, unused_name, whole_text
+from sylvamix.llm.meetings import seats
 from sylvamix.llm.order_minhash import OrderMinHash
 from sylvamix.llm.text_arrays import count_common
 from sylvamix.operators.batches import to_ragged
 from sylvamix.runtime import materialize, materialize_counted, shuffle_partitions
 from sylvamix.sources.output import Output
 
-TEXTS_PER_TILE = 200
 # This only divides the work between steps 2 and 3; the classes do not depend on it.
 LEADERS_TRIED_FIRST = 3
 FIRST_MADE_UP_ID = 2**62
@@ -35,12 +36,13 @@ FIRST_MADE_UP_ID = 2**62
 class NearCopies:
     """Two texts are linked if their words reach `similarity`: 1 - edit distance / longer length.
 
-    Case and ASCII punctuation are ignored; a text without words is linked only to its exact
-    copies. A class holds all documents that links connect, and takes the smallest `doc_id`.
+    Case and ASCII punctuation are ignored, and in scripts without blanks each character is a word.
+    A text without words is linked only to its exact copies. A class holds all documents that links
+    connect, and takes the smallest `doc_id`.
 
     No link is false, and every linked pair that agrees in any sketch ends in one class. By default
-    that is nearly every pair with 15% of the words changed at random, and 98 to 99 in 100 with 20%.
-    Texts of a few dozen words have fewer k-mers to spare, and are missed more often.
+    that is nearly every pair with 15% of the words changed at random, and 96 to 99 in 100 with 20%,
+    from five words up.
 
     Rows that share an id are one document, which is linked by any of its texts. A row without an
     id is given a very large one, made from its text.
@@ -106,17 +108,11 @@ class NearCopies:
         Each text lies in one strip of bounded size, and a tile is a pair of strips. So two texts
         meet once, however many buckets they share, and only links leave a tile.
         """
-        texts = materialize(_in_strips(materialize(_contested(classes, suspects))))
-        counted = words.withColumn("n_words", word_count(F.col("words")))
-        seats = (
-            texts.join(_partner_strips(texts, self.similarity), ["id", "n_words"])
-            .join(counted, ["id", "n_words"])
-            .select("class_id", "buckets", "words", "strip", F.explode("partners").alias("partner"))
-            .withColumn("first", F.least("strip", "partner"))
-            .withColumn("second", F.greatest("strip", "partner"))
-            .repartition(shuffle_partitions(texts), "first", "second")
+        members = suspects.join(classes.toDF("id", "lowest"), "id", "left").select(
+            "id", "n_words", F.coalesce("lowest", "id").alias("class_id"), F.inline("shared")
         )
-        tiles = seats.groupBy("first", "second")
+        seated, tile = seats(members, words, self.similarity), ["first", "second"]
+        tiles = seated.repartition(shuffle_partitions(words), *tile).groupBy(tile)
         return tiles.applyInArrow(lambda tile: self._tile_links(tile), "high bigint, low bigint")
 
     def _tile_links(self, tile: pa.Table) -> pa.Table:
@@ -139,54 +135,6 @@ def _commonest(values: Column, n_kept: int) -> Column:
     return F.slice(F.sort_array(F.transform(F.array_distinct(values), ranked)), 1, n_kept)["value"]
 
 
-def _contested(classes: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each text with the `buckets` that hold other classes too, and the `leader` of the largest."""
-    members = suspects.join(classes.toDF("id", "lowest"), "id", "left").select(
-        "id", "n_words", F.coalesce("lowest", "id").alias("class_id"), F.inline("shared")
-    )
-    is_mixed = (F.min("class_id") < F.max("class_id")).alias("is_mixed")
-    largest = F.max(F.struct("size", "leader"))
-    return (
-        members.join(per_key(members, "bucket", is_mixed).where("is_mixed"), "bucket")
-        .groupBy("id", "n_words", "class_id")
-        .agg(F.collect_list("bucket").alias("buckets"), largest["leader"].alias("leader"))
-    )
-
-
-def _in_strips(texts: DataFrame) -> DataFrame:
-    """Add a `strip`, in which texts lie beside those of the same leader and a similar length."""
-    place = F.monotonically_increasing_id()
-    placed = texts.orderBy("leader", "n_words", "id").withColumn("strip", place)
-    return placed.withColumn("strip", F.col("strip") - F.col("strip") % TEXTS_PER_TILE)
-
-
-def _partner_strips(texts: DataFrame, similarity: float) -> DataFrame:
-    """For each text, the strips where one of its buckets has another class and a fitting length."""
-
-    def could_link(span: Column) -> Column:
-        return (
-            ((span["lowest"] != F.col("class_id")) | (span["highest"] != F.col("class_id")))
-            & (span["longest"] >= fewest_words(F.col("n_words"), similarity))
-            & (span["fewest"] <= F.col("n_words"))
-        )
-
-    members = texts.select("id", "n_words", "class_id", "strip", F.explode("buckets").alias("key"))
-    spans = members.groupBy("key", "strip").agg(
-        F.min("class_id").alias("lowest"),
-        F.max("class_id").alias("highest"),
-        F.min(fewest_words(F.col("n_words"), similarity)).alias("fewest"),
-        F.max("n_words").alias("longest"),
-    )
-    listed = per_key(spans, "key", F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
-    fitting = F.filter("spans", could_link)["strip"].alias("strips")
-    return (
-        members.join(listed, "key")
-        .select("id", "n_words", fitting)
-        .groupBy("id", "n_words")
-        .agg(F.array_distinct(F.flatten(F.collect_set("strips"))).alias("partners"))
-    )
-
-
 def _node() -> Column:
     made_up = F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + FIRST_MADE_UP_ID
     return F.coalesce(F.col("doc_id").cast("bigint"), made_up)

@@ -8,12 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sylvamix.llm import components, near_dedup
-from sylvamix.llm.alignment import aligned_cells, within_distance
+from sylvamix.llm import components, meetings, near_dedup
+from sylvamix.llm.alignment import aligned_cells, labelled_runs, within_distance
 from sylvamix.llm.components import connected_components
+from sylvamix.llm.crowds import sign_text
 from sylvamix.llm.near_dedup import NearCopies
 from sylvamix.llm.order_minhash import OrderMinHash
-from sylvamix.runtime import small_frame
+from sylvamix.runtime import materialize_counted, small_frame
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_ROWS,
@@ -125,7 +126,7 @@ def test_classes_match_aligning_all_pairs(spark):
 
 
 def test_links_are_found_behind_a_leader_that_matches_nothing(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TEXTS_PER_TILE", 10)
+    monkeypatch.setattr(meetings, "TEXTS_PER_TILE", 10)
     passage = prose(0, 60)
     texts = [f"{passage} {prose(seed, 25, 'bb')}" for seed in range(1, 40)]
     texts += [passage, f"{passage} End."]
@@ -134,7 +135,7 @@ def test_links_are_found_behind_a_leader_that_matches_nothing(spark, monkeypatch
 
 
 def test_edited_pairs_that_share_few_buckets_are_found_behind_leaders(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TEXTS_PER_TILE", 10)
+    monkeypatch.setattr(meetings, "TEXTS_PER_TILE", 10)
     passages = [prose(seed, 60) for seed in range(10)]
     texts = [f"{passages[seed % 10]} {prose(seed, 25, 'bb')}" for seed in range(390)]
     texts += passages + [replaced(passage, 6, seed) for seed, passage in enumerate(passages)]
@@ -163,6 +164,18 @@ def test_copies_with_scattered_edits_are_found_up_to_the_threshold(spark):
     assert (recalls >= [1, 0.99, 0.97]).all(), recalls
 
 
+def test_short_copies_are_found_at_the_threshold(spark):
+    sizes = [5, 10, 15, 20, 30, 40]
+    originals = [prose(seed, sizes[seed // 100]) for seed in range(600)]
+    copies = [replaced(text, sizes[seed // 100] // 5, seed) for seed, text in enumerate(originals)]
+
+    classes = np.array(classes_of(spark, originals + copies))
+
+    assert classes[:600].tolist() == list(range(600))
+    recalls = (classes[600:] == classes[:600]).reshape(6, 100).mean(1)
+    assert recalls.min() >= 0.9, recalls
+
+
 def test_a_large_group_costs_few_alignments_and_a_passage_links_nothing(spark, monkeypatch):
     aligned, confirm = [], NearCopies._confirmed
 
@@ -178,6 +191,58 @@ def test_a_large_group_costs_few_alignments_and_a_passage_links_nothing(spark, m
     assert sum(aligned) < 5 * len(texts)
 
 
+@settings(max_examples=1500, deadline=None, derandomize=True, database=None)
+@given(st.integers(1, 300), st.floats(0, 0.7), st.sampled_from([3, 10**6]), st.integers(0, 10**6))
+def test_near_copies_share_a_signature_if_either_is_bounded(n_words, stocked, n_distinct, seed):
+    draw = random.Random(seed)
+    longer = draw.choices(range(n_distinct), k=n_words)
+    shorter = list(longer)
+    # Edits stand apart and outside the passage, where they spoil the most.
+    for at in range(n_words - 2, -1, -2)[: n_words // 5]:
+        shorter[at : at + 1] = [10**7 + at] * (draw.random() < seed % 3 / 2)
+    texts = [np.array(words, np.uint32) for words in (longer, shorter)]
+    stock = np.sort(labelled_runs(texts[0][: int(n_words * stocked)], 2))
+
+    (own, is_bounded), (other, other_is_bounded) = (sign_text(x, stock, 0.8) for x in texts)
+
+    assert np.isin(own, other).any() or not (is_bounded or other_is_bounded)
+    assert is_bounded or stocked > 0.4 or n_words < 20
+
+
+def test_a_crowd_around_a_passage_takes_few_seats_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "MAX_PLAIN_CROWD", 100)
+    monkeypatch.setattr(meetings, "TEXTS_PER_TILE", 20)
+    monkeypatch.setattr(near_dedup, "LEADERS_TRIED_FIRST", 0)
+    n_seats, passage, draw = [], prose(0, 60), random.Random(0)
+
+    def counting(*arguments):
+        seated, n_rows = materialize_counted(meetings.seats(*arguments))
+        n_seats.append(n_rows)
+        return seated
+
+    def holder(n_own):
+        return " ".join([passage, *(f"w{draw.randrange(5000)}" for _ in range(n_own))])
+
+    monkeypatch.setattr(near_dedup, "seats", counting)
+    originals = [holder(n_own) for n_own in (25, 45, 55, 65, 100, 300)]
+    planted = originals + [edited(text, 10, seed) for seed, text in enumerate(originals)]
+    expected = classes_by_hand(planted)
+    for size in (1000, 4000):
+        classes = classes_of(spark, planted + [holder(100) for _ in range(size)])
+        assert classes == [*expected, *range(12, 12 + size)] and expected == [*range(6)] * 2
+
+    # If all of them met, they would take 50,000 and then 800,000 seats.
+    assert n_seats[0] < 2000 and n_seats[1] < 2 * n_seats[0], n_seats
+
+
+def test_scripts_without_blanks_are_compared_by_their_characters(spark):
+    draw, ideographs = random.Random(0), [chr(code) for code in range(0x4E00, 0x5A00)]
+    originals = ["".join(draw.choices(ideographs, k=300)) for _ in range(50)]
+    copies = ["".join(x if draw.random() < 0.9 else "字" for x in text) for text in originals]
+
+    assert classes_of(spark, originals + copies) == [*range(50)] * 2
+
+
 def test_odd_rows_leave_one_row_for_each_class(spark):
     rows = [*ODD_ROWS, (950, edited(LONG_TEXT, 30, 0)), (None, "the SMALLEST id that there is")]
     docs = with_clashes(documents(spark, rows))
