@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvamix.functions.fields import count_fields
-from sylvamix.sources.tables import Inputs, read_table
+from sylvamix.sources.tables import Inputs, read_unkeyed
 
 LINE_TABLES = ("cover_lines", "cover_requests", "connection_lines", "reading_lines")
 
@@ -17,7 +17,7 @@ def line_width_audit(
     """Count the lines of each delimited input by their number of fields, to expose ragged files."""
     n_fields = count_fields("line").alias("n_fields")
     widths = [
-        read_table(spark, data, table).select(F.lit(table).alias("source"), n_fields)
+        read_unkeyed(spark, data, table).select(F.lit(table).alias("source"), n_fields)
         for table in tables
     ]
     return (

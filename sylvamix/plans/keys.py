@@ -9,7 +9,7 @@ from sylvamix.datasets.cover import SPLIT, SUBSETS
 from sylvamix.operators.sampling import in_sample, random_subset
 from sylvamix.runtime import DEFAULT_SEED
 from sylvamix.sources.keys import content_keys
-from sylvamix.sources.tables import Inputs, is_parquet, read_parquet, table_path
+from sylvamix.sources.tables import Inputs, read_unkeyed
 
 KEYS = {"cover_lines": "plot_id", "connection_lines": "conn_id", "reading_lines": "reading_id"}
 
@@ -29,11 +29,7 @@ def raw_line_keys(
     """
 
     def keyed(table: str) -> DataFrame:
-        path = table_path(data, table)
-        if is_parquet(spark, path):
-            lines = read_parquet(spark, data, table).select("line").fillna("")
-        else:
-            lines = spark.read.text(path).toDF("line")
+        lines = read_unkeyed(spark, data, table).fillna("")
         return content_keys(lines, KEYS[table]).select(F.lit(table), "line", "copy_no", KEYS[table])
 
     rows = reduce(DataFrame.union, map(keyed, KEYS)).toDF("source", "line", "copy_no", "row_key")

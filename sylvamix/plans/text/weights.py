@@ -15,7 +15,7 @@ from sylvamix.operators.terms import Lexicon, bagged, bags_of_words, count_terms
 from sylvamix.operators.weighting import Corpus
 from sylvamix.runtime import materialize, materialize_measured, spread, spread_by
 from sylvamix.sources.output import Output
-from sylvamix.sources.tables import Inputs, read_optional, read_table
+from sylvamix.sources.tables import Inputs, read_optional, read_table, read_unkeyed
 
 
 def wiki_term_counts(
@@ -25,10 +25,10 @@ def wiki_term_counts(
 
     The counts go straight to whoever reads them, as storing them costs more than a second scan.
     """
-    pages = read_table(spark, data, "wiki_pages")
-    wiki.report_outcomes(pages, Output(spark, out, "wiki_term_counts"))
-    lexicon = wiki.read_lexicon(spark, data, ignore_stop_case)
-    counts = count_terms(wiki.page_texts(pages, wiki.title()).drop("outcome"), lexicon)
+    output = Output(spark, out, "wiki_term_counts")
+    wiki.report_outcomes(read_unkeyed(spark, data, "wiki_pages"), output)
+    texts = wiki.page_texts(read_table(spark, data, "wiki_pages"), wiki.title()).drop("outcome")
+    counts = count_terms(texts, wiki.read_lexicon(spark, data, ignore_stop_case))
     return counts.dropna(subset="term").select("page_id", "term", "title", "n")
 
 

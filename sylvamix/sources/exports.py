@@ -12,6 +12,11 @@ PAGE_START = "<page>"
 PAGE_END = "</page>"
 
 
+def scan_export_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The `xml` of each page of the export files at `path`, null if it breaks off, in one scan."""
+    return _read_pieces(spark, path).where("is_page").select("xml")
+
+
 def read_export_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per page of the export files at `path`: `page_id` and `xml`.
 
@@ -19,8 +24,7 @@ def read_export_pages(spark: SparkSession, path: str) -> DataFrame:
     from the pages' content, not from the files that they are in, and a page that occurs once stays
     in the task that read it.
     """
-    pages = _read_pieces(spark, path).where("is_page").select("xml")
-    return content_keys(pages, "page_id").select("page_id", "xml")
+    return content_keys(scan_export_pages(spark, path), "page_id").select("page_id", "xml")
 
 
 def read_export_records(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sylvamix.sources.exports import read_export_pages
+from sylvamix.sources.exports import read_export_pages, scan_export_pages
 from sylvamix.sources.files import Files
-from sylvamix.sources.text import read_lines, read_words
+from sylvamix.sources.text import read_lines, read_words, scan_lines
 
 # Either a folder that holds `<table>.parquet` for every input, or a path for each table name.
 Inputs = str | Mapping[str, str]
@@ -87,6 +87,15 @@ def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
     return raw.withColumns(absent).select(*schema.names)
 
 
+def read_unkeyed(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
+    """Only the `line` or the `xml` of an input, which spares raw files the passes for keys."""
+    path, stored = table_path(data, table), StructType.fromDDL(SCHEMAS[table]).names
+    content, scan = ("line", scan_lines) if "line" in stored else ("xml", scan_export_pages)
+    if is_parquet(spark, path):
+        return read_parquet(spark, data, table).select(content)
+    return scan(spark, path)
+
+
 def read_optional(spark: SparkSession, data: Inputs, table: str) -> DataFrame | None:
     """`read_table`, or None if `data` is a mapping that leaves the table out."""
     if isinstance(data, Mapping) and table not in data:

@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from sylvamix.sources.keys import content_keys
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of a file, folder or glob, in a single scan."""
+    return spark.read.text(path).toDF("line")
+
+
 def read_lines(spark: SparkSession, path: str, key: str = "line_id") -> DataFrame:
     """One row per line of a file, folder or glob: its `content_keys` as `key`, and the `line`.
 
     A line that occurs once stays in the task that read it.
     """
-    return content_keys(spark.read.text(path).toDF("line"), key).select(key, "line")
+    return content_keys(scan_lines(spark, path), key).select(key, "line")
 
 
 def read_words(spark: SparkSession, path: str) -> DataFrame:

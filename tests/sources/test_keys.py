@@ -13,9 +13,11 @@ from sylvamix.plans.text.pages import wiki_dump_pages, wiki_plain_text
 from sylvamix.runtime import small_frame
 from sylvamix.sources.exports import read_export_pages
 from sylvamix.sources.keys import content_keys
+from sylvamix.sources.tables import read_table, read_unkeyed
 from sylvamix.sources.text import read_lines
+from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import export, page
-from tests.support.plans import exchanged_columns, no_jobs, shuffled_bytes
+from tests.support.plans import exchanged_columns, no_jobs, physical_plan, shuffled_bytes
 
 N_FILES = 4
 LINES = [random.Random(seed).randbytes(1000).hex() for seed in range(400)]
@@ -100,3 +102,12 @@ def test_opening_raw_files_runs_no_job(spark, tmp_path):
         plots, pages = cover.read_plots(spark, data), wiki.readable_pages(spark, data)
 
     assert plots.count() > pages.count() == 16
+
+
+def test_a_reader_that_needs_no_keys_scans_once_and_exchanges_nothing(spark, tmp_path):
+    data = dict.fromkeys(["cover_lines", "wiki_pages"], write_exports(tmp_path, LINES[:8] * 2))
+
+    for table in data:
+        unkeyed = read_unkeyed(spark, data, table)
+        assert physical_plan(unkeyed).count("FileScan") == 1 and not exchanged_columns(unkeyed)
+        assert_same_rows(read_table(spark, data, table).select(unkeyed.columns), unkeyed.toArrow())
