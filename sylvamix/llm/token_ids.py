@@ -6,22 +6,22 @@ can cross, each distinct word is encoded once, and a worker remembers its words
 
 import string
 from collections.abc import Callable
-from itertools import batched, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sylvamix.llm.text_arrays import byte_mask, chunks, slices_of, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 BYTES_AT_ONCE = 4 * 2**20
 WORDS_PER_CALL = 256
-MAX_REMEMBERED_BYTES = 192 * 2**20
-BYTES_PER_ENTRY = 130
+MAX_REMEMBERED_BYTES = 48 * 2**20
 
 # Parts the words that share a call to the library.
 MARK = "\x01"
@@ -30,66 +30,95 @@ STOPS = b".,;:!?)"
 # The first bytes of all characters that are surely no white space.
 VISIBLE = bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
 # Made up to show whether a tokenizer minds blanks, case, or what stands beyond a word's end.
-PROBE = "Now it's  a\tTEST,\r\n\nof 12 Wörds. \v\f- (really?!) of the\nEnd \n\n"
+PROBE = "Now it's  a\tTEST,\r\n\nof 12 Wörds. \v\f- (really?!) of the éçß\nEnd \n\n"
+
+
+class Shortcut(NamedTuple):
+    """Whether words lose their blank and case, and which of them need no preparation."""
+
+    folds_case: bool
+    plain_word: str
+
+
+SHORTCUTS = [
+    Shortcut(True, "^[a-zß-öø-ÿ]+$"),
+    Shortcut(False, "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"),
+    Shortcut(False, "^$"),
+]
 
 
 class TextEncoder:
     """Gives the ids that the library would for whole texts, without adding special tokens.
 
-    A tokenizer for which cutting makes a difference is handed whole texts instead.
+    It takes the quickest way that gets a probe text right. So a tokenizer for which cutting makes a
+    difference is handed whole texts instead.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer, self._marked = _load(definition), _load(definition)
-        self._marked.add_special_tokens([MARK])
-        self.highest_id = max(self._tokenizer.get_vocab().values())
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
-
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.highest_id = max(tokenizer.get_vocab().values())
+        self._full = _marked(tokenizer, tokenizer.normalizer, tokenizer.pre_tokenizer)
+        self._bare = _marked(tokenizer, None, ByteLevel(add_prefix_space=False, use_regex=False))
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([PROBE, *(f"a {token} b{token}. {token.upper()}" for token in added)])
-        ways = [lambda texts: self._by_word(texts, fold=True), self._by_word]
-        self._encode = next((way for way in ways if way(probe) == self._whole(probe)), self._whole)
+        for way in (*SHORTCUTS, None):
+            self._way, self._known = way, pa.table({"word": [""], "ids": [b""]})
+            if self._encode(probe) == self._whole(probe):
+                break
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each non-null text and then `end_id`, as the bytes of `ID_TYPE` numbers."""
         end = np.array(end_id, ID_TYPE).tobytes()
         parts = (self._encode(texts[part]) for part in chunks(texts, BYTES_AT_ONCE, len(texts)))
         ended = [pc.binary_join_element_wise(ids, end, b"") for ids in parts]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(ended, pa.binary()).combine_chunks()
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         encoded = (_ids(self._tokenizer, text.as_py()).tobytes() for text in texts)
         return pa.array(encoded, pa.binary())
 
-    def _by_word(self, texts: pa.Array, fold: bool = False) -> pa.Array:
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        if self._way is None:
+            return self._whole(texts)
         words, bounds = _cut(texts)
         words = words.dictionary_encode()
-        distinct = _folded(words.dictionary) if fold else words.dictionary
-        ids = pa.array(self._look_up(distinct.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        if self._way.folds_case:
+            folded = _folded(words.dictionary).dictionary_encode()
+            ids = self._look_up(folded.dictionary).take(folded.indices)
+        else:
+            ids = self._look_up(words.dictionary)
         return pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.indices)), b"")
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if self._n_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._n_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for new in batched({words[place] for place in missing}, WORDS_PER_CALL):
-            encoded = self._together(new)
-            self._known.update(zip(new, encoded))
-            self._n_bytes += sum(map(len, (*new, *encoded))) + BYTES_PER_ENTRY * len(new)
-        for place in missing:
-            found[place] = self._known[words[place]]
-        return found
-
-    def _together(self, words: tuple[str, ...]) -> list[bytes]:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = self._known.schema.empty_table()
+        places = pc.index_in(self._known["word"], distinct)
+        remembered, places = self._known["ids"].filter(places.is_valid()), places.drop_null()
+        new = np.delete(np.arange(len(distinct)), places.to_numpy())
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), self._way.plain_word))
+        ids, places = remembered.chunks, [places]
+        for own, tokenizer in [(new[is_plain], self._bare), (new[~is_plain], self._full)]:
+            if len(words := distinct.take(own)):
+                calls = (words[at:][:WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
+                ids.append(pa.concat_arrays([self._together(some, tokenizer) for some in calls]))
+                places.append(own)
+                learned = pa.table({"word": words, "ids": ids[-1]})
+                self._known = pa.concat_tables([self._known, learned])
+        return pa.chunked_array(ids, pa.binary()).combine_chunks().take(np.hstack(places).argsort())
+
+    def _together(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
         """Many words share a call, unless one of them holds the `MARK` too."""
-        ids = _ids(self._marked, MARK.join(["", *words, ""]))
-        marks = np.flatnonzero(ids == self._marked.token_to_id(MARK)) * ID_TYPE.itemsize
+        ids = _ids(tokenizer, MARK.join(["", *words.to_numpy(zero_copy_only=False), ""]))
+        marks = np.flatnonzero(ids == tokenizer.token_to_id(MARK))
         if len(marks) != len(words) + 1:
-            return [_ids(self._tokenizer, word).tobytes() for word in words]
-        raw = ids.tobytes()
-        return [raw[start + ID_TYPE.itemsize : stop] for start, stop in pairwise(marks.tolist())]
+            return self._whole(words)
+        offsets = (ID_TYPE.itemsize * (marks - np.arange(len(marks)))).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, marks))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:
@@ -123,11 +152,12 @@ def _folded(words: pa.Array) -> pa.Array:
     return pc.if_else(pc.utf8_is_alpha(bare), pc.ascii_lower(bare), words)
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def _marked(tokenizer: Tokenizer, normalizer: object, pre_tokenizer: object) -> Tokenizer:
+    """A tokenizer that shares the model of the given one, and knows `MARK` as a token too."""
+    marked, added = Tokenizer(tokenizer.model), tokenizer.get_added_tokens_decoder()
+    marked.normalizer, marked.pre_tokenizer = normalizer, pre_tokenizer
+    marked.add_tokens([*map(added.get, sorted(added)), AddedToken(MARK, special=True)])
+    return marked
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:

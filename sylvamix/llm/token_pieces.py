@@ -1,11 +1,14 @@
 """Documents as pieces of token ids that each fit into a training sequence."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.llm.frames import whole_text
-from sylvamix.llm.token_ids import ID_TYPE, shared_encoder
+from sylvamix.llm.text_arrays import chunks
+from sylvamix.llm.token_ids import BYTES_AT_ONCE, ID_TYPE, shared_encoder
 
 ID_BYTES = ID_TYPE.itemsize
 
@@ -21,8 +24,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("binary")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return encoder().encode(texts, end_id)
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in chunks(texts, BYTES_AT_ONCE, len(texts)):
+                yield encoder().encode(texts[part], end_id)
 
     ids, length = F.col("ids"), F.octet_length("ids")
     offsets = F.sequence(F.lit(1), length, F.lit(capacity * ID_BYTES))

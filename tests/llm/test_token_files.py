@@ -19,7 +19,7 @@ from sylvamix.llm.token_ids import TextEncoder
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 
 LENGTH = 16
-SIGNS = [*"aB Σİ1'.,)~ \n\t\r\x01\x0b\x1c\x85\xa0\u2003\u3000é\u0301漢🌲"]
+SIGNS = [*"aB Σİ1'.,)~ \n\t\r\x01\x0b\x1c\x85\xa0\u2003\u3000éÿßÖ×\u0301漢🌲"]
 SIGNS += ["'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
@@ -72,8 +72,12 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizer_and_encoder, t
 def test_words_are_encoded_once_while_there_is_room_for_them(monkeypatch):
     encoder, asked = TextEncoder(load(BYTE_TOKENIZER_FILE).to_str()), []
     together, texts = encoder._together, pa.array([" kato mi kato, mi,"])
-    monkeypatch.setattr(encoder, "_together", lambda words: asked.extend(words) or together(words))
 
+    def recording(words, tokenizer):
+        asked.extend(words.to_pylist())
+        return together(words, tokenizer)
+
+    monkeypatch.setattr(encoder, "_together", recording)
     first = encoder.encode(texts, 0)
 
     assert encoder.encode(texts, 0) == first and sorted(asked) == [" kato", " mi", ","]
