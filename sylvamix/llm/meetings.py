@@ -1,7 +1,7 @@
 """Seating texts of different classes that share a bucket, so that they meet in a small tile.
 
 1. Buckets are merged under their shortest member, the *hub*. A passage that many texts hold thereby
-   gives each of them a key or two, instead of one per sketch.
+   gives each of them a few keys, instead of one per sketch.
 2. Where more than `MAX_PLAIN_CROWD` classes share a hub, the exact signatures of `crowds` replace
    it as the key, and most texts turn out to need no meeting at all.
 3. The rest are laid out in strips of bounded size. A tile is a pair of strips, and a text takes a
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sylvamix.llm.alignment import fewest_words, word_count
 from sylvamix.llm.crowds import signatures
 from sylvamix.llm.frames import per_key
+from sylvamix.operators.bloom import BloomFilter
 from sylvamix.runtime import materialize, materialize_measured
 
 TEXTS_PER_TILE = 200
@@ -63,24 +64,35 @@ def _keys(texts: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """Rows of a text, a `key` and its `size`. Near copies that share a bucket share a key."""
     hubs = texts.select(*TEXT, F.explode("hubs").alias("key"))
     n_classes = F.count_if(F.col("id") == F.col("class_id")).alias("size")
-    is_crowded = F.col("size") > MAX_PLAIN_CROWD
     sized = hubs.join(per_key(hubs, "key", n_classes), "key")
-    hubs, found = materialize_measured(sized, n_crowded=F.count_if(is_crowded))
-    if not found["n_crowded"]:
+    hubs, found = materialize_measured(sized, largest=F.zeroifnull(F.max("size")))
+    if found["largest"] <= MAX_PLAIN_CROWD:
         return hubs
 
-    crowded = hubs.where(is_crowded).groupBy(TEXT).agg(F.min("key").alias("crowd"))
+    hubs, is_crowded = materialize(_with_crowds(hubs)), F.col("crowd").isNotNull()
+    crowded = hubs.where(is_crowded).groupBy(TEXT).agg(F.min("crowd").alias("crowd"))
     crowded = materialize(crowded.join(words, ["id", "n_words"]).orderBy("crowd", "id"))
     signed = signatures(crowded, similarity)
     unbounded = signed.where(F.col("signature").isNull()).select("id")
-    sizes = F.count("*").alias("size"), F.xxhash64(F.min("id")).alias("key")
-    shared = per_key(signed, "signature", _is_mixed(), *sizes).where("is_mixed")
-    by_signature = signed.join(shared, "signature").groupBy("id", "key").agg(F.max("size"))
-    return (
-        hubs.where(~is_crowded)
-        .unionByName(hubs.where(is_crowded).join(unbounded, "id", "semi"))
-        .unionByName(crowded.select(TEXT).join(by_signature.toDF("id", "key", "size"), "id"))
-    )
+    kept = hubs.where(~is_crowded).unionByName(hubs.where(is_crowded).join(unbounded, "id", "semi"))
+    return kept.drop("crowd").unionByName(crowded.select(TEXT).join(_signature_keys(signed), "id"))
+
+
+def _with_crowds(hubs: DataFrame) -> DataFrame:
+    """Add a `crowd` to each hub that is too large, or of whose texts most have one that is."""
+    large = hubs.where(F.col("size") > MAX_PLAIN_CROWD)
+    held = hubs.join(large.groupBy("id").agg(F.min("key").alias("crowd")), "id", "left")
+    crowd = F.when(2 * F.count("crowd") >= F.count("*"), F.min("crowd")).alias("crowd")
+    return hubs.join(per_key(held, "key", crowd), "key")
+
+
+def _signature_keys(signed: DataFrame) -> DataFrame:
+    """`id`, `key` and `size` for the signatures that several classes share, which are few."""
+    about = _is_mixed(), F.count("*").alias("n"), F.xxhash64(F.min("id")).alias("key")
+    shared = materialize(per_key(signed.dropna(), "signature", *about).where("is_mixed"))
+    signature = F.xxhash64("signature")
+    _, suspected = BloomFilter.of(shared, signature).split(signed, signature)
+    return suspected.join(shared, "signature").groupBy("id", "key").agg(F.max("n").alias("size"))
 
 
 def _in_strips(texts: DataFrame) -> DataFrame:
