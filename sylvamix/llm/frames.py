@@ -3,13 +3,17 @@
 import base64
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvamix.functions.columns import ColumnOrName, uniform
 from sylvamix.operators.joins import Lookup
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -66,3 +70,17 @@ def bounded_sample(frame: DataFrame, key: str, limit: int, seed: int) -> DataFra
     """All rows if there are at most `limit`, or else about that many, drawn by their `key`."""
     draw = uniform(seed, key)
     return frame.where(draw < 1.1 * limit / max(frame.count(), 1)).orderBy(draw).limit(limit)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each query's shuffle files when it ends, not at some garbage collection.
+
+    It suits a chain of steps that each store their result, whose disk use would otherwise add up.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from sylvamix.functions.columns import unpack
 from sylvamix.llm.alignment import aligned_cells, are_aligned, word_codes
 from sylvamix.llm.components import connected_components
-from sylvamix.llm.frames import fingerprint, look_up, per_key, unused_name, whole_text
+from sylvamix.llm.frames import (
+    fingerprint,
+    look_up,
+    per_key,
+    short_lived_shuffles,
+    unused_name,
+    whole_text,
+)
 from sylvamix.llm.meetings import seats
 from sylvamix.llm.order_minhash import OrderMinHash
 from sylvamix.llm.text_arrays import count_common
@@ -54,13 +61,16 @@ class NearCopies:
     def mark(self, docs: DataFrame) -> DataFrame:
         """Add each row's `class_id`. A document without near copies is a class of its own."""
         lowest = unused_name("lowest")
-        marked = look_up(docs, _node(), self._classes(docs, self._sketches(docs)), lowest)
+        with short_lived_shuffles(docs.sparkSession):
+            classes = self._classes(docs, self._sketches(docs))
+        marked = look_up(docs, _node(), classes, lowest)
         return marked.withColumn("class_id", F.coalesce(lowest, _node())).drop(lowest)
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of each class, with its columns unchanged: the smallest by id, then by text."""
         sketches = self._sketches(docs)
-        losers = self._classes(docs, sketches).select(F.col("high").alias("id"))
+        with short_lived_shuffles(docs.sparkSession):
+            losers = self._classes(docs, sketches).select(F.col("high").alias("id"))
         repeated = sketches.groupBy("id").count().where(F.col("count") > 1).select("id")
         repeated, n_repeated = materialize_counted(repeated.join(losers, "id", "left_anti"))
         fates = losers.select("id", F.lit("lost")).union(repeated.select("id", F.lit("repeated")))

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from sylvamix.llm.frames import per_key
+from sylvamix.llm.frames import SHUFFLE_CLEANUP, per_key, short_lived_shuffles
+from sylvamix.runtime import materialize
 from tests.support.plans import setting
 
 
@@ -24,3 +25,12 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(spark):
 
     assert split["count"].tolist() == plain["count"].tolist() == [10_000] * 10_000
     assert split["task"].nunique() == 4 and plain["task"].nunique() == 1
+
+
+def test_stored_results_outlive_their_released_shuffles(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+
+    with short_lived_shuffles(spark):
+        stored = materialize(spark.range(100).groupBy(F.col("id") % 7).count())
+
+    assert stored.count() == 7 and spark.conf.get(SHUFFLE_CLEANUP) == before
