@@ -113,7 +113,8 @@ def _bundles(lang: str, phrases: pa.Table, sieve: Sieve, n_parts: int) -> pa.Rec
     """One row per part of the graph. What begins with a hot pair is dealt over parts below 0."""
     cells = phrases["cell"].to_numpy()
     is_hot = sieve.is_hot(cells) & (phrases["sizes"].to_numpy() > 1)
-    parts = np.where(is_hot, ~(np.arange(len(cells)) % n_parts), cells % n_parts)
+    in_turn = (cells.sum() + np.arange(len(cells))) % n_parts
+    parts = np.where(is_hot, ~in_turn, cells % n_parts)
     numbers, lengths = np.unique_counts(parts)
     ordered = phrases.take(parts.argsort())
     bundles = {"lang": pa.repeat(lang, len(numbers)), "part": numbers}
