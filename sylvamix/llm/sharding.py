@@ -10,8 +10,6 @@ from sylvamix.llm.text_arrays import bounds_of
 from sylvamix.runtime import DEFAULT_SEED, shuffle_partitions
 
 RANGES_PER_TASK = 4
-# A boundary moves by up to this share of a shard to keep the rows of a key together.
-SLACK = 0.005
 
 
 def record_size() -> Column:
@@ -24,6 +22,7 @@ def assign_shards(
     n_shards: int,
     key: Column | None = None,
     ranges_per_shard: int = 256,
+    whole_share: float = 0.04,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add each document's `shard` from 0, and its `slot` there, from 0 without gaps.
@@ -33,8 +32,9 @@ def assign_shards(
     many small ranges, and a shard is a run of ranges, so no task handles a whole shard.
 
     Shards differ in bytes by about one part in `ranges_per_shard`, or by one document if that is
-    more; with very few documents some stay empty. Equal keys share a shard unless that would
-    unbalance it, and repeated rows always do, in slots of their own. `docs` is read twice.
+    more; with very few documents some stay empty. Equal keys share a shard if they fill less than
+    `whole_share` of one, for which a boundary moves by at most half that share. Repeated rows
+    always do, in slots of their own. `docs` is read twice.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
@@ -43,9 +43,9 @@ def assign_shards(
     position, in_range = unused_name("position"), unused_name("range")
     rows = docs.withColumn(position, position_of(key, F.col("doc_id")))
     n_ranges = max(n_shards * ranges_per_shard, RANGES_PER_TASK * shuffle_partitions(docs))
-    ranges = Ranges.fit(rows, F.col(position), record_size(), n_ranges, seed)
+    ranges = Ranges.fit(rows, F.col(position), record_size(), n_ranges, seed, fenced=True)
 
-    firsts = _first_ranges(ranges, n_shards)
+    firsts = _first_ranges(ranges, n_shards, whole_share)
     shards = firsts.searchsorted(np.arange(len(ranges.sizes)), "right") - 1
     rows_before = bounds_of(ranges.counts)
     first_slots = rows_before[:-1] - rows_before[firsts[shards]]
@@ -63,11 +63,14 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
-def _first_ranges(ranges: Ranges, n_shards: int) -> np.ndarray:
-    """The range at which each shard starts: the one nearest to its share of the bytes."""
+def _first_ranges(ranges: Ranges, n_shards: int, whole_share: float) -> np.ndarray:
+    """The range at which each shard starts: the one nearest to its share of the bytes.
+
+    Cutting a key counts as being off by half of `whole_share`, so an end of a smaller key wins.
+    """
     bytes_before = bounds_of(ranges.sizes)
     share = bytes_before[-1] / n_shards
-    penalty = SLACK * share * np.pad(ranges.cuts_key, 1)
+    penalty = whole_share / 2 * share * np.pad(ranges.cuts_key, 1)
     return np.sort(
         [(abs(bytes_before - shard * share) + penalty).argmin() for shard in range(n_shards)]
     )

@@ -39,12 +39,19 @@ class Ranges:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, position: Column, size: Column, n_ranges: int, seed: int
+        cls,
+        rows: DataFrame,
+        position: Column,
+        size: Column,
+        n_ranges: int,
+        seed: int,
+        fenced: bool = False,
     ) -> "Ranges":
         """About `n_ranges` ranges of equal total `size`, which must be positive for each row.
 
         The rows are read once. The whole table is split first, and then every range that turns
-        out overfull. What is collected grows with `n_ranges`, never with the rows.
+        out overfull. What is collected grows with `n_ranges`, never with the rows. If `fenced`, a
+        key that is cut shares its ranges with no other, so that they can be put together again.
         """
         points, total = materialize_measured(
             rows.select(position.alias("position"), size.cast("bigint").alias("size")),
@@ -58,6 +65,8 @@ class Ranges:
             if not overfull:
                 break
             added = ranges._sample_splitters(points, overfull, target, seed + attempt)
+            if fenced:
+                added += _fences(added)
             ranges, divisible = cls._measure(points, sorted({*ranges.splitters, *added}))
             overfull = np.flatnonzero(divisible > OVERFULL * target).tolist()
         return ranges
@@ -119,6 +128,12 @@ def _quantiles(sample: list[tuple], n_parts: int, target: float) -> list[Splitte
     ]
 
 
+def _fences(splitters: list[Splitter]) -> list[Splitter]:
+    """A splitter directly before, and one directly after, each key that is cut."""
+    cut_keys = {key for key, tie in splitters if tie != BEFORE_ALL_TIES}
+    return [(key + ending, BEFORE_ALL_TIES) for key in cut_keys for ending in (b"", b"\0")]
+
+
 def _locate(splitters: list[Splitter], position: Column) -> Column:
     """How many of the sorted `splitters` are at or before `position`, found by bisection."""
     table = constant(

@@ -32,6 +32,29 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     assert_slots_are_gapless(rows)
 
 
+@pytest.mark.parametrize(("whole_share", "n_cut"), [(0.04, range(1)), (0, range(1, 8))])
+def test_small_groups_of_copies_stay_whole_at_a_boundary(spark, whole_share, n_cut):
+    texts = [f"text {i % 251:03d}" for i in range(251 * 12)]
+
+    rows = assign_shards(documents(spark, enumerate(texts)), 8, whole_share=whole_share).collect()
+
+    homes = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
+    sizes = Counter(row.shard for row in rows)
+    assert sum(n_homes > 1 for n_homes in homes.values()) in n_cut
+    assert list(sizes.values()) == pytest.approx([len(texts) / 8] * 8, rel=0.04)
+
+
+def test_a_fenced_key_shares_its_ranges_with_no_other(spark):
+    key = F.when(F.col("id") % 3 == 0, "5").otherwise(F.col("id").cast("string"))
+    rows, position = spark.range(3000).withColumn("key", key), position_of(key, F.col("id"))
+
+    ranges = Ranges.fit(rows, position, F.lit(1), 30, seed=1, fenced=True)
+
+    dealt = ranges.deal(rows, position, "range").collect()
+    hot = {row.range for row in dealt if row.key == "5"}
+    assert len(hot) > 5 and {row.key for row in dealt if row.range in hot} == {"5"}
+
+
 def test_shards_and_slots_follow_a_given_key_in_any_layout(spark):
     docs = documents(spark, [(i, f"{i * 7919 % 500:03d}") for i in range(500)])
 
