@@ -2,30 +2,37 @@
 
 Space is cut into cells of a few hundred directions around pivot rows. A direction first searches
 its own cell, which bounds how far away its neighbours can be. It then probes the cells whose
-border is nearer than that: all of them for an exact result, or a fixed number so that the pairs
-scored grow in proportion to the rows.
+border is nearer than that: all of them for an exact result, or only the nearest few. How few will
+do for a wanted recall is measured on the data, by comparing a sample of rows with all rows.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylvamix.functions.columns import coarsely
+from sylvamix.functions.columns import coarsely, uniform
 from sylvamix.functions.vectors import length, scaled_to_unit_length
 from sylvamix.operators.batches import to_matrix
 from sylvamix.operators.centers import MAX_CENTERS, Centers
 from sylvamix.operators.joins import Lookup, tile
 from sylvamix.operators.ranking import top_per_group
-from sylvamix.runtime import collect_bounded, materialize
+from sylvamix.runtime import DEFAULT_SEED, materialize, materialize_counted
 
 ROWS_PER_CELL = 250
+# Every row meets every pivot, so their number grows no faster than the root of the rows.
+CELLS_PER_ROOT = 4
 ROWS_PER_TILE = 2_500
 SCORES_PER_BLOCK = 2**20
 
+N_TRIALS = 2_000
+MARGIN = 3
+
 # Cosines that agree to this many decimals tie, and the lower key comes first.
 DECIMALS = 9
 # A shorter vector is rounding noise and has no direction.
@@ -45,36 +52,127 @@ def nearest_neighbors(
     One row per `key` and `place`, with the `neighbor` and its exact `cosine`. Rows that point the
     same way are searched for once. No neighbour is missed unless `n_probes` bounds the search.
     """
-    unit = scaled_to_unit_length("features").alias("features")
-    rounded = F.transform("features", lambda entry: coarsely(entry, DECIMALS).cast("bigint"))
-    points = frame.where(has_direction()).select(F.col(key).alias("key"), unit)
-    points = materialize(points.withColumn("direction", F.xxhash64(rounded)))
-    # Ties go to the lower key, so only the first rows of a direction can be anyone's neighbours.
-    eligible = materialize(top_per_group(points, ["direction"], ["key"], top + 1))
-    found = _probe(eligible, top + 1, n_probes).withColumnRenamed("key", "direction")
-    listed = Lookup.of(found.drop("place"), "direction").attach(points.select("key", "direction"))
-    others = _best(listed.where(F.col("key") != F.col("neighbor")), top)
-    return others.select(F.col("key").alias(key), "place", "neighbor", "cosine")
-
-
-def _probe(points: DataFrame, top: int, n_probes: int | None) -> DataFrame:
-    """For each `direction` as the `key`, the `top` points nearest to it, its own included."""
-    is_first = F.col("place") == 1
-    n_cells = math.ceil(points.count() / ROWS_PER_CELL)
-    chosen = points.where(is_first).orderBy(F.xxhash64("key")).limit(n_cells)
-    rows = collect_bounded(chosen, MAX_CENTERS, "cells")
-    pivots = Centers.numbered([row["features"] for row in rows])
-    homes = materialize(pivots.assign(points))
-    residents = homes.select("key", "features", "center_id")
-    searchers = homes.where(is_first).select("direction", "features", "center_id")
-    searchers = searchers.toDF(*residents.columns)
-
-    at_home = _search(searchers.withColumn("floor", F.lit(-1.0)), residents, top)
-    nearby = materialize(_best(at_home, top))
-    floors = nearby.where(F.col("place") == top).select("key", F.col("cosine").alias("floor"))
-    floored = searchers.join(floors, "key", "left").fillna(-1.0, ["floor"])
-    visits = materialize(_visits(floored, pivots, len(pivots) if n_probes is None else n_probes))
-    return _best(nearby.drop("place").union(_search(visits, residents, top)), top)
+    return CellIndex.of(frame, key, top).search(n_probes)
+
+
+class Probing(NamedTuple):
+    """How many cells to probe, None for all, and the `recall` that this had on `n_trials` rows."""
+
+    n_probes: int | None = None
+    recall: float = 1.0
+    n_trials: int = 0
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """All `points` with a direction, and in `homes` the cells of those that can be neighbours."""
+
+    key: str
+    top: int
+    points: DataFrame
+    homes: DataFrame
+    pivots: Centers
+
+    @classmethod
+    def of(cls, frame: DataFrame, key: str, top: int) -> "CellIndex":
+        """File the `features` of each unique `key` for finding `top` neighbours."""
+        unit = scaled_to_unit_length("features").alias("features")
+        rounded = F.transform("features", lambda entry: coarsely(entry, DECIMALS).cast("bigint"))
+        points = frame.where(has_direction()).select(F.col(key).alias("key"), unit)
+        points = materialize(points.withColumn("direction", F.xxhash64(rounded)))
+        # Ties go to the lower key, so only the first rows of a direction can be neighbours.
+        eligible, n = materialize_counted(top_per_group(points, ["direction"], ["key"], top + 1))
+        n_cells = math.ceil(min(n / ROWS_PER_CELL, CELLS_PER_ROOT * math.sqrt(n), MAX_CENTERS))
+        chosen = eligible.where(F.col("place") == 1).orderBy(F.xxhash64("key")).limit(n_cells)
+        pivots = Centers.numbered([row["features"] for row in chosen.collect()])
+        return cls(key, top, points, materialize(pivots.assign(eligible)), pivots)
+
+    def search(self, n_probes: int | None = None) -> DataFrame:
+        """The result of `nearest_neighbors`."""
+        found = self._probe(self.top + 1, len(self.pivots) if n_probes is None else n_probes)
+        by_direction = Lookup.of(found.withColumnRenamed("key", "direction"), "direction")
+        listed = by_direction.attach(self.points.select("key", "direction"))
+        others = _best(listed.where(F.col("key") != F.col("neighbor")), self.top)
+        return others.select(F.col("key").alias(self.key), "place", "neighbor", "cosine")
+
+    def calibrate(
+        self, min_recall: float, n_trials: int = N_TRIALS, seed: int = DEFAULT_SEED
+    ) -> Probing:
+        """The fewest probes that find at least the share `min_recall` of the true neighbours.
+
+        Up to `n_trials` random rows are compared with all rows in one pass. Their mean recall must
+        exceed `min_recall` by `MARGIN` standard errors. A recall of 1 asks for the exact search.
+        """
+        if not 0 < min_recall <= 1:
+            raise ValueError(f"a recall lies above 0 and up to 1, not at {min_recall}")
+        needs = self._probes_needed(n_trials, seed) if min_recall < 1 else np.empty(0)
+        for n_probes in np.unique(needs):
+            recalls = (needs <= n_probes).mean(axis=1)
+            if recalls.mean() - MARGIN * recalls.std() / math.sqrt(len(recalls)) >= min_recall:
+                return Probing(int(n_probes), float(recalls.mean()), len(recalls))
+        return Probing()
+
+    @property
+    def _residents(self) -> DataFrame:
+        return self.homes.select("key", "features", "center_id")
+
+    def _probe(self, top: int, n_probes: int) -> DataFrame:
+        """For each `direction` as the `key`, the `top` points nearest to it, its own included."""
+        residents = self._residents
+        firsts = self.homes.where(F.col("place") == 1)
+        searchers = firsts.select(F.col("direction").alias("key"), "features", "center_id")
+
+        at_home = _search(searchers.withColumn("floor", F.lit(-1.0)), residents, top)
+        nearby = materialize(_best(at_home, top))
+        floors = nearby.where(F.col("place") == top).select("key", F.col("cosine").alias("floor"))
+        floored = materialize(searchers.join(floors, "key", "left").fillna(-1.0, ["floor"]))
+        abroad = _search(_visits(floored, self.pivots, n_probes), residents, top)
+        return _best(nearby.drop("place").union(abroad), top).drop("place")
+
+    def _probes_needed(self, n_trials: int, seed: int) -> np.ndarray:
+        """Per sampled row and true neighbour, the number of the probe that reaches its cell."""
+        drawn = self.points.orderBy(uniform(seed, "key"), "key").limit(n_trials)
+        trials = drawn.select("key", "features", F.lit(-1.0).alias("floor")).toArrow()
+        if len(trials) < 2:
+            return np.empty(0)
+        truth = _compare_with_all(trials, self._residents, self.top)
+        cells = dict(truth.groupBy("key").agg(F.collect_list("center_id")).collect())
+        vectors, needs = to_matrix(trials["features"], self.pivots.width), []
+        for key, vector in zip(trials["key"].to_pylist(), vectors[:, None]):
+            (borders,) = _borders(vector, self.pivots.nearest_slots(vector), self.pivots)
+            own = borders[cells[key]]
+            needs.append(np.where(np.isinf(own), 0, np.sort(borders).searchsorted(own, "right")))
+        return np.array(needs)
+
+
+def _compare_with_all(trials: pa.Table, residents: DataFrame, top: int) -> DataFrame:
+    """The `top` other residents nearest to each of the `trials`, with the `center_id` of each."""
+    step = math.ceil(SCORES_PER_BLOCK / len(trials))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), step):
+                hosts = batch.slice(at, step).sort_by("key")
+                guest, host, cosine = _top_matches(trials, hosts, top + 1)
+                matched = hosts.select(["key", "center_id"]).take(host).columns
+                keys = trials["key"].take(guest).combine_chunks()
+                yield pa.record_batch([keys, *matched, cosine], schema.names)
+
+    neighbor, cosine = F.col("key").alias("neighbor"), F.lit(None).cast("double").alias("cosine")
+    schema = residents.select("key", neighbor, "center_id", cosine).schema
+    return _best(residents.mapInArrow(scan, schema).where(F.col("key") != F.col("neighbor")), top)
+
+
+def _borders(vectors: np.ndarray, home: np.ndarray, pivots: Centers) -> np.ndarray:
+    """How far each vector is from the border of every cell, and infinity for its `home`.
+
+    The border between two cells is the plane halfway between their pivots.
+    """
+    cosines, numbers = vectors @ pivots.matrix.T, np.arange(len(vectors))
+    gaps = np.sqrt((2 - 2 * pivots.matrix[home] @ pivots.matrix.T).clip(MIN_LENGTH))
+    borders = (cosines[numbers, home, None] - cosines) / gaps
+    borders[numbers, home] = np.inf
+    return borders
 
 
 def _best(found: DataFrame, top: int) -> DataFrame:
@@ -85,13 +183,9 @@ def _visits(homes: DataFrame, pivots: Centers, n_probes: int) -> DataFrame:
     """Each row once for each of the nearest other cells that could beat its `floor`."""
 
     def plan_block(rows: pa.RecordBatch) -> pa.RecordBatch:
-        home, numbers = rows["center_id"].to_numpy(), np.arange(len(rows))
+        vectors, home = to_matrix(rows["features"], pivots.width), rows["center_id"].to_numpy()
         reach = np.sqrt(2 - 2 * (rows["floor"].to_numpy() - 10.0**-DECIMALS))
-        cosines = to_matrix(rows["features"], pivots.width) @ pivots.matrix.T
-        gaps = np.sqrt((2 - 2 * pivots.matrix[home] @ pivots.matrix.T).clip(MIN_LENGTH))
-        # The border between two cells is the plane halfway between their pivots.
-        borders = (cosines[numbers, home, None] - cosines) / gaps
-        borders[numbers, home] = np.inf
+        borders = _borders(vectors, home, pivots)
         nearest = borders.argpartition(min(n_probes, len(pivots) - 1))[:, :n_probes]
         visitor, probe = np.nonzero(np.take_along_axis(borders, nearest, 1) <= reach[:, None])
         cell = nearest[visitor, probe]

@@ -8,7 +8,7 @@ from sylvamix.operators.bagging import RandomForest
 from sylvamix.operators.concepts import Concepts
 from sylvamix.operators.document_groups import class_affinities, cluster_by_angle
 from sylvamix.operators.kmeans import MAX_ITERATIONS
-from sylvamix.operators.neighbors import has_direction, nearest_neighbors
+from sylvamix.operators.neighbors import N_TRIALS, CellIndex, has_direction
 from sylvamix.operators.ranking import top_per_group
 from sylvamix.operators.sampling import in_sample
 from sylvamix.operators.similarity import Hashing, similar_pairs
@@ -88,20 +88,57 @@ def wiki_related_terms(
     n_concepts: int = 20,
     top: int = 10,
     n_probes: int | None = None,
+    min_recall: float = 1.0,
+    n_trials: int = N_TRIALS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give every term the terms closest to it, by cosine, in the space of the latent concepts.
 
-    The search is exact: a term visits every cell of that space that could hold a closer one. Giving
-    `n_probes` limits those visits, which is faster but misses terms. A term that has no part in any
-    concept has no direction there and gets no rows; their number is reported in `term_counts`.
+    The search is exact: a term visits every cell of that space that could hold a closer one. With
+    a `min_recall` below 1 it visits only as many as `n_trials` random terms needed to find that
+    share of theirs, as reported in `probing`; `n_probes` sets that number by hand instead. A term
+    that has no part in any concept gets no rows; their number is reported in `term_counts`.
     """
     space = TermSpace.of(wiki.read_corpus(spark, data), "page_id")
     positions = Concepts.fit(space, n_concepts, seed).term_positions()
-    counts = positions.agg(F.count("*").alias("all"), F.count_if(~has_direction()).alias("omitted"))
-    Output(spark, out, "wiki_related_terms").report("term_counts", counts.first().asDict())
-    related = nearest_neighbors(positions, "term", top, n_probes)
-    return related.withColumnRenamed("neighbor", "related_term")
+    output = Output(spark, out, "wiki_related_terms")
+    output.report("term_counts", _count_directions(positions))
+    index = CellIndex.of(positions, "term", top)
+    if n_probes is None:
+        probing = index.calibrate(min_recall, n_trials, seed)
+        output.report("probing", probing._asdict())
+        n_probes = probing.n_probes
+    return index.search(n_probes).withColumnRenamed("neighbor", "related_term")
+
+
+def wiki_nearest_pages(
+    spark: SparkSession,
+    data: Inputs,
+    out: str | None = None,
+    *,
+    n_concepts: int = 20,
+    top: int = 10,
+    min_recall: float = 0.95,
+    n_trials: int = N_TRIALS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Suggest further reading: for every page, those closest to it among the latent concepts.
+
+    Unlike `wiki_related_pages`, this links pages that treat one subject in different words, and its
+    result grows only in proportion to the pages. `n_trials` random pages are compared with all, to
+    learn how widely to search for the share `min_recall` of the true neighbours; `probing` reports
+    that, and 1 misses none. Ties go to the lower id. Pages without a part in any concept get no
+    rows; `page_counts` tells how many of the pages with a weighted term these are.
+    """
+    space = TermSpace.of(wiki.read_corpus(spark, data), "page_id")
+    coordinates = Concepts.fit(space, n_concepts, seed).coordinates(space)
+    positions = materialize(coordinates.select("page_id", F.col("coordinates").alias("features")))
+    output = Output(spark, out, "wiki_nearest_pages")
+    output.report("page_counts", _count_directions(positions))
+    index = CellIndex.of(positions, "page_id", top)
+    probing = index.calibrate(min_recall, n_trials, seed)
+    output.report("probing", probing._asdict())
+    return index.search(probing.n_probes).withColumnRenamed("neighbor", "nearby_page_id")
 
 
 def wiki_page_clusters(
@@ -156,3 +193,8 @@ def wiki_category_forest(
     learner = RandomForest("page_id", layout, settings, n_trees, seed=seed)
     scored = learner.fit(examples, max_train_rows).forest().vote(measured)
     return scored.select(*pages.columns, classes.decode("prediction").alias("prediction"))
+
+
+def _count_directions(positions: DataFrame) -> dict[str, int]:
+    counts = positions.agg(F.count("*").alias("all"), F.count_if(~has_direction()).alias("omitted"))
+    return counts.first().asDict()

@@ -214,6 +214,34 @@ def test_related_terms_are_exact_where_terms_do_not_cluster(spark, data, out, mo
     assert len(rows) == closest.size and (found == closest).all()
 
 
+def test_related_terms_reach_the_recall_asked_for(spark, data, out):
+    exact = topics.wiki_related_terms(spark, data).select("term", "related_term").collect()
+
+    probed = topics.wiki_related_terms(spark, data, out, min_recall=0.9, n_trials=500)
+
+    found = probed.select("term", "related_term").collect()
+    recall = len({*found} & {*exact}) / len(exact)
+    assert 0.9 <= recall < 1 and read_report(out, "probing")["n_trials"] == 500
+    assert read_report(out, "probing")["recall"] == pytest.approx(recall, abs=0.03)
+
+
+def test_nearest_pages_match_comparing_all_pairs(spark, data, matrix, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("sylvamix.operators.neighbors.ROWS_PER_CELL", 5)
+    topics.wiki_latent_concepts(spark, data, str(tmp_path / "concepts"))
+    stored = pq.read_table(tmp_path / "concepts" / "page_coordinates").sort_by("page_id")
+    positions = np.array(stored["coordinates"].to_pylist())
+
+    rows = topics.wiki_nearest_pages(spark, data, out).collect()
+
+    unit = positions / np.linalg.norm(positions, axis=1, keepdims=True)
+    cosines = unit @ unit.T - 9 * np.eye(len(unit))
+    own, other = matrix.pages.searchsorted([(row.page_id, row.nearby_page_id) for row in rows]).T
+    assert [row.cosine for row in rows] == pytest.approx(cosines[own, other])
+    n_true = np.sum(cosines[own, other] > np.sort(cosines)[own, -10] - 1e-9)
+    assert n_true / (10 * len(unit)) + 1e-9 >= read_report(out, "probing")["recall"] >= 0.95
+    assert read_report(out, "page_counts") == {"all": len(set(own)), "omitted": 0}
+
+
 def test_page_clusters_follow_the_categories(spark, training_data):
     rows = topics.wiki_page_clusters(spark, training_data).dropna().collect()
 
