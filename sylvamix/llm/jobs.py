@@ -23,12 +23,12 @@ from sylvamix.llm.line_runs import LineRuns
 from sylvamix.llm.near_dedup import NearCopies
 from sylvamix.llm.packing import pack
 from sylvamix.llm.quality import QualityClassifier
-from sylvamix.llm.sharding import assign_shards, record_size
+from sylvamix.llm.sharding import assign_shards, record_size, text_key
 from sylvamix.llm.spelling import SpellingVariants, words_of
 from sylvamix.llm.token_files import read_token_documents, write_token_files
 from sylvamix.llm.token_pieces import token_pieces
 from sylvamix.llm.top_k import InnerProductSearch, quantized
-from sylvamix.runtime import spread
+from sylvamix.runtime import materialize, spread
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs, table_path
 
@@ -51,11 +51,20 @@ def tokenizer_file(name: str) -> str:
 
 
 def document_shards(spark: SparkSession, data: Inputs, n_shards: int = 8) -> DataFrame:
-    """Put all documents into shards of nearly equal bytes, and number them within each."""
-    return assign_shards(read_corpus(spark, data, "documents"), n_shards).select(
+    """Put all documents into shards of nearly equal bytes, and number them within each.
+
+    The texts are read once and never moved: their keys, sizes and checksums are sharded for them.
+    """
+    measured = spark.read.parquet(table_path(data, "documents")).select(
         "doc_id",
+        text_key().alias("key"),
         record_size().alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
+    )
+    return assign_shards(materialize(measured), n_shards, F.col("key"), F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

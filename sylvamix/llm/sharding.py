@@ -17,19 +17,26 @@ def record_size() -> Column:
     return F.octet_length(whole_text()).cast("bigint") + 1
 
 
+def text_key(seed: int = DEFAULT_SEED) -> Column:
+    """A hash of the text, whose order mixes the sources and puts equal texts side by side."""
+    return F.hex(F.xxhash64(F.lit(seed), whole_text()))
+
+
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
     key: Column | None = None,
+    size: Column | None = None,
     ranges_per_shard: int = 256,
     whole_share: float = 0.04,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add each document's `shard` from 0, and its `slot` there, from 0 without gaps.
 
-    Documents are ordered by a short text or binary `key`. By default that is a hash of the text,
-    which mixes the sources and puts equal texts side by side. Sampled splitters cut the order into
-    many small ranges, and a shard is a run of ranges, so no task handles a whole shard.
+    Documents are ordered by a short text or binary `key` and weigh a positive `size`, by default
+    their `text_key` and `record_size`. Given both, `docs` need not carry the texts, which then stay
+    where they are. Sampled splitters cut the order into many small ranges, and a shard is a run of
+    ranges, so no task handles a whole shard.
 
     Shards differ in bytes by about one part in `ranges_per_shard`, or by one document if that is
     more; with very few documents some stay empty. Equal keys share a shard if they fill less than
@@ -38,12 +45,12 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
-    if key is None:
-        key = F.hex(F.xxhash64(F.lit(seed), whole_text()))
+    key = text_key(seed) if key is None else key
+    size = record_size() if size is None else size
     position, in_range = unused_name("position"), unused_name("range")
     rows = docs.withColumn(position, position_of(key, F.col("doc_id")))
     n_ranges = max(n_shards * ranges_per_shard, RANGES_PER_TASK * shuffle_partitions(docs))
-    ranges = Ranges.fit(rows, F.col(position), record_size(), n_ranges, seed, fenced=True)
+    ranges = Ranges.fit(rows, F.col(position), size, n_ranges, seed, fenced=True)
 
     firsts = _first_ranges(ranges, n_shards, whole_share)
     shards = firsts.searchsorted(np.arange(len(ranges.sizes)), "right") - 1

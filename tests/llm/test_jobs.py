@@ -11,8 +11,10 @@ from tokenizers import Tokenizer
 from sylvamix import cli
 from sylvamix.llm import jobs
 from sylvamix.llm.__main__ import main
+from sylvamix.llm.sharding import assign_shards
 from sylvamix.statements import equivalent_sql
 from tests.support.compare import assert_same_rows
+from tests.support.plans import exchanged_columns
 from tests.support.tables import Database, read_input, with_rows
 
 COLUMNS = {
@@ -70,6 +72,16 @@ def test_shard_rows_state_the_size_and_checksum_of_their_text(spark, training_da
     assert_same_rows(found, expected)
 
 
+def test_shards_are_those_of_the_texts_although_no_text_is_exchanged(spark, training_data):
+    with_texts = assign_shards(jobs.read_corpus(spark, training_data, "documents"), 8)
+
+    found = jobs.document_shards(spark, training_data)
+
+    assert "text" not in set().union(*exchanged_columns(found))
+    seats = ["doc_id", "shard", "slot"]
+    assert_same_rows(found.select(seats), with_texts.select(seats).toArrow())
+
+
 def test_token_files_hold_what_the_library_gives_for_whole_texts(spark, training_data):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.BYTE_TOKENIZER_FILE))
     expected, start = [], 0
