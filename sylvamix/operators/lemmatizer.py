@@ -3,25 +3,34 @@
 No tagged text is needed. Tokens with only one possible tag show which tags follow which, and each
 sentence then takes the sequence of readings that goes best with that, found by a Viterbi pass.
 
-Tokens are joined to their readings once. The sentences are then kept as a table, of which learning
-reads only the tags.
+Documents stay whole, in blocks, and only the distinct tokens of a block are joined to their
+readings. The sentences are then kept as a table, of which learning reads only the tags.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.words import SENTENCE_BREAK, sentences, tokens
+from sylvamix.operators.blocks import by_block, count_blocks, pair_blocks, with_block
 from sylvamix.operators.inflection import NAME, possible_readings
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.viterbi import EDGE, best_readings
-from sylvamix.runtime import collect_bounded, materialize, spread_by
+from sylvamix.runtime import collect_bounded, materialize
 from sylvamix.sources.output import Output
 
 MAX_TAGS = 1000
 SMOOTHING = 0.1
+TOKENS_PER_BLOCK = 500_000
+LATTICE_SCHEMA = (
+    "sentence_no int, "
+    "words array<struct<pos int, token string, lemma array<string>, basis array<string>>>, "
+    "tags array<array<int>>, evidence array<array<double>>"
+)
 
 
 def tag_and_lemmatize(
@@ -35,16 +44,17 @@ def tag_and_lemmatize(
     tokens_by_sentence = F.transform(sentences("text", breaks), tokens).alias("split")
     split = materialize(documents.select(key, tokens_by_sentence))
     spellings = (
-        _words(split, key)
+        split.select(F.explode("split").alias("sentence"))
+        .select(F.posexplode("sentence").alias("at", "token"))
         .groupBy("token")
-        .agg(F.count("*").alias("n"), F.count_if("is_inside").alias("n_inside"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("at") > 0).alias("n_inside"))
     )
     readings = materialize(possible_readings(materialize(spellings), dictionary))
     used = readings.select(F.explode("readings.tag")).distinct()
     tags = sorted(tag for (tag,) in collect_bounded(used, MAX_TAGS, "word classes"))
 
     known = Lookup.of(_best_per_tag(readings, tags), "token", frequency="n")
-    lattices = _lattices(known.attach(_words(spread_by(split, key), key)), key)
+    lattices = _lattices(split, key, known)
     lattices = Output.scratch(documents.sparkSession).table("sentences", lattices)
     choices = best_readings("tags", "evidence", _affinities(lattices, len(tags))).alias("choice")
     words = lattices.select(key, "sentence_no", F.inline(F.arrays_zip("words", "tags", choices)))
@@ -60,18 +70,6 @@ def tag_and_lemmatize(
     )
 
 
-def _words(split: DataFrame, key: str) -> DataFrame:
-    def placed(sentence: Column, number: Column) -> Column:
-        def word(token: Column, at: Column) -> Column:
-            parts = {"token": token, "sentence_no": number, "is_inside": at > 0}
-            return F.struct(*(part.alias(name) for name, part in parts.items()))
-
-        return F.transform(sentence, word)
-
-    numbered = F.posexplode(F.flatten(F.transform("split", placed))).alias("pos", "word")
-    return split.select(key, numbered).select(key, "pos", "word.*")
-
-
 def _best_per_tag(readings: DataFrame, tags: Sequence[str]) -> DataFrame:
     """Context cannot tell two readings with one tag apart. Tags become numbers, from 1."""
 
@@ -86,22 +84,54 @@ def _best_per_tag(readings: DataFrame, tags: Sequence[str]) -> DataFrame:
     return readings.withColumn("best", F.filter("readings", is_best)).select("token", "n", *kept)
 
 
-def _lattices(words: DataFrame, key: str) -> DataFrame:
+def _lattices(split: DataFrame, key: str, known: Lookup) -> DataFrame:
     """One row per sentence, with the `tags` and `evidence` of the readings of each of its `words`.
 
     Inside a sentence, a token that can be a name keeps only that reading.
     """
-    readings = F.when(F.col("is_inside") & (F.size("names") > 0), F.col("names"))
-    fields = {"tags": "tag", "evidence": "evidence", "lemma": "lemma", "basis": "basis"}
-    parts = F.struct(F.struct("pos", "token", "lemma", "basis").alias("words"), "tags", "evidence")
-    return (
-        words.withColumn("readings", readings.otherwise(F.col("readings")))
-        .withColumns({name: F.col("readings")[field] for name, field in fields.items()})
-        .groupBy(key, "sentence_no")
-        .agg(F.sort_array(F.collect_list(parts)).alias("parts"))
-        .select(key, "sentence_no", "parts.words", "parts.tags", "parts.evidence")
+    every_token = F.flatten("split")
+    n_blocks = count_blocks(split, F.array_size(every_token), TOKENS_PER_BLOCK)
+    texts = split.where(F.array_size(every_token) > 0).select(F.col(key).alias("key"), "split")
+    texts = with_block(texts, "key", n_blocks)
+    used = texts.select("block", F.explode(every_token).alias("token")).distinct()
+    sides = (by_block(side, n_blocks) for side in (texts, known.attach(used).drop("n")))
+    schema = f"key {split.schema[key].dataType.simpleString()}, {LATTICE_SCHEMA}"
+    return pair_blocks(*sides, _block_lattices, schema).withColumnRenamed("key", key)
+
+
+def _block_lattices(texts: pa.Table, known: pa.Table) -> pa.Table:
+    split = texts["split"].combine_chunks()
+    sentence_list = split.flatten()
+    token = sentence_list.flatten()
+    first_sentences, first_tokens = _bounds(split), _bounds(sentence_list)
+    owner = np.arange(len(split)).repeat(np.diff(first_sentences))
+    sentence = np.arange(len(sentence_list)).repeat(np.diff(first_tokens))
+    number = np.arange(len(token), dtype=np.int32)
+
+    entry = pc.index_in(token, known["token"]).to_numpy()
+    can_be_name = pc.list_value_length(known["names"]).to_numpy() > 0
+    is_name = can_be_name[entry] & (number > first_tokens[sentence])
+    options = pa.concat_arrays([*known["readings"].chunks, *known["names"].chunks])
+    readings = options.take(entry + len(known) * is_name)
+    first_readings, flat = _bounds(readings), readings.flatten()
+    lemma, basis, tags, evidence = (
+        pa.ListArray.from_arrays(first_readings, flat.field(name))
+        for name in ("lemma", "basis", "tag", "evidence")
     )
 
+    pos = number - first_tokens[first_sentences[owner]][sentence]
+    word = {"pos": pos, "token": token, "lemma": lemma, "basis": basis}
+    words = pa.StructArray.from_arrays(word.values(), list(word))
+    sentence_no = np.arange(len(owner), dtype=np.int32) - first_sentences[owner]
+    parts = (pa.ListArray.from_arrays(first_tokens, part) for part in (words, tags, evidence))
+    names = ["key", "sentence_no", "words", "tags", "evidence"]
+    return pa.table([texts["key"].take(owner), sentence_no, *parts], names)
+
+
+def _bounds(lists: pa.Array) -> np.ndarray:
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
+
 
 def _affinities(lattices: DataFrame, n_tags: int) -> np.ndarray:
     """How many times more often than by chance each tag is followed by each other."""

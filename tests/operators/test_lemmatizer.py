@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sylvamix.operators import joins
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.lemmatizer import tag_and_lemmatize
 from sylvamix.operators.viterbi import EDGE, best_path
@@ -87,6 +88,26 @@ def test_tokens_are_joined_to_their_readings_once(spark, monkeypatch):
     assert not re.search("Join|Sort|Exchange", physical_plan(words))
 
 
+def test_readings_are_fetched_per_spelling_and_not_per_occurrence(spark, tagged, monkeypatch):
+    n_joined, attach = {}, Lookup.attach
+
+    def counting(lookup, rows, how="inner"):
+        n_joined[lookup.key] = rows.count()
+        return attach(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "attach", counting)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    rows = [(1, "They saw the saw."), (2, BACKGROUND * 100), (3, None), (None, "The dog")]
+    documents = small_frame(spark, rows, "id int, text string")
+    dictionary = small_frame(spark, DICTIONARY, "form string, lemma string, tag string")
+
+    words = tag_and_lemmatize(documents, "id", dictionary)
+
+    assert n_joined["token"] < 20 and words.count() == 6506
+    assert words.where("id = 1").orderBy("pos").collect() == tagged[:4]
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(1, 3), max_size=6), max_size=4), st.integers(0, 99))
 def test_the_path_found_is_the_best_of_all(sentences, seed):
