@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sylvamix.operators import joins
 from sylvamix.operators.concepts import Concepts
@@ -11,6 +12,7 @@ from sylvamix.operators.document_groups import class_affinities, cluster_by_angl
 from sylvamix.operators.term_space import TermSpace
 from sylvamix.runtime import materialize, small_frame
 from tests.support.compare import assert_same_rows
+from tests.support.plans import exchanged_columns, physical_plan
 
 N_DOCUMENTS, N_TOPICS, RARE_TERMS_EACH = 90, 3, 750
 
@@ -47,6 +49,30 @@ def test_concepts_cover_a_large_vocabulary_without_broadcasting_it(spark, matrix
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(values, rel=0.01)
 
 
+def test_products_neither_move_the_documents_nor_broadcast(spark):
+    matrix = np.array([[1, 0, 0], [0.6, 0.8, 0], [0, 0.6, 0.8]])
+    space = space_of(spark, matrix)
+    amounts = space.documents.where("id < 2").withColumn("vector", F.array(F.col("id") + 1.0))
+
+    products = space.project(space.combine(amounts, 1), 1)
+
+    assert "Broadcast" not in physical_plan(products)
+    assert ["weight" in columns for columns in exchanged_columns(products)] == [False] * 3
+    found = [vector[0] for _, vector in sorted(products.collect())]
+    assert found == pytest.approx(matrix @ matrix.T @ [1, 2, 0])
+
+
+@pytest.mark.parametrize("n_stored", [3, 12])
+def test_concepts_are_found_however_often_their_table_is_rewritten(spark, monkeypatch, n_stored):
+    monkeypatch.setattr("sylvamix.operators.concepts.MAX_BLOCKS_STORED", n_stored)
+    weights = np.random.default_rng(0).exponential(size=(150, 200)) ** 4
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+
+    found = Concepts.fit(space_of(spark, weights), n_concepts=3).singular_values
+
+    assert found == pytest.approx(np.linalg.svdvals(weights)[:3], rel=0.01)
+
+
 def test_each_document_ends_at_its_nearest_centre_over_all_terms(spark, matrix):
     rows = cluster_by_angle(space_of(spark, matrix), k=9, max_iterations=20, seed=1).collect()
 
