@@ -16,6 +16,7 @@ from sylvamix.operators.trees import Layout, TrainingSet, TreeSettings, fit_tree
 from sylvamix.runtime import materialize, small_frame
 from tests.support.brute_force import impurity, is_plausible_share, path_through
 from tests.support.compare import assert_same_rows
+from tests.support.plans import exchanged_columns
 
 LAYOUT = Layout(n_features=3, n_classes=3, categories={1: 5})
 EXAMPLE_SCHEMA = "id int, features array<double>, label int"
@@ -155,6 +156,17 @@ def test_only_trees_that_never_saw_a_row_vote_in_its_audit(examples, forest, row
     assert {row[-2] for row in expected} == {None, 0, 1, 2}
 
 
+def test_an_audit_by_branches_sends_rows_in_parties_and_agrees(examples, monkeypatch):
+    expected = FOREST.audit(examples).drop("features").toArrow()
+    monkeypatch.setattr(ensembles, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(ensembles, "ROWS_PER_VISIT", 50)
+
+    audited = FOREST.audit(examples).drop("features")
+
+    assert not any("features" in columns for columns in exchanged_columns(audited))
+    assert_same_rows(audited, expected)
+
+
 @pytest.mark.parametrize("max_nodes", [0, ensembles.MAX_BROADCAST_NODES])
 def test_a_tree_without_rows_gives_no_answer(examples, monkeypatch, max_nodes):
     monkeypatch.setattr(ensembles, "MAX_BROADCAST_NODES", max_nodes)
