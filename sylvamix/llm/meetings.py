@@ -64,12 +64,15 @@ def _keys(texts: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """Rows of a text, a `key` and its `size`. Near copies that share a bucket share a key."""
     hubs = texts.select(*TEXT, F.explode("hubs").alias("key"))
     n_classes = F.count_if(F.col("id") == F.col("class_id")).alias("size")
-    sized = hubs.join(per_key(hubs, "key", n_classes), "key")
-    hubs, found = materialize_measured(sized, largest=F.zeroifnull(F.max("size")))
+    sizes = per_key(hubs, "key", n_classes)
+    sizes, found = materialize_measured(sizes, largest=F.zeroifnull(F.max("size")))
     if found["largest"] <= MAX_PLAIN_CROWD:
-        return hubs
+        return hubs.join(sizes, "key")
 
-    hubs, is_crowded = materialize(_with_crowds(hubs)), F.col("crowd").isNotNull()
+    # A hub belongs to a crowd if most of its texts do.
+    crowd = F.when(2 * F.count("crowd") >= F.count("*"), F.min("crowd")).alias("crowd")
+    crowds = per_key(_with_crowds(hubs, sizes), "key", n_classes, crowd)
+    hubs, is_crowded = materialize(hubs.join(crowds, "key")), F.col("crowd").isNotNull()
     crowded = hubs.where(is_crowded).groupBy(TEXT).agg(F.min("crowd").alias("crowd"))
     crowded = materialize(crowded.join(words, ["id", "n_words"]).orderBy("crowd", "id"))
     signed = signatures(crowded, similarity)
@@ -78,12 +81,10 @@ def _keys(texts: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     return kept.drop("crowd").unionByName(crowded.select(TEXT).join(_signature_keys(signed), "id"))
 
 
-def _with_crowds(hubs: DataFrame) -> DataFrame:
-    """Add a `crowd` to each hub that is too large, or of whose texts most have one that is."""
-    large = hubs.where(F.col("size") > MAX_PLAIN_CROWD)
-    held = hubs.join(large.groupBy("id").agg(F.min("key").alias("crowd")), "id", "left")
-    crowd = F.when(2 * F.count("crowd") >= F.count("*"), F.min("crowd")).alias("crowd")
-    return hubs.join(per_key(held, "key", crowd), "key")
+def _with_crowds(hubs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add each text's `crowd`: the first of its hubs that is too large, if any is."""
+    large = hubs.join(sizes.where(F.col("size") > MAX_PLAIN_CROWD), "key", "semi")
+    return hubs.join(large.groupBy("id").agg(F.min("key").alias("crowd")), "id", "left")
 
 
 def _signature_keys(signed: DataFrame) -> DataFrame:
@@ -103,14 +104,18 @@ def _in_strips(texts: DataFrame) -> DataFrame:
 
 
 def _partner_strips(texts: DataFrame, similarity: float) -> DataFrame:
-    """For each text, the strips where one of its keys has another class and a fitting length."""
+    """The strips, if any, where one of a text's keys has another class and a fitting length.
+
+    The texts of one class in a strip look for other classes together, so the members of a large
+    class are not each handed the list of all its strips.
+    """
+
+    def has_other_class(span: Column) -> Column:
+        return (span["lowest"] != F.col("class_id")) | (span["highest"] != F.col("class_id"))
 
-    def could_link(span: Column) -> Column:
-        return (
-            ((span["lowest"] != F.col("class_id")) | (span["highest"] != F.col("class_id")))
-            & (span["longest"] >= fewest_words(F.col("n_words"), similarity))
-            & (span["fewest"] <= F.col("n_words"))
-        )
+    def fits(span: Column) -> Column:
+        n_words = F.col("n_words")
+        return (span["longest"] >= fewest_words(n_words, similarity)) & (span["fewest"] <= n_words)
 
     members = texts.select(*TEXT, "strip", F.explode("keys").alias("key"))
     spans = members.groupBy("key", "strip").agg(
@@ -120,10 +125,14 @@ def _partner_strips(texts: DataFrame, similarity: float) -> DataFrame:
         F.max("n_words").alias("longest"),
     )
     listed = per_key(spans, "key", F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
-    fitting = F.filter("spans", could_link)["strip"].alias("strips")
+    party = F.collect_list(F.struct("id", "n_words")).alias("party")
     return (
-        members.join(listed, "key")
-        .select(*TEXT, "strip", fitting)
+        members.groupBy("key", "strip", "class_id")
+        .agg(party)
+        .join(listed, "key")
+        .withColumn("spans", F.filter("spans", has_other_class))
+        .select("class_id", "strip", "spans", F.inline(F.when(F.size("spans") > 0, F.col("party"))))
+        .select(*TEXT, "strip", F.filter("spans", fits)["strip"].alias("strips"))
         .groupBy(*TEXT, "strip")
         .agg(F.array_distinct(F.flatten(F.collect_set("strips"))).alias("partners"))
     )

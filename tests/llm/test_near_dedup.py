@@ -25,6 +25,7 @@ from tests.llm.corpora import (
     rows_beside_clashes,
     with_clashes,
 )
+from tests.support.plans import joined_rows
 
 
 def edit_distance(a, b):
@@ -235,6 +236,17 @@ def test_a_crowd_around_a_passage_takes_few_seats_and_loses_no_link(spark, monke
     assert n_seats[0] < 2000 and n_seats[1] < 2 * n_seats[0], n_seats
 
 
+def test_a_large_class_looks_for_partners_strip_by_strip(spark):
+    texts = spark.range(2001).selectExpr(
+        "id", "50 n_words", "id div 2000 class_id", "id div 200 strip", "array(7) keys"
+    )
+
+    partners = meetings._partner_strips(texts, 0.8).selectExpr("id", "sort_array(partners)")
+
+    assert joined_rows(partners) == 11
+    assert dict(partners.collect()) == {**dict.fromkeys(range(2000), [10]), 2000: [*range(10)]}
+
+
 def test_scripts_without_blanks_are_compared_by_their_characters(spark):
     draw, ideographs = random.Random(0), [chr(code) for code in range(0x4E00, 0x5A00)]
     originals = ["".join(draw.choices(ideographs, k=300)) for _ in range(50)]

@@ -37,6 +37,21 @@ def shuffled_bytes(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def joined_rows(frame: DataFrame) -> int:
+    """Compute `frame`, and add up the rows that its joins made."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("numOutputRows").value() if "Join" in step.nodeName() else 0
+        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def no_jobs(spark: SparkSession):
     """Fail if a Spark job is started inside."""
