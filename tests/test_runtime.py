@@ -29,6 +29,18 @@ def test_only_a_narrow_scan_is_spread(spark):
     assert runtime.partition_count(runtime.spread(wide.coalesce(1))) == runtime.task_slots(wide)
 
 
+def test_a_larger_input_is_dealt_into_more_partitions_not_larger_ones(spark, out, monkeypatch):
+    monkeypatch.setattr(runtime, "STORED_BYTES_PER_TASK", 2**14, raising=False)
+
+    def largest(n_rows):
+        rows = spark.range(n_rows, numPartitions=1).withColumn("text", F.md5(F.hex("id")))
+        rows.write.parquet(f"{out}/{n_rows}")
+        dealt = runtime.spread_by(spark.read.parquet(f"{out}/{n_rows}"), "id")
+        return dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert largest(20_000) < 2 * largest(2_000)
+
+
 @pytest.mark.parametrize("slots", [2, 500])
 @pytest.mark.parametrize(
     ("n_rows", "n_fits", "partitions"),
