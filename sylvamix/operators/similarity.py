@@ -26,7 +26,13 @@ from sylvamix.functions.vectors import array_sum
 from sylvamix.operators.batches import to_column, to_ragged
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.weighting import unit_vectors
-from sylvamix.runtime import DEFAULT_SEED, materialize, shuffle_partitions
+from sylvamix.runtime import (
+    DEFAULT_SEED,
+    materialize,
+    materialize_in_place,
+    materialize_measured,
+    shuffle_partitions,
+)
 
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
@@ -37,6 +43,8 @@ MIN_BUCKETS = 64
 MISS_RATE = 0.1
 
 ROWS_PER_TILE = 1_000
+# A task sorts so many entries of vectors, or of buckets, without spilling.
+ENTRIES_PER_TASK = 1_000_000
 RANDOM_TABLE_SIZE = 2**18
 CELLS_PER_STEP = 2**20
 
@@ -81,13 +89,19 @@ def similar_pairs(
     """
     hashing = hashing or Hashing.of(min_cosine)
     hashed = weights.select(key, F.xxhash64("term"), "weight").toDF("member", "term", "weight")
-    digest = F.struct(*(F.xxhash64(F.lit(half), "term", "weight") for half in (0, 1)))
-    documents = materialize(unit_vectors(hashed, ["member"], "term").withColumn("id", digest))
-    vectors = Lookup.of(documents.groupBy("id", "term", "weight").count(), "id")
+    # Ids sort by length first, so that `a` is the shorter vector of every pair.
+    digest = F.struct(F.size("term"), *(F.xxhash64(F.lit(n), "term", "weight") for n in (0, 1)))
+    # Ids come back from Python with nullable fields, and a cast in a join would cost a shuffle.
+    digest = digest.cast("struct<n_terms int, high bigint, low bigint>")
+    documents = unit_vectors(hashed, ["member"], "term").withColumn("id", digest)
+    documents, n_tasks = _stored_with_tasks(documents, "term")
+    vectors = documents.repartition(n_tasks, "id").groupBy("id", "term", "weight").count()
+    vectors = materialize_in_place(vectors.sortWithinPartitions("id"))
 
     candidates = materialize(_candidates(vectors, min_cosine, hashing))
-    similar = materialize(_with_cosine(candidates, vectors).where(F.col("cosine") >= min_cosine))
-    repeated = vectors.table.where(F.col("count") > 1)
+    scored = _with_cosine(candidates, vectors, n_tasks)
+    similar = materialize(scored.where(F.col("cosine") >= min_cosine))
+    repeated = vectors.where(F.col("count") > 1)
     identical = repeated.select("id", "id", F.lit(1.0)).toDF(*similar.columns)
     members = Lookup.of(documents.select("id", "member"), "id")
     if every_copy:
@@ -96,14 +110,20 @@ def similar_pairs(
     return _as_documents(similar, firsts, firsts).union(_as_documents(identical, firsts, members))
 
 
-def _candidates(vectors: Lookup, min_cosine: float, hashing: Hashing) -> DataFrame:
+def _stored_with_tasks(frame: DataFrame, entries: str) -> tuple[DataFrame, int]:
+    """Materialize `frame`, and tell over how many tasks to shuffle its arrays of `entries`."""
+    stored, total = materialize_measured(frame, n=F.zeroifnull(F.sum(F.size(entries))))
+    return stored, max(shuffle_partitions(frame), total["n"] // ENTRIES_PER_TASK)
+
+
+def _candidates(vectors: DataFrame, min_cosine: float, hashing: Hashing) -> DataFrame:
     flips = math.acos(min_cosine) / math.pi
     allowed = SKETCH_BITS * flips + SKETCH_MARGIN * math.sqrt(SKETCH_BITS * flips * (1 - flips))
     a, b = F.col("a"), F.col("b")
     differing = sum(
         F.bit_count(a["sketch"][word].bitwiseXOR(b["sketch"][word])) for word in range(SKETCH_WORDS)
     )
-    met = _meetings(materialize(_signatures(vectors.table, hashing))).where(differing <= allowed)
+    met = _meetings(_signatures(vectors, hashing)).where(differing <= allowed)
     return met.select(a["id"].alias("a"), b["id"].alias("b")).distinct()
 
 
@@ -113,6 +133,7 @@ def _meetings(signed: DataFrame) -> DataFrame:
     A bucket is shuffled once, and dropped if it holds a single vector. A hot one is first cut into
     strips of bounded size, every two of which make a tile.
     """
+    signed, n_tasks = _stored_with_tasks(signed, "buckets")
     bucket = F.explode("buckets").alias("bucket")
     sizes = signed.select(bucket).groupBy("bucket").count()
     hot = Lookup.of(sizes.where(F.col("count") > ROWS_PER_TILE), "bucket", frequency="count")
@@ -123,7 +144,7 @@ def _meetings(signed: DataFrame) -> DataFrame:
         .withColumn("strip", F.pmod(F.xxhash64("id"), n_strips))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_strips - 1)))
         .select("bucket", low, high, F.struct("id", "strip", "sketch").alias("member"))
-        .repartition(shuffle_partitions(signed), "bucket", "low", "high")
+        .repartition(n_tasks, "bucket", "low", "high")
         .groupBy("bucket", "low", "high")
         .agg(F.collect_list("member").alias("members"))
         .where(F.size("members") > 1)
@@ -170,10 +191,12 @@ def _in_steps(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[pa.Re
         yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 
-def _with_cosine(pairs: DataFrame, vectors: Lookup) -> DataFrame:
+def _with_cosine(pairs: DataFrame, vectors: DataFrame, n_tasks: int) -> DataFrame:
+    """The `vectors` stay in their `n_tasks` partitions. A pair carries `a` to where `b` lies."""
     for side in ("a", "b"):
         entries = F.map_from_arrays("term", "weight").alias(f"{side}_entries")
-        pairs = vectors.attach(pairs.withColumn("id", F.col(side))).select(*pairs.columns, entries)
+        own = vectors.select(F.col("id").alias(side), entries).hint("merge")
+        pairs = pairs.repartition(n_tasks, side).join(own, side)
     products = F.map_zip_with("a_entries", "b_entries", lambda _, x, y: F.zeroifnull(x * y))
     cosine = array_sum(F.map_values(products))
     return pairs.select("a", "b", unpack(F.struct(F.least(cosine, F.lit(1.0)).alias("cosine"))))

@@ -4,6 +4,7 @@ import pytest
 from sylvamix.operators import neighbors, similarity
 from sylvamix.runtime import small_frame
 from tests.support.compare import assert_same_rows
+from tests.support.plans import exchanged_columns, physical_plan, shuffled_bytes
 
 
 def test_similar_pairs_with_many_copies_and_a_hot_term(spark, monkeypatch):
@@ -34,6 +35,25 @@ def test_the_first_copy_can_stand_for_the_others(spark):
     assert_same_rows(pairs, [(1, 2, 1), (1, 3, 1), (1, 4, 0.6), (4, 5, 1)])
 
 
+def test_only_the_shorter_vector_of_a_pair_travels(spark, monkeypatch):
+    scored, with_cosine = [], similarity._with_cosine
+
+    def keeping(*arguments):
+        scored.append(with_cosine(*arguments))
+        return scored[-1]
+
+    monkeypatch.setattr(similarity, "_with_cosine", keeping)
+    rows = [(doc, f"topic{doc // 2}", 1.0) for doc in range(20)]
+    rows += [(doc, f"{doc}/{term}", 0.001) for doc in range(0, 20, 2) for term in range(1000)]
+    weights = small_frame(spark, rows, "id bigint, term string, weight double")
+
+    pairs = similarity.similar_pairs(weights, "id", 0.4)
+
+    assert_same_rows(pairs, [(doc, doc + 1, 1.001**-0.5) for doc in range(0, 20, 2)])
+    assert "Broadcast" not in physical_plan(scored[0]) and len(exchanged_columns(scored[0])) == 2
+    assert shuffled_bytes(scored[0]) < 8000
+
+
 @pytest.mark.parametrize("n_draws", [1, 2, 3, 4])
 def test_pairs_just_above_the_threshold_are_found_with_any_number_of_draws(spark, n_draws):
     shares = [(0, 0.25), (1, 0.17), (2, 0.3), (3, 0.28)]
