@@ -3,11 +3,13 @@
 No tagged text is needed. Tokens with only one possible tag show which tags follow which, and each
 sentence then takes the sequence of readings that goes best with that, found by a Viterbi pass.
 
-Documents stay whole, in blocks, and only the distinct tokens of a block are joined to their
-readings. The sentences are then kept as a table, of which learning reads only the tags.
+Documents are laid out once, in blocks, and only the distinct tokens of a block are joined to their
+readings. Occurrences meet those readings inside a task, so they are never stored together.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +18,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylvamix.functions.words import SENTENCE_BREAK, sentences, tokens
-from sylvamix.operators.blocks import by_block, count_blocks, pair_blocks, with_block
+from sylvamix.operators.blocks import count_blocks, pair_blocks, store_blocks, with_block
 from sylvamix.operators.inflection import NAME, possible_readings
 from sylvamix.operators.joins import Lookup
-from sylvamix.operators.viterbi import EDGE, best_readings
+from sylvamix.operators.viterbi import EDGE, best_path
 from sylvamix.runtime import collect_bounded, materialize
-from sylvamix.sources.output import Output
 
 MAX_TAGS = 1000
 SMOOTHING = 0.1
 TOKENS_PER_BLOCK = 500_000
-LATTICE_SCHEMA = (
-    "sentence_no int, "
-    "words array<struct<pos int, token string, lemma array<string>, basis array<string>>>, "
-    "tags array<array<int>>, evidence array<array<double>>"
-)
+WORD_SCHEMA = "sentence_no int, pos int, token string, tag string, lemma string, basis string"
+
+# No token holds this, and a sentence joined by it takes less than half the room of an array.
+GAP = " "
+
+
+class Lattice(NamedTuple):
+    """The tokens of a block end to end, each with the run of `readings` that it may have.
+
+    `options` are positions in `readings`. The bounds are those that `best_path` takes.
+    """
+
+    tokens: pa.Array
+    readings: pa.StructArray
+    options: np.ndarray
+    token_bounds: np.ndarray
+    sentence_bounds: np.ndarray
+
+    def per_option(self, field: str) -> np.ndarray:
+        """A numeric `field` of the reading behind each option."""
+        return self.readings.field(field).to_numpy()[self.options]
 
 
 def tag_and_lemmatize(
@@ -39,35 +56,38 @@ def tag_and_lemmatize(
     """One row per token of each document's `text`. Equal sentences are read alike.
 
     It holds the `key`, `sentence_no`, `pos` and `token`, the chosen `tag` and `lemma`, and their
-    `basis`: 'dictionary', 'ending' or 'token'. Sentences end at matches of `breaks`.
+    `basis`: 'dictionary', 'ending' or 'token'. Sentences end at matches of `breaks`. The result has
+    a partition for about every `TOKENS_PER_BLOCK` rows.
     """
-    tokens_by_sentence = F.transform(sentences("text", breaks), tokens).alias("split")
-    split = materialize(documents.select(key, tokens_by_sentence))
-    spellings = (
-        split.select(F.explode("split").alias("sentence"))
-        .select(F.posexplode("sentence").alias("at", "token"))
-        .groupBy("token")
+    texts, n_blocks = _sentence_blocks(documents, key, breaks)
+    held = materialize(
+        texts.select("block", F.explode("split").alias("sentence"))
+        .select("block", F.posexplode(F.split("sentence", GAP)).alias("at", "token"))
+        .groupBy("block", "token")
         .agg(F.count("*").alias("n"), F.count_if(F.col("at") > 0).alias("n_inside"))
     )
+    spellings = held.groupBy("token").agg(*(F.sum(name).alias(name) for name in ("n", "n_inside")))
     readings = materialize(possible_readings(materialize(spellings), dictionary))
     used = readings.select(F.explode("readings.tag")).distinct()
     tags = sorted(tag for (tag,) in collect_bounded(used, MAX_TAGS, "word classes"))
 
     known = Lookup.of(_best_per_tag(readings, tags), "token", frequency="n")
-    lattices = _lattices(split, key, known)
-    lattices = Output.scratch(documents.sparkSession).table("sentences", lattices)
-    choices = best_readings("tags", "evidence", _affinities(lattices, len(tags))).alias("choice")
-    words = lattices.select(key, "sentence_no", F.inline(F.arrays_zip("words", "tags", choices)))
-    choice = F.col("choice")
-    return words.select(
-        key,
-        "sentence_no",
-        "words.pos",
-        "words.token",
-        F.element_at(_listed(tags), F.col("tags")[choice]).alias("tag"),
-        F.col("words.lemma")[choice].alias("lemma"),
-        F.col("words.basis")[choice].alias("basis"),
-    )
+    entries = store_blocks(known.attach(held.select("block", "token")).drop("n"), n_blocks)
+    read = partial(_read_block, tags, np.log(_affinities(texts, entries, len(tags))))
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, {WORD_SCHEMA}"
+    return pair_blocks(texts, entries, read, schema).withColumnRenamed("key", key)
+
+
+def _sentence_blocks(documents: DataFrame, key: str, breaks: str) -> tuple[DataFrame, int]:
+    """The documents that have tokens, `split` into sentences, and the number of their blocks."""
+    tokens_by_sentence = F.transform(sentences("text", breaks), tokens).alias("tokens")
+    joined = F.transform("tokens", lambda sentence: F.array_join(sentence, GAP)).alias("split")
+    n_tokens = F.array_size(F.flatten("tokens")).alias("n")
+    tokenized = documents.select(F.col(key).alias("key"), tokens_by_sentence)
+    split = materialize(tokenized.select("key", joined, n_tokens))
+    n_blocks = count_blocks(split, F.col("n"), TOKENS_PER_BLOCK)
+    texts = with_block(split.where(F.col("n") > 0).drop("n"), "key", n_blocks)
+    return store_blocks(texts, n_blocks), n_blocks
 
 
 def _best_per_tag(readings: DataFrame, tags: Sequence[str]) -> DataFrame:
@@ -84,48 +104,44 @@ def _best_per_tag(readings: DataFrame, tags: Sequence[str]) -> DataFrame:
     return readings.withColumn("best", F.filter("readings", is_best)).select("token", "n", *kept)
 
 
-def _lattices(split: DataFrame, key: str, known: Lookup) -> DataFrame:
-    """One row per sentence, with the `tags` and `evidence` of the readings of each of its `words`.
-
-    Inside a sentence, a token that can be a name keeps only that reading.
-    """
-    every_token = F.flatten("split")
-    n_blocks = count_blocks(split, F.array_size(every_token), TOKENS_PER_BLOCK)
-    texts = split.where(F.array_size(every_token) > 0).select(F.col(key).alias("key"), "split")
-    texts = with_block(texts, "key", n_blocks)
-    used = texts.select("block", F.explode(every_token).alias("token")).distinct()
-    sides = (by_block(side, n_blocks) for side in (texts, known.attach(used).drop("n")))
-    schema = f"key {split.schema[key].dataType.simpleString()}, {LATTICE_SCHEMA}"
-    return pair_blocks(*sides, _block_lattices, schema).withColumnRenamed("key", key)
-
-
-def _block_lattices(texts: pa.Table, known: pa.Table) -> pa.Table:
-    split = texts["split"].combine_chunks()
-    sentence_list = split.flatten()
-    token = sentence_list.flatten()
-    first_sentences, first_tokens = _bounds(split), _bounds(sentence_list)
-    owner = np.arange(len(split)).repeat(np.diff(first_sentences))
-    sentence = np.arange(len(sentence_list)).repeat(np.diff(first_tokens))
-    number = np.arange(len(token), dtype=np.int32)
-
+def _lattice(texts: pa.Table, known: pa.Table) -> Lattice:
+    """Inside a sentence, a token that can be a name keeps only that reading."""
+    sentence_list = pc.split_pattern(texts["split"].combine_chunks().flatten(), GAP)
+    token, sentence_bounds = sentence_list.flatten(), _bounds(sentence_list)
     entry = pc.index_in(token, known["token"]).to_numpy()
-    can_be_name = pc.list_value_length(known["names"]).to_numpy() > 0
-    is_name = can_be_name[entry] & (number > first_tokens[sentence])
-    options = pa.concat_arrays([*known["readings"].chunks, *known["names"].chunks])
-    readings = options.take(entry + len(known) * is_name)
-    first_readings, flat = _bounds(readings), readings.flatten()
-    lemma, basis, tags, evidence = (
-        pa.ListArray.from_arrays(first_readings, flat.field(name))
-        for name in ("lemma", "basis", "tag", "evidence")
-    )
-
-    pos = number - first_tokens[first_sentences[owner]][sentence]
-    word = {"pos": pos, "token": token, "lemma": lemma, "basis": basis}
-    words = pa.StructArray.from_arrays(word.values(), list(word))
-    sentence_no = np.arange(len(owner), dtype=np.int32) - first_sentences[owner]
-    parts = (pa.ListArray.from_arrays(first_tokens, part) for part in (words, tags, evidence))
-    names = ["key", "sentence_no", "words", "tags", "evidence"]
-    return pa.table([texts["key"].take(owner), sentence_no, *parts], names)
+    is_name = (pc.list_value_length(known["names"]).to_numpy() > 0)[entry]
+    is_name[sentence_bounds[:-1]] = False
+
+    lists = pa.concat_arrays([*known["readings"].chunks, *known["names"].chunks])
+    readings = lists.flatten()
+    positions = pa.ListArray.from_arrays(_bounds(lists), np.arange(len(readings)))
+    options = positions.take(entry + len(known) * is_name)
+    return Lattice(token, readings, options.flatten().to_numpy(), _bounds(options), sentence_bounds)
+
+
+def _read_block(
+    tags: Sequence[str], transitions: np.ndarray, texts: pa.Table, known: pa.Table
+) -> pa.Table:
+    """One row per token, with its reading on the best path through its sentence."""
+    lattice = _lattice(texts, known)
+    numbers, scores = lattice.per_option("tag"), np.log(lattice.per_option("evidence"))
+    first_options, first_tokens = lattice.token_bounds, lattice.sentence_bounds
+    best = first_options[:-1] + best_path(numbers, scores, first_options, first_tokens, transitions)
+
+    first_sentences = _bounds(texts["split"].combine_chunks())
+    sentence = _owners(first_tokens)
+    document = _owners(first_sentences)[sentence]
+    opening = first_sentences[document]
+    words = {
+        "key": texts["key"].take(document),
+        "sentence_no": sentence - opening,
+        "pos": np.arange(len(sentence), dtype=np.int32) - first_tokens[opening],
+        "token": lattice.tokens,
+        "tag": pa.array(tags, pa.string()).take(numbers[best] - 1),
+        "lemma": lattice.readings.field("lemma").take(lattice.options[best]),
+        "basis": lattice.readings.field("basis").take(lattice.options[best]),
+    }
+    return pa.table(words)
 
 
 def _bounds(lists: pa.Array) -> np.ndarray:
@@ -133,18 +149,31 @@ def _bounds(lists: pa.Array) -> np.ndarray:
     return offsets - offsets[0]
 
 
-def _affinities(lattices: DataFrame, n_tags: int) -> np.ndarray:
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    """For each element between the `bounds` of some lists, the number of its list."""
+    return np.arange(len(bounds) - 1, dtype=np.int32).repeat(np.diff(bounds))
+
+
+def _affinities(texts: DataFrame, entries: DataFrame, n_tags: int) -> np.ndarray:
     """How many times more often than by chance each tag is followed by each other."""
-    settled = F.transform("tags", lambda own: F.when(F.size(own) == 1, own[0]))
-    before, after = F.array_prepend("settled", EDGE), F.array_append("settled", EDGE)
-    neighbours = F.inline(F.arrays_zip(before.alias("before"), after.alias("after")))
-    seen = lattices.select(settled.alias("settled")).select(neighbours).dropna()
+    seen = pair_blocks(texts, entries, _settled_pairs, "before int, after int, n bigint")
     pairs = np.zeros((n_tags + 1, n_tags + 1))
-    for first, second, count in seen.groupBy(seen.columns).count().collect():
+    for first, second, count in seen.groupBy("before", "after").sum("n").collect():
         pairs[first, second] = count
     by_chance = np.outer(pairs.sum(1), pairs.sum(0)) / max(pairs.sum(), 1)
     return (pairs + SMOOTHING) / (by_chance + SMOOTHING)
 
 
+def _settled_pairs(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """Count the neighbouring tags of tokens with one reading, and of the ends of sentences."""
+    lattice = _lattice(texts, known)
+    first_tags = lattice.per_option("tag")[lattice.token_bounds[:-1]]
+    is_open = np.insert(np.diff(lattice.token_bounds) > 1, lattice.sentence_bounds, False)
+    path = pa.array(np.insert(first_tags, lattice.sentence_bounds, EDGE), mask=is_open)
+    pairs = pa.table({"before": path[:-1], "after": path[1:]}).drop_null()
+    counts = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns({"count_all": "n"})
+
+
 def _listed(tags: Sequence[str]) -> Column:
     return F.lit(list(tags)).cast("array<string>")

@@ -1,38 +1,11 @@
 """The best sequence of readings of each sentence (Viterbi, 1967), for a batch of them at once."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from sylvamix.functions.columns import ColumnOrName
-from sylvamix.operators.batches import to_ragged
 
 # The tag beyond either end of a sentence.
 EDGE = 0
 
 
-def best_readings(tags: ColumnOrName, evidence: ColumnOrName, affinities: np.ndarray) -> Column:
-    """For each token of a sentence, the position of its reading on the best path.
-
-    `tags` and `evidence` hold an array per token, with a number for each of its readings. A path
-    is worth the product of its evidence and of the `affinities` between neighbouring tags. Earlier
-    readings win ties. Only these numbers leave the JVM.
-    """
-    transitions = np.log(affinities)
-
-    @F.arrow_udf("array<int>")
-    def decode(sentence_tags: pa.Array, sentence_evidence: pa.Array) -> pa.Array:
-        offsets = sentence_tags.offsets.to_numpy()
-        sentence_bounds = offsets - offsets[0]
-        numbers, token_bounds = to_ragged(sentence_tags.flatten())
-        scores = np.log(to_ragged(sentence_evidence.flatten())[0])
-        choices = best_path(numbers, scores, token_bounds, sentence_bounds, transitions)
-        return pa.ListArray.from_arrays(sentence_bounds, choices)
-
-    return decode(tags, evidence)
-
-
 def best_path(
     tags: np.ndarray,
     scores: np.ndarray,
@@ -43,7 +16,7 @@ def best_path(
     """The reading of each token that gives its sentence the highest sum of scores and transitions.
 
     Every path passes through a token with one reading. So only the runs of tokens between those
-    are searched, and all of them advance together, a token at a time.
+    are searched, and all of them advance together, a token at a time. Earlier readings win ties.
     """
     sizes, firsts = np.diff(token_bounds), token_bounds[:-1]
     choices, tokens = np.zeros(len(sizes), np.int32), np.flatnonzero(sizes > 1)

@@ -13,7 +13,7 @@ from sylvamix.functions.columns import bigint
 from sylvamix.functions.wikitext import plain_text, strip_markup
 from sylvamix.operators.terms import Lexicon, bagged, bags_of_words, count_terms, occurrences
 from sylvamix.operators.weighting import Corpus
-from sylvamix.runtime import materialize, materialize_measured, spread, spread_by
+from sylvamix.runtime import materialize, materialize_measured, split_count, spread, spread_by
 from sylvamix.sources.output import Output
 from sylvamix.sources.tables import Inputs, read_optional, read_table, read_unkeyed
 
@@ -63,7 +63,8 @@ def wiki_context_tf_idf(
     words = wiki.tagged_words(spark, data, texts)
     lexicon = Lexicon.of(None, read_optional(spark, data, "stop_words"), ignore_stop_case)
     terms = lexicon.annotate(words.select("page_id", F.col("lemma").alias("token")))
-    bags = bagged(terms.groupBy("page_id", "term").agg(F.count("*").alias("n")))
+    by_page = terms.dropna(subset="term").repartition(split_count(words), "page_id")
+    bags = bagged(by_page.groupBy("page_id", "term").agg(F.count("*").alias("n")))
     corpus = Corpus(materialize(bags), n_readable)
     return corpus.weights().select("page_id", "term", "n", "df", "weight")
 

@@ -6,12 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sylvamix.operators import joins
+from sylvamix.operators import joins, lemmatizer
 from sylvamix.operators.joins import Lookup
 from sylvamix.operators.lemmatizer import tag_and_lemmatize
 from sylvamix.operators.viterbi import EDGE, best_path
 from sylvamix.runtime import small_frame
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, stored_frames
 
 DICTIONARY = [
     ("the", "the", "DET"),
@@ -108,6 +108,21 @@ def test_readings_are_fetched_per_spelling_and_not_per_occurrence(spark, tagged,
     assert words.where("id = 1").orderBy("pos").collect() == tagged[:4]
 
 
+def test_readings_are_not_stored_for_every_occurrence(spark, tagged, monkeypatch):
+    monkeypatch.setattr(lemmatizer, "TOKENS_PER_BLOCK", 1000)
+    rows = [(1, "They saw the saw."), *((number, BACKGROUND * 10) for number in range(2, 12))]
+    documents = small_frame(spark, rows, "id int, text string")
+    dictionary = small_frame(spark, DICTIONARY, "form string, lemma string, tag string")
+
+    with stored_frames(spark) as stored:
+        words = tag_and_lemmatize(documents, "id", dictionary)
+
+    with_readings = [frame for frame in stored if "evidence" in frame.schema.simpleString()]
+    assert max(frame.count() for frame in with_readings) < 100
+    assert (words.count(), words.rdd.getNumPartitions()) == (6504, 7)
+    assert words.where("id = 1").orderBy("pos").collect() == tagged[:4]
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(1, 3), max_size=6), max_size=4), st.integers(0, 99))
 def test_the_path_found_is_the_best_of_all(sentences, seed):

@@ -4,9 +4,12 @@ import re
 import uuid
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sylvamix.sources.output import Output
+
 
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
@@ -52,6 +55,24 @@ def joined_rows(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def stored_frames(spark: SparkSession):
+    """Give a list that gathers every frame that is checkpointed or written as a table inside."""
+    frames = []
+
+    def recording(owner, name):
+        store = getattr(owner, name)
+
+        def record(*arguments, **options):
+            frames.append(store(*arguments, **options))
+            return frames[-1]
+
+        return patch.object(owner, name, record)
+
+    with recording(type(spark.range(0)), "checkpoint"), recording(Output, "table"):
+        yield frames
+
+
 @contextmanager
 def no_jobs(spark: SparkSession):
     """Fail if a Spark job is started inside."""
