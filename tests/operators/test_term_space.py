@@ -73,6 +73,18 @@ def test_concepts_are_found_however_often_their_table_is_rewritten(spark, monkey
     assert found == pytest.approx(np.linalg.svdvals(weights)[:3], rel=0.01)
 
 
+def test_images_are_both_products_without_a_row_per_document(spark):
+    matrix = np.array([[1, 0, 0], [0.6, 0.8, 0], [0, 0.6, 0.8]])
+    space = space_of(spark, matrix)
+    terms = space.vocabulary().where("df > 1").withColumn("vector", F.array(F.lit(2.0)))
+
+    images = space.images(terms, 1)
+
+    assert ["term" in columns for columns in exchanged_columns(images)] == [True] * 2
+    found = [vector[0] for _, vector in sorted(images.collect())]
+    assert found == pytest.approx((matrix.T @ matrix @ [2, 2, 0])[:2])
+
+
 def test_each_document_ends_at_its_nearest_centre_over_all_terms(spark, matrix):
     rows = cluster_by_angle(space_of(spark, matrix), k=9, max_iterations=20, seed=1).collect()
 
