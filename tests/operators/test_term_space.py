@@ -12,7 +12,7 @@ from sylvamix.operators.document_groups import class_affinities, cluster_by_angl
 from sylvamix.operators.term_space import TermSpace
 from sylvamix.runtime import materialize, small_frame
 from tests.support.compare import assert_same_rows
-from tests.support.plans import exchanged_columns, physical_plan
+from tests.support.plans import exchanged_columns, physical_plan, stored_frames
 
 N_DOCUMENTS, N_TOPICS, RARE_TERMS_EACH = 90, 3, 750
 
@@ -85,6 +85,35 @@ def test_images_are_both_products_without_a_row_per_document(spark):
     assert found == pytest.approx((matrix.T @ matrix @ [2, 2, 0])[:2])
 
 
+def test_rare_terms_join_the_search_last_and_still_count(spark, matrix, monkeypatch):
+    monkeypatch.setattr("sylvamix.operators.concepts.RARE_DF_PER_ROOT", 0.3, raising=False)
+    weights = np.hstack([matrix[:, :-120:25] * 10, matrix[:, -120:]])
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+
+    with stored_frames(spark) as stored:
+        concepts = Concepts.fit(space_of(spark, weights), n_concepts=3)
+
+    sizes = [frame.count() for frame in stored if "vector" in frame.columns]
+    assert sizes[0] == 120 and sizes.count(weights.shape[1]) == 3
+    values = np.linalg.svdvals(weights)[:3]
+    vectors = np.array(concepts.term_vectors.table.toArrow().sort_by("term")["vector"].to_pylist())
+    assert concepts.singular_values == pytest.approx(values, rel=0.001)
+    assert vectors.T @ vectors == pytest.approx(np.eye(3), abs=1e-9)
+    assert np.linalg.norm(weights @ vectors, axis=0) == pytest.approx(values, rel=0.001)
+
+
+def test_a_concept_made_of_rare_terms_alone_is_not_missed(spark, monkeypatch):
+    monkeypatch.setattr("sylvamix.operators.concepts.RARE_DF_PER_ROOT", 0.5, raising=False)
+    weights = np.zeros((306, 331))
+    weights[:300, :330] = np.hstack([np.eye(30).repeat(10, axis=0), 3 * np.eye(300)])
+    weights[300:, 330] = 1
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+
+    found = Concepts.fit(space_of(spark, weights), n_concepts=1).singular_values
+
+    assert found == pytest.approx([6**0.5], rel=0.01)
+
+
 def test_each_document_ends_at_its_nearest_centre_over_all_terms(spark, matrix):
     rows = cluster_by_angle(space_of(spark, matrix), k=9, max_iterations=20, seed=1).collect()
 
