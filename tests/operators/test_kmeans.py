@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from sylvamix import runtime
 from sylvamix.operators import kmeans
+from sylvamix.operators.batches import distinct_points, repeated_sums
 from sylvamix.operators.centers import Centers, silhouettes
 from sylvamix.operators.kmeans import KMeansSettings, PointSet, cheapest, elbow, widening_sweep
+from sylvamix.operators.lloyd import Progress, absorb
 from sylvamix.operators.one_hot import OneHotSpace
 from sylvamix.runtime import small_frame
 from tests.support import brute_force
+from tests.support.plans import stored_frames
 
 
 def line_of(spark, values, padding=0):
@@ -57,6 +60,41 @@ def test_fits_that_share_their_passes_find_what_a_single_fit_finds(spark):
     assert fits[1][0].score == pytest.approx(points.baseline())
 
 
+def test_restarts_share_one_conversion_of_their_points(spark):
+    points = points_of(spark, [0, 4, 100, 104])
+
+    with stored_frames(spark) as stored:
+        points.fit_many([2], KMeansSettings(max_iterations=1), n_runs=3)
+
+    assert [dict(frame.dtypes)["features"] for frame in stored] == ["vector"]
+
+
+def test_short_points_are_not_compared_with_long_centres(spark, monkeypatch):
+    values = np.array([*range(90), *10.0 ** np.arange(3, 13)])
+    start = np.array([10, 60, *values[90:]])[:, None]
+    n_compared, within_reach = [], Centers._within_reach
+
+    def counting(centers, length):
+        n_compared.append(len(near := within_reach(centers, length)))
+        return near
+
+    monkeypatch.setattr("sylvamix.operators.centers.SCORES_PER_BLOCK", 10 * len(start))
+    monkeypatch.setattr(Centers, "_within_reach", counting)
+    with repeated_sums(distinct_points(line_of(spark, values.tolist()))) as points:
+        (moved,) = absorb(points, [Progress.start(Centers.numbered(start))])
+
+    slots, _ = brute_force.nearest(values[:, None], start)
+    assert n_compared == [1] * 2 + [2] * 7 + [12]
+    assert moved.sizes.tolist() == np.bincount(slots).tolist()
+    assert moved.centers.matrix.ravel() == pytest.approx(np.bincount(slots, values) / moved.sizes)
+
+
+def test_a_long_centre_at_the_edge_of_a_short_points_reach_still_wins_its_tie():
+    centers = Centers.numbered([[1e9], [7], [-1], [8]])
+
+    assert centers.nearest_slots(np.array([[3.0], [2.9]])).tolist() == [1, 2]
+
+
 def test_there_are_no_more_centres_than_distinct_points(spark):
     assert len(points_of(spark, [7] * 5).fit(3, KMeansSettings())) == 1
     assert points_of(spark, []).fit_many([3], KMeansSettings()) == {}
